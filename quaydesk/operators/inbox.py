@@ -30,13 +30,13 @@ def project_inbox(fetched: DataFrame) -> DataFrame:
 def inbox_from_pages(pages: DataFrame, folders: DataFrame) -> DataFrame:
     """The inbox layout from each Inbox's latest exported listing. Here ``fetch_id`` is a place in the listing."""
     latest = pages.groupBy("folder_id").agg(F.max("run_date").alias("run_date"))
-    listings = folders.where("is_inbox").selectExpr("folder_id", "user_email AS mailbox").join(latest, "folder_id")
-    wanted = lookup(pages, listings, ["folder_id", "run_date"], ["page_id"], "inner")
+    listings = folders.where("is_inbox").select("folder_id", "user_email").join(latest, "folder_id")
+    wanted = lookup(pages.drop("user_email"), listings, ["folder_id", "run_date"], ["page_id"], "inner")
     return well_formed(page_entries(wanted)).selectExpr(
         f"struct({', '.join(LISTING_ORDER)}) AS fetch_id",
         "email_id",
         "thread_id",
-        "mailbox AS user_email",
+        "user_email",
         "from_email",
         "coalesce(subject, '') AS subject",
         "coalesce(content, '') AS body",

@@ -70,6 +70,8 @@ QUARANTINED_MAIL = "email_id string, user_email string, subject string, body str
 
 RUN_COUNTS = "run_no int, domain string, outcome string, email_count bigint"
 
+PROMPT_ANSWERS = "prompt_key string, answer string"
+
 TRIAGE_COUNTS = "domain string, outcome string, email_count bigint, batch_no bigint"
 
 INBOX_VOLUME = "user_email string, hour_start timestamp, email_count bigint, unread_count bigint, batch_no bigint"

@@ -51,6 +51,7 @@ class Warehouse:
             spark, f"{root}/quarantined_mail", schemas.QUARANTINED_MAIL, ["user_email", "email_id"]
         )
         self.run_counts = UpsertTable(spark, f"{root}/run_counts", schemas.RUN_COUNTS, ["run_no", "domain", "outcome"])
+        self.prompt_answers = AppendTable(spark, f"{root}/prompt_answers", schemas.PROMPT_ANSWERS, ["prompt_key"])
 
         self.triage_counts = UpsertTable(spark, f"{root}/triage_counts", schemas.TRIAGE_COUNTS, ["domain", "outcome"])
         self.inbox_volume = UpsertTable(spark, f"{root}/inbox_volume", schemas.INBOX_VOLUME, ["user_email", "hour_start"])
