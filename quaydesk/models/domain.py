@@ -9,21 +9,14 @@ from pyspark.sql import functions as F
 from quaydesk.functions.rules import DOMAINS
 from quaydesk.models import bayes
 
-# Words are also tagged with their zone. The first zone has this many words and each next one twice as many,
-# so the question that opens a message can outweigh an aside or a quoted thread.
-FIRST_ZONE_WORDS = 6
-
-_TERMS = f"""
-    array_distinct(concat(
-        _words,
-        transform(_words, (word, i) -> concat_ws(' ', word, get(_words, i + 1))),
-        transform(_words, (word, i) -> word || '@' || floor(log2(i div {FIRST_ZONE_WORDS} + 1)))))
-"""
+# A feature is a word and its zone. The first zone has this many words and each next one twice as many, so the
+# question that opens a message can outweigh an aside or a quoted thread.
+FIRST_ZONE_WORDS = 16
 
 
 @dataclass(frozen=True)
 class DomainModel:
-    """Judges a body by its words, its word pairs and where in the text its words stand."""
+    """Judges a body by all of its words and by where in the text they stand."""
 
     pipeline: PipelineModel
 
@@ -42,4 +35,7 @@ class DomainModel:
 
 
 def _with_terms(rows: DataFrame, body: Column) -> DataFrame:
-    return rows.withColumn("_words", bayes.words(bayes.without_tags(body))).withColumn("terms", F.expr(_TERMS)).drop("_words")
+    def zoned(word: Column, place: Column) -> Column:
+        return F.concat_ws("@", word, F.floor(F.log2(place / FIRST_ZONE_WORDS + 1)))
+
+    return rows.withColumn("terms", F.array_distinct(F.transform(bayes.words(bayes.without_tags(body)), zoned)))

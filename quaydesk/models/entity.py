@@ -12,7 +12,8 @@ from quaydesk.operators.keyed import first_by
 from quaydesk.session import checkpointed
 
 # Any word followed by a number. This is far wider than the built-in rule; the model tells IDs from look-alikes.
-CANDIDATE_PATTERN = r"(?<![\p{IsLatin}\d])\p{IsLatin}{2,}+ ?\d++(?!\p{IsLatin})"
+_LATIN = "A-Za-zÀ-ÖØ-öø-ž"
+CANDIDATE_PATTERN = rf"(?<![{_LATIN}\d])[{_LATIN}]{{2,}}+ ?\d++(?![{_LATIN}])"
 
 # How far on each side of a candidate its neighbouring words are sought.
 CONTEXT_CHARACTERS = 40

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaydesk.operators.keyed import lookup
+from quaydesk.operators.keyed import cluster_by, lookup
 from quaydesk.session import checkpointed, ship_to_executors
 
 # A task holds at most about this many edges in memory, whatever the size of its partition.
@@ -21,11 +21,11 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
     those links form a smaller graph, which is solved in the same way. Nodes are ranked afresh by hash at each
     depth, and an edge goes to the task of its higher end, so the graph shrinks by a constant factor each time
     and even one long chain needs only logarithmic depth. Any split of the edges gives the right result, which
-    lets Spark's rebalancing spread a hub over many tasks.
+    lets a hub be spread over many tasks.
     """
     ship_to_executors(__name__)
     ranked = edges.selectExpr("a", "b", f"xxhash64(a, {depth}) AS a_rank", f"xxhash64(b, {depth}) AS b_rank")
-    pieces = ranked.withColumn("home", F.greatest("a_rank", "b_rank")).hint("rebalance", "home")
+    pieces = cluster_by(ranked.withColumn("home", F.greatest("a_rank", "b_rank")), ["home"], ["a", "b"])
     # A node has at most one row per piece here, so the window is small even for a hub.
     members = checkpointed(
         pieces.mapInArrow(_merge_pieces, "node string, root string").withColumn(

@@ -1,6 +1,6 @@
 """Picking and joining by key, for data in which one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ MAX_SALTS = 4_096
 # The most key hashes, of eight bytes each, that are ever broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
 
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 def top_by(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, place: str) -> DataFrame:
     """Keep each key's first ``count`` rows in ``order`` and number them from 1 in the column ``place``.
@@ -47,10 +49,38 @@ def lookup(
     ``spread_by`` names columns that tell the rows of a key apart. The keys are counted in a separate pass
     over ``rows``, or over ``profile``: a cheaper frame in which the same keys are frequent.
     """
-    has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    hot_keys = F.broadcast(
-        (rows if profile is None else profile)
-        .where(has_key)
+    hot_keys = _hot_keys(rows if profile is None else profile, keys)
+    every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
+    repeated = table.join(hot_keys, list(keys), "left").withColumn("_salt", every_salt).drop("_salts")
+    return _salted(rows, hot_keys, keys, spread_by).join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def cluster_by(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Bring each key's rows into one partition, except that frequent keys are spread over many."""
+    return _salted(rows, _hot_keys(rows, keys), keys, spread_by).hint("rebalance", *keys, "_salt").drop("_salt")
+
+
+def keep_all(table: DataFrame) -> DataFrame:
+    """The key filter that drops nothing."""
+    return table
+
+
+def key_filter(batch: DataFrame, keys: Sequence[str]) -> KeyFilter:
+    """A filter that keeps every row sharing a key with ``batch``, and maybe others.
+
+    A batch that is counted and found small is broadcast as key hashes, so a long history is filtered as
+    it is scanned and never shuffled. A larger batch leaves tables whole for the exact join that follows.
+    """
+    if batch.count() > MAX_BROADCAST_KEYS:
+        return keep_all
+    wanted = F.broadcast(batch.select(F.xxhash64(*keys).alias("_key_hash")))
+    return lambda table: table.join(wanted, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The most frequent keys, each with its number of ``_salts``."""
+    return F.broadcast(
+        rows.where(_has_key(keys))
         .groupBy(*keys)
         .count()
         .where(f"count > {ROWS_PER_SALT}")
@@ -58,20 +88,12 @@ def lookup(
         .limit(MAX_HOT_KEYS)
         .selectExpr(*keys, f"least(count div {ROWS_PER_SALT} + 1, {MAX_SALTS}) AS _salts")
     )
-    salt = f"pmod(xxhash64({', '.join(spread_by)}), if({has_key}, coalesce(_salts, 1), {MAX_SALTS}))"
-    every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1))"
-    salted = rows.join(hot_keys, list(keys), "left").withColumn("_salt", F.expr(salt))
-    repeated = table.join(hot_keys, list(keys), "left").withColumn("_salt", F.expr(every_salt))
-    return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
-def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return a part of ``table`` that holds every row sharing a key with ``batch``, and maybe others.
+def _salted(rows: DataFrame, hot_keys: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    salts = F.expr(f"if({_has_key(keys)}, coalesce(_salts, 1), {MAX_SALTS})")
+    return rows.join(hot_keys, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts)).drop("_salts")
 
-    A batch that is counted and found small is broadcast as key hashes, so a long history is filtered as
-    it is scanned and never shuffled. A larger batch leaves the table whole for the exact join that follows.
-    """
-    if batch.count() > MAX_BROADCAST_KEYS:
-        return table
-    wanted = F.broadcast(batch.select(F.xxhash64(*keys).alias("_key_hash")))
-    return table.join(wanted, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+
+def _has_key(keys: Sequence[str]) -> str:
+    return " AND ".join(f"{key} IS NOT NULL" for key in keys)

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from quaydesk.functions.metrics import format_metric, percent, response_minutes, round_metric, zero_if_missing
 from quaydesk.operators.selection import DEFAULT_DAYS, Selection
+from quaydesk.operators.threads import response_seconds_before_and_after
 
 FACT_SUMS = ("total_emails", "responded_emails", "response_seconds")
+_EXACT_SECONDS = "decimal(18, 6)"
 
 # The headers under which the folder summary is shown.
 SUMMARY_LABELS = {
@@ -46,10 +48,11 @@ def response_facts(messages: DataFrame, responses: DataFrame, keys: Sequence[str
     Messages are counted per thread before the join, so a huge thread enters it as a few rows. Seconds are
     summed as decimals, so the result does not depend on how the data is partitioned.
     """
+    seconds = responses.selectExpr("thread_id", f"cast(response_time_seconds AS {_EXACT_SECONDS}) AS seconds")
     return (
         messages.groupBy("thread_id", *keys)
         .count()
-        .join(responses.selectExpr("thread_id", "cast(response_time_seconds AS decimal(18, 6)) AS seconds"), "thread_id", "left")
+        .join(seconds, "thread_id", "left")
         .groupBy(*keys)
         .agg(
             F.expr("sum(count) AS total_emails"),
@@ -64,6 +67,28 @@ def daily_facts(selected: DataFrame, responses: DataFrame) -> DataFrame:
     return response_facts(selected.withColumnRenamed("received_date", "date"), responses, ["folder", "date"])
 
 
+def fact_changes(emails: DataFrame) -> DataFrame:
+    """What the messages marked ``is_new`` add to the daily facts, given all messages of their threads.
+
+    A new message can give its thread a response, or a different one, which changes the days of the older messages.
+    """
+    seconds = response_seconds_before_and_after(emails).selectExpr(
+        "thread_id", f"cast(before AS {_EXACT_SECONDS})", f"cast(after AS {_EXACT_SECONDS})"
+    )
+    return (
+        emails.groupBy("thread_id", "folder", F.col("received_date").alias("date"))
+        .agg(F.count("*").alias("now"), F.expr("count_if(NOT is_new) AS old"))
+        .join(seconds, "thread_id", "left")
+        .groupBy("folder", "date")
+        .agg(
+            F.expr("sum(now - old) AS total_emails"),
+            F.expr("sum(if(after IS NULL, 0, now) - if(before IS NULL, 0, old)) AS responded_emails"),
+            F.expr("coalesce(sum(after * now), 0) - coalesce(sum(before * old), 0) AS response_seconds"),
+        )
+        .where(" OR ".join(f"{name} != 0" for name in FACT_SUMS))
+    )
+
+
 def fact_sums() -> list[Column]:
     """The aggregates that roll facts up to a coarser grain."""
     return [F.sum(name).alias(name) for name in FACT_SUMS]

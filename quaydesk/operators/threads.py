@@ -5,7 +5,7 @@ second message, whoever sent it, so a customer who writes twice counts as answer
 ``first_reply_from_other_sender`` is the stricter measure.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaydesk.functions.text import sender_key
@@ -64,6 +64,19 @@ def response_seconds(emails: DataFrame) -> DataFrame:
     )
 
 
+def response_seconds_before_and_after(emails: DataFrame) -> DataFrame:
+    """Each thread's response seconds ``before`` and ``after`` its messages marked ``is_new``, in one pass."""
+
+    def response(times: Column) -> Column:
+        earliest = F.sort_array(F.collect_list(times))
+        return elapsed_seconds(F.get(earliest, 0), F.get(earliest, 1))
+
+    at_most_four = top_by(threaded(emails), ["thread_id", "is_new"], [RECEIVED], 2, "place")
+    return at_most_four.groupBy("thread_id").agg(
+        response(F.when(~F.col("is_new"), F.col(RECEIVED))).alias("before"), response(F.col(RECEIVED)).alias("after")
+    )
+
+
 def upsert_responses(existing: DataFrame, fresh: DataFrame) -> DataFrame:
     """Merge fresh response times into stored ones, telling in ``change_kind`` what happened to each thread.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaydesk.operators import reports
-from quaydesk.operators.keyed import narrowed
+from quaydesk.operators.keyed import key_filter
 from quaydesk.operators.selection import Selection, filter_options, select_emails
 from quaydesk.operators.threads import response_seconds
 from quaydesk.plans.ingest import load_pages, refresh_stored_metrics
@@ -73,20 +73,18 @@ def update_daily_report(report: UpsertTable, emails: DataFrame, loaded_through:
     contribute now is put in, which also corrects the old days that a late message changes. Rows record
     the load that they include, so applying a load again does nothing.
     """
-    keys = ["folder", "date"]
     loaded = emails.where(F.col("loaded_on") <= loaded_through)
     stored = report.read()
     applied = stored.agg(F.max("loaded_through")).first()[0]
     if applied is None:
-        facts = _facts(loaded)
+        facts = reports.daily_facts(loaded, response_seconds(loaded))
     elif applied < loaded_through:
-        is_new = F.col("loaded_on") > applied
-        affected = narrowed(loaded.where(is_new | F.col("thread_id").isNotNull()), loaded.where(is_new), ["thread_id"])
-        retracted = _facts(affected.where(~is_new)).withColumns({name: -F.col(name) for name in reports.FACT_SUMS})
-        changes = _facts(affected).unionByName(retracted).withColumn("changed", F.lit(True))
+        loaded = loaded.withColumn("is_new", F.col("loaded_on") > applied)
+        changes = reports.fact_changes(loaded.transform(key_filter(loaded.where("is_new"), ["thread_id"])))
         facts = (
-            changes.unionByName(stored, allowMissingColumns=True)
-            .groupBy(*keys)
+            changes.withColumn("changed", F.lit(True))
+            .unionByName(stored, allowMissingColumns=True)
+            .groupBy(*report.key)
             .agg(*reports.fact_sums(), F.bool_or("changed").alias("changed"))
             .where("changed")
         )
@@ -95,9 +93,5 @@ def update_daily_report(report: UpsertTable, emails: DataFrame, loaded_through:
     report.upsert(facts.withColumn("loaded_through", F.lit(loaded_through)))
 
 
-def _facts(emails: DataFrame) -> DataFrame:
-    return reports.daily_facts(emails, response_seconds(emails))
-
-
 def _write_summary(summary: DataFrame, path: str) -> None:
     write_csv(reports.label_summary(reports.order_report(summary)), path)

@@ -10,7 +10,7 @@ from quaydesk.models.domain import DomainModel
 from quaydesk.models.entity import EntityModel
 from quaydesk.models.examples import held_out_accuracy
 from quaydesk.operators.reading import Reader
-from quaydesk.session import checkpointed
+from quaydesk.session import checkpointed, concurrently
 from quaydesk.sources.warehouse import Warehouse
 
 DOMAIN_MODEL = "domain_model"
@@ -27,6 +27,16 @@ def train_entity_extractor(warehouse: Warehouse, examples: DataFrame) -> DataFra
     return _train(warehouse, ENTITY_MODEL, EntityModel, examples, "entity_label")
 
 
+def train_both(warehouse: Warehouse, examples: DataFrame) -> None:
+    """Publish both models, without predicting the unlabelled examples."""
+    answered = examples.where("split != 'unlabelled'")
+    concurrently(
+        warehouse.spark,
+        lambda: train_domain_classifier(warehouse, answered),
+        lambda: train_entity_extractor(warehouse, answered),
+    )
+
+
 def learned_reader(warehouse: Warehouse) -> Reader:
     """The latest published classifier and extractor as the steps of a triage run."""
     folders = [warehouse.editions(name).latest() for name in (DOMAIN_MODEL, ENTITY_MODEL)]

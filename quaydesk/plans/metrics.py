@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from quaydesk.operators.keyed import narrowed
+from quaydesk.operators.keyed import keep_all, key_filter
 from quaydesk.operators.threads import thread_response_times, upsert_responses
 from quaydesk.sources.tables import UpsertTable
 
@@ -13,9 +13,6 @@ def refresh_response_metrics(responses: UpsertTable, emails: DataFrame, touched:
     ``touched`` holds the ``thread_id`` of every message stored since the last refresh; if it is small, other
     threads are skipped as they are scanned.
     """
-    existing = responses.read()
-    if touched is not None and responses.is_written():
-        emails = narrowed(emails, touched, ["thread_id"])
-        existing = responses.read_around(touched)
-    merged = upsert_responses(existing, thread_response_times(emails))
+    keep = key_filter(touched, ["thread_id"]) if touched is not None and responses.is_written() else keep_all
+    merged = upsert_responses(responses.read(keep), thread_response_times(keep(emails)))
     responses.upsert(merged.where("change_kind != 'unchanged'"))

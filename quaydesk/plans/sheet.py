@@ -2,19 +2,27 @@
 
 from pyspark.sql import DataFrame
 
-from quaydesk.operators.sheet import apply_sheet_edits, current_sheet
-from quaydesk.sources.files import Editions
+from quaydesk.operators.sheet import Sheet, apply_sheet_edits, current_sheet
+from quaydesk.sources.warehouse import Warehouse
 
+SHEET = "sheet"
 
-def merge_sheet_edits(editions: Editions, entities: DataFrame, edits: DataFrame) -> DataFrame:
+
+def merge_sheet_edits(warehouse: Warehouse, entities: DataFrame, edits: DataFrame) -> DataFrame:
     """Merge edits into the stored sheet, which starts as ``entities``, and return its remaining rows.
 
     Edits may come in any order, in any number of calls, and more than once. The merge is published as a new
     edition, so a stop leaves the previous sheet readable.
     """
-    reader = entities.sparkSession.read
+    editions = warehouse.editions(SHEET)
     latest = editions.latest()
-    merged = apply_sheet_edits(reader.parquet(latest) if latest else entities, edits)
+    merged = apply_sheet_edits(warehouse.spark.read.parquet(latest) if latest else entities, edits)
     with editions.publishing() as folder:
         merged.write.parquet(folder)
-    return current_sheet(reader.schema(merged.schema).parquet(folder))
+    return current_sheet(warehouse.spark.read.schema(merged.schema).parquet(folder))
+
+
+def stored_sheet(warehouse: Warehouse) -> Sheet | None:
+    """The latest merged sheet, ready for lookups, if there is one."""
+    latest = warehouse.editions(SHEET).latest()
+    return Sheet(current_sheet(warehouse.spark.read.parquet(latest)).drop("last_edit_id")) if latest else None

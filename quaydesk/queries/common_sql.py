@@ -141,13 +141,17 @@ RESOLVED_FOLDERS = f"""(
     FROM found WINDOW mailbox AS (PARTITION BY user_email)
 )"""
 
-# The messages that the daily runs add, and the message table after them.
+# The loadable copies in the configured folders, those that the daily runs add, and the message table after them.
+CONFIGURED_COPIES = f"""(
+    SELECT page_id, item_pos, folder_pos, email_id, thread_id, from_name, from_email, subject,
+           try_cast(received_text[1:10] AS DATE) AS received_date, received_text[12:19] AS received_time,
+           full_received_datetime, folder, run_date AS loaded_on, page_no
+    FROM {ITEMS} JOIN {RESOLVED_FOLDERS} USING (folder_id) WHERE mailbox_ok AND well_formed
+)"""
 NEW_EMAILS = f"""(
-    SELECT email_id, thread_id, from_name, from_email, subject, try_cast(received_text[1:10] AS DATE) AS received_date,
-           received_text[12:19] AS received_time, full_received_datetime, folder, run_date AS loaded_on, page_id, item_pos
-    FROM {ITEMS} JOIN {RESOLVED_FOLDERS} USING (folder_id)
-    WHERE mailbox_ok AND well_formed AND email_id NOT IN (SELECT email_id FROM email_group)
-    QUALIFY row_number() OVER (PARTITION BY email_id ORDER BY run_date, folder_pos, page_no, page_id, item_pos) = 1
+    SELECT * EXCLUDE (page_id, item_pos, folder_pos, page_no), page_id, item_pos
+    FROM {CONFIGURED_COPIES} WHERE email_id NOT IN (SELECT email_id FROM email_group)
+    QUALIFY row_number() OVER (PARTITION BY email_id ORDER BY loaded_on, folder_pos, page_no, page_id, item_pos) = 1
 )"""
 LOADED_EMAILS = f"(SELECT * FROM email_group UNION ALL SELECT * EXCLUDE (page_id, item_pos) FROM {NEW_EMAILS})"
 

@@ -19,6 +19,16 @@ def resolve_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved_folders(spark, data_dir)
 
 
+def resolve_mailboxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each ingest request which folder it would load, or why it cannot be served."""
+    resolved = folders.resolve_mailboxes(
+        read_input(spark, data_dir, "ingest_requests"),
+        read_input(spark, data_dir, "mailboxes"),
+        read_input(spark, data_dir, "mail_folders"),
+    )
+    return resolved.select("request_id", "user_email", "folder", "folder_id", "status")
+
+
 def read_message_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the pages as JSON files and read them back as one typed row per delivered message."""
     export = new_folder(spark, "pages")
@@ -38,6 +48,12 @@ def listing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.listing_completeness(read_pages(spark, data_dir))
 
 
+def union_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every loadable copy in the configured folders as a message row, before the first copy is picked."""
+    copies = pages.flatten_messages(_configured_entries(spark, data_dir))
+    return copies.select(*pages.ITEM_KEY, "folder_pos", *MESSAGE_COLUMNS).distinct()
+
+
 def insert_new_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all run dates at once, and return the appended messages with the place of each winning copy."""
     warehouse = seeded_warehouse(spark, data_dir)
@@ -69,8 +85,8 @@ def requested_mail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every item that each mailbox's daily load fetches: rejected, inserted or skipped."""
-    entries = ingest.union_folders(read_pages(spark, data_dir), folders.folders_to_load(resolved_folders(spark, data_dir)))
-    return ingest.ingest_run_audit(read_input(spark, data_dir, "email_group"), checkpointed(entries))
+    entries = checkpointed(_configured_entries(spark, data_dir))
+    return ingest.ingest_run_audit(read_input(spark, data_dir, "email_group"), entries)
 
 
 def changed_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +105,7 @@ def folder_tree_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_emails(spark: SparkSession, data_dir: str, folder: str | None = "Support") -> DataFrame:
     """Store the messages as a table and list one folder from it, newest first."""
     return newest_first(seeded_warehouse(spark, data_dir).scan_emails(folder))
+
+
+def _configured_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.union_folders(read_pages(spark, data_dir), folders.folders_to_load(resolved_folders(spark, data_dir)))

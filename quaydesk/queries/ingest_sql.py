@@ -1,9 +1,30 @@
 """The results of ``quaydesk.queries.ingest`` in DuckDB SQL."""
 
-from quaydesk.queries.common_sql import ITEMS, NEW_EMAILS, PAGES, RESOLVED_FOLDERS, folder_named, responses, trimmed, utc_date
+from quaydesk.queries.common_sql import (
+    CONFIGURED_COPIES,
+    ITEMS,
+    NEW_EMAILS,
+    PAGES,
+    RESOLVED_FOLDERS,
+    folder_named,
+    responses,
+    trimmed,
+    utc_date,
+)
 
 RESOLVE_FOLDERS = f"SELECT * FROM {RESOLVED_FOLDERS}"
 
+RESOLVE_MAILBOXES = f"""
+    WITH watched AS (
+        SELECT *, if(watched_folder != '', {folder_named("m.user_email", "m.watched_folder")}, NULL) AS folder_id
+        FROM mailboxes m
+    )
+    SELECT request_id, r.user_email, watched_folder AS folder, folder_id,
+           CASE WHEN w.user_email IS NULL THEN 'unknown_mailbox' WHEN coalesce(watched_folder, '') = '' THEN 'no_folder'
+                WHEN folder_id IS NULL THEN 'folder_not_found' ELSE 'done' END AS status
+    FROM ingest_requests r LEFT JOIN watched w ON r.user_email = w.user_email
+"""
+
 READ_MESSAGE_PAGES = f"""
     SELECT page_id, item_pos, run_date, folder_id, email_id, thread_id, from_name, from_email, subject, received_text,
            is_read, content_type, content
@@ -40,6 +61,10 @@ LISTING_COMPLETENESS = f"""
     GROUP BY run_date, folder_id
 """
 
+UNION_FOLDERS = f"""
+    SELECT * EXCLUDE (page_no) FROM {CONFIGURED_COPIES} QUALIFY folder_pos = min(folder_pos) OVER (PARTITION BY page_id)
+"""
+
 INSERT_NEW_EMAILS = f"SELECT * FROM {NEW_EMAILS}"
 
 DAILY_MAIL_INGEST = f"""
@@ -60,14 +85,9 @@ DAILY_MAIL_INGEST = f"""
 """
 
 REQUESTED_MAIL_INGEST = f"""
-    WITH watched AS (
-        SELECT *, CASE WHEN watched_folder != '' THEN {folder_named("m.user_email", "m.watched_folder")} END AS folder_id
-        FROM mailboxes m
-    ), requests AS (
-        SELECT request_id, requested_at, {utc_date("requested_at")} AS run_date, folder_id,
-               CASE WHEN w.user_email IS NULL THEN 'unknown_mailbox' WHEN coalesce(watched_folder, '') = '' THEN 'no_folder'
-                    WHEN folder_id IS NULL THEN 'folder_not_found' ELSE 'done' END AS status
-        FROM ingest_requests r LEFT JOIN watched w ON r.user_email = w.user_email
+    WITH requests AS (
+        SELECT request_id, requested_at, {utc_date("requested_at")} AS run_date, folder_id, status
+        FROM ingest_requests JOIN ({RESOLVE_MAILBOXES}) USING (request_id)
     ), fetched AS (
         SELECT request_id, status, folder_id, well_formed,
                well_formed AND email_id NOT IN (SELECT email_id FROM email_group)

@@ -9,12 +9,12 @@ from quaydesk.models.chat import BulkCaller
 from quaydesk.models.examples import label_examples
 from quaydesk.models.hosted import HostedModel
 from quaydesk.operators.inbox import first_fetches, unread_queue
-from quaydesk.plans.learning import learned_reader, train_domain_classifier, train_entity_extractor
+from quaydesk.plans.learning import learned_reader, train_both, train_domain_classifier, train_entity_extractor
 from quaydesk.plans.triage import run_triage
 from quaydesk.queries.common import read_inbox, read_sheet
 from quaydesk.queries.text import compose_replies
 from quaydesk.queries.triage import DECISION_COLUMNS
-from quaydesk.session import checkpointed, concurrently
+from quaydesk.session import checkpointed
 from quaydesk.sources.inputs import read_input
 from quaydesk.sources.warehouse import Warehouse
 
@@ -40,8 +40,7 @@ def triage_with_learned_models(spark: SparkSession, data_dir: str, test_from: da
     warehouse = Warehouse.scratch(spark)
     inbox = read_inbox(spark, data_dir)
     examples = _examples(unread_queue(inbox), data_dir, test_from)
-    answered = examples.where("split != 'unlabelled'")
-    concurrently(spark, lambda: train_domain_classifier(warehouse, answered), lambda: train_entity_extractor(warehouse, answered))
+    train_both(warehouse, examples)
     decisions = run_triage(warehouse, inbox, read_sheet(spark, data_dir), reader=learned_reader(warehouse))
     return decisions.join(examples, "email_id").select("email_id", "split", "domain", "entity_id", "row_pos", "outcome")
 

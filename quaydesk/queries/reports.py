@@ -55,6 +55,11 @@ def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_options(read_input(spark, data_dir, "email_group"))
 
 
+def selected_emails(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
+    """List the messages that the reports count, responded or not."""
+    return select_emails(read_input(spark, data_dir, "email_group"), selection)
+
+
 def volume_by_date_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the messages per day and folder."""
     return reports.volume_by_date_folder(select_emails(read_input(spark, data_dir, "email_group")))

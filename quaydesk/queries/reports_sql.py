@@ -53,6 +53,8 @@ DASHBOARD_FILTER_OPTIONS = """
     FROM email_group
 """
 
+SELECTED_EMAILS = "SELECT * FROM email_group QUALIFY received_date >= max(received_date) OVER () - 13"
+
 VOLUME_BY_DATE_FOLDER = f"SELECT date, folder, count(*) AS email_count FROM {_SELECTED} GROUP BY ALL"
 
 VOLUME_BY_DATE = f"SELECT date, count(*) AS email_count FROM {_SELECTED} GROUP BY ALL"

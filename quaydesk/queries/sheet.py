@@ -29,8 +29,8 @@ def first_entity_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_sheet_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the inserts, updates and deletions into the stored sheet, and return it."""
-    editions = Warehouse.scratch(spark).editions("sheet")
-    return merge_sheet_edits(editions, read_input(spark, data_dir, "entities"), read_input(spark, data_dir, "sheet_edits"))
+    entities, edits = read_input(spark, data_dir, "entities"), read_input(spark, data_dir, "sheet_edits")
+    return merge_sheet_edits(Warehouse.scratch(spark), entities, edits)
 
 
 def lookup_entities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,11 +28,19 @@ def compose_replies(spark: SparkSession, data_dir: str, reader: reading.Reader =
     return reading.compose_replies(rows, reader).select("row_pos", "cells.id", "email_count", "reply")
 
 
+def automation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how much of the unread mail triage would answer, and how much it would forward."""
+    return triage_stats.automation_totals(_route_counts(spark, data_dir))
+
+
+def domain_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the unread mail of each domain."""
+    return triage_stats.domain_breakdown(_route_counts(spark, data_dir))
+
+
 def automation_by_date_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the automation rate per day of fetching and domain, with the reasons for forwarding."""
-    queue = unread_queue(triage_stats.with_rule_answers(read_inbox(spark, data_dir)))
-    dated = queue.withColumn("date", utc_date("fetched_at"))
-    return triage_stats.automation_by_date_domain(triage_stats.count_routes(dated, read_sheet(spark, data_dir), keys=["date"]))
+    return triage_stats.automation_by_date_domain(_route_counts(spark, data_dir, "date"))
 
 
 def automation_potential_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +61,9 @@ def approx_frequent_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_threads_into_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the mail into support cases, by shared threads and shared shipments."""
     return cases.link_threads_into_cases(read_inbox(spark, data_dir), read_sheet(spark, data_dir))
+
+
+def _route_counts(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+    queue = unread_queue(triage_stats.with_rule_answers(read_inbox(spark, data_dir)))
+    dated = queue.withColumn("date", utc_date("fetched_at"))
+    return triage_stats.count_routes(dated, read_sheet(spark, data_dir), keys=keys)

@@ -28,6 +28,12 @@ COMPOSE_REPLIES = f"""
     FROM {_LOOKED_UP} JOIN entities USING (row_pos) WHERE is_allowed GROUP BY ALL
 """
 
+AUTOMATION_TOTALS = f"""
+    SELECT count(row_pos) FILTER (is_allowed) AS automated, count(*) - automated AS forwarded FROM {_LOOKED_UP}
+"""
+
+DOMAIN_BREAKDOWN = f"SELECT domain, count(*) AS email_count FROM {QUEUE} GROUP BY domain"
+
 AUTOMATION_BY_DATE_DOMAIN = f"""
     SELECT make_timestamp(epoch_us(fetched_at))::DATE AS date, domain, count(*) AS email_count,
            count(row_pos) FILTER (is_allowed) AS automated,

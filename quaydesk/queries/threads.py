@@ -18,6 +18,11 @@ def thread_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return threads.thread_response_times(read_input(spark, data_dir, "email_group"))
 
 
+def first_two_in_thread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the messages that each response time is measured between, to check a surprising figure."""
+    return threads.first_two_in_thread(read_input(spark, data_dir, "email_group"))
+
+
 def refresh_response_metrics(spark: SparkSession, data_dir: str, first_refresh: date = FIRST_REFRESH) -> DataFrame:
     """Build the metric table from the mail loaded by a date, refresh it from all mail, and show what changed."""
     emails = read_input(spark, data_dir, "email_group")

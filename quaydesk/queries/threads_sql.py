@@ -6,6 +6,8 @@ _A_TO_B = seconds("a.full_received_datetime", "b.full_received_datetime")
 
 THREAD_RESPONSE_TIMES = f"SELECT * FROM {responses()}"
 
+FIRST_TWO_IN_THREAD = f"SELECT * EXCLUDE (n), n::INTEGER AS thread_pos FROM {ranked()} WHERE n <= 2"
+
 REFRESH_RESPONSE_METRICS = f"""
     WITH early AS (SELECT * FROM email_group WHERE loaded_on <= DATE '2024-03-15')
     SELECT b.thread_id, if(a.thread_id IS NULL, b.from_email, a.from_email) AS from_email,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaydesk.operators import calls, inbox
+from quaydesk.operators import calls, inbox, routing
 from quaydesk.operators.reading import Reader
 from quaydesk.operators.settings import Settings, SettingsLog
 from quaydesk.plans import triage
@@ -20,6 +20,13 @@ def triage_unread_mail(spark: SparkSession, data_dir: str, settings: Settings =
     return _run(Warehouse.scratch(spark), data_dir, settings=settings).select(*DECISION_COLUMNS)
 
 
+def route_messages(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Preview what the next capped run would send for each mailbox, without storing or flagging anything."""
+    batch = inbox.limit_unread(inbox.unread_queue(read_inbox(spark, data_dir)))
+    routed = routing.route_messages(batch, read_sheet(spark, data_dir), settings)
+    return routed.select("user_email", "queue_pos", *DECISION_COLUMNS)
+
+
 def triage_with_model_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triage by the language model's stored answers. Mail without answers stays unread."""
     reader = Reader.from_answers(read_input(spark, data_dir, "model_answers"))

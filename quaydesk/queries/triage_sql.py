@@ -70,6 +70,11 @@ TRIAGE_CAPPED_RUNS = f"""
     ) JOIN ({TRIAGE_UNREAD_MAIL}) USING (email_id) WHERE place < 20
 """
 
+ROUTE_MESSAGES = f"""
+    SELECT user_email, queue_pos, d.*
+    FROM ({TRIAGE_CAPPED_RUNS}) JOIN ({TRIAGE_UNREAD_MAIL}) d USING (email_id) WHERE run_no = 1
+"""
+
 TRIAGE_RESUME_AFTER_STOP = f"""
     SELECT email_id, coalesce(c.accepted_sends, 0) AS accepted_sends,
            CASE WHEN accepted_flags > 0 THEN 'done' WHEN c.accepted_sends > 0 THEN 'flag_only' ELSE 'send_and_flag' END

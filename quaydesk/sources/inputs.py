@@ -24,7 +24,7 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that is too small to occupy every core, ahead of costly parsing. A larger one is left alone."""
+def use_all_cores(scan: DataFrame, by: str) -> DataFrame:
+    """Spread a scan that is too small to occupy the cores, ahead of costly work. A larger one is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, by) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -1,12 +1,13 @@
 """The two ways in which jobs keep keyed rows in Parquet folders. Each table has one writer at a time."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quaydesk.operators.keyed import first_by, narrowed
+from quaydesk.operators.keyed import KeyFilter, first_by, keep_all, key_filter
 from quaydesk.sources.files import Editions, Folder
 
 # After this many editions of changes, the next upsert writes the whole table again.
@@ -16,7 +17,9 @@ _WHOLE = "-whole"
 _CHANGES = "-changes"
 
 
-class _Table:
+class Table(ABC):
+    """Rows with a declared schema and a key. A table that was never written reads as empty."""
+
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         self.spark = spark
         self.path = path
@@ -27,6 +30,18 @@ class _Table:
         """Create the table if it is missing, and keep it if not."""
         Folder(self.spark, self.path).create()
 
+    @abstractmethod
+    def is_written(self) -> bool:
+        """Whether anything was ever stored."""
+
+    @abstractmethod
+    def read(self, keep: KeyFilter = keep_all) -> DataFrame:
+        """The rows stored now, filtered by key as they are scanned. Later writes do not show in the result."""
+
+    def read_around(self, batch: DataFrame) -> DataFrame:
+        """At least those stored rows that share their key with a row of ``batch``."""
+        return self.read(key_filter(batch, self.key)) if self.is_written() else self._scan()
+
     def _scan(self, *paths: str) -> DataFrame:
         if paths:
             return self.spark.read.schema(self.schema).parquet(*paths)
@@ -36,7 +51,7 @@ class _Table:
         return rows.to(StructType.fromDDL(self.schema))
 
 
-class AppendTable(_Table):
+class AppendTable(Table):
     """A plain Parquet table whose rows never change: the first write of a key wins.
 
     A stop while files are being committed leaves some of the rows; ``insert_new`` then adds the others.
@@ -47,16 +62,10 @@ class AppendTable(_Table):
         self.partition_by = list(partition_by)
 
     def is_written(self) -> bool:
-        """Whether the table has any files."""
         return any(Folder(self.spark, self.path).names())
 
-    def read(self) -> DataFrame:
-        """The rows stored now. Later appends do not show in the returned frame."""
-        return self._scan(self.path) if self.is_written() else self._scan()
-
-    def read_around(self, batch: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-        """At least those stored rows that share ``keys``, by default the table's own, with a row of ``batch``."""
-        return narrowed(self._scan(self.path), batch, keys or self.key) if self.is_written() else self._scan()
+    def read(self, keep: KeyFilter = keep_all) -> DataFrame:
+        return keep(self._scan(self.path)) if self.is_written() else self._scan()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that the caller knows to be new."""
@@ -70,7 +79,7 @@ class AppendTable(_Table):
         self.append(rows)
 
 
-class UpsertTable(_Table):
+class UpsertTable(Table):
     """A table whose rows change: the last write of a key wins.
 
     Each write is a new edition, so a stop leaves the previous state readable. An upsert writes only the
@@ -78,16 +87,14 @@ class UpsertTable(_Table):
     """
 
     def is_written(self) -> bool:
-        """Whether any edition is published."""
         return self._editions().latest() is not None
 
-    def read(self) -> DataFrame:
-        """The rows stored now. Later writes do not show in the returned frame."""
-        return self._read(self._live_paths())
-
-    def read_around(self, batch: DataFrame) -> DataFrame:
-        """At least those stored rows that share their key with a row of ``batch``."""
-        return self._read(self._live_paths(), batch)
+    def read(self, keep: KeyFilter = keep_all) -> DataFrame:
+        paths = self._live_paths()
+        if len(paths) <= 1:
+            return keep(self._scan(*paths))
+        rows = keep(self._scan(*paths).selectExpr("*", "_metadata.file_path AS _edition"))
+        return first_by(rows, self.key, [F.desc("_edition")]).drop("_edition")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -101,7 +108,7 @@ class UpsertTable(_Table):
         elif len(paths) <= MAX_CHANGE_EDITIONS:
             self._publish(rows, _CHANGES)
         else:
-            self.replace(self._read(paths).join(rows, self.key, "left_anti").unionByName(self._conform(rows)))
+            self.replace(self.read().join(rows, self.key, "left_anti").unionByName(self._conform(rows)))
 
     def superseded(self) -> list[str]:
         """The editions that new reads no longer use, for a retention policy to remove."""
@@ -118,16 +125,6 @@ class UpsertTable(_Table):
                 break
         return paths
 
-    def _read(self, paths: list[str], batch: DataFrame | None = None) -> DataFrame:
-        if not paths:
-            return self._scan()
-        rows = self._scan(*paths).selectExpr("*", "_metadata.file_path AS _edition")
-        if batch is not None:
-            rows = narrowed(rows, batch, self.key)
-        if len(paths) > 1:
-            rows = first_by(rows, self.key, [F.desc("_edition")])
-        return rows.drop("_edition")
-
     def _publish(self, rows: DataFrame, kind: str) -> None:
         with self._editions().publishing(kind) as path:
             self._conform(rows).write.parquet(path)

@@ -11,7 +11,7 @@ from quaydesk.sources.tables import AppendTable, UpsertTable
 
 
 class MessageTable(AppendTable):
-    """The messages, partitioned by month of receipt and clustered by day.
+    """The messages, partitioned by month of receipt and sorted by day within each file.
 
     Each load brings some mail that is weeks old, which would put a tiny file in dozens of daily
     partitions. Months prune the listing instead, and Parquet statistics prune the days.
@@ -21,15 +21,12 @@ class MessageTable(AppendTable):
         super().__init__(spark, path, f"{schemas.MESSAGES}, {MONTH_COLUMN} date", ["email_id"], [MONTH_COLUMN])
 
     def append(self, rows: DataFrame) -> None:
-        super().append(
-            rows.withColumn(MONTH_COLUMN, F.trunc("received_date", "month"))
-            .hint("rebalance", "received_date")
-            .sortWithinPartitions(MONTH_COLUMN, "received_date")
-        )
+        by_month = rows.withColumn(MONTH_COLUMN, F.trunc("received_date", "month"))
+        super().append(by_month.sortWithinPartitions(MONTH_COLUMN, "received_date"))
 
 
 class Warehouse:
-    """Names the tables that the jobs share. A table that was never written reads as empty."""
+    """Names the tables that the jobs share."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

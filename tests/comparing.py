@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's over the same tables."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -37,6 +39,13 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
         assert all(map(_close, got_row, want_row)), f"{got_row} != {want_row}"
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _layout(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 

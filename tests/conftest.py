@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -65,3 +66,24 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """``with stop_at(owner, "method"):`` expects the block to be cut short when it calls that method."""
+
+    def stop(*_arguments, **_options):
+        raise InterruptedError("stopped by the test")
+
+    @contextmanager
+    def stopping(owner, method: str):
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(owner, method, stop)
+            yield
+
+    return stopping
