@@ -24,7 +24,7 @@ WHOLE_PAGE = -1
 
 # A listing is walked in stretches of this many pages. Page numbers have 31 bits, so neither a stretch nor
 # the list of a listing's stretches can be longer than this.
-_STRETCH = 65_536
+PAGES_PER_STRETCH = 65_536
 
 
 def page_entries(pages: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def listing_completeness(pages: DataFrame) -> DataFrame:
         .selectExpr(
             *listing,
             "page_no",
-            f"page_no div {_STRETCH} AS stretch",
+            f"page_no div {PAGES_PER_STRETCH} AS stretch",
             "page.items",
             "if(page.linked, NULL, struct(page_no, page IS NOT NULL AS is_complete)) AS stop",
         )

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's over the same tables."""
+"""Comparing Spark results with those of DuckDB or of plain Python."""
 
 import math
 from contextlib import redirect_stdout
@@ -46,6 +46,17 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def linked_groups(edges: list[tuple]) -> list[set]:
+    """The connected components of a small graph, by merging sets."""
+    group_of = {}
+    for edge in edges:
+        small, large = sorted((group_of.setdefault(node, {node}) for node in edge), key=len)
+        if small is not large:
+            large |= small
+            group_of.update(dict.fromkeys(small, large))
+    return list({id(group): group for group in group_of.values()}.values())
+
+
 def _layout(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 
