@@ -23,6 +23,7 @@ from quaydesk.operators.sheet import LiveSheet, Sheet
 from quaydesk.plans import dashboard, ingest, learning, triage
 from quaydesk.plans.relational import sync_relational_store
 from quaydesk.plans.sheet import merge_sheet_edits, stored_sheet
+from quaydesk.queries.catalog import ready_made_queries
 from quaydesk.session import build_session, checkpointed
 from quaydesk.sources.csv_files import read_entities
 from quaydesk.sources.inputs import read_input
@@ -53,11 +54,15 @@ class Call:
     options: argparse.Namespace
     warehouse: Warehouse
 
+    def data_dir(self) -> str:
+        """The folder of the input tables."""
+        if self.options.data is None:
+            raise SystemExit("This command reads input tables, so it needs --data.")
+        return self.options.data
+
     def table(self, name: str) -> DataFrame:
         """One of the input tables."""
-        if self.options.data is None:
-            raise SystemExit(f"This command reads the table {name}, so it needs --data.")
-        return read_input(self.warehouse.spark, self.options.data, name)
+        return read_input(self.warehouse.spark, self.data_dir(), name)
 
     def pages(self) -> DataFrame:
         """The exported pages, from JSON files or from the input table."""
@@ -125,8 +130,7 @@ def _serve_requests(call: Call) -> None:
 
 def _import_messages(call: Call) -> None:
     """Add the unseen rows of an existing message table and refresh all response times."""
-    call.warehouse.messages.insert_new(call.table("email_group"))
-    ingest.refresh_stored_metrics(call.warehouse)
+    ingest.import_messages(call.warehouse, call.table("email_group"))
 
 
 def _refresh_metrics(call: Call) -> None:
@@ -139,7 +143,7 @@ def _dashboard(call: Call) -> None:
     warehouse, options = call.warehouse, call.options
     selection = Selection(options.start, options.end, options.folders)
     editions = warehouse.editions("dashboard")
-    dashboard.refresh_dashboard(editions, warehouse.messages.read(), warehouse.scan_responses(), selection)
+    dashboard.refresh_dashboard(editions, warehouse.messages.read(), selection, stored=warehouse.responses.read)
 
 
 def _morning_report(call: Call) -> None:
@@ -207,6 +211,14 @@ def _stream(call: Call) -> None:
     query.awaitTermination()
 
 
+def _query(call: Call) -> None:
+    """Run a ready-made query on the input tables and publish its result as Parquet."""
+    name = call.options.name
+    result = ready_made_queries()[name](call.warehouse.spark, call.data_dir())
+    with call.warehouse.editions(f"queries/{name}").publishing() as folder:
+        result.write.parquet(folder)
+
+
 def _triage_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     add = options.add_argument
@@ -262,6 +274,10 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("arrivals", help="folder in which complete files arrive")
     stream.add_argument("--format", choices=("parquet", "json"), default="parquet")
     stream.add_argument("--every", help='keep running with this interval, such as "1 minute"')
+    query, queries = command(_query), ready_made_queries()
+    query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in queries.items())
     return parser
 
 

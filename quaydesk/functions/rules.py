@@ -23,9 +23,9 @@ DOMAIN_KEYWORDS = {
     "invoice": "Invoice",
 }
 
-# A container code, or a vessel name and number. The look-behind and the possessive quantifier change
+# A container code, or a vessel name and number, in ASCII. The look-behind and the possessive quantifier change
 # no match; they keep a long run of capitals from being scanned again from each of its letters.
-ENTITY_PATTERN = r"[A-Za-z]{3}[0-9]{3}|(?<![A-Z])[A-Z]{3,}+ [0-9]{1,4}"
+ENTITY_PATTERN = r"\p{Alpha}{3}\d{3}|(?<!\p{Upper})\p{Upper}{3,}+ \d{1,4}"
 
 REPLY_OPENING = "Hello,\n\nThank you for your message. This is the latest we have on your shipment:"
 REPLY_CLOSING = "Kind regards,\nThe support desk"
@@ -61,8 +61,10 @@ def clean_entity(answer: Column | str) -> Column:
 
 def entity_text(cells: Column, names: Sequence[str]) -> Column:
     """One ``Name: value`` line for each filled cell of a sheet row."""
-    labels = ["ID" if name == "id" else name.replace("_", " ").capitalize() for name in names]
-    lines = [F.when(cells[name] != "", F.concat(F.lit(f"{label}: "), cells[name])) for name, label in zip(names, labels)]
+    lines = []
+    for name in names:
+        label = "ID" if name == "id" else name.replace("_", " ").capitalize()
+        lines.append(F.when(cells[name] != "", F.concat(F.lit(f"{label}: "), cells[name])))
     return F.concat_ws("\n", *lines)
 
 

@@ -39,7 +39,8 @@ def fit(examples: DataFrame, classes: int) -> PipelineModel:
     vectorizer = CountVectorizer(
         inputCol="terms", outputCol="features", binary=True, vocabSize=MAX_FEATURES, minDF=MIN_EXAMPLES_PER_FEATURE
     )
-    return Pipeline(stages=[vectorizer, NaiveBayes()]).fit(checkpointed(examples.select("terms", "label").union(blanks)))
+    training = checkpointed(examples.select("terms", "label").union(blanks))
+    return Pipeline(stages=[vectorizer, NaiveBayes()]).fit(training)
 
 
 def with_probabilities(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """A hosted language model as the reader of a triage run, with every answer stored."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from quaydesk import schemas
 from quaydesk.functions.rules import DOMAINS, FALLBACK_DOMAIN, NO_ENTITY
 from quaydesk.models import chat
-from quaydesk.operators.keyed import lookup
+from quaydesk.operators.keyed import key_filter, lookup
 from quaydesk.operators.reading import Reader
 from quaydesk.session import checkpointed, new_folder, ship_to_executors
 from quaydesk.sources.tables import AppendTable
@@ -26,18 +27,21 @@ REPLY_PROMPT = (
     "State every fact in this record and invent none.\n\n"
 )
 
+# Commits run one after another, so a very large backlog gets larger commits and not more of them.
+MAX_COMMITS = 50
+
 
 @dataclass(frozen=True)
 class HostedModel:
     """Asks each distinct prompt once, and keeps the answers in a table keyed by the prompt's hash.
 
     Answers are committed after about every ``calls_per_commit`` calls. A restart repeats none of those, only
-    the calls that were under way. At most ``tasks`` tasks call the model at a time, which bounds its load.
+    the calls that were under way. Every core calls the model, unless ``tasks`` sets a bound on its load.
     """
 
     answers: AppendTable
     caller: chat.BulkCaller
-    tasks: int = 8
+    tasks: int | None = None
     calls_per_commit: int = 20_000
 
     def reader(self) -> Reader:
@@ -55,19 +59,21 @@ class HostedModel:
         prompt = F.concat(F.lit(instruction), question)
         keyed = checkpointed(rows.withColumn("prompt_key", F.sha2(prompt, 256)))
         prompts = keyed.where("prompt_key IS NOT NULL").select("prompt_key", prompt.alias("prompt"))
-        self._ask(prompts.dropDuplicates(["prompt_key"]).join(self.answers.read_around(keyed), "prompt_key", "left_anti"))
-        return lookup(keyed, self.answers.read_around(keyed), ["prompt_key"], [row_id]).drop("prompt_key")
+        keep = key_filter(keyed, ["prompt_key"])
+        self._ask(prompts.dropDuplicates(["prompt_key"]).join(self.answers.read(keep), "prompt_key", "left_anti"))
+        return lookup(keyed, self.answers.read(keep), ["prompt_key"], [row_id]).drop("prompt_key")
 
     def _ask(self, prompts: DataFrame) -> None:
         ship_to_executors(chat.__name__)
         spark = prompts.sparkSession
         prompts = checkpointed(prompts)
-        commits = -(-prompts.count() // self.calls_per_commit)
+        tasks = self.tasks or spark.sparkContext.defaultParallelism
+        commits = min(math.ceil(prompts.count() / self.calls_per_commit), MAX_COMMITS)
         prompts = prompts.withColumn("commit_no", F.pmod(F.xxhash64("prompt_key"), F.lit(commits)))
         if commits > 1:
             folder = new_folder(spark, "prompts")
             prompts.hint("rebalance", "commit_no").write.partitionBy("commit_no").parquet(folder)
             prompts = spark.read.schema(prompts.schema).parquet(folder)
         for commit_no in range(commits):
-            share = prompts.where(F.col("commit_no") == commit_no).repartition(self.tasks, "prompt_key")
+            share = prompts.where(F.col("commit_no") == commit_no).repartition(tasks, "prompt_key")
             self.answers.append(share.mapInPandas(self.caller.answer_batches, schemas.PROMPT_ANSWERS))

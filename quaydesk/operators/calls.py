@@ -59,7 +59,7 @@ def next_steps(queue: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def unconfirmed_sends(sends: DataFrame, flags: DataFrame) -> DataFrame:
-    """The sends that no flag of their message follows within the deadline.
+    """Each send, once, that no flag of its message follows within the deadline.
 
     Time is cut into slots as long as the deadline. Only the last flag of a send's own slot and the first of
     the next slot can matter, so sends are never paired with all flags of their message.
@@ -72,8 +72,9 @@ def unconfirmed_sends(sends: DataFrame, flags: DataFrame) -> DataFrame:
         .agg(F.max("here").alias("last_here"), F.min("next").alias("first_next"))
     )
     confirmed = f"last_here >= unix_micros(called_at) OR first_next <= unix_micros(called_at) + {FLAG_DEADLINE_MICROS}"
+    slotted = sends.withColumn("slot", slot)
     return (
-        lookup(sends.withColumn("slot", slot), nearest, ["email_id", "slot"], ["call_id"])
+        lookup(slotted.distinct(), nearest, ["email_id", "slot"], ["call_id"], profile=slotted)
         .where(f"({confirmed}) IS NOT TRUE")
         .select(*sends.columns)
     )

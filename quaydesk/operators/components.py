@@ -25,7 +25,9 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
     """
     ship_to_executors(__name__)
     ranked = edges.selectExpr("a", "b", f"xxhash64(a, {depth}) AS a_rank", f"xxhash64(b, {depth}) AS b_rank")
-    pieces = cluster_by(ranked.withColumn("home", F.greatest("a_rank", "b_rank")), ["home"], ["a", "b"])
+    housed = ranked.withColumn("home", F.greatest("a_rank", "b_rank"))
+    # Sorting keeps a home's edges in one piece, and makes a retried task cut the same pieces as the lost one.
+    pieces = cluster_by(housed, ["home"], ["a", "b"]).sortWithinPartitions("home", "a", "b")
     # A node has at most one row per piece here, so the window is small even for a hub.
     members = checkpointed(
         pieces.mapInArrow(_merge_pieces, "node string, root string").withColumn(

@@ -18,13 +18,15 @@ def find_folders(requested: DataFrame, folders: DataFrame) -> DataFrame:
 
     "inbox" is the mailbox's Inbox whatever its display name. Any other name is the first child so named.
     """
+    # The mailbox is part of the key so that those without an Inbox do not all meet in one task.
+    child = ["user_email", "parent_id", "name_key"]
     inboxes = folders.where("is_inbox").selectExpr("user_email", "folder_id AS parent_id")
     named = folders.where("parent_id IS NOT NULL").withColumn("name_key", folder_key("display_name"))
-    children = first_by(named, ["parent_id", "name_key"], ["catalog_pos", "folder_id"])
+    children = first_by(named, child, ["catalog_pos", "folder_id"]).select(*child, "folder_id")
     return (
         requested.withColumn("name_key", folder_key("folder"))
         .join(inboxes, "user_email", "left")
-        .join(children.select("parent_id", "name_key", "folder_id"), ["parent_id", "name_key"], "left")
+        .join(children, child, "left")
         .selectExpr(*requested.columns, f"if(name_key = '{INBOX_KEY}', parent_id, folder_id) AS folder_id")
     )
 
@@ -35,13 +37,11 @@ def resolve_folders(mailboxes: DataFrame, folders: DataFrame) -> DataFrame:
     ``status`` is ``resolved`` or ``not_found``; a list that cannot be read gives one row, ``bad_list``.
     ``mailbox_ok`` says whether all of the mailbox's names resolved.
     """
-    requested = (
-        mailboxes.select("user_email", parse_folder_list("folder_names").alias("names"))
-        .selectExpr("user_email", "posexplode(coalesce(names, array(NULL))) AS (folder_pos, folder)")
-    )
-    status = F.expr("CASE WHEN folder IS NULL THEN 'bad_list' WHEN folder_id IS NULL THEN 'not_found' ELSE 'resolved' END")
+    lists = mailboxes.select("user_email", parse_folder_list("folder_names").alias("names"))
+    requested = lists.selectExpr("user_email", "posexplode(coalesce(names, array(NULL))) AS (folder_pos, folder)")
+    status = "CASE WHEN folder IS NULL THEN 'bad_list' WHEN folder_id IS NULL THEN 'not_found' ELSE 'resolved' END"
     all_resolved = F.bool_and(F.col("folder_id").isNotNull()).over(Window.partitionBy("user_email"))
-    return find_folders(requested, folders).withColumns({"status": status, "mailbox_ok": all_resolved})
+    return find_folders(requested, folders).withColumns({"status": F.expr(status), "mailbox_ok": all_resolved})
 
 
 def folders_to_load(resolved: DataFrame) -> DataFrame:

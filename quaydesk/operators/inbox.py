@@ -89,6 +89,10 @@ def mark_read(inbox: DataFrame, receipts: DataFrame) -> DataFrame:
         first_by(inbox, ["email_id"], [F.desc("fetch_id")])
         .join(receipts, "email_id", "left")
         .selectExpr(
-            "email_id", "user_email", "is_read AS was_read", "flagged_at", "flagged_at IS NOT NULL OR is_read AS is_read"
+            "email_id",
+            "user_email",
+            "is_read AS was_read",
+            "flagged_at",
+            "flagged_at IS NOT NULL OR is_read AS is_read",
         )
     )

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quaydesk.functions.metrics import percent
 from quaydesk.functions.text import folder_key
+from quaydesk.operators.inbox import first_fetches
 from quaydesk.operators.keyed import first_by, lookup
 from quaydesk.operators.pages import ITEM_KEY, LISTING_ORDER, count_entries, flatten_messages, page_entries, well_formed
 
@@ -69,6 +71,7 @@ def changed_redeliveries(emails: DataFrame, pages: DataFrame, folders: DataFrame
         ["email_id"],
         [F.desc("run_date"), F.desc("page_id"), F.desc("item_pos")],
     )
+    moved = folder_key("stored_folder") != folder_key("latest_folder")
     return (
         emails.selectExpr("email_id", "subject AS stored_subject", "folder AS stored_folder")
         .join(latest, "email_id")
@@ -79,7 +82,23 @@ def changed_redeliveries(emails: DataFrame, pages: DataFrame, folders: DataFrame
             "stored_folder",
             "latest_folder",
             F.expr("NOT stored_subject <=> latest_subject AS subject_changed"),
-            F.coalesce(folder_key("stored_folder") != folder_key("latest_folder"), F.lit(False)).alias("folder_changed"),
+            F.coalesce(moved, F.lit(False)).alias("folder_changed"),
         )
         .where("subject_changed OR folder_changed")
     )
+
+
+def unstored_inbox_mail(emails: DataFrame, inbox: DataFrame) -> DataFrame:
+    """Per mailbox, how much of the mail that triage fetched is missing from the message table, and since when."""
+    stored = emails.selectExpr("email_id", "true AS stored")
+    return (
+        first_fetches(inbox)
+        .join(stored, "email_id", "left")
+        .groupBy("user_email")
+        .agg(
+            F.expr("count(*) AS fetched_emails"),
+            F.expr("count_if(stored IS NULL) AS unstored_emails"),
+            F.expr("min(fetched_at) FILTER (WHERE stored IS NULL) AS first_unstored_at"),
+        )
+        .withColumn("unstored_pct", percent("unstored_emails", "fetched_emails"))
+    )

@@ -1,17 +1,19 @@
-"""Picking and joining by key, for data in which one key may hold a large share of the rows."""
+"""Picking, joining and filtering by key, for data in which one key may hold a large share of the rows."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# At most this many keys are salted, so any other key holds under 0.01% of the rows.
+# A key is hot if it holds more than one part in MAX_HOT_KEYS of the rows, and more than ROWS_PER_SALT rows.
 MAX_HOT_KEYS = 10_000
 ROWS_PER_SALT = 200
-MAX_SALTS = 4_096
 
-# The most key hashes, of eight bytes each, that are ever broadcast.
-MAX_BROADCAST_KEYS = 2_000_000
+# A key filter spends a block of eight 64-bit words on up to 48 keys, and then lets about 1% of other keys pass.
+# The largest one has 2^20 blocks, which take about 100 MB as a broadcast table.
+WORDS_PER_BLOCK = 8
+KEYS_PER_BLOCK = 48
+MAX_BROADCAST_KEYS = 50_000_000
 
 KeyFilter = Callable[[DataFrame], DataFrame]
 
@@ -40,24 +42,26 @@ def lookup(
     how: str = "left",
     profile: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many ``rows`` to a ``table`` with one row per key, spreading frequent keys over many tasks.
+    """Join many ``rows`` to a ``table`` with one row per key, spreading hot keys over many tasks.
 
-    The most frequent keys get salts in proportion to their rows, and only their rows of ``table`` are
-    repeated. Null keys match nothing and are scattered. Adaptive execution cannot do this for us, as it
-    splits a skewed join only if neither side was just aggregated on the key.
+    Hot keys get salts in proportion to their rows, and only their rows of ``table`` are repeated. Null keys
+    match nothing and are scattered. Adaptive execution cannot do this for us, as it splits a skewed join only
+    if neither side was just aggregated on the key.
 
     ``spread_by`` names columns that tell the rows of a key apart. The keys are counted in a separate pass
     over ``rows``, or over ``profile``: a cheaper frame in which the same keys are frequent.
     """
     hot_keys = _hot_keys(rows if profile is None else profile, keys)
     every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-    repeated = table.join(hot_keys, list(keys), "left").withColumn("_salt", every_salt).drop("_salts")
-    return _salted(rows, hot_keys, keys, spread_by).join(repeated, [*keys, "_salt"], how).drop("_salt")
+    repeated = _with_salt(table, hot_keys, keys, every_salt)
+    salted = _with_salt(rows, hot_keys, keys, _own_salt(keys, spread_by))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def cluster_by(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Bring each key's rows into one partition, except that frequent keys are spread over many."""
-    return _salted(rows, _hot_keys(rows, keys), keys, spread_by).hint("rebalance", *keys, "_salt").drop("_salt")
+    """Bring each key's rows into one partition, except that hot keys are spread over many."""
+    salted = _with_salt(rows, _hot_keys(rows, keys), keys, _own_salt(keys, spread_by))
+    return salted.hint("rebalance", *keys, "_salt").drop("_salt")
 
 
 def keep_all(table: DataFrame) -> DataFrame:
@@ -68,31 +72,44 @@ def keep_all(table: DataFrame) -> DataFrame:
 def key_filter(batch: DataFrame, keys: Sequence[str]) -> KeyFilter:
     """A filter that keeps every row sharing a key with ``batch``, and maybe others.
 
-    A batch that is counted and found small is broadcast as key hashes, so a long history is filtered as
-    it is scanned and never shuffled. A larger batch leaves tables whole for the exact join that follows.
+    The batch is counted. If it is small enough, its keys are broadcast as a blocked Bloom filter, so a long
+    history is thinned as it is scanned and hardly any of it is shuffled. A larger batch leaves tables whole.
+    Either way an exact join must follow.
     """
-    if batch.count() > MAX_BROADCAST_KEYS:
+    size = batch.count()
+    if size > MAX_BROADCAST_KEYS:
         return keep_all
-    wanted = F.broadcast(batch.select(F.xxhash64(*keys).alias("_key_hash")))
-    return lambda table: table.join(wanted, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+    key = _key_hash(keys)
+    block = f"pmod(xxhash64({key}), {2 ** (size // KEYS_PER_BLOCK).bit_length()})"
+    bits = {f"_word{n}": f"shiftleft(1L, int(shiftright({key}, {6 * n}) & 63))" for n in range(WORDS_PER_BLOCK)}
+    words = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items()]
+    blocks = F.broadcast(batch.groupBy(F.expr(f"{block} AS _block")).agg(*words))
+    all_set = " AND ".join(f"({word} & {bit}) != 0" for word, bit in bits.items())
+    return lambda table: table.join(blocks, F.expr(f"{block} = _block AND {all_set}"), "left_semi")
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The most frequent keys, each with its number of ``_salts``."""
-    return F.broadcast(
-        rows.where(_has_key(keys))
-        .groupBy(*keys)
-        .count()
-        .where(f"count > {ROWS_PER_SALT}")
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(*keys, f"least(count div {ROWS_PER_SALT} + 1, {MAX_SALTS}) AS _salts")
-    )
-
-
-def _salted(rows: DataFrame, hot_keys: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    salts = F.expr(f"if({_has_key(keys)}, coalesce(_salts, 1), {MAX_SALTS})")
-    return rows.join(hot_keys, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts)).drop("_salts")
+    """The hash of each hot key and its number of ``_salts``. There cannot be more than ``MAX_HOT_KEYS``."""
+    counts = rows.where(_has_key(keys)).groupBy(F.expr(f"{_key_hash(keys)} AS _hot_key")).count()
+    rows_per_salt = counts.selectExpr(f"greatest(sum(count) / {MAX_HOT_KEYS}, {ROWS_PER_SALT})").scalar()
+    salts = F.ceil(F.col("count") / rows_per_salt).alias("_salts")
+    return F.broadcast(counts.select("_hot_key", salts).where("_salts > 1"))
+
+
+def _with_salt(rows: DataFrame, hot_keys: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
+    joined = rows.join(hot_keys, F.expr(f"{_key_hash(keys)} = _hot_key"), "left")
+    return joined.withColumn("_salt", salt).drop("_hot_key", "_salts")
+
+
+def _own_salt(keys: Sequence[str], spread_by: Sequence[str]) -> Column:
+    """The partition number tells exact copies apart. Unlike a random number, it is the same in a retried task."""
+    salts = F.expr(f"if({_has_key(keys)}, coalesce(_salts, 1), {MAX_HOT_KEYS})")
+    return F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), salts)
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    """Keys are hashed as text, because an ``int`` and an equal ``bigint`` would otherwise hash differently."""
+    return f"xxhash64({', '.join(f'string({key})' for key in keys)})"
 
 
 def _has_key(keys: Sequence[str]) -> str:

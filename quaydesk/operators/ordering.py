@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaydesk.operators.keyed import first_by
 from quaydesk.session import checkpointed
 
 
@@ -26,17 +25,17 @@ def number_in_groups(rows: DataFrame, key: str, order: Sequence[Column | str], c
     the column ``carried`` of the key's previous row. Rows with a null key get only a position.
     """
     numbered = _number_runs(rows, [F.asc_nulls_last(key), *order])
-    pieces = numbered.groupBy("_run", key).agg(
-        F.min("_position").alias("_first"),
-        F.max("_position").alias("_last"),
-        F.max_by(carried, "_position").alias("_carried"),
-    )
     # Only the last group of a run can continue in the next one, so this has one row per run.
-    handovers = first_by(pieces, ["_run"], [F.desc("_last")]).select(
-        key,
-        F.expr("_last + 1 AS _piece_start"),
-        F.min("_first").over(Window.partitionBy(key)).alias("_group_start"),
-        "_carried",
+    handovers = (
+        numbered.where(f"{key} IS NOT NULL")
+        .groupBy("_run")
+        .agg(
+            F.max(key).alias(key),
+            F.expr(f"max_by(_position, struct({key}, -_position)) AS _first"),
+            F.expr("max(_position) + 1 AS _piece_start"),
+            F.max_by(carried, "_position").alias("_carried"),
+        )
+        .select(key, "_piece_start", "_carried", F.min("_first").over(Window.partitionBy(key)).alias("_group_start"))
     )
     piece = Window.partitionBy("_run", key).orderBy("_position")
     return (

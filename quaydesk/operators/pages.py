@@ -33,17 +33,20 @@ def page_entries(pages: DataFrame) -> DataFrame:
     Entries have the page's columns, ``readable``, ``item_pos`` and the message's fields. Those that cannot be
     loaded have a ``reason`` and keep their ``raw_json``.
     """
+    page_reason = """
+        CASE WHEN page IS NULL THEN 'bad_json'
+             WHEN page.value IS NULL AND page.error IS NOT NULL THEN 'service_error' END
+    """
     items = (
         _parsed(pages)
         .selectExpr(
             *PAGE_COLUMNS,
             "page.value AS items",
-            """CASE WHEN page IS NULL THEN 'bad_json'
-                    WHEN page.value IS NULL AND page.error IS NOT NULL THEN 'service_error' END AS page_reason""",
-            "page_json",
+            "page.value IS NOT NULL AS readable",
+            f"{page_reason} AS page_reason",
+            f"nvl2({page_reason}, page_json, NULL) AS page_json",
         )
-        .withColumns({"readable": F.expr("items IS NOT NULL"), "page_json": F.expr("nvl2(page_reason, page_json, NULL)")})
-        .selectExpr(*PAGE_COLUMNS, "readable", "page_reason", "page_json", "posexplode_outer(items) AS (item_pos, item)")
+        .selectExpr("* EXCEPT (items)", "posexplode_outer(items) AS (item_pos, item)")
     )
     reason = """
         CASE WHEN item_pos IS NULL THEN page_reason
@@ -116,13 +119,13 @@ def listing_completeness(pages: DataFrame) -> DataFrame:
     number that is called for but absent, or present without a link, so no page-by-page loop is needed.
     """
     listing = ["run_date", "folder_id"]
+    linked = f"coalesce(page.`{NEXT_LINK}`, '') != ''"
     claims = (
         _parsed(pages)
         .selectExpr(
             *listing,
             "bigint(page_no)",
-            f"""if(page.value IS NULL, NULL,
-                   struct(page_id, size(page.value) AS items, coalesce(page.`{NEXT_LINK}`, '') != '' AS linked)) AS page""",
+            f"nvl2(page.value, struct(page_id, size(page.value) AS items, {linked} AS linked), NULL) AS page",
         )
         .selectExpr(
             *listing,

@@ -7,7 +7,7 @@ The response reports all roll up one small frame, the *facts*: per folder and da
 responded ones and the sum of their response seconds. They differ in how they show "no response".
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -16,8 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaydesk.functions.metrics import format_metric, percent, response_minutes, round_metric, zero_if_missing
-from quaydesk.operators.selection import DEFAULT_DAYS, Selection
-from quaydesk.operators.threads import response_seconds_before_and_after
+from quaydesk.operators.keyed import KeyFilter, key_filter
+from quaydesk.operators.selection import DEFAULT_DAYS, Selection, select_emails
+from quaydesk.operators.threads import response_seconds, response_seconds_before_and_after
+
+# Reads stored response times through a filter on their threads, as ``Warehouse.responses.read`` does.
+ReadResponses = Callable[[KeyFilter], DataFrame]
 
 FACT_SUMS = ("total_emails", "responded_emails", "response_seconds")
 _EXACT_SECONDS = "decimal(18, 6)"
@@ -67,6 +71,18 @@ def daily_facts(selected: DataFrame, responses: DataFrame) -> DataFrame:
     return response_facts(selected.withColumnRenamed("received_date", "date"), responses, ["folder", "date"])
 
 
+def selection_facts(
+    emails: DataFrame, selection: Selection = Selection(), stored: ReadResponses | None = None
+) -> DataFrame:
+    """The daily facts of a selection, from ``stored`` response times or else from the history in ``emails``.
+
+    Threads without a selected message are dropped as they are scanned, so they are neither sorted nor shuffled.
+    """
+    selected = select_emails(emails, selection)
+    keep = key_filter(selected, ["thread_id"])
+    return daily_facts(selected, stored(keep) if stored else response_seconds(keep(emails)))
+
+
 def fact_changes(emails: DataFrame) -> DataFrame:
     """What the messages marked ``is_new`` add to the daily facts, given all messages of their threads.
 
@@ -123,9 +139,9 @@ def figures_by_grain(facts: DataFrame) -> DataFrame:
 def figures_by_selection(emails: DataFrame, responses: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
     """The figures per folder for several named selections, whose dates are filled, in one pass."""
     in_any = reduce(or_, (selection.covers("received_date") for selection in selections.values()), F.lit(False))
-    names = F.array_compact(F.array(*(F.when(selection.covers("date"), name) for name, selection in selections.items())))
+    names = F.array(*(F.when(selection.covers("date"), name) for name, selection in selections.items()))
     facts = daily_facts(emails.where(in_any), responses)
-    return figures_by(facts.withColumn("selection", F.explode(names)), "selection", "folder")
+    return figures_by(facts.withColumn("selection", F.explode(F.array_compact(names))), "selection", "folder")
 
 
 def overall_response_rate(facts: DataFrame) -> DataFrame:
@@ -193,13 +209,13 @@ def rolling_folder_summary(facts: DataFrame, last_date: date | None) -> DataFram
 
 def report_growth(earlier: DataFrame, facts: DataFrame) -> DataFrame:
     """Counts and mean minutes per day and folder, with the growth of both counts since ``earlier`` facts."""
-    before = earlier.selectExpr("date", "folder", "total_emails AS total_before", "responded_emails AS responded_before")
+    before = earlier.selectExpr("date", "folder", "struct(total_emails, responded_emails) AS before")
     return with_figures(facts.join(before, ["date", "folder"], "left")).selectExpr(
         "date",
         "folder",
         "total_emails",
         "responded_emails",
         "avg_response_min",
-        "total_emails - coalesce(total_before, 0) AS added_emails",
-        "responded_emails - coalesce(responded_before, 0) AS added_responded",
+        "total_emails - coalesce(before.total_emails, 0) AS added_emails",
+        "responded_emails - coalesce(before.responded_emails, 0) AS added_responded",
     )

@@ -52,5 +52,7 @@ def route_messages(
 
 def outgoing_messages(decisions: DataFrame) -> DataFrame:
     """One outbox row per decision, with the payload that sends it."""
-    rows = decisions.selectExpr("email_id", "user_email", "recipient", "out_subject AS subject", "out_body AS body", "run_no")
+    rows = decisions.selectExpr(
+        "email_id", "user_email", "recipient", "out_subject AS subject", "out_body AS body", "run_no"
+    )
     return rows.withColumn("payload_json", outgoing_payload(F.col("recipient"), F.col("subject"), F.col("body")))

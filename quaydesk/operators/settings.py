@@ -55,14 +55,19 @@ class SettingsLog:
         )
         instants = [row[0] for row in self.updates.selectExpr("unix_micros(updated_at)").take(MAX_INLINE_UPDATES + 1)]
         if len(instants) <= MAX_INLINE_UPDATES:
-            passed = f"filter(from_json('{json.dumps(instants)}', 'array<bigint>'), t -> t <= unix_micros(fetched_at))"
-            joined = messages.withColumn("_since", F.array_max(F.expr(passed))).join(F.broadcast(standing), "_since", "left")
+            joined = _join_short_log(messages, standing, instants)
         else:
             joined = _join_long_log(messages, standing)
         filled = {name: F.coalesce(name, default) for name, default in self.defaults.columns().items()}
         return joined.withColumns(filled).drop("_since")
 
 
+def _join_short_log(messages: DataFrame, standing: DataFrame, instants: list[int]) -> DataFrame:
+    """Find each message's update among ``instants``, whose number also bounds the broadcast."""
+    passed = f"filter(from_json('{json.dumps(instants)}', 'array<bigint>'), t -> t <= unix_micros(fetched_at))"
+    return messages.withColumn("_since", F.array_max(F.expr(passed))).join(F.broadcast(standing), "_since", "left")
+
+
 def _join_long_log(messages: DataFrame, standing: DataFrame) -> DataFrame:
     """Treat each update as standing for ever, and let the latest one win."""
     points = messages.selectExpr("0 AS key", "unix_micros(fetched_at) AS at", "email_id AS point")

@@ -98,10 +98,16 @@ class LiveSheet:
         )
         return cls(checkpointed(versions))
 
+    def latest(self) -> Sheet:
+        """The sheet after its last edit."""
+        return Sheet(self.versions.where(F.col("until") == FOREVER).select("row_pos", "cells.*"))
+
     def lookup_entities(self, messages: DataFrame, enrich: Enrich | None = None) -> DataFrame:
         """Attach each message's row, or nulls. ``enrich`` sees each version that was found once."""
         points = messages.where("entity_id IS NOT NULL").select(
-            entity_key("entity_id").alias("key"), F.unix_micros("fetched_at").alias("at"), F.col("email_id").alias("point")
+            entity_key("entity_id").alias("key"),
+            F.unix_micros("fetched_at").alias("at"),
+            F.col("email_id").alias("point"),
         )
         # Versions are numbered from the top of the sheet, so the least one that stands is the match.
         matches = least_covering(points, self.versions.withColumnRenamed("version", "value"))

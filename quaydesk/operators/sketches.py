@@ -25,10 +25,11 @@ MAX_FREQUENT_KEYS = 2_000
 def approx_response_percentiles(emails: DataFrame) -> DataFrame:
     """Estimated percentiles of response time per opening folder and week, with the exact number of threads."""
     estimates = F.percentile_approx("response_time_seconds", [p / 100 for p in PERCENTILES], QUANTILE_ACCURACY)
+    percentiles = [estimates[place].alias(f"p{p}_seconds") for place, p in enumerate(PERCENTILES)]
     return (
         responded_openings(emails)
         .groupBy("folder", week_start("received_date").alias("week_start"))
-        .agg(F.count("*").alias("thread_count"), *(estimates[i].alias(f"p{p}_seconds") for i, p in enumerate(PERCENTILES)))
+        .agg(F.count("*").alias("thread_count"), *percentiles)
     )
 
 
@@ -50,9 +51,10 @@ def approx_distinct_senders(emails: DataFrame) -> DataFrame:
 
 def approx_frequent_entities(messages: DataFrame) -> DataFrame:
     """The values of ``entity_key`` that hold about 0.1% or more of the messages that have one."""
+    top = f"approx_top_k(entity_key, {MAX_FREQUENT_KEYS}, {FREQUENT_COUNTERS}) AS top"
     return (
         messages.where("entity_key IS NOT NULL")
-        .selectExpr(f"approx_top_k(entity_key, {MAX_FREQUENT_KEYS}, {FREQUENT_COUNTERS}) AS top", "count(*) AS total_emails")
+        .selectExpr(top, "count(*) AS total_emails")
         .selectExpr("inline(top) AS (entity_key, email_count)", "total_emails")
         .where(f"email_count >= total_emails * {FREQUENT_SHARE}")
     )

@@ -1,12 +1,13 @@
 """Statistics that count each thread once, so that a long thread weighs no more than a short one."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaydesk.functions.metrics import percent, response_minutes
 from quaydesk.functions.text import sender_key
+from quaydesk.functions.times import utc_date
 from quaydesk.operators.ordering import number_rows
-from quaydesk.operators.threads import responded_openings, thread_openings, threaded
+from quaydesk.operators.threads import RECEIVED, first_two_in_thread, responded_openings, thread_openings, threaded
 
 PERCENTILES = (50, 90, 99)
 
@@ -16,7 +17,7 @@ def folder_handoffs(emails: DataFrame) -> DataFrame:
     pairs = (
         responded_openings(emails)
         .groupBy(F.col("folder").alias("first_folder"), "second_folder")
-        .agg(F.count("*").alias("thread_count"), response_minutes(F.avg("response_time_seconds")).alias("avg_response_min"))
+        .agg(F.count("*").alias("thread_count"), _mean_minutes())
     )
     opened_here = F.sum("thread_count").over(Window.partitionBy("first_folder"))
     return pairs.withColumn("share_pct", percent("thread_count", opened_here))
@@ -28,7 +29,9 @@ def response_time_percentiles(emails: DataFrame) -> DataFrame:
     All values are sorted and numbered together, so the busiest folder is ranked by many tasks. A percentile
     is then the value at a known distance from its folder's first position.
     """
-    values = responded_openings(emails).selectExpr("folder", "response_time_seconds AS seconds", "xxhash64(thread_id) AS tie")
+    values = responded_openings(emails).selectExpr(
+        "folder", "response_time_seconds AS seconds", "xxhash64(thread_id) AS tie"
+    )
     ranked = number_rows(values, ["folder", "seconds", "tie"], "position")
     totals = ["folder", "thread_count", "mean_seconds", "max_seconds"]
     targets = ", ".join(f"{p}, first_position + ({p} * thread_count - 1) div 100" for p in PERCENTILES)
@@ -61,6 +64,32 @@ def sender_response_summary(emails: DataFrame) -> DataFrame:
             F.count("*").alias("threads_opened"),
             F.count("response_time_seconds").alias("threads_responded"),
             F.sum("count").alias("email_count"),
-            response_minutes(F.avg("response_time_seconds")).alias("avg_response_min"),
+            _mean_minutes(),
         )
     )
+
+
+def response_backlog(emails: DataFrame) -> DataFrame:
+    """Per opening folder and UTC day: the threads opened, those responded to, and those still waiting at its end.
+
+    A day on which a folder's backlog does not move has no row. The running sum has one row per folder and day,
+    so its window is bounded by the calendar.
+    """
+    opened_in = F.first("folder").over(Window.partitionBy("thread_id").orderBy("thread_pos"))
+    days = (
+        first_two_in_thread(emails)
+        .withColumn("folder", opened_in)
+        .groupBy("folder", utc_date(RECEIVED).alias("date"))
+        .agg(F.expr("count_if(thread_pos = 1) AS opened"), F.expr("count_if(thread_pos = 2) AS responded"))
+    )
+    return days.selectExpr(
+        "folder",
+        "date",
+        "opened AS threads_opened",
+        "responded AS threads_responded",
+        "sum(opened - responded) OVER (PARTITION BY folder ORDER BY date) AS threads_waiting",
+    )
+
+
+def _mean_minutes() -> Column:
+    return response_minutes(F.avg("response_time_seconds")).alias("avg_response_min")

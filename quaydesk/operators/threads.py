@@ -55,10 +55,11 @@ def thread_response_times(emails: DataFrame) -> DataFrame:
 
 def response_seconds(emails: DataFrame) -> DataFrame:
     """Only the seconds of ``thread_response_times``. Ties do not affect them, so two columns are read."""
+    span = elapsed_seconds(F.min(RECEIVED), F.max(RECEIVED))
     return (
         top_by(threaded(emails), ["thread_id"], [RECEIVED], 2, "thread_pos")
         .groupBy("thread_id")
-        .agg(F.count("*").alias("kept"), elapsed_seconds(F.min(RECEIVED), F.max(RECEIVED)).alias("response_time_seconds"))
+        .agg(F.count("*").alias("kept"), span.alias("response_time_seconds"))
         .where("kept = 2")
         .drop("kept")
     )
@@ -144,25 +145,14 @@ def first_reply_from_other_sender(emails: DataFrame) -> DataFrame:
 
 def unanswered_emails(emails: DataFrame) -> DataFrame:
     """The messages without a thread or alone in theirs, with their wait until the latest stored message."""
-    lone_ids = (
-        threaded(emails)
-        .groupBy("thread_id")
-        .agg(F.count("*").alias("messages"), F.min(F.xxhash64("email_id")).alias("id_hash"))
-        .where("messages = 1")
-    )
-    # Joining on the hashed ID as well scatters the messages of a long thread, none of which can match.
-    alone = emails.withColumn("id_hash", F.xxhash64("email_id")).join(lone_ids, ["thread_id", "id_hash"], "left_semi")
+    alone = thread_openings(emails).where("response_time_seconds IS NULL").select(*emails.columns)
     latest = emails.agg(F.max(RECEIVED)).scalar()
-    return (
-        alone.drop("id_hash")
-        .unionByName(emails.where("thread_id IS NULL"))
-        .select(
-            "email_id",
-            "thread_id",
-            "folder",
-            "from_email",
-            "received_date",
-            F.expr("if(thread_id IS NULL, 'no_thread', 'single_message') AS cause"),
-            elapsed_seconds(RECEIVED, latest).alias("waiting_seconds"),
-        )
+    return alone.unionByName(emails.where("thread_id IS NULL")).select(
+        "email_id",
+        "thread_id",
+        "folder",
+        "from_email",
+        "received_date",
+        F.expr("if(thread_id IS NULL, 'no_thread', 'single_message') AS cause"),
+        elapsed_seconds(RECEIVED, latest).alias("waiting_seconds"),
     )

@@ -16,7 +16,8 @@ from quaydesk.operators.inbox import first_fetches, unread_queue
 from quaydesk.operators.reading import gate_domains
 from quaydesk.operators.routing import FORWARD_REASONS, with_outcome
 from quaydesk.operators.settings import Settings
-from quaydesk.operators.sheet import Sheet
+from quaydesk.operators.sheet import LiveSheet, Sheet
+from quaydesk.session import checkpointed
 
 
 def with_rule_answers(inbox: DataFrame) -> DataFrame:
@@ -41,7 +42,9 @@ def entity_mentions(inbox: DataFrame) -> DataFrame:
     )
 
 
-def count_routes(messages: DataFrame, sheet: Sheet, settings: Settings = Settings(), keys: Sequence[str] = ()) -> DataFrame:
+def count_routes(
+    messages: DataFrame, sheet: Sheet, settings: Settings = Settings(), keys: Sequence[str] = ()
+) -> DataFrame:
     """Count messages that carry rule answers per ``keys``, domain, outcome and reason."""
     asked = messages.groupBy(*keys, "domain", "entity_key").count().join(sheet.keys(), "entity_key", "left")
     routed = with_outcome(gate_domains(settings.attach(asked)).withColumnRenamed("entity_key", "entity_id"))
@@ -78,7 +81,11 @@ def automation_potential_by_domain(inbox: DataFrame, sheet: Sheet) -> DataFrame:
     """For each of the five domains, how much unread mail would be answered if it were allowed."""
     routes = count_routes(unread_queue(with_rule_answers(inbox)), sheet, Settings(allowed_domains=DOMAINS))
     every_domain = inbox.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(DOMAINS))).alias("domain"))
-    totals = [_total("true", "email_count"), _total("reason != 'no_entity'", "with_entity"), _total("reason = 'matched'", "matched")]
+    totals = [
+        _total("true", "email_count"),
+        _total("reason != 'no_entity'", "with_entity"),
+        _total("reason = 'matched'", "matched"),
+    ]
     return (
         routes.unionByName(every_domain, allowMissingColumns=True)
         .groupBy("domain")
@@ -113,6 +120,26 @@ def missing_entities(questions: DataFrame, sheet: Sheet) -> DataFrame:
     return asked.join(near, "entity_key", "left").where("is_listed IS NOT TRUE").drop("is_listed")
 
 
+def outdated_replies(questions: DataFrame, sheet: LiveSheet) -> DataFrame:
+    """The questions that the sheet answered when they were fetched, and would now answer differently.
+
+    ``change`` is ``removed`` if the shipment is no longer listed, else ``new_status``.
+    """
+    asking = questions.selectExpr("email_id", "from_email", "fetched_at", "entity_key AS entity_id")
+    answered = sheet.lookup_entities(checkpointed(asking)).where("row_pos IS NOT NULL")
+    told = checkpointed(answered.selectExpr(*asking.columns, "cells.status AS told_status"))
+    change = """
+        CASE WHEN row_pos IS NULL THEN 'removed'
+             WHEN NOT cells.status <=> told_status THEN 'new_status' END AS change
+    """
+    return (
+        sheet.latest()
+        .lookup_entities(told)
+        .selectExpr(*told.columns, "cells.status AS current_status", change)
+        .where("change IS NOT NULL")
+    )
+
+
 def rule_model_agreement(inbox: DataFrame, answers: DataFrame) -> DataFrame:
     """Cross the rules' domain with the model's, counting messages and those where both find the same ID."""
     same_entity = F.col("entity_key").eqNullSafe(entity_key(clean_entity("entity_answer")))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from quaydesk.operators import reports
 from quaydesk.operators.keyed import key_filter
-from quaydesk.operators.selection import Selection, filter_options, select_emails
+from quaydesk.operators.selection import Selection, filter_options
 from quaydesk.operators.threads import response_seconds
-from quaydesk.plans.ingest import load_pages, refresh_stored_metrics
+from quaydesk.plans.ingest import load_pages, loading
 from quaydesk.session import checkpointed, concurrently
 from quaydesk.sources.csv_files import write_csv
 from quaydesk.sources.files import Editions
@@ -19,14 +19,17 @@ from quaydesk.sources.warehouse import Warehouse
 
 
 def refresh_dashboard(
-    editions: Editions, emails: DataFrame, responses: DataFrame, selection: Selection = Selection()
+    editions: Editions,
+    emails: DataFrame,
+    selection: Selection = Selection(),
+    stored: reports.ReadResponses | None = None,
 ) -> DataFrame:
     """Publish every dashboard report for a selection, and return the figures at each grain.
 
     The messages are aggregated once. All reports derive from that checkpoint, so they cannot disagree.
     """
     spark = emails.sparkSession
-    facts = checkpointed(reports.daily_facts(select_emails(emails, selection), responses))
+    facts = checkpointed(reports.selection_facts(emails, selection, stored))
     tables = {
         "volume_by_date": reports.figures_by(facts, "date").selectExpr("date", "total_emails AS email_count"),
         "volume_by_date_folder": facts.selectExpr("date", "folder", "total_emails AS email_count"),
@@ -39,16 +42,20 @@ def refresh_dashboard(
         "filter_options": filter_options(emails),
     }
     with editions.publishing() as folder:
-        writes = [partial(reports.order_report(table).write.parquet, f"{folder}/{name}") for name, table in tables.items()]
-        concurrently(spark, *writes, partial(_write_summary, reports.folder_summary(facts), f"{folder}/folder_summary"))
+        writes = [partial(_write_report, table, f"{folder}/{name}") for name, table in tables.items()]
+        writes.append(partial(_write_summary, reports.folder_summary(facts), f"{folder}/folder_summary"))
+        concurrently(spark, *writes)
     return reports.figures_by_grain(facts)
 
 
 def publish_folder_summary(
-    editions: Editions, emails: DataFrame, responses: DataFrame, selection: Selection = Selection()
+    editions: Editions,
+    emails: DataFrame,
+    selection: Selection = Selection(),
+    stored: reports.ReadResponses | None = None,
 ) -> DataFrame:
     """Publish the folder summary as CSV, sorted and under its display headers, and return it."""
-    summary = checkpointed(reports.folder_summary(reports.daily_facts(select_emails(emails, selection), responses)))
+    summary = checkpointed(reports.folder_summary(reports.selection_facts(emails, selection, stored)))
     with editions.publishing() as folder:
         _write_summary(summary, folder)
     return summary
@@ -56,10 +63,9 @@ def publish_folder_summary(
 
 def run_morning_report(warehouse: Warehouse, pages: DataFrame, resolved: DataFrame) -> DataFrame:
     """Load all pending pages, refresh the metrics, and only then publish the last 14 days per folder."""
-    warehouse.ensure_tables()
-    load_pages(warehouse, pages, resolved)
-    refresh_stored_metrics(warehouse, loaded_since=pages.agg(F.min("run_date")).first()[0])
-    facts = reports.daily_facts(select_emails(warehouse.messages.read()), warehouse.scan_responses())
+    with loading(warehouse, first_day=pages.agg(F.min("run_date")).first()[0]):
+        load_pages(warehouse, pages, resolved)
+    facts = reports.selection_facts(warehouse.messages.read(), stored=warehouse.responses.read)
     report = reports.figures_by(facts, "folder").drop("response_rate_pct")
     with warehouse.editions("morning_report").publishing() as folder:
         report.write.parquet(folder)
@@ -93,5 +99,9 @@ def update_daily_report(report: UpsertTable, emails: DataFrame, loaded_through:
     report.upsert(facts.withColumn("loaded_through", F.lit(loaded_through)))
 
 
+def _write_report(report: DataFrame, path: str) -> None:
+    reports.order_report(report).write.parquet(path)
+
+
 def _write_summary(summary: DataFrame, path: str) -> None:
     write_csv(reports.label_summary(reports.order_report(summary)), path)

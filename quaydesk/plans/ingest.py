@@ -4,7 +4,8 @@ Every write skips what is already stored, and the threads to refresh are read ba
 So a run that stopped at any point is finished by running it again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,8 +17,11 @@ from quaydesk.operators.folders import folders_to_load, resolve_mailboxes
 from quaydesk.operators.pages import reject_bad_messages
 from quaydesk.plans.metrics import refresh_response_metrics
 from quaydesk.session import checkpointed, concurrently
+from quaydesk.sources.files import Folder
 from quaydesk.sources.warehouse import Warehouse
 
+_SINCE = "-since-"
+
 
 def load_pages(warehouse: Warehouse, pages: DataFrame | None, resolved: DataFrame) -> DataFrame:
     """Store the unseen messages in the pages of the ``resolved`` folders, and return them.
@@ -32,14 +36,14 @@ def load_pages(warehouse: Warehouse, pages: DataFrame | None, resolved: DataFram
 
 def run_daily_ingest(warehouse: Warehouse, pages: DataFrame, resolved: DataFrame, run_date: date) -> None:
     """Load the pages of one run date, record the mailboxes that had to be left out, and refresh the metrics."""
-    warehouse.ensure_tables()
     errors = resolved.where("status != 'resolved'").withColumn("run_date", F.lit(run_date))
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.mailbox_errors.insert_new(errors),
-        lambda: load_pages(warehouse, pages.where(F.col("run_date") == run_date), resolved),
-    )
-    refresh_stored_metrics(warehouse, loaded_since=run_date)
+    that_day = F.col("run_date") == run_date
+    with loading(warehouse, run_date):
+        concurrently(
+            warehouse.spark,
+            lambda: warehouse.mailbox_errors.insert_new(errors, among=that_day),
+            lambda: load_pages(warehouse, pages.where(that_day), resolved),
+        )
 
 
 def serve_requests(
@@ -49,28 +53,54 @@ def serve_requests(
 
     A request reads the pages exported on its UTC date. One that cannot be served only gets a status.
     """
-    warehouse.ensure_tables()
-    resolved = checkpointed(resolve_mailboxes(requests, mailboxes, folders).withColumn("run_date", utc_date("requested_at")))
+    dated = requests.withColumn("run_date", utc_date("requested_at"))
+    resolved = checkpointed(resolve_mailboxes(dated, mailboxes, folders))
     first_day, last_day = resolved.agg(F.min("run_date"), F.max("run_date")).first()
     exported = pages.where(F.col("run_date").between(first_day, last_day))
     entries = checkpointed(ingest.union_folders(exported, ingest.first_requests(resolved), ingest.LISTING))
-    inserted = _store(warehouse, entries, ingest.REQUEST_ORDER)
-    refresh_stored_metrics(warehouse, loaded_since=first_day)
+    with loading(warehouse, first_day):
+        inserted = _store(warehouse, entries, ingest.REQUEST_ORDER)
     return ingest.request_report(resolved, entries, inserted)
 
 
-def refresh_stored_metrics(warehouse: Warehouse, loaded_since: date | None = None) -> None:
-    """Refresh the response times of the threads with mail loaded on or after a date, or of all threads."""
+def import_messages(warehouse: Warehouse, emails: DataFrame) -> None:
+    """Add the unseen rows of an existing message table, and refresh the response times of all threads."""
+    with loading(warehouse, date.min):
+        warehouse.messages.insert_new(emails)
+
+
+@contextmanager
+def loading(warehouse: Warehouse, first_day: date | None) -> Iterator[None]:
+    """Wrap a load of the run dates from ``first_day`` on, and refresh its threads once it has succeeded.
+
+    The load is noted before it writes. If it stops ahead of its refresh and is never run again, the next load
+    finds the note and refreshes those threads too.
+    """
+    warehouse.ensure_tables()
+    loads = warehouse.editions("loads")
+    unfinished = [date.fromisoformat(name.partition(_SINCE)[2]) for name in loads.abandoned()]
+    since = min([first_day or date.max, *unfinished])
+    with loads.publishing(f"{_SINCE}{since}") as note:
+        Folder(warehouse.spark, note).create()
+        yield
+        refresh_stored_metrics(warehouse, since)
+
+
+def refresh_stored_metrics(warehouse: Warehouse, loaded_since: date = date.min) -> None:
+    """Refresh the response times of the threads with mail loaded on or after a date, by default of all threads."""
     emails = warehouse.messages.read()
-    touched = emails.where(F.col("loaded_on") >= loaded_since) if loaded_since else None
+    touched = emails.where(F.col("loaded_on") >= loaded_since) if loaded_since > date.min else None
     refresh_response_metrics(warehouse.responses, emails, touched)
 
 
 def _store(warehouse: Warehouse, entries: DataFrame, order: Sequence[str]) -> DataFrame:
-    unseen = ingest.insert_new_emails(warehouse.messages.read_around(entries), entries, order)
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.rejects.insert_new(reject_bad_messages(entries)),
-        lambda: warehouse.messages.append(unseen),
-    )
-    return unseen
+    def append_unseen() -> DataFrame:
+        unseen = checkpointed(ingest.insert_new_emails(warehouse.messages.read_around(entries), entries, order))
+        warehouse.messages.append(unseen)
+        return unseen
+
+    def quarantine() -> None:
+        warehouse.rejects.insert_new(reject_bad_messages(entries))
+
+    appended, _ = concurrently(warehouse.spark, append_unseen, quarantine)
+    return appended

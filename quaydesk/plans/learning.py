@@ -52,7 +52,8 @@ def _train(
     """Predictions come from the reloaded model, so the accuracy is that of what was saved."""
     with warehouse.editions(name).publishing() as folder:
         kind.fit(examples.where("split = 'train'")).pipeline.save(f"{folder}/model")
-        predicted = checkpointed(kind(PipelineModel.load(f"{folder}/model")).predict(examples, F.col("body")).drop("body"))
+        reloaded = kind(PipelineModel.load(f"{folder}/model"))
+        predicted = checkpointed(reloaded.predict(examples, F.col("body")).drop("body"))
         accuracy = checkpointed(held_out_accuracy(predicted, label, *keys))
         accuracy.write.json(f"{folder}/accuracy")
     logging.getLogger(__name__).info("Held-out accuracy of %s: %s", folder, accuracy.collect())

@@ -94,7 +94,9 @@ def publish_snapshot(warehouse: Warehouse, settings: Settings = Settings()) -> D
     """Publish the statistics of all finished runs as one JSON record, and return them as one row."""
     snapshot = checkpointed(triage_snapshot(warehouse.run_counts.read(), settings))
     record = snapshot.selectExpr(
-        "struct(automated, forwarded) AS totals", "map_from_entries(query_breakdown) AS query_breakdown", "allowed_domains"
+        "struct(automated, forwarded) AS totals",
+        "map_from_entries(query_breakdown) AS query_breakdown",
+        "allowed_domains",
     )
     with warehouse.editions("triage_snapshot").publishing() as folder:
         record.write.json(folder)

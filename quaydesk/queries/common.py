@@ -11,7 +11,7 @@ from quaydesk.sources.warehouse import Warehouse
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported pages, ready to be parsed."""
-    return use_all_cores(read_input(spark, data_dir, "message_pages"), "page_id")
+    return use_all_cores(read_input(spark, data_dir, "message_pages"))
 
 
 def read_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,5 +38,5 @@ def seeded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse whose message table starts as a copy of ``email_group``."""
     warehouse = Warehouse.scratch(spark)
     warehouse.ensure_tables()
-    warehouse.messages.insert_new(use_all_cores(read_input(spark, data_dir, "email_group"), "email_id"))
+    warehouse.messages.insert_new(use_all_cores(read_input(spark, data_dir, "email_group")))
     return warehouse

@@ -128,15 +128,18 @@ RESOLVED_FOLDERS = f"""(
         FROM mailboxes
     ), lists AS (
         SELECT user_email,
-               if(json_type(names) = 'ARRAY' AND len(list_filter(json_type(names, '$[*]'), lambda t: t != 'VARCHAR')) = 0,
+               if(json_type(names) = 'ARRAY'
+                  AND len(list_filter(json_type(names, '$[*]'), lambda t: t != 'VARCHAR')) = 0,
                   json_extract_string(names, '$[*]'), [NULL]) AS names
         FROM parsed
     ), requested AS (
-        SELECT user_email, (generate_subscripts(names, 1) - 1)::INTEGER AS folder_pos, unnest(names) AS folder FROM lists
+        SELECT user_email, (generate_subscripts(names, 1) - 1)::INTEGER AS folder_pos, unnest(names) AS folder
+        FROM lists
     ), found AS (
         SELECT *, {folder_named("r.user_email", "r.folder")} AS folder_id FROM requested r
     )
-    SELECT *, CASE WHEN folder IS NULL THEN 'bad_list' WHEN folder_id IS NULL THEN 'not_found' ELSE 'resolved' END AS status,
+    SELECT *, CASE WHEN folder IS NULL THEN 'bad_list'
+                   WHEN folder_id IS NULL THEN 'not_found' ELSE 'resolved' END AS status,
            count(*) OVER mailbox = count(folder_id) OVER mailbox AS mailbox_ok
     FROM found WINDOW mailbox AS (PARTITION BY user_email)
 )"""

@@ -6,7 +6,7 @@ from quaydesk.operators import folder_tree, folders, ingest, pages
 from quaydesk.operators.selection import newest_first
 from quaydesk.operators.threads import join_responses
 from quaydesk.plans.ingest import load_pages, refresh_stored_metrics, run_daily_ingest, serve_requests
-from quaydesk.queries.common import read_pages, resolved_folders, seeded_warehouse
+from quaydesk.queries.common import read_inbox, read_pages, resolved_folders, seeded_warehouse
 from quaydesk.schemas import MESSAGE_COLUMNS
 from quaydesk.session import checkpointed, new_folder
 from quaydesk.sources.inputs import read_input
@@ -91,9 +91,13 @@ def ingest_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stored messages that were later moved or retitled, which a load never applies."""
-    return ingest.changed_redeliveries(
-        read_input(spark, data_dir, "email_group"), read_pages(spark, data_dir), read_input(spark, data_dir, "mail_folders")
-    )
+    emails, catalog = read_input(spark, data_dir, "email_group"), read_input(spark, data_dir, "mail_folders")
+    return ingest.changed_redeliveries(emails, read_pages(spark, data_dir), catalog)
+
+
+def unstored_inbox_mail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per mailbox the mail that triage saw but no load stored, which every report therefore misses."""
+    return ingest.unstored_inbox_mail(read_input(spark, data_dir, "email_group"), read_inbox(spark, data_dir))
 
 
 def folder_tree_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

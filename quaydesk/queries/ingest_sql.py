@@ -2,6 +2,7 @@
 
 from quaydesk.queries.common_sql import (
     CONFIGURED_COPIES,
+    FETCHED,
     ITEMS,
     NEW_EMAILS,
     PAGES,
@@ -52,7 +53,8 @@ LISTING_COMPLETENESS = f"""
     ), visited AS (
         SELECT * FROM standing WHERE page_no = 0
         UNION ALL
-        SELECT s.* FROM visited v JOIN standing s USING (run_date, folder_id) WHERE v.linked AND s.page_no = v.page_no + 1
+        SELECT s.* FROM visited v JOIN standing s USING (run_date, folder_id)
+        WHERE v.linked AND s.page_no = v.page_no + 1
     )
     SELECT run_date, folder_id, coalesce(bool_or(NOT linked), false) AS is_complete,
            if(is_complete, NULL, count(page_no))::INTEGER AS missing_page_no,
@@ -91,7 +93,8 @@ REQUESTED_MAIL_INGEST = f"""
     ), fetched AS (
         SELECT request_id, status, folder_id, well_formed,
                well_formed AND email_id NOT IN (SELECT email_id FROM email_group)
-                   AND row_number() OVER (PARTITION BY email_id, well_formed ORDER BY requested_at, request_id) = 1 AS inserted
+                   AND row_number() OVER (PARTITION BY email_id, well_formed ORDER BY requested_at, request_id) = 1
+                   AS inserted
         FROM requests LEFT JOIN {ITEMS} USING (folder_id, run_date)
     )
     SELECT request_id, status, folder_id, count(well_formed) AS fetched_items,
@@ -101,7 +104,8 @@ REQUESTED_MAIL_INGEST = f"""
 
 INGEST_RUN_AUDIT = f"""
     WITH item_counts AS (
-        SELECT page_id, count(*) AS fetched, count(*) FILTER (NOT well_formed) AS rejected, count(n.email_id) AS inserted,
+        SELECT page_id, count(*) AS fetched, count(*) FILTER (NOT well_formed) AS rejected,
+               count(n.email_id) AS inserted,
                count(*) FILTER (well_formed AND n.email_id IS NULL) AS skipped
         FROM {ITEMS} LEFT JOIN {NEW_EMAILS} n USING (page_id, item_pos) GROUP BY page_id
     )
@@ -121,13 +125,23 @@ CHANGED_REDELIVERIES = f"""
     )
     SELECT email_id, subject AS stored_subject, latest_subject, folder AS stored_folder, latest_folder,
            subject IS DISTINCT FROM latest_subject AS subject_changed,
-           latest_folder IS NOT NULL AND lower({trimmed("folder")}) != lower({trimmed("latest_folder")}) AS folder_changed
+           latest_folder IS NOT NULL AND lower({trimmed("folder")}) != lower({trimmed("latest_folder")})
+               AS folder_changed
     FROM email_group JOIN latest USING (email_id) WHERE subject_changed OR folder_changed
 """
 
+UNSTORED_INBOX_MAIL = f"""
+    SELECT user_email, count(*) AS fetched_emails, count(*) FILTER (unstored) AS unstored_emails,
+           min(fetched_at) FILTER (unstored) AS first_unstored_at,
+           unstored_emails / fetched_emails * 100 AS unstored_pct
+    FROM (SELECT *, email_id NOT IN (SELECT email_id FROM email_group) AS unstored FROM {FETCHED})
+    GROUP BY user_email
+"""
+
 FOLDER_TREE_COVERAGE = f"""
     WITH RECURSIVE up AS (
-        SELECT folder_id, folder_id AS ancestor, parent_id, is_inbox, 0 AS steps, display_name AS path, [folder_id] AS seen
+        SELECT folder_id, folder_id AS ancestor, parent_id, is_inbox, 0 AS steps, display_name AS path,
+               [folder_id] AS seen
         FROM mail_folders
         UNION ALL
         SELECT up.folder_id, p.folder_id, p.parent_id, p.is_inbox, steps + 1, p.display_name || '/' || path,

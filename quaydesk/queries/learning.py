@@ -25,7 +25,9 @@ def learn_domain_classifier(spark: SparkSession, data_dir: str, test_from: datet
     """Learn the domains from the language model's stored answers, and label all mail without calling it."""
     examples = _examples(first_fetches(read_inbox(spark, data_dir)), data_dir, test_from)
     predicted = train_domain_classifier(Warehouse.scratch(spark), examples)
-    return predicted.selectExpr("email_id", "split", "domain_label AS label", "answer AS predicted_domain", "confidence")
+    return predicted.selectExpr(
+        "email_id", "split", "domain_label AS label", "answer AS predicted_domain", "confidence"
+    )
 
 
 def learn_entity_extractor(spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM) -> DataFrame:
@@ -55,8 +57,10 @@ def triage_with_hosted_model(spark: SparkSession, data_dir: str, ask: Callable[[
 
 def generate_replies_with_model(spark: SparkSession, data_dir: str, ask: Callable[[str], str]) -> DataFrame:
     """Have the model ``ask`` write the reply for each sheet row that unread mail asks about."""
-    return compose_replies(spark, data_dir, HostedModel(Warehouse.scratch(spark).prompt_answers, BulkCaller(ask)).reader())
+    model = HostedModel(Warehouse.scratch(spark).prompt_answers, BulkCaller(ask))
+    return compose_replies(spark, data_dir, model.reader())
 
 
 def _examples(messages: DataFrame, data_dir: str, test_from: datetime) -> DataFrame:
-    return checkpointed(label_examples(messages, read_input(messages.sparkSession, data_dir, "model_answers"), test_from))
+    answers = read_input(messages.sparkSession, data_dir, "model_answers")
+    return checkpointed(label_examples(messages, answers, test_from))

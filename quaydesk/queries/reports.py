@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quaydesk.functions.metrics import response_minutes
 from quaydesk.operators import reports, sketches, threads
 from quaydesk.operators.inbox import first_fetches
+from quaydesk.operators.keyed import key_filter
 from quaydesk.operators.selection import Selection, default_selection, filter_options, select_emails
 from quaydesk.operators.triage_stats import with_rule_answers
 from quaydesk.plans import dashboard
@@ -30,14 +31,14 @@ def folder_summary(spark: SparkSession, data_dir: str, selection: Selection = Se
     """Publish how much mail each folder got, what share of it was responded to, and how fast."""
     emails = read_input(spark, data_dir, "email_group")
     editions = Warehouse.scratch(spark).editions("folder_summary")
-    return dashboard.publish_folder_summary(editions, emails, threads.response_seconds(emails), selection)
+    return dashboard.publish_folder_summary(editions, emails, selection)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
     """Publish all dashboard reports; return the figures overall, per folder, per date and per both."""
     emails = read_input(spark, data_dir, "email_group")
     editions = Warehouse.scratch(spark).editions("dashboard")
-    return dashboard.refresh_dashboard(editions, emails, threads.response_seconds(emails), selection)
+    return dashboard.refresh_dashboard(editions, emails, selection)
 
 
 def dashboard_custom_selection(
@@ -103,8 +104,10 @@ def responded_by_date_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the rows behind the dashboard: each responded message with its thread's metric."""
     emails = read_input(spark, data_dir, "email_group")
-    selected = select_emails(emails).selectExpr("email_id", "thread_id", "from_email", "folder", "received_date AS date")
-    responded = threads.join_responses(selected, threads.thread_response_times(emails))
+    selected = select_emails(emails)
+    responses = threads.thread_response_times(emails.transform(key_filter(selected, ["thread_id"])))
+    messages = selected.selectExpr("email_id", "thread_id", "from_email", "folder", "received_date AS date")
+    responded = threads.join_responses(messages, responses)
     return responded.withColumn("response_minutes", response_minutes(F.col("response_time_seconds")))
 
 
@@ -146,5 +149,4 @@ def incremental_daily_report(spark: SparkSession, data_dir: str, first_build: da
 
 
 def _default_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    emails = read_input(spark, data_dir, "email_group")
-    return reports.daily_facts(select_emails(emails), threads.response_seconds(emails))
+    return reports.selection_facts(read_input(spark, data_dir, "email_group"))

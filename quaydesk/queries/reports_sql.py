@@ -65,14 +65,16 @@ OVERALL_RESPONSE_RATE = f"""
 """
 
 AVG_RESPONSE_TIME = f"""
-    SELECT count(minutes) AS responded_emails, avg(minutes) AS avg_response_min, printf('%.1f', avg(minutes)) AS minutes_text
+    SELECT count(minutes) AS responded_emails, avg(minutes) AS avg_response_min,
+           printf('%.1f', avg(minutes)) AS minutes_text
     FROM {_SELECTED} HAVING count(minutes) > 0
 """
 
 RESPONSE_RATE_BY_FOLDER = f"""
     SELECT folder, responded / total * 100 AS response_rate_pct
     FROM (SELECT folder, count(*) AS total FROM {_SELECTED} GROUP BY folder)
-    LEFT JOIN (SELECT folder, count(*) AS responded FROM {_SELECTED} WHERE minutes IS NOT NULL GROUP BY folder) USING (folder)
+    LEFT JOIN (SELECT folder, count(*) AS responded FROM {_SELECTED} WHERE minutes IS NOT NULL GROUP BY folder)
+        USING (folder)
 """
 
 RESPONDED_BY_DATE_FOLDER = f"""
@@ -108,7 +110,8 @@ ROLLING_FOLDER_SUMMARY = f"""
 
 INGEST_TO_FOLDER_REPORT = f"""
     WITH loaded AS {LOADED_EMAILS}
-    SELECT folder, {_COUNTS}, avg(minutes) AS avg_response_min FROM {_timed("loaded")} WHERE date >= latest - 13 GROUP BY folder
+    SELECT folder, {_COUNTS}, avg(minutes) AS avg_response_min
+    FROM {_timed("loaded")} WHERE date >= latest - 13 GROUP BY folder
 """
 
 INCREMENTAL_DAILY_REPORT = f"""

@@ -51,6 +51,12 @@ def missing_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage_stats.missing_entities(questions, read_sheet(spark, data_dir))
 
 
+def outdated_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the customers whose shipment changed status or left the sheet after their reply, for a follow-up."""
+    questions = triage_stats.shipment_questions(read_inbox(spark, data_dir))
+    return triage_stats.outdated_replies(questions, read_live_sheet(spark, data_dir))
+
+
 def _extracted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = read_input(spark, data_dir, "model_answers")
     return answers.select("email_id", clean_entity("entity_answer").alias("entity_id")).where("entity_id IS NOT NULL")

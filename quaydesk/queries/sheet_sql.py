@@ -21,12 +21,14 @@ FIRST_ENTITY_PER_ID = """
     WITH keyed AS (SELECT upper(coalesce(id, '')) AS entity_key, * FROM entities),
     winners AS (SELECT * FROM keyed QUALIFY row_number() OVER (PARTITION BY entity_key ORDER BY row_pos) = 1)
     SELECT w.*, count(*) - 1 AS hidden_rows,
-           count(*) FILTER (w.status IS DISTINCT FROM k.status OR w.detail IS DISTINCT FROM k.detail) AS conflicting_rows
+           count(*) FILTER (w.status IS DISTINCT FROM k.status OR w.detail IS DISTINCT FROM k.detail)
+               AS conflicting_rows
     FROM winners w JOIN keyed k USING (entity_key) GROUP BY ALL
 """
 
 APPLY_SHEET_EDITS = f"""
-    SELECT row_pos, id, status, detail, edit_id AS last_edit_id FROM {SHEET_VERSIONS} WHERE until IS NULL AND NOT is_deleted
+    SELECT row_pos, id, status, detail, edit_id AS last_edit_id
+    FROM {SHEET_VERSIONS} WHERE until IS NULL AND NOT is_deleted
 """
 
 LOOKUP_ENTITIES = f"""
@@ -51,3 +53,17 @@ MISSING_ENTITIES = f"""
         GROUP BY entity_key
     )
 """
+
+OUTDATED_REPLIES = f"""
+    WITH told AS (
+        SELECT email_id, address AS from_email, fetched_at, upper(found_id) AS entity_id, status AS told_status
+        FROM {QUEUE} JOIN {SHEET_VERSIONS} ON upper(id) = upper(found_id) AND {VERSION_STANDS}
+        WHERE domain IN {DEFAULT_DOMAINS}
+        QUALIFY row_number() OVER (PARTITION BY email_id ORDER BY row_pos) = 1
+    ), listed AS (
+        SELECT upper(id) AS entity_id, row_pos, status FROM ({APPLY_SHEET_EDITS})
+        QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY row_pos) = 1
+    )
+    SELECT told.*, status AS current_status, if(row_pos IS NULL, 'removed', 'new_status') AS change
+    FROM told LEFT JOIN listed USING (entity_id) WHERE row_pos IS NULL OR status IS DISTINCT FROM told_status
+"""

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaydesk.operators.settings import SettingsLog
-from quaydesk.queries.common import read_inbox, read_live_sheet, read_pages, read_sheet, resolved_folders, seeded_warehouse
+from quaydesk.queries.common import (
+    read_inbox,
+    read_live_sheet,
+    read_pages,
+    read_sheet,
+    resolved_folders,
+    seeded_warehouse,
+)
 from quaydesk.session import checkpointed
 from quaydesk.sources.inputs import read_input
 from quaydesk.sources.warehouse import Warehouse
@@ -61,7 +68,8 @@ def stream_triage_counts(spark: SparkSession, data_dir: str, deliveries: int = 3
 def stream_inbox_volume(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Keep running counts of all and unread mail per mailbox and hour, and return the last ones."""
     warehouse = Warehouse.scratch(spark)
-    replay(read_inbox(spark, data_dir), F.col("fetch_id"), deliveries, lambda stream: start_inbox_volume(warehouse, stream))
+    inbox = read_inbox(spark, data_dir).drop("subject", "body")
+    replay(inbox, F.col("fetch_id"), deliveries, lambda stream: start_inbox_volume(warehouse, stream))
     return warehouse.inbox_volume.read().drop("batch_no")
 
 

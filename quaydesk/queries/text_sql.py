@@ -19,7 +19,8 @@ CLASSIFY_MESSAGES = f"SELECT email_id, domain, domain IN {DEFAULT_DOMAINS} AS is
 EXTRACT_ENTITIES = f"""
     SELECT email_id, found_id AS entity_id,
            CASE WHEN found_id LIKE '% %' THEN 'vessel' WHEN found_id IS NOT NULL THEN 'container' END AS entity_kind,
-           list_unique([upper(found) FOR found IN regexp_extract_all(content, {ID_PATTERN})])::INTEGER AS candidate_count
+           list_unique([upper(found) FOR found IN regexp_extract_all(content, {ID_PATTERN})])::INTEGER
+               AS candidate_count
     FROM {FETCHED}
 """
 

@@ -68,6 +68,11 @@ def sender_response_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return thread_stats.sender_response_summary(read_input(spark, data_dir, "email_group"))
 
 
+def response_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track per folder and day how many threads still wait for a response, to see whether the desk keeps up."""
+    return thread_stats.response_backlog(read_input(spark, data_dir, "email_group"))
+
+
 def late_arrivals_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much late mail each load brought, and how many known threads it gave an earlier opener."""
     return lateness.late_arrivals_by_load(read_input(spark, data_dir, "email_group"))

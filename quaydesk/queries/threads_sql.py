@@ -13,7 +13,8 @@ REFRESH_RESPONSE_METRICS = f"""
     SELECT b.thread_id, if(a.thread_id IS NULL, b.from_email, a.from_email) AS from_email,
            coalesce(a.folder, b.folder) AS folder, b.response_time_seconds,
            CASE WHEN a.thread_id IS NULL THEN 'inserted'
-                WHEN a.response_time_seconds = b.response_time_seconds THEN 'unchanged' ELSE 'updated' END AS change_kind
+                WHEN a.response_time_seconds = b.response_time_seconds THEN 'unchanged'
+                ELSE 'updated' END AS change_kind
     FROM {responses()} b LEFT JOIN {responses("early")} a ON a.thread_id = b.thread_id
 """
 
@@ -43,7 +44,8 @@ UNANSWERED_EMAILS = f"""
 
 FOLDER_HANDOFFS = f"""
     SELECT a.folder AS first_folder, b.folder AS second_folder, count(*) AS thread_count,
-           avg({_A_TO_B} / 60) AS avg_response_min, count(*) / sum(count(*)) OVER (PARTITION BY a.folder) * 100 AS share_pct
+           avg({_A_TO_B} / 60) AS avg_response_min,
+           count(*) / sum(count(*)) OVER (PARTITION BY a.folder) * 100 AS share_pct
     FROM {ranked()} a JOIN {ranked()} b USING (thread_id) WHERE a.n = 1 AND b.n = 2 GROUP BY a.folder, b.folder
 """
 
@@ -62,6 +64,22 @@ SENDER_RESPONSE_SUMMARY = f"""
     FROM {ranked()} a JOIN {ranked()} b USING (thread_id) WHERE a.n = 1 AND a.from_email IS NOT NULL GROUP BY sender
 """
 
+RESPONSE_BACKLOG = f"""
+    WITH threads AS (
+        SELECT a.folder, {utc_date("a.full_received_datetime")} AS opened_on,
+               {utc_date("b.full_received_datetime")} AS responded_on
+        FROM {ranked()} a LEFT JOIN {ranked()} b ON a.thread_id = b.thread_id AND b.n = 2 WHERE a.n = 1
+    ), days AS (
+        SELECT folder, opened_on AS date FROM threads
+        UNION
+        SELECT folder, responded_on FROM threads WHERE responded_on IS NOT NULL
+    )
+    SELECT folder, date, count(*) FILTER (opened_on = date) AS threads_opened,
+           count(*) FILTER (responded_on = date) AS threads_responded,
+           count(*) FILTER (opened_on <= date AND coalesce(responded_on > date, true)) AS threads_waiting
+    FROM days JOIN threads USING (folder) GROUP BY folder, date
+"""
+
 LATE_ARRIVALS_BY_LOAD = f"""
     SELECT loaded_on, count(*) AS loaded_emails, count(*) FILTER (delay > 1) AS late_emails,
            max(delay)::INTEGER AS max_delay_days, count(DISTINCT thread_id) FILTER (backdates) AS backdated_threads

@@ -12,7 +12,17 @@ from quaydesk.session import checkpointed
 from quaydesk.sources.inputs import read_input
 from quaydesk.sources.warehouse import Warehouse
 
-DECISION_COLUMNS = ("email_id", "domain", "entity_id", "row_pos", "outcome", "reason", "recipient", "out_subject", "out_body")
+DECISION_COLUMNS = (
+    "email_id",
+    "domain",
+    "entity_id",
+    "row_pos",
+    "outcome",
+    "reason",
+    "recipient",
+    "out_subject",
+    "out_body",
+)
 
 
 def triage_unread_mail(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
@@ -21,10 +31,9 @@ def triage_unread_mail(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def route_messages(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Preview what the next capped run would send for each mailbox, without storing or flagging anything."""
-    batch = inbox.limit_unread(inbox.unread_queue(read_inbox(spark, data_dir)))
-    routed = routing.route_messages(batch, read_sheet(spark, data_dir), settings)
-    return routed.select("user_email", "queue_pos", *DECISION_COLUMNS)
+    """Preview what triage would send for all unread mail, without storing or flagging anything."""
+    queue = inbox.unread_queue(read_inbox(spark, data_dir))
+    return routing.route_messages(queue, read_sheet(spark, data_dir), settings).select("user_email", *DECISION_COLUMNS)
 
 
 def triage_with_model_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +58,16 @@ def triage_under_changing_settings(spark: SparkSession, data_dir: str) -> DataFr
 def triage_capped_runs(spark: SparkSession, data_dir: str, max_messages: int = inbox.DEFAULT_MAX_MESSAGES) -> DataFrame:
     """Run triage twice with a cap per mailbox. The second run goes on where the first one's receipts end."""
     warehouse = Warehouse.scratch(spark)
-    first, second = (inbox.limit_unread(_run(warehouse, data_dir, max_messages=max_messages), max_messages) for _ in range(2))
+    runs = [_run(warehouse, data_dir, max_messages=max_messages) for _ in range(2)]
+    first, second = (inbox.limit_unread(decisions, max_messages) for decisions in runs)
     return first.unionByName(second).select("email_id", "user_email", "run_no", "queue_pos", "outcome")
 
 
 def triage_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish interrupted triage from the call log, so that all mail is flagged and none is sent twice."""
     logged = read_input(spark, data_dir, "mail_calls")
-    return triage.resume_from_call_log(Warehouse.scratch(spark), read_inbox(spark, data_dir), logged, read_sheet(spark, data_dir))
+    fetched, sheet = read_inbox(spark, data_dir), read_sheet(spark, data_dir)
+    return triage.resume_from_call_log(Warehouse.scratch(spark), fetched, logged, sheet)
 
 
 def triage_snapshot(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:

@@ -65,15 +65,13 @@ TRIAGE_UNDER_CHANGING_SETTINGS = f"""
 TRIAGE_CAPPED_RUNS = f"""
     SELECT email_id, user_email, (place // 10 + 1)::INTEGER AS run_no, (place % 10 + 1)::INTEGER AS queue_pos, outcome
     FROM (
-        SELECT *, row_number() OVER (PARTITION BY user_email ORDER BY received_at DESC NULLS LAST, email_id) - 1 AS place
+        SELECT *,
+               row_number() OVER (PARTITION BY user_email ORDER BY received_at DESC NULLS LAST, email_id) - 1 AS place
         FROM {QUEUE}
     ) JOIN ({TRIAGE_UNREAD_MAIL}) USING (email_id) WHERE place < 20
 """
 
-ROUTE_MESSAGES = f"""
-    SELECT user_email, queue_pos, d.*
-    FROM ({TRIAGE_CAPPED_RUNS}) JOIN ({TRIAGE_UNREAD_MAIL}) d USING (email_id) WHERE run_no = 1
-"""
+ROUTE_MESSAGES = f"SELECT user_email, d.* FROM {QUEUE} JOIN ({TRIAGE_UNREAD_MAIL}) d USING (email_id)"
 
 TRIAGE_RESUME_AFTER_STOP = f"""
     SELECT email_id, coalesce(c.accepted_sends, 0) AS accepted_sends,
@@ -108,7 +106,8 @@ READ_UNREAD = f"""
         QUALIFY row_number() OVER (PARTITION BY folder_id, email_id ORDER BY page_no, page_id, item_pos) = 1
     )
     SELECT user_email, email_id,
-           row_number() OVER (PARTITION BY folder_id ORDER BY full_received_datetime DESC, email_id)::INTEGER AS queue_pos,
+           row_number() OVER (PARTITION BY folder_id ORDER BY full_received_datetime DESC, email_id)::INTEGER
+               AS queue_pos,
            from_email, coalesce(subject, '') AS subject, coalesce(content, '') AS body, content_type,
            full_received_datetime AS received_at
     FROM unread QUALIFY queue_pos <= 10
@@ -120,7 +119,8 @@ MARK_READ = """
                    WHERE c.email_id = m.email_id AND call_kind = 'mark_read' AND status_code = 200) AS flagged_at
         FROM inbox_messages m QUALIFY row_number() OVER (PARTITION BY email_id ORDER BY fetch_id DESC) = 1
     )
-    SELECT email_id, user_email, is_read AS was_read, flagged_at, if(flagged_at IS NULL, is_read, true) AS is_read FROM latest
+    SELECT email_id, user_email, is_read AS was_read, flagged_at, if(flagged_at IS NULL, is_read, true) AS is_read
+    FROM latest
 """
 
 SEND_AUDIT = f"""

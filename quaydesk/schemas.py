@@ -12,7 +12,9 @@ PAGES = "page_id bigint, run_date date, user_email string, folder_id string, pag
 
 MAILBOXES = "user_email string, watched_folder string, folder_names string"
 
-FOLDERS = "folder_id string, user_email string, parent_id string, display_name string, is_inbox boolean, catalog_pos int"
+FOLDERS = """
+    folder_id string, user_email string, parent_id string, display_name string, is_inbox boolean, catalog_pos int
+"""
 
 INGEST_REQUESTS = "request_id bigint, user_email string, requested_at timestamp"
 
@@ -43,7 +45,9 @@ RESPONSES = "thread_id string, from_email string, folder string, response_time_s
 
 THREAD_HEADS = "email_id string, thread_id string, from_email string, folder string, full_received_datetime timestamp"
 
-REJECTS = "page_id bigint, item_pos int, run_date date, folder_id string, email_id string, reason string, raw_json string"
+REJECTS = """
+    page_id bigint, item_pos int, run_date date, folder_id string, email_id string, reason string, raw_json string
+"""
 
 MAILBOX_ERRORS = "run_date date, user_email string, folder_pos int, folder string, status string"
 
@@ -66,7 +70,9 @@ READ_RECEIPTS = "email_id string, flagged_at timestamp"
 
 READ_STATES = "email_id string, user_email string, was_read boolean, flagged_at timestamp, is_read boolean"
 
-QUARANTINED_MAIL = "email_id string, user_email string, subject string, body string, received_at timestamp, reason string"
+QUARANTINED_MAIL = """
+    email_id string, user_email string, subject string, body string, received_at timestamp, reason string
+"""
 
 RUN_COUNTS = "run_no int, domain string, outcome string, email_count bigint"
 
@@ -77,3 +83,5 @@ TRIAGE_COUNTS = "domain string, outcome string, email_count bigint, batch_no big
 INBOX_VOLUME = "user_email string, hour_start timestamp, email_count bigint, unread_count bigint, batch_no bigint"
 
 TIMED_CALLS = "call_id bigint, email_id string, called_at timestamp"
+
+ACCEPTED_FLAGS = "email_id string, called_at timestamp, called_on date"

@@ -31,6 +31,7 @@ def read_entities(spark: SparkSession, path: str) -> DataFrame:
     if "row_pos" in header:
         sheet = export.toDF(*header).withColumn("row_pos", F.col("row_pos").cast("bigint"))
     else:
-        lines = export.select("*", "_metadata.file_path", F.monotonically_increasing_id()).toDF(*header, "_file", "_line")
-        sheet = number_rows(checkpointed(lines), ["_file", "_line"], "row_pos").drop("_file", "_line")
+        order = ["_file", "_line"]
+        lines = export.select("*", "_metadata.file_path", F.monotonically_increasing_id()).toDF(*header, *order)
+        sheet = number_rows(checkpointed(lines), order, "row_pos").drop(*order)
     return sheet.select("row_pos", sheet.colRegex("`(?s)(?!row_pos$).*`")).fillna("")

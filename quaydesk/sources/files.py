@@ -1,7 +1,9 @@
 """Folders on any file system that Spark can reach. Nothing here overwrites or deletes."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import takewhile
 
 from pyspark.sql import SparkSession
 
@@ -48,14 +50,16 @@ class Editions:
 
     def newest_first(self) -> Iterator[str]:
         """Yield the paths of the published editions."""
-        for name in sorted(self.folder.names(), reverse=True):
-            if self.folder.has(f"{name}/{_MARKER}"):
-                yield f"{self.folder.path}/{name}"
+        return (f"{self.folder.path}/{name}" for name in self._names() if self._is_published(name))
 
     def latest(self) -> str | None:
         """The path of the newest published edition, if any."""
         return next(self.newest_first(), None)
 
+    def abandoned(self) -> list[str]:
+        """The names of the editions that were begun after the latest one and never published."""
+        return list(takewhile(lambda name: not self._is_published(name), self._names()))
+
     @contextmanager
     def publishing(self, suffix: str = "") -> Iterator[str]:
         """Yield the path of a new edition, and publish it if the block ends without an error."""
@@ -63,3 +67,10 @@ class Editions:
         name = f"{number:010d}{suffix}"
         yield f"{self.folder.path}/{name}"
         self.folder.touch(f"{name}/{_MARKER}")
+        logging.getLogger(__name__).info("Published %s/%s", self.folder.path, name)
+
+    def _names(self) -> list[str]:
+        return sorted(self.folder.names(), reverse=True)
+
+    def _is_published(self, name: str) -> bool:
+        return self.folder.has(f"{name}/{_MARKER}")

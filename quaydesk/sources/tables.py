@@ -57,7 +57,9 @@ class AppendTable(Table):
     A stop while files are being committed leaves some of the rows; ``insert_new`` then adds the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partition_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partition_by: Sequence[str] = ()
+    ):
         super().__init__(spark, path, schema, key)
         self.partition_by = list(partition_by)
 
@@ -93,7 +95,7 @@ class UpsertTable(Table):
         paths = self._live_paths()
         if len(paths) <= 1:
             return keep(self._scan(*paths))
-        rows = keep(self._scan(*paths).selectExpr("*", "_metadata.file_path AS _edition"))
+        rows = keep(self._scan(*paths).selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS _edition"))
         return first_by(rows, self.key, [F.desc("_edition")]).drop("_edition")
 
     def replace(self, rows: DataFrame) -> None:

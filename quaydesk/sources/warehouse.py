@@ -51,7 +51,9 @@ class Warehouse:
         self.prompt_answers = AppendTable(spark, f"{root}/prompt_answers", schemas.PROMPT_ANSWERS, ["prompt_key"])
 
         self.triage_counts = UpsertTable(spark, f"{root}/triage_counts", schemas.TRIAGE_COUNTS, ["domain", "outcome"])
-        self.inbox_volume = UpsertTable(spark, f"{root}/inbox_volume", schemas.INBOX_VOLUME, ["user_email", "hour_start"])
+        self.inbox_volume = UpsertTable(
+            spark, f"{root}/inbox_volume", schemas.INBOX_VOLUME, ["user_email", "hour_start"]
+        )
         self.send_alerts = UpsertTable(spark, f"{root}/send_alerts", schemas.TIMED_CALLS, ["call_id"])
 
     @classmethod

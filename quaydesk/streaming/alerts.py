@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quaydesk import schemas
+from quaydesk.functions.times import utc_date
 from quaydesk.operators.calls import FLAG_DEADLINE_MICROS, IS_ACCEPTED_FLAG, IS_ACCEPTED_SEND, unconfirmed_sends
-from quaydesk.session import checkpointed, concurrently
+from quaydesk.session import concurrently
 from quaydesk.sources.tables import AppendTable, UpsertTable
 from quaydesk.sources.warehouse import Warehouse
 from quaydesk.streaming.runner import start_batches
@@ -20,20 +21,27 @@ def start_send_alerts(warehouse: Warehouse, calls: DataFrame, every: str | None
     Repeated rows change none of these, so a repeated batch is harmless.
     """
     spark, state = warehouse.spark, f"{warehouse.root}/send_alert_state"
-    flags = AppendTable(spark, f"{state}/flags", schemas.TIMED_CALLS, ["email_id"])
-    clock = AppendTable(spark, f"{state}/clock", "called_at timestamp", ["called_at"])
+    flags = AppendTable(spark, f"{state}/flags", schemas.ACCEPTED_FLAGS, ["email_id"], ["called_on"])
+    clock = UpsertTable(spark, f"{state}/clock", "called_at timestamp", ["called_at"])
     waiting = UpsertTable(spark, f"{state}/waiting", schemas.TIMED_CALLS, ["call_id"])
 
     def update(batch: DataFrame, _batch_no: int) -> None:
         new_sends = batch.where(IS_ACCEPTED_SEND).select("call_id", "email_id", "called_at")
-        sends, _, _ = concurrently(
+        day = utc_date("called_at")
+        new_flags = batch.where(IS_ACCEPTED_FLAG).select("email_id", "called_at", day.alias("called_on"))
+
+        # The waiting sends have met all stored flags already, so only the new sends' days are read.
+        first_day = new_sends.agg(F.min(day)).first()[0]
+        stored_flags = flags.read_around(new_sends).where(F.col("called_on") >= first_day)
+        sends = waiting.read().unionByName(new_sends)
+        times = clock.read().unionByName(batch.select("called_at"))
+        concurrently(
             spark,
-            lambda: checkpointed(waiting.read().unionByName(new_sends).distinct()),
-            lambda: flags.append(batch.where(IS_ACCEPTED_FLAG)),
-            lambda: clock.append(batch.agg(F.max("called_at").alias("called_at"))),
+            lambda: waiting.replace(unconfirmed_sends(sends, stored_flags.unionByName(new_flags))),
+            lambda: flags.append(new_flags),
+            lambda: clock.replace(times.selectExpr("max(called_at) AS called_at")),
         )
-        waiting.replace(unconfirmed_sends(sends, flags.read_around(sends)))
-        now = clock.read().agg(F.unix_micros(F.max("called_at"))).scalar()
+        now = clock.read().select(F.unix_micros("called_at")).first()[0]
         warehouse.send_alerts.replace(waiting.read().where(F.unix_micros("called_at") + FLAG_DEADLINE_MICROS < now))
 
     return start_batches(calls, update, warehouse.progress_dir("send_alerts"), every)

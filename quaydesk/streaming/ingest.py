@@ -13,7 +13,9 @@ from quaydesk.sources.warehouse import Warehouse
 from quaydesk.streaming.runner import start_batches
 
 
-def start_ingest(warehouse: Warehouse, pages: DataFrame, resolved: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_ingest(
+    warehouse: Warehouse, pages: DataFrame, resolved: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Store each message in a stream of pages once, and quarantine what cannot be loaded."""
     warehouse.ensure_tables()
 

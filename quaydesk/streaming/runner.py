@@ -12,12 +12,16 @@ from quaydesk.session import new_folder
 
 # State without a watermark grows with the mail, so it is kept on disk unless the session says otherwise.
 STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
-def read_arrivals(spark: SparkSession, folder: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, folder: str, schema: StructType | str, file_format: str = "parquet"
+) -> DataFrame:
     """A stream of the rows in the files that arrive in a folder."""
     return spark.readStream.schema(schema).format(file_format).load(folder)
 

@@ -11,28 +11,105 @@ from tests.building import utc
 
 _RUN_DATES = [date(2024, 4, day) for day in (2, 3, 5)]
 _MAILBOXES = [f"box{n}@desk.example" for n in range(14)]
-_FOLDER_NAMES = ["Inbox", "inbox", "Support", " support ", "Billing", "Driver's Queries", "ZOLL ÜBERSEE", "Zoll Übersee", " "]
+_FOLDER_NAMES = [
+    "Inbox",
+    "inbox",
+    "Support",
+    " support ",
+    "Billing",
+    "Driver's Queries",
+    "ZOLL ÜBERSEE",
+    "Zoll Übersee",
+    " ",
+]
 _SENDERS = ["ann@x.example", "ANN@x.example", " ann@x.example", "bo@x.example", "ölo@x.example", "", None]
 _SUBJECTS = ["Hi", "Re: Hi", 'say "x"\\\n', "", "配送 📦", None]
-_SHEET_IDS = ["ABC123", "abc123", " ABC123", "XYZ789\t", "QRS456", "AURORA 12", "Aurora 12", "ÖLOS 7", "007", "NONE", "", None]
+_SHEET_IDS = [
+    "ABC123",
+    "abc123",
+    " ABC123",
+    "XYZ789\t",
+    "QRS456",
+    "AURORA 12",
+    "Aurora 12",
+    "ÖLOS 7",
+    "007",
+    "NONE",
+    "",
+    None,
+]
 _CELLS = ["Loaded", " On hold ", 'a,"b"\\\r\nc\r', "#\\", '""', "", None]
 _PHRASES = [
-    *("container ABC123", "container abc123\n", "CONTAINERS", "container ", "Vessel", "customs", "inVOICE", "<p>container</p>"),
-    *("xyz7890", "QRS456", "AURORA 12", "AURORA 123456", "ÖLOS 7", "ab123", "WXABC123", "thanks", '"\\', "\r\n", "货柜"),
+    "container ABC123",
+    "container abc123\n",
+    "CONTAINERS",
+    "container ",
+    "Vessel",
+    "customs",
+    "inVOICE",
+    "<p>container</p>",
+    "xyz7890",
+    "QRS456",
+    "AURORA 12",
+    "AURORA 123456",
+    "ÖLOS 7",
+    "ab123",
+    "WXABC123",
+    "thanks",
+    '"\\',
+    "\r\n",
+    "货柜",
 ]
 _TIMES = [
-    *("2024-03-20T00:00:00Z", "2024-03-20T00:00:00.0000019Z", "2024-03-31T23:30:00-05:00", "2024-04-01T01:00:00.5+05:30"),
-    *("2024-01-01T10:00:00Z", "2024-02-29T12:00:00+00:00", "2024-04-01T04:30:00Z"),
+    "2024-03-20T00:00:00Z",
+    "2024-03-20T00:00:00.0000019Z",
+    "2024-03-31T23:30:00-05:00",
+    "2024-04-01T01:00:00.5+05:30",
+    "2024-01-01T10:00:00Z",
+    "2024-02-29T12:00:00+00:00",
+    "2024-04-01T04:30:00Z",
 ]
 _BAD_TIMES = [
-    *("2023-02-29T12:00:00Z", "2024-04-01T24:00:00Z", "2024-04-01T10:00:60Z", "2024-04-01T10:00:00", "2024-04-01 10:00:00Z"),
-    *("2024-04-01T10:00:00Z\n", "2024-04-01T10:00:00.Z", "2024-04-01", "", None),
+    "2023-02-29T12:00:00Z",
+    "2024-04-01T24:00:00Z",
+    "2024-04-01T10:00:60Z",
+    "2024-04-01T10:00:00",
+    "2024-04-01 10:00:00Z",
+    "2024-04-01T10:00:00Z\n",
+    "2024-04-01T10:00:00.Z",
+    "2024-04-01",
+    "",
+    None,
 ]
 _BAD_PAGES = [
-    *(None, "", "null", "[]", '[{"value":[]}]', '{"value":[{"id":"m1"', '{"value":[]} x', '{"value":[]},1', "{'value':[]}"),
-    *("{}", '{"value":null}', '{"error":{"code":"Busy"}}', '{"error":null}', '{"error":1,"value":[]}', '{"value":{},"error":""}'),
+    None,
+    "",
+    "null",
+    "[]",
+    '[{"value":[]}]',
+    '{"value":[{"id":"m1"',
+    '{"value":[]} x',
+    '{"value":[]},1',
+    "{'value':[]}",
+    "{}",
+    '{"value":null}',
+    '{"error":{"code":"Busy"}}',
+    '{"error":null}',
+    '{"error":1,"value":[]}',
+    '{"value":{},"error":""}',
+]
+_BAD_LISTS = [
+    "",
+    "null",
+    '"Inbox"',
+    '["Inbox"',
+    '["Inbox", 1]',
+    '["Inbox", null]',
+    '[["Inbox"]]',
+    '["Inbox"] x',
+    "{}",
+    "[]",
 ]
-_BAD_LISTS = ["", "null", '"Inbox"', '["Inbox"', '["Inbox", 1]', '["Inbox", null]', '[["Inbox"]]', '["Inbox"] x', "{}", "[]"]
 
 
 def awkward_tables(seed: int) -> dict[str, list]:
@@ -78,12 +155,13 @@ def _cells(random: Random) -> tuple:
 def _stored(random: Random) -> list:
     rows = []
     for number in random.sample(range(400), 260):
-        at = utc("2024-02-24") + timedelta(hours=21 * random.randrange(40), microseconds=random.choice([0, 0, 0, 250_001]))
+        at = utc("2024-02-24") + timedelta(hours=21 * random.randrange(40))
+        at += timedelta(microseconds=random.choice([0, 0, 0, 250_001]))
         written = at + timedelta(hours=random.choice([0, 0, -8, 9]))
         loaded_on = min(at.date() + timedelta(days=random.choice([0, 1, 1, 2, 20])), date(2024, 4, 1))
         sender, subject, folder = random.choice(_SENDERS), random.choice(_SUBJECTS), random.choice(_FOLDER_NAMES)
-        time = written.strftime("%H:%M:%S")
-        rows.append((_email_id(number), _thread(random), None, sender, subject, written.date(), time, at, folder, loaded_on))
+        received = written.date(), written.strftime("%H:%M:%S"), at
+        rows.append((_email_id(number), _thread(random), None, sender, subject, *received, folder, loaded_on))
     return rows
 
 
@@ -93,7 +171,9 @@ def _folders(random: Random) -> list:
         ids = [f"f{box}-{n}" for n in range(14)]
         rows.append((ids[0], mailbox, random.choice([None, None, None, ids[-1]]), "Posteingang", box != 11, 5))
         for place in range(1, len(ids)):
-            parent = ids[0] if place < 7 else random.choice([ids[place - 1]] * 6 + [random.choice(ids), ids[-1], "gone", None])
+            parent = ids[0]
+            if place >= 7:
+                parent = random.choice([ids[place - 1]] * 6 + [random.choice(ids), ids[-1], "gone", None])
             rows.append((ids[place], mailbox, parent, random.choice(_FOLDER_NAMES), False, random.randrange(3)))
     return rows
 
@@ -121,10 +201,12 @@ def _item(random: Random):
 
 def _pages(random: Random, folders: list) -> list:
     inboxes = [folder for folder in folders if folder[4]]
+    pools = [folders[:1], inboxes, folders, folders + [("gone", "nobody")] * 9]
     rows = []
     for page_id in random.sample(range(900), 300):
-        folder_id, mailbox, *_ = random.choice(random.choice([folders[:1], inboxes, folders, folders + [("gone", "nobody")] * 9]))
-        page = {"value": [_item(random) for _ in range(random.randrange(6))], "@odata.nextLink": random.choice(["n"] * 5 + ["", None])}
+        folder_id, mailbox, *_ = random.choice(random.choice(pools))
+        items = [_item(random) for _ in range(random.randrange(6))]
+        page = {"value": items, "@odata.nextLink": random.choice(["n"] * 5 + ["", None])}
         text = random.choice(_BAD_PAGES) if random.random() < 0.15 else json.dumps(page)
         rows.append((page_id, random.choice(_RUN_DATES), mailbox, folder_id, random.choice([0, 0, 1, 1, 2, 3]), text))
     return rows
@@ -133,7 +215,12 @@ def _pages(random: Random, folders: list) -> list:
 def _requests(random: Random) -> list:
     mailboxes = [*_MAILBOXES, *_MAILBOXES[:1] * 6, "BOX0@desk.example", None]
     times = [utc("2024-04-02") + timedelta(hours=hours) for hours in (0, 23, 24, 50, 95)]
-    return [(request_id, random.choice(mailboxes), random.choice(times)) for request_id in random.sample(range(200), 70)]
+    ids = random.sample(range(200), 70)
+    return [(request_id, random.choice(mailboxes), random.choice(times)) for request_id in ids]
+
+
+def _content(random: Random) -> str:
+    return " ".join(random.choices(_PHRASES, k=random.randrange(5)))
 
 
 def _fetches(random: Random) -> list:
@@ -145,7 +232,7 @@ def _fetches(random: Random) -> list:
             "user_email": random.choice(_MAILBOXES[:3] + _MAILBOXES[:1] * 4),
             "sender": random.choice([None, *[{"address": random.choice(_SENDERS)}] * 9]),
             "subject": random.choice(_SUBJECTS),
-            "body": random.choice([None, {}, *[{"content": " ".join(random.choices(_PHRASES, k=random.randrange(5)))}] * 15]),
+            "body": random.choice([None, {}, *[{"content": _content(random)}] * 15]),
             "is_read": random.choice([False, False, False, True, None]),
             "received_at": random.choice([None, *[_moment(random) - timedelta(minutes=20)] * 7]),
             "fetched_at": _moment(random),
@@ -157,14 +244,20 @@ def _fetches(random: Random) -> list:
 def _answers(random: Random) -> list:
     domains = ["Track and Trace", " Track and Trace ", "Vessel Schedule\n", "track and trace", "Customs", "", None]
     entities = [*_SHEET_IDS, "none\n", "　aurora 12"]
-    return [(_email_id(number), random.choice(domains), random.choice(entities)) for number in random.sample(range(220), 160)]
+    numbers = random.sample(range(220), 160)
+    return [(_email_id(number), random.choice(domains), random.choice(entities)) for number in numbers]
 
 
 def _edits(random: Random) -> list:
-    return [
-        (edit_id, random.choice([3, random.randrange(45), random.randrange(45)]), _moment(random), random.random() < 0.3, *_cells(random))
-        for edit_id in random.sample(range(500), 90)
-    ]
+    rows = []
+    for edit_id in random.sample(range(500), 90):
+        row_pos = random.choice([3, random.randrange(45), random.randrange(45)])
+        rows.append((edit_id, row_pos, _moment(random), random.random() < 0.3, *_cells(random)))
+    return rows
+
+
+def _call_time(random: Random):
+    return utc("2024-03-28") + timedelta(seconds=150 * random.randrange(16), microseconds=random.choice([0, 0, 1]))
 
 
 def _calls(random: Random) -> list:
@@ -174,7 +267,7 @@ def _calls(random: Random) -> list:
             "email_id": _email_id(random.choice([0, random.randrange(20), random.randrange(220)])),
             "call_kind": random.choice(["send", "mark_read"]),
             "status_code": random.choice([200, 200, 202, 202, 503, None]),
-            "called_at": utc("2024-03-28") + timedelta(seconds=150 * random.randrange(16), microseconds=random.choice([0, 0, 1])),
+            "called_at": _call_time(random),
         }
         for call_id in random.sample(range(2000), 330)
     ]

@@ -41,7 +41,9 @@ def read_table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def stored_email(email_id: str, thread_id: str | None, at: str, sender: str | None = "a@x.example", folder="Inbox", **more):
+def stored_email(
+    email_id: str, thread_id: str | None, at: str, sender: str | None = "a@x.example", folder="Inbox", **more
+) -> dict:
     """A row of the message table, loaded on the day that it was received."""
     instant = utc(at)
     return {
@@ -61,7 +63,9 @@ def item(email_id: str | None, at: str | None = "2024-04-01T10:00:00Z", **more)
     return {"id": email_id, "receivedDateTime": at} | more
 
 
-def page(page_id: int, content: list | str | None, folder_id="inbox", run_date=RUN_DATE, page_no=0, linked=False) -> dict:
+def page(
+    page_id: int, content: list | str | None, folder_id="inbox", run_date=RUN_DATE, page_no=0, linked=False
+) -> dict:
     """An exported page with these items, or with this raw text."""
     if isinstance(content, list):
         content = json.dumps({"value": content} | ({"@odata.nextLink": "next"} if linked else {}))
@@ -97,4 +101,5 @@ def inbox_of(spark: SparkSession, fetches: list[dict]) -> DataFrame:
 
 def _arrow(ddl: str, rows: list) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)

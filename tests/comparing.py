@@ -24,15 +24,14 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, in an order that does not depend on the last digits of floats."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _arrow(result)
     rows = zip(*(table[name].to_pylist() for name in columns or table.column_names))
     return sorted(rows, key=lambda row: [_sort_key(value) for value in row])
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require equal column names, types and rows, in any row order."""
-    got = actual.toArrow()
-    want = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    got, want = _arrow(actual), _arrow(expected)
     assert _layout(got) == _layout(want)
     assert got.num_rows == want.num_rows
     for got_row, want_row in zip(rows_of(got), rows_of(want)):
@@ -57,6 +56,10 @@ def linked_groups(edges: list[tuple]) -> list[set]:
     return list({id(group): group for group in group_of.values()}.values())
 
 
+def _arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _layout(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 
@@ -64,7 +67,9 @@ def _layout(table: pa.Table) -> list[tuple[str, int]]:
 def _sort_key(value) -> tuple:
     if value is None:
         return (0,)
-    return (1, round(value, 4) if isinstance(value, float) else repr(value) if isinstance(value, list | dict) else value)
+    if isinstance(value, float):
+        return (1, round(value, 4))
+    return (1, repr(value) if isinstance(value, list | dict) else value)
 
 
 def _close(got, want) -> bool:

@@ -6,18 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from quaydesk.operators import keyed
 from quaydesk.session import build_session
 from quaydesk.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.building import write_tables
-
-# Settings under which tiny inputs take the paths of a large cluster, in a time zone far from UTC.
-SCATTERED = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.session.timeZone": "Asia/Kathmandu",
-}
+from tests.running import scattering
 
 
 @pytest.fixture(scope="session")
@@ -25,7 +18,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
@@ -37,15 +29,10 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def scattered(spark, monkeypatch):
-    """The session with every join shuffled, no partitions merged, and even slightly frequent keys salted."""
-    monkeypatch.setattr(keyed, "ROWS_PER_SALT", 3)
-    before = {name: spark.conf.get(name) for name in SCATTERED}
-    for name, value in SCATTERED.items():
-        spark.conf.set(name, value)
-    yield spark
-    for name, value in before.items():
-        spark.conf.set(name, value)
+def scattered(spark):
+    """The session, set up so that tiny inputs take the paths of a large cluster."""
+    with scattering(spark):
+        yield spark
 
 
 @pytest.fixture

@@ -22,7 +22,8 @@ def test_ingest_and_reports(spark, run, warehouse, awkward_dir):
     run("daily-report", "2024-04-05")
     run("dashboard", "--start", "2024-01-01", "--folders", "Billing")
     assert_same(warehouse.scan_emails(), run_sql(streams_sql.STREAM_INGEST, awkward_dir))
-    assert sum(count for (count,) in rows_of(warehouse.daily_report.read(), "total_emails")) == warehouse.scan_emails().count()
+    reported = sum(count for (count,) in rows_of(warehouse.daily_report.read(), "total_emails"))
+    assert reported == warehouse.scan_emails().count()
     headline = spark.read.parquet(f"{warehouse.editions('dashboard').latest()}/overall_response_rate")
     assert rows_of(headline, "total_emails") == [(warehouse.scan_emails("Billing").count(),)]
 
@@ -58,6 +59,12 @@ def test_stream(run, warehouse, awkward_dir):
     assert_same(warehouse.decisions.read().select(*expected.column_names), expected)
 
 
+def test_query(spark, run, warehouse, awkward_dir):
+    run("query", "send_audit")
+    published = spark.read.parquet(warehouse.editions("queries/send_audit").latest())
+    assert_same(published, run_sql(triage_sql.SEND_AUDIT, awkward_dir))
+
+
 def test_missing_options_are_named(spark, run, warehouse):
     with pytest.raises(SystemExit, match="--model-url"):
         run("triage", "--reader", "hosted")

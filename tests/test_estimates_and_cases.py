@@ -58,7 +58,8 @@ def test_frequent_shipments(spark, data_dir):
 
 
 def test_frequent_shipments_among_more_ids_than_the_sketch_tracks(spark, tmp_path):
-    ids = [f"SHIP{chr(65 + n // 9000)} {n % 9000}" for n in range(90_000)] + [f"BOX{n:03}" for n in range(150) for _ in range(n)]
+    ids = [f"SHIP{chr(65 + n // 9000)} {n % 9000}" for n in range(90_000)]
+    ids += [f"BOX{n:03}" for n in range(150) for _ in range(n)]
     fetches = [fetch(n, f"e{n}", shipment) for n, shipment in enumerate(ids)]
     assert_frequent_shipments_are_found(spark, write_tables(tmp_path, {"inbox_messages": fetches}))
 
@@ -66,7 +67,8 @@ def test_frequent_shipments_among_more_ids_than_the_sketch_tracks(spark, tmp_pat
 def test_cases(scattered, data_dir):
     listed = {row["id"].upper() for row in read_table(data_dir, "entities") if row["id"]}
     edges = []
-    for email_id, thread_id, content in rows_of(run_sql(f"SELECT email_id, thread_id, content FROM {common_sql.FETCHED}", data_dir)):
+    messages = run_sql(f"SELECT email_id, thread_id, content FROM {common_sql.FETCHED}", data_dir)
+    for email_id, thread_id, content in rows_of(messages):
         named = {found.upper() for found in re.findall(common_sql.ID_PATTERN.strip("'"), content)}
         edges += [(("message", email_id), ("shipment", key)) for key in named & listed]
         edges.append((("message", email_id), ("message", email_id) if thread_id is None else ("thread", thread_id)))

@@ -37,7 +37,8 @@ def test_date_and_time_are_as_written_while_the_instant_follows_the_offset(spark
 
 
 def test_unreal_or_partial_times_are_refused(spark):
-    bad = ["2024-02-30T09:15:00Z", "2024-03-01T10:00:00", "2024-03-01", "0000-01-01T00:00:00Z", "2024-03-01T10:00:00UTC"]
+    bad = ["2024-02-30T09:15:00Z", "2024-03-01T10:00:00", "2024-03-01"]
+    bad += ["0000-01-01T00:00:00Z", "2024-03-01T10:00:00UTC"]
     assert apply(spark, times.received_utc, bad) == [None] * len(bad)
 
 

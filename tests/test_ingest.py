@@ -46,7 +46,10 @@ def resolved(spark):
 
 @pytest.fixture
 def filled(spark, warehouse):
-    history = [stored_email("known", "t", "2024-03-01 10:00", subject="kept"), stored_email("reply", "t", "2024-03-01 11:00")]
+    history = [
+        stored_email("known", "t", "2024-03-01 10:00", subject="kept"),
+        stored_email("reply", "t", "2024-03-01 11:00"),
+    ]
     warehouse.messages.append(frame(spark, schemas.MESSAGES, history))
     refresh_stored_metrics(warehouse)
     return warehouse
@@ -60,7 +63,8 @@ def assert_day_is_loaded(warehouse):
         ("reply", "Inbox", None),
     ]
     assert rows_of(warehouse.scan_responses()) == [("t", "a@x.example", "Inbox", 300.0)]
-    assert rows_of(warehouse.rejects.read(), "page_id", "item_pos", "reason") == [(1, 2, "bad_time"), (3, -1, "bad_json")]
+    rejects = rows_of(warehouse.rejects.read(), "page_id", "item_pos", "reason")
+    assert rejects == [(1, 2, "bad_time"), (3, -1, "bad_json")]
     assert rows_of(warehouse.mailbox_errors.read()) == [(RUN_DATE, "lost@x.example", 0, "Inbox", "not_found")]
 
 
@@ -78,6 +82,15 @@ def test_a_stopped_run_is_finished_by_running_it_again(filled, pages, resolved,
     assert_day_is_loaded(filled)
 
 
+def test_the_next_day_makes_up_for_a_refresh_that_never_happened(filled, pages, resolved, stop_at):
+    with stop_at(filled.responses, "upsert"):
+        run_daily_ingest(filled, pages, resolved, RUN_DATE)
+    assert rows_of(filled.scan_responses(), "response_time_seconds") == [(3600.0,)]
+    run_daily_ingest(filled, pages, resolved, date(2024, 4, 3))
+    assert rows_of(filled.scan_responses(), "response_time_seconds") == [(300.0,)]
+    assert filled.editions("loads").abandoned() == []
+
+
 def test_a_load_too_large_to_broadcast_gives_the_same_tables(filled, pages, resolved, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 0)
     run_daily_ingest(filled, pages, resolved, RUN_DATE)
@@ -97,7 +110,8 @@ def test_a_failed_load_publishes_no_report(filled, pages, resolved, stop_at):
 
 def test_a_repeated_request_stores_nothing_twice(spark, filled, pages):
     at = utc("2024-04-02 08:00")
-    requests = frame(spark, schemas.INGEST_REQUESTS, [(1, DESK, at), (2, DESK, at), (3, "lost@x.example", at), (4, None, at)])
+    calls = [(1, DESK, at), (2, DESK, at), (3, "lost@x.example", at), (4, None, at)]
+    requests = frame(spark, schemas.INGEST_REQUESTS, calls)
     tables = requests, pages, frame(spark, schemas.MAILBOXES, MAILBOXES), frame(spark, schemas.FOLDERS, FOLDERS)
     for inserted in (2, 0):
         assert rows_of(serve_requests(filled, *tables)) == [
@@ -124,9 +138,10 @@ def test_listings_are_walked_across_stretches(spark, awkward_dir, monkeypatch):
 
 def test_deep_trees_and_cycles(spark):
     chain = [(f"c{n}", DESK, f"c{n - 1}" if n else None, "d", n == 1, 0) for n in range(70)]
-    cycle = [(f"o{n}", DESK, f"o{(n + 1) % 5}", "o", False, 0) for n in range(5)] + [("tail", DESK, "o3", "t", False, 0)]
+    cycle = [(f"o{n}", DESK, f"o{(n + 1) % 5}", "o", False, 0) for n in range(5)]
+    folders = frame(spark, schemas.FOLDERS, [*chain, *cycle, ("tail", DESK, "o3", "t", False, 0)])
     mail = frame(spark, "folder_id string, email_id string", [("c69", "a"), ("c69", "a"), ("o0", "b"), ("tail", "c")])
-    found = {row[0]: row[1:] for row in rows_of(folder_tree_coverage(frame(spark, schemas.FOLDERS, chain + cycle), mail))}
+    found = {row[0]: row[1:] for row in rows_of(folder_tree_coverage(folders, mail))}
     assert found["c0"] == ("d", None, False, 0, 1)
     assert found["c2"] == ("d/d/d", 1, True, 0, 1)
     assert found["c69"] == ("/".join("d" * 70), 68, False, 1, 1)

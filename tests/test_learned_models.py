@@ -13,10 +13,11 @@ from tests.comparing import assert_same, rows_of, run_sql
 
 LABELS = f"""
     SELECT email_id,
-           CASE WHEN a.email_id IS NULL THEN 'unlabelled' WHEN fetched_at < '2024-03-30' THEN 'train' ELSE 'test' END AS split,
+           CASE WHEN a.email_id IS NULL THEN 'unlabelled'
+                WHEN fetched_at < '2024-03-30' THEN 'train' ELSE 'test' END AS split,
            if(a.email_id IS NULL, NULL, {common_sql.answered_domain()}) AS domain,
-           if(contains(upper(content), upper({common_sql.answered_entity()})), upper({common_sql.answered_entity()}), NULL)
-               AS entity,
+           if(contains(upper(content), upper({common_sql.answered_entity()})),
+              upper({common_sql.answered_entity()}), NULL) AS entity,
            content
     FROM {common_sql.FETCHED} LEFT JOIN model_answers a USING (email_id)
 """
@@ -28,16 +29,21 @@ def accuracy(pairs) -> float:
 
 @pytest.mark.parametrize(
     ("query", "prediction", "least"),
-    [(learning.learn_domain_classifier, "predicted_domain", 0.88), (learning.learn_entity_extractor, "predicted_entity", 0.95)],
+    [
+        (learning.learn_domain_classifier, "predicted_domain", 0.88),
+        (learning.learn_entity_extractor, "predicted_entity", 0.95),
+    ],
 )
 def test_held_out_accuracy_owes_nothing_to_the_held_out_labels(spark, sample_dir, tmp_path, query, prediction, least):
     predicted = query(spark, sample_dir)
     held_out = predicted.where("split = 'test'")
     assert accuracy(rows_of(held_out, "label", prediction)) >= least
 
-    spoiled = {email_id: {"domain_answer": "Customs", "entity_answer": "e"} for (email_id,) in rows_of(held_out, "email_id")}
+    wrong = {"domain_answer": "Customs", "entity_answer": "e"}
+    spoiled = {email_id: wrong for (email_id,) in rows_of(held_out, "email_id")}
     answers = [row | spoiled.get(row["email_id"], {}) for row in read_table(sample_dir, "model_answers")]
-    other_dir = write_tables(tmp_path, {"inbox_messages": read_table(sample_dir, "inbox_messages"), "model_answers": answers})
+    fetched = read_table(sample_dir, "inbox_messages")
+    other_dir = write_tables(tmp_path, {"inbox_messages": fetched, "model_answers": answers})
     assert_same(query(spark, other_dir).drop("label"), predicted.drop("label"))
 
 
@@ -68,10 +74,12 @@ def test_learned_triage_mostly_agrees_with_the_language_model(spark, sample_dir)
 
 
 def test_domains_without_examples_do_not_shift_the_others(spark, warehouse):
-    rows = [("pay the bill", "train", "Invoice"), ("good day", "train", "Other")] * 5 + [("the bill", "test", "Invoice")]
+    rows = [("pay the bill", "train", "Invoice"), ("good day", "train", "Other")] * 5
+    rows.append(("the bill", "test", "Invoice"))
     train_domain_classifier(warehouse, frame(spark, "body string, split string, domain_label string", rows))
     [report] = Path(warehouse.editions(DOMAIN_MODEL).latest()).glob("accuracy/*.json")
-    assert json.loads(report.read_text()) == {"domain_label": "Invoice", "test_emails": 1, "correct": 1, "accuracy_pct": 100}
+    expected = {"domain_label": "Invoice", "test_emails": 1, "correct": 1, "accuracy_pct": 100}
+    assert json.loads(report.read_text()) == expected
 
 
 def test_triage_needs_trained_models(warehouse):

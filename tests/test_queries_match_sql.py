@@ -4,29 +4,55 @@ from importlib import import_module
 
 import pytest
 
+from quaydesk.queries.catalog import ready_made_queries
 from tests.comparing import assert_same, run_sql
+from tests.running import scattering, started_together
 
 
 def _stated_queries():
-    for area in ("ingest", "threads", "reports", "sheet", "text", "triage", "streams"):
-        queries, statements = import_module(f"quaydesk.queries.{area}"), import_module(f"quaydesk.queries.{area}_sql")
-        for name, query in vars(queries).items():
-            if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in ready_made_queries().items():
+        if not query.__module__.endswith("learning"):
+            if sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None):
+                yield pytest.param(query, sql, id=name)
 
 
 pytestmark = pytest.mark.parametrize(("query", "sql"), list(_stated_queries()))
 
 
-def test_on_sample_tables(spark, sample_dir, query, sql):
-    assert_same(query(spark, sample_dir), run_sql(sql, sample_dir))
+def _selected_queries(request):
+    return [item.callspec.params["query"] for item in request.session.items if item.cls is request.cls]
 
 
-def test_on_awkward_tables(scattered, awkward_dir, query, sql):
-    expected = run_sql(sql, awkward_dir)
-    assert expected.num_rows > 0
-    assert_same(query(scattered, awkward_dir), expected)
+class TestOnSampleTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, spark, sample_dir):
+        with started_together(_selected_queries(request), spark, sample_dir) as started:
+            yield started
 
+    def test_query(self, results, sample_dir, query, sql):
+        assert_same(results[query].result(), run_sql(sql, sample_dir))
 
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_same(query(spark, empty_dir), run_sql(sql, empty_dir))
+
+class TestOnAwkwardTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, spark, awkward_dir):
+        with scattering(spark), started_together(_selected_queries(request), spark, awkward_dir) as started:
+            yield started
+
+    def test_query(self, results, awkward_dir, query, sql):
+        expected = run_sql(sql, awkward_dir)
+        assert expected.num_rows > 0
+        assert_same(results[query].result(), expected)
+
+
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, spark, empty_dir):
+        with started_together(_selected_queries(request), spark, empty_dir) as started:
+            yield started
+
+    def test_query(self, results, empty_dir, query, sql):
+        assert_same(results[query].result(), run_sql(sql, empty_dir))

@@ -31,21 +31,18 @@ def emails(spark):
     return frame(spark, schemas.MESSAGES, HISTORY)
 
 
-def facts_of(emails, selection=Selection()):
-    return reports.daily_facts(select_emails(emails, selection), threads.response_seconds(emails))
-
-
 def test_response_is_the_second_message_and_null_threads_never_pair(emails):
-    assert rows_of(threads.thread_response_times(emails)) == [("t1", "a@x.example", "Inbox", 1800), ("t2", None, "Inbox", 0)]
+    responses = threads.thread_response_times(emails)
+    assert rows_of(responses) == [("t1", "a@x.example", "Inbox", 1800), ("t2", None, "Inbox", 0)]
 
 
 def test_headline_figures_are_per_message(emails):
-    assert rows_of(reports.overall_response_rate(facts_of(emails))) == [(8, 5, 62.5, "62.50")]
-    assert rows_of(reports.avg_response_time(facts_of(emails))) == [(5, 18.0, "18.0")]
+    assert rows_of(reports.overall_response_rate(reports.selection_facts(emails))) == [(8, 5, 62.5, "62.50")]
+    assert rows_of(reports.avg_response_time(reports.selection_facts(emails))) == [(5, 18.0, "18.0")]
 
 
 def test_each_report_shows_no_response_in_its_own_way(emails):
-    notices = facts_of(emails, Selection(folders=["Notices"]))
+    notices = reports.selection_facts(emails, Selection(folders=["Notices"]))
     assert rows_of(reports.response_rate_by_folder(notices)) == [("Notices", None)]
     assert rows_of(reports.response_rate_by_folder_date(notices)) == [("Notices", date(2024, 3, 2), 2, 0, 0.0)]
     assert rows_of(reports.folder_summary(notices)) == [("Notices", 2, None, 0.0, 0.0)]
@@ -55,7 +52,7 @@ def test_each_report_shows_no_response_in_its_own_way(emails):
 
 
 def test_response_times_come_from_outside_the_selection_too(emails):
-    facts = facts_of(emails, Selection(start=date(2024, 3, 2)))
+    facts = reports.selection_facts(emails, Selection(start=date(2024, 3, 2)))
     assert rows_of(reports.avg_response_time(facts)) == [(4, 15.0, "15.0")]
 
 
@@ -83,10 +80,10 @@ def test_upsert_changes_only_the_seconds_of_a_known_thread(spark):
 def test_dashboard_publishes_every_report_or_none(spark, warehouse, emails, stop_at):
     editions = warehouse.editions("dashboard")
     with stop_at(dashboard, "write_csv"):
-        dashboard.refresh_dashboard(editions, emails, threads.response_seconds(emails))
+        dashboard.refresh_dashboard(editions, emails)
     assert editions.latest() is None
 
-    dashboard.refresh_dashboard(editions, emails, threads.response_seconds(emails))
+    dashboard.refresh_dashboard(editions, emails)
     folder = Path(editions.latest())
     assert sum(child.is_dir() for child in folder.iterdir()) == 10
     assert_same(spark.read.parquet(f"{folder}/volume_by_date"), reports.volume_by_date(emails))

@@ -38,6 +38,13 @@ def test_lookup_loses_nothing_when_there_are_more_hot_keys_than_it_salts(scatter
     assert_same(keyed.lookup(rows, table, ["key"], ["id"]), rows.join(table, "key"))
 
 
+def test_lookup_spreads_exact_copies_and_matches_across_integer_types(scattered):
+    copies = scattered.range(0, 6000, 1, 60).selectExpr("1 AS id", "7 AS key")
+    joined = keyed.lookup(copies, scattered.range(10).selectExpr("id AS key"), ["key"], ["id"], "inner")
+    assert joined.count() == 6000
+    assert largest_share(joined) < 0.3
+
+
 def test_cluster_by_spreads_hot_keys(skewed):
     assert largest_share(keyed.cluster_by(skewed, ["key"], ["id"])) < 0.2
 
@@ -52,6 +59,14 @@ def test_key_filter_broadcasts_only_a_small_batch(spark, monkeypatch, limit, kep
     assert keyed.key_filter(spark.range(3), ["id"])(spark.range(100)).count() == kept
 
 
+def test_key_filter_keeps_every_wanted_row_and_few_others(spark):
+    history = spark.range(300_000).selectExpr("id", "'thread ' || id AS key")
+    batch = history.where("id < 45000")
+    kept = keyed.key_filter(batch, ["key"])(history)
+    assert kept.where("id < 45000").count() == 45_000
+    assert kept.where("id >= 45000").count() < 0.015 * 255_000
+
+
 def test_number_rows(skewed):
     numbered = number_rows(skewed, [F.desc("id")], "place")
     assert rows_of(numbered, "place", "id") == [(place, 9000 - place) for place in range(1, 9001)]
@@ -82,13 +97,16 @@ def test_least_covering(scattered, monkeypatch, fan_out):
         since = random.randrange(300)
         spans.append((random.choice("aab"), since, since + random.randrange(value + 1), value))
     points = [(random.choice("aabc"), random.randrange(-5, 500), point) for point in range(1500)]
-    covering = {point: [v for k, since, until, v in spans if k == key and since <= at < until] for key, at, point in points}
+    expected = {}
+    for key, at, point in points:
+        if covering := [value for owner, since, until, value in spans if owner == key and since <= at < until]:
+            expected[point] = min(covering)
 
     found = intervals.least_covering(
         frame(scattered, "key string, at bigint, point int", points),
         frame(scattered, "key string, since bigint, until bigint, value int", spans),
     )
-    assert dict(rows_of(found, "point", "value")) == {point: min(values) for point, values in covering.items() if values}
+    assert dict(rows_of(found, "point", "value")) == expected
 
 
 def test_connected_components_of_a_chain_a_hub_and_random_links(scattered, monkeypatch):

@@ -71,7 +71,8 @@ def test_a_second_run_sends_nothing(warehouse, inbox, sheet):
 
 
 @pytest.mark.parametrize(
-    ("table", "write"), [("decisions", "append"), ("outbox", "append"), ("read_receipts", "append"), ("run_counts", "upsert")]
+    ("table", "write"),
+    [("decisions", "append"), ("outbox", "append"), ("read_receipts", "append"), ("run_counts", "upsert")],
 )
 def test_a_stopped_run_is_finished_by_the_next(warehouse, inbox, sheet, stop_at, table, write):
     with stop_at(getattr(warehouse, table), write):
