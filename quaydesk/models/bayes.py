@@ -16,8 +16,10 @@ from quaydesk.session import checkpointed
 # Bounds the model, which every task holds in memory.
 MAX_FEATURES = 2**18
 
-# A feature seen in a single example is more likely a name or a wrong label than a signal.
+# A feature seen in a single example, or in under one in a million, is more likely a name or a wrong label than a
+# signal. The share also keeps the number of candidate features from growing with the mail.
 MIN_EXAMPLES_PER_FEATURE = 2
+MIN_SHARE_PER_FEATURE = 1e-6
 
 
 def without_tags(text: Column) -> Column:
@@ -35,12 +37,15 @@ def fit(examples: DataFrame, classes: int) -> PipelineModel:
 
     One blank example per class smooths the priors, so that every class keeps its index even if no mail has it.
     """
-    blanks = examples.sparkSession.range(0, classes, 1, 1).selectExpr("array('') AS terms", "id AS label")
+    spark = examples.sparkSession
+    blanks = spark.range(0, classes, 1, 1).selectExpr("array('') AS terms", "id AS label")
+    training = checkpointed(examples.select("terms", "label").union(blanks))
+    min_examples = max(MIN_EXAMPLES_PER_FEATURE, int(training.count() * MIN_SHARE_PER_FEATURE))
     vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", binary=True, vocabSize=MAX_FEATURES, minDF=MIN_EXAMPLES_PER_FEATURE
+        inputCol="terms", outputCol="features", binary=True, vocabSize=MAX_FEATURES, minDF=min_examples
     )
-    training = checkpointed(examples.select("terms", "label").union(blanks))
-    return Pipeline(stages=[vectorizer, NaiveBayes()]).fit(training)
+    # Every task hands on a dense vector of counts per class, so there should be no more tasks than cores.
+    return Pipeline(stages=[vectorizer, NaiveBayes()]).fit(training.coalesce(spark.sparkContext.defaultParallelism))
 
 
 def with_probabilities(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from quaydesk.operators.reports import grain_name
 from quaydesk.operators.thread_stats import PERCENTILES
 from quaydesk.operators.threads import responded_openings
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+# A quantile's rank is off by at most one part in this many. A finer sketch would hardly shrink a task's share of
+# one folder's week, and the busiest folder's values would then all reach one task.
+QUANTILE_ACCURACY = 1_000
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_PRECISION = 14

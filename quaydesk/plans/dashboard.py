@@ -10,7 +10,7 @@ from quaydesk.operators import reports
 from quaydesk.operators.keyed import key_filter
 from quaydesk.operators.selection import Selection, filter_options
 from quaydesk.operators.threads import response_seconds
-from quaydesk.plans.ingest import load_pages, loading
+from quaydesk.plans.ingest import catch_up
 from quaydesk.session import checkpointed, concurrently
 from quaydesk.sources.csv_files import write_csv
 from quaydesk.sources.files import Editions
@@ -63,8 +63,7 @@ def publish_folder_summary(
 
 def run_morning_report(warehouse: Warehouse, pages: DataFrame, resolved: DataFrame) -> DataFrame:
     """Load all pending pages, refresh the metrics, and only then publish the last 14 days per folder."""
-    with loading(warehouse, first_day=pages.agg(F.min("run_date")).first()[0]):
-        load_pages(warehouse, pages, resolved)
+    catch_up(warehouse, pages, resolved)
     facts = reports.selection_facts(warehouse.messages.read(), stored=warehouse.responses.read)
     report = reports.figures_by(facts, "folder").drop("response_rate_pct")
     with warehouse.editions("morning_report").publishing() as folder:

@@ -46,6 +46,12 @@ def run_daily_ingest(warehouse: Warehouse, pages: DataFrame, resolved: DataFrame
         )
 
 
+def catch_up(warehouse: Warehouse, pages: DataFrame, resolved: DataFrame) -> None:
+    """Load the pages of any number of run dates at once, and refresh the metrics."""
+    with loading(warehouse, pages.agg(F.min("run_date")).first()[0]):
+        load_pages(warehouse, pages, resolved)
+
+
 def serve_requests(
     warehouse: Warehouse, requests: DataFrame, pages: DataFrame, mailboxes: DataFrame, folders: DataFrame
 ) -> DataFrame:

@@ -26,8 +26,12 @@ def stream_ingest(spark: SparkSession, data_dir: str, deliveries: int = 2) -> Da
     """Load the pages as a stream of whole run dates, and return the message table."""
     warehouse = seeded_warehouse(spark, data_dir)
     resolved = checkpointed(resolved_folders(spark, data_dir))
-    pages = read_pages(spark, data_dir)
-    replay(pages, F.unix_date("run_date"), deliveries, lambda stream: start_ingest(warehouse, stream, resolved))
+    replay(
+        read_pages(spark, data_dir),
+        F.unix_date("run_date"),
+        deliveries,
+        lambda stream: start_ingest(warehouse, stream, resolved, with_metrics=False),
+    )
     return warehouse.scan_emails()
 
 

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quaydesk import schemas
 from quaydesk.operators.threads import first_two_in_thread
-from quaydesk.plans.ingest import load_pages
+from quaydesk.plans.ingest import catch_up, load_pages
 from quaydesk.plans.metrics import refresh_response_metrics
 from quaydesk.session import checkpointed
 from quaydesk.sources.tables import AppendTable
@@ -14,13 +14,17 @@ from quaydesk.streaming.runner import start_batches
 
 
 def start_ingest(
-    warehouse: Warehouse, pages: DataFrame, resolved: DataFrame, every: str | None = None
+    warehouse: Warehouse, pages: DataFrame, resolved: DataFrame, every: str | None = None, with_metrics: bool = True
 ) -> StreamingQuery:
-    """Store each message in a stream of pages once, and quarantine what cannot be loaded."""
+    """Store each message in a stream of pages once, and quarantine what cannot be loaded.
+
+    Switch ``with_metrics`` off if another job keeps the response times current.
+    """
     warehouse.ensure_tables()
+    job = catch_up if with_metrics else load_pages
 
     def load(batch: DataFrame, _batch_no: int) -> None:
-        load_pages(warehouse, batch, resolved)
+        job(warehouse, batch, resolved)
 
     return start_batches(pages, load, warehouse.progress_dir("ingest"), every)
 

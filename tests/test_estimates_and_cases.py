@@ -2,13 +2,14 @@
 
 import math
 import re
+from datetime import timedelta
 
 from quaydesk.queries import common_sql, reports, text, threads
-from tests.building import fetch, read_table, stored_email, write_tables
+from tests.building import fetch, read_table, stored_email, utc, write_tables
 from tests.comparing import linked_groups, rows_of, run_sql
 
 
-def test_estimated_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
+def assert_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
     exact = f"""
         SELECT r.folder, date_trunc('week', received_date)::DATE, list_sort(list(response_time_seconds))
         FROM {common_sql.responses()} r JOIN {common_sql.ranked()} USING (thread_id) WHERE n = 1 GROUP BY ALL
@@ -21,6 +22,19 @@ def test_estimated_percentiles_are_within_half_a_percent_of_their_rank(spark, da
             assert values[max(low, 1) - 1] <= value <= values[high - 1]
 
 
+def test_estimated_percentiles(spark, data_dir):
+    assert_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir)
+
+
+def test_estimated_percentiles_once_sketches_are_compressed_and_merged(scattered, tmp_path):
+    emails = []
+    for n in range(40_000):
+        replied = (utc("2024-03-04") + timedelta(seconds=n * n % 999_983)).isoformat()
+        emails += [stored_email(f"a{n}", f"t{n}", "2024-03-04"), stored_email(f"b{n}", f"t{n}", replied)]
+    data_dir = write_tables(tmp_path, {"email_group": emails})
+    assert_percentiles_are_within_half_a_percent_of_their_rank(scattered, data_dir)
+
+
 def assert_distinct_counts_are_close(spark, data_dir):
     exact = """
         SELECT folder, received_date, count(*), count(DISTINCT lower(from_email)), count(DISTINCT thread_id)

@@ -1,6 +1,7 @@
 """Every query that has a SQL statement returns that statement's result, on sample, awkward and empty tables."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
@@ -11,9 +12,9 @@ from tests.running import scattering, started_together
 
 def _stated_queries():
     for name, query in ready_made_queries().items():
-        if not query.__module__.endswith("learning"):
-            if sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None):
-                yield pytest.param(query, sql, id=name)
+        statements = f"{query.__module__}_sql"
+        if find_spec(statements) and (sql := getattr(import_module(statements), name.upper(), None)):
+            yield pytest.param(query, sql, id=name)
 
 
 pytestmark = pytest.mark.parametrize(("query", "sql"), list(_stated_queries()))

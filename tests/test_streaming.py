@@ -42,11 +42,13 @@ def test_ingest_recognises_a_repeat_of_any_age(spark, warehouse, deliver):
     def start(pages):
         return start_ingest(warehouse, pages, resolved)
 
-    deliver(schemas.PAGES, [page(1, [item("a", subject="first"), None])], start)
-    late = [item("a", subject="again"), item("old", "2001-01-01T00:00:00Z")]
+    deliver(schemas.PAGES, [page(1, [item("a", subject="first", conversationId="t"), None])], start)
+    late = [item("a", subject="again"), item("old", "2001-01-01T00:00:00Z", conversationId="t")]
     deliver(schemas.PAGES, [page(2, late, run_date=date(2030, 1, 1))], start)
     assert rows_of(warehouse.scan_emails(), "email_id", "subject") == [("a", "first"), ("old", "")]
     assert rows_of(warehouse.rejects.read(), "reason") == [("not_an_object",)]
+    wait = utc("2024-04-01 10:00") - utc("2001-01-01")
+    assert rows_of(warehouse.scan_responses(), "response_time_seconds") == [(wait.total_seconds(),)]
 
 
 def test_a_late_opener_corrects_only_the_seconds(warehouse, deliver):
