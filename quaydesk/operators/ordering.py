@@ -15,7 +15,8 @@ from quaydesk.session import checkpointed
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps. End ``order`` with a unique column so that ties can be split."""
-    return _number_runs(rows, order).withColumnRenamed("_position", name).drop("_run")
+    numbered, _ = _number_runs(rows, order)
+    return numbered.withColumnRenamed("_position", name).drop("_run")
 
 
 def number_in_groups(rows: DataFrame, key: str, order: Sequence[Column | str], carried: str) -> DataFrame:
@@ -24,7 +25,7 @@ def number_in_groups(rows: DataFrame, key: str, order: Sequence[Column | str], c
     ``position`` numbers all rows and ``group_position`` the rows of one key, both from 1. ``previous`` is
     the column ``carried`` of the key's previous row. Rows with a null key get only a position.
     """
-    numbered = _number_runs(rows, [F.asc_nulls_last(key), *order])
+    numbered, runs = _number_runs(rows, [F.asc_nulls_last(key), *order])
     # Only the last group of a run can continue in the next one, so this has one row per run.
     handovers = (
         numbered.where(f"{key} IS NOT NULL")
@@ -39,7 +40,9 @@ def number_in_groups(rows: DataFrame, key: str, order: Sequence[Column | str], c
     )
     piece = Window.partitionBy("_run", key).orderBy("_position")
     return (
-        numbered.withColumns({"_piece_start": F.first("_position").over(piece), "_lag": F.lag(carried).over(piece)})
+        # Hashing could send several runs of one huge group to the same task.
+        numbered.repartitionById(runs, "_run")
+        .withColumns({"_piece_start": F.first("_position").over(piece), "_lag": F.lag(carried).over(piece)})
         .join(F.broadcast(handovers), [key, "_piece_start"], "left")
         .selectExpr(
             *rows.columns,
@@ -50,16 +53,16 @@ def number_in_groups(rows: DataFrame, key: str, order: Sequence[Column | str], c
     )
 
 
-def _number_runs(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``_run`` and ``_position``. The checkpoint fixes the runs, whose borders Spark picks by sampling."""
+def _number_runs(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
+    """Add ``_run`` and ``_position``, and count the runs. The checkpoint fixes their borders, which Spark samples."""
     runs = checkpointed(
         rows.orderBy(*order).withColumns({"_run": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
     )
     sizes = sorted(runs.groupBy("_run").agg(F.min("_slot"), F.count("*")).collect())
-    shifts = [0] * (sizes[-1][0] + 1 if sizes else 0)
+    shifts = [0] * (sizes[-1][0] + 1 if sizes else 1)
     next_position = 1
     for run, first_slot, size in sizes:
         shifts[run] = next_position - first_slot
         next_position += size
     shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_run")
-    return runs.withColumn("_position", F.col("_slot") + shift).drop("_slot")
+    return runs.withColumn("_position", F.col("_slot") + shift).drop("_slot"), len(shifts)
