@@ -277,7 +277,7 @@ def build_parser() -> argparse.ArgumentParser:
     query, queries = command(_query), ready_made_queries()
     query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
-    query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in queries.items())
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in queries.items())
     return parser
 
 

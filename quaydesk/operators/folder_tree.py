@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaydesk.operators.keyed import lookup
-from quaydesk.session import checkpointed
+from quaydesk.session import checkpointed, concurrently
 
 _TOP_PARENT = "element_at(chain, -1).parent_id"
 
@@ -38,7 +38,9 @@ def folder_tree_coverage(folders: DataFrame, messages: DataFrame) -> DataFrame:
     a load can name.
     """
     counts = messages.groupBy("folder_id").agg(F.count_distinct("email_id").alias("email_count"))
-    filled = checkpointed(ancestor_chains(folders).join(counts, "folder_id", "left"))
+    # The walk is a series of small jobs, so the messages are counted meanwhile.
+    chains, counted = concurrently(folders.sparkSession, lambda: ancestor_chains(folders), lambda: checkpointed(counts))
+    filled = checkpointed(chains.join(counted, "folder_id", "left"))
     subtrees = (
         filled.where("email_count > 0")
         .selectExpr("explode(chain.folder_id) AS folder_id", "email_count")

@@ -15,7 +15,11 @@ from quaydesk.sources.warehouse import Warehouse
 
 
 def resolve_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each mailbox's configured folder names against its tree, since one bad name keeps it from loading."""
+    """Check each mailbox's configured folder names against its tree, since one bad name keeps it from loading.
+
+    One row per listed name, with the ``folder_id`` that it means and a ``status`` of ``resolved``, ``not_found`` or
+    ``bad_list``.
+    """
     return resolved_folders(spark, data_dir)
 
 
@@ -30,21 +34,31 @@ def resolve_mailboxes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_message_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the pages as JSON files and read them back as one typed row per delivered message."""
+    """Export the pages as JSON files and read them back as one typed row per delivered message.
+
+    Nothing is checked or merged yet, so ill-formed items appear, and a message appears once per delivery.
+    """
     export = new_folder(spark, "pages")
     write_page_files(read_pages(spark, data_dir), export)
     return pages.delivered_messages(pages.page_entries(read_page_files(spark, export)))
 
 
 def reject_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine every exported page and item that cannot be loaded, and return the rejects table."""
+    """Quarantine every exported page and item that cannot be loaded, and return the rejects table.
+
+    A page's ``reason`` is ``bad_json`` or ``service_error``, and its ``item_pos`` is -1. An item's is
+    ``not_an_object``, ``missing_id``, ``missing_time`` or ``bad_time``.
+    """
     rejects = Warehouse.scratch(spark).rejects
     rejects.insert_new(pages.reject_bad_messages(pages.page_entries(read_pages(spark, data_dir))))
     return rejects.read()
 
 
 def listing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each exported folder listing whether it reached its last page, or where it broke off."""
+    """Tell for each exported folder listing whether it reached its last page, or where it broke off.
+
+    One row per run date and folder. ``missing_page_no`` is the page from which to fetch again.
+    """
     return pages.listing_completeness(read_pages(spark, data_dir))
 
 
@@ -55,14 +69,22 @@ def union_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_new_emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all run dates at once, and return the appended messages with the place of each winning copy."""
+    """Load all run dates at once, and return the appended messages with the place of each winning copy.
+
+    A stored message is never replaced. Among new copies the earliest run wins, then the folder listed first, then
+    the place in its listing.
+    """
     warehouse = seeded_warehouse(spark, data_dir)
     appended = load_pages(warehouse, read_pages(spark, data_dir), resolved_folders(spark, data_dir))
     return appended.select(*MESSAGE_COLUMNS, *pages.ITEM_KEY)
 
 
 def daily_mail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily job for each exported date in turn; return every stored message with its thread's metric."""
+    """Run the daily job for each exported date in turn; return every stored message with its thread's metric.
+
+    The warehouse starts from ``email_group``. A mailbox with a folder name that does not resolve is left out. The
+    metric columns are null for a message whose thread has no response.
+    """
     warehouse = seeded_warehouse(spark, data_dir)
     refresh_stored_metrics(warehouse)
     exported = read_pages(spark, data_dir)
@@ -73,7 +95,11 @@ def daily_mail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requested_mail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the on-demand ingest requests, and return what each one read, rejected and stored."""
+    """Serve the on-demand ingest requests, and return what each one read, rejected and stored.
+
+    Requests are served in the order in which they were made, so a message is credited to the first one that reads
+    it.
+    """
     return serve_requests(
         seeded_warehouse(spark, data_dir),
         read_input(spark, data_dir, "ingest_requests"),
@@ -84,13 +110,19 @@ def requested_mail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every item that each mailbox's daily load fetches: rejected, inserted or skipped."""
+    """Account for every item that each mailbox's daily load fetches: rejected, inserted or skipped.
+
+    One row per mailbox and run date. An item is skipped if its message was stored before, by any mailbox.
+    """
     entries = checkpointed(_configured_entries(spark, data_dir))
     return ingest.ingest_run_audit(read_input(spark, data_dir, "email_group"), entries)
 
 
 def changed_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stored messages that were later moved or retitled, which a load never applies."""
+    """Find the stored messages that were later moved or retitled, which a load never applies.
+
+    Each message is compared with its latest exported copy. Another spelling of the same folder is no move.
+    """
     emails, catalog = read_input(spark, data_dir, "email_group"), read_input(spark, data_dir, "mail_folders")
     return ingest.changed_redeliveries(emails, read_pages(spark, data_dir), catalog)
 
@@ -101,7 +133,10 @@ def unstored_inbox_mail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def folder_tree_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each folder's place in its tree and the exported mail below it, to find mail that no load reaches."""
+    """Show each folder's place in its tree and the exported mail below it, to find mail that no load reaches.
+
+    A load can name only the Inbox and its children. ``subtree_emails`` adds up a folder and all below it.
+    """
     messages = pages.well_formed(pages.page_entries(read_pages(spark, data_dir)))
     return folder_tree.folder_tree_coverage(read_input(spark, data_dir, "mail_folders"), messages)
 

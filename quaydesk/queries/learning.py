@@ -18,11 +18,16 @@ from quaydesk.session import checkpointed
 from quaydesk.sources.inputs import read_input
 from quaydesk.sources.warehouse import Warehouse
 
+# By default, mail fetched from this instant on is held out of training.
 TEST_FROM = datetime(2024, 3, 30, tzinfo=UTC)
 
 
 def learn_domain_classifier(spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM) -> DataFrame:
-    """Learn the domains from the language model's stored answers, and label all mail without calling it."""
+    """Learn the domains from the language model's stored answers, and label all mail without calling it.
+
+    Answered mail from ``test_from`` on is held out. Each row has its ``split``, its stored ``label`` and the
+    prediction.
+    """
     examples = _examples(first_fetches(read_inbox(spark, data_dir)), data_dir, test_from)
     predicted = train_domain_classifier(Warehouse.scratch(spark), examples)
     return predicted.selectExpr(
@@ -31,7 +36,10 @@ def learn_domain_classifier(spark: SparkSession, data_dir: str, test_from: datet
 
 
 def learn_entity_extractor(spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM) -> DataFrame:
-    """Learn from the stored answers which ID in a message matters, and extract it from all mail."""
+    """Learn from the stored answers which ID in a message matters, and extract it from all mail.
+
+    Answered mail from ``test_from`` on is held out. Labels and predictions are upper-cased, and null for no ID.
+    """
     examples = _examples(first_fetches(read_inbox(spark, data_dir)), data_dir, test_from)
     predicted = train_entity_extractor(Warehouse.scratch(spark), examples)
     return predicted.selectExpr("email_id", "split", "entity_label AS label", "answer AS predicted_entity")
@@ -48,7 +56,10 @@ def triage_with_learned_models(spark: SparkSession, data_dir: str, test_from: da
 
 
 def triage_with_hosted_model(spark: SparkSession, data_dir: str, ask: Callable[[str], str]) -> DataFrame:
-    """Triage all unread mail by calling ``ask``, such as a ``ChatEndpoint``, once per distinct prompt."""
+    """Triage all unread mail by calling ``ask``, such as a ``ChatEndpoint``, once per distinct prompt.
+
+    Answers are stored as they come in, so a restart does not pay for them again.
+    """
     warehouse = Warehouse.scratch(spark)
     reader = HostedModel(warehouse.prompt_answers, BulkCaller(ask)).reader()
     decisions = run_triage(warehouse, read_inbox(spark, data_dir), read_sheet(spark, data_dir), reader=reader)

@@ -17,6 +17,7 @@ from quaydesk.queries.common import read_inbox, read_pages, resolved_folders, se
 from quaydesk.sources.inputs import read_input
 from quaydesk.sources.warehouse import Warehouse
 
+# The views that are shown unless a caller passes its own.
 SAVED_SELECTIONS = {
     "february": Selection(date(2024, 2, 1), date(2024, 2, 29), ["Inbox", "Support", "Notices", "Driver's Queries"]),
     "since_march": Selection(start=date(2024, 3, 1)),
@@ -24,18 +25,26 @@ SAVED_SELECTIONS = {
     "nothing": Selection(folders=[]),
 }
 
+# By default, the last load that the first build of the daily report includes.
 FIRST_REPORT_BUILD = date(2024, 3, 29)
 
 
 def folder_summary(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
-    """Publish how much mail each folder got, what share of it was responded to, and how fast."""
+    """Publish how much mail each folder got, what share of it was responded to, and how fast.
+
+    Minutes are rounded to one decimal and the rate to two. A folder without a response has 0 for both, and a null
+    count.
+    """
     emails = read_input(spark, data_dir, "email_group")
     editions = Warehouse.scratch(spark).editions("folder_summary")
     return dashboard.publish_folder_summary(editions, emails, selection)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
-    """Publish all dashboard reports; return the figures overall, per folder, per date and per both."""
+    """Publish all dashboard reports; return the figures overall, per folder, per date and per both.
+
+    ``grain`` says which of those a row is. The reports are published together, as one edition.
+    """
     emails = read_input(spark, data_dir, "email_group")
     editions = Warehouse.scratch(spark).editions("dashboard")
     return dashboard.refresh_dashboard(editions, emails, selection)
@@ -44,7 +53,10 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, selection: Selection =
 def dashboard_custom_selection(
     spark: SparkSession, data_dir: str, selections: Mapping[str, Selection] = SAVED_SELECTIONS
 ) -> DataFrame:
-    """Give the folder figures for several named choices of dates and folders."""
+    """Give the folder figures for several named choices of dates and folders.
+
+    A selection that omits a date or the folders takes the default for that alone.
+    """
     emails = read_input(spark, data_dir, "email_group")
     default = default_selection(emails)
     filled = {name: selection.with_defaults(default) for name, selection in selections.items()}
@@ -72,17 +84,17 @@ def volume_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overall_response_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the headline response rate."""
+    """Give the headline response rate, as a number and as the text that the dashboard shows."""
     return reports.overall_response_rate(_default_facts(spark, data_dir))
 
 
 def avg_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the headline mean response time."""
+    """Give the headline mean response time in minutes, as a number and as the text that the dashboard shows."""
     return reports.avg_response_time(_default_facts(spark, data_dir))
 
 
 def response_rate_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each folder's share of responded messages."""
+    """Give each folder's share of responded messages, which is null if it has none."""
     return reports.response_rate_by_folder(_default_facts(spark, data_dir))
 
 
@@ -92,7 +104,7 @@ def response_rate_by_folder_date(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def avg_response_time_by_folder_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mean response time per folder and day."""
+    """Give the mean response time per folder and day, where there is a response."""
     return reports.avg_response_time_by_folder_date(_default_facts(spark, data_dir))
 
 
@@ -102,7 +114,10 @@ def responded_by_date_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the rows behind the dashboard: each responded message with its thread's metric."""
+    """Give the rows behind the dashboard: each responded message with its thread's metric.
+
+    The ``_resp`` columns describe the thread's first message, which may be older than the period.
+    """
     emails = read_input(spark, data_dir, "email_group")
     selected = select_emails(emails)
     responses = threads.thread_response_times(emails.transform(key_filter(selected, ["thread_id"])))
@@ -112,7 +127,10 @@ def join_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def response_time_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show over all dates which kinds of question get a response, and how fast."""
+    """Show over all dates which kinds of question get a response, and how fast.
+
+    Only mail that was both fetched and stored counts, as the rules need its body and the metric its thread.
+    """
     emails = read_input(spark, data_dir, "email_group")
     domains = first_fetches(with_rule_answers(read_inbox(spark, data_dir))).select("email_id", "domain")
     facts = reports.response_facts(emails.join(domains, "email_id"), threads.response_seconds(emails), ["domain"])
@@ -120,25 +138,37 @@ def response_time_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_folder_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the 14-day folder figures for every past day, to show their trend."""
+    """Give the 14-day folder figures for every past day, to show their trend.
+
+    Responses are those known today, even if they came after a row's ``end_date``.
+    """
     emails = read_input(spark, data_dir, "email_group")
     facts = reports.daily_facts(emails, threads.response_seconds(emails))
     return reports.rolling_folder_summary(facts, default_selection(emails).end)
 
 
 def approx_distinct_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate over all dates how many senders and threads lie behind the volume, at each grain."""
+    """Estimate over all dates how many senders and threads lie behind the volume, at each grain.
+
+    Message counts are exact. The estimates have a standard error of under 1%.
+    """
     return sketches.approx_distinct_senders(read_input(spark, data_dir, "email_group"))
 
 
 def ingest_to_folder_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from the exported pages to the morning's folder report in one job."""
+    """Go from the exported pages to the morning's folder report in one job.
+
+    The report is published only if the load and the metric refresh succeed.
+    """
     warehouse = seeded_warehouse(spark, data_dir)
     return dashboard.run_morning_report(warehouse, read_pages(spark, data_dir), resolved_folders(spark, data_dir))
 
 
 def incremental_daily_report(spark: SparkSession, data_dir: str, first_build: date = FIRST_REPORT_BUILD) -> DataFrame:
-    """Build the stored report of all days as of one load, update it load by load, and show its growth."""
+    """Build the stored report of all days as of one load, update it load by load, and show its growth.
+
+    The ``added_`` columns count from the first build. Old days grow too, when a new message answers their mail.
+    """
     emails = read_input(spark, data_dir, "email_group")
     report = Warehouse.scratch(spark).daily_report
     dashboard.update_daily_report(report, emails, first_build)

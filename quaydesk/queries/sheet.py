@@ -23,18 +23,27 @@ def read_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_entity_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the row that each ID finds, and how many duplicates it hides."""
+    """Show the row that each ID finds, and how many duplicates it hides.
+
+    ``conflicting_rows`` counts the hidden rows that would have told the customer something else.
+    """
     return sheet.first_entity_per_id(read_input(spark, data_dir, "entities"))
 
 
 def apply_sheet_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the inserts, updates and deletions into the stored sheet, and return it."""
+    """Merge the inserts, updates and deletions into the stored sheet, and return it.
+
+    A row's latest edit decides, in whatever order the edits arrived, and is named in ``last_edit_id``.
+    """
     entities, edits = read_input(spark, data_dir, "entities"), read_input(spark, data_dir, "sheet_edits")
     return merge_sheet_edits(Warehouse.scratch(spark), entities, edits)
 
 
 def lookup_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up every shipment ID that the language model extracted."""
+    """Look up every shipment ID that the language model extracted.
+
+    The topmost row with that ID, in any case, is the match. An ID that is not listed keeps its row, with nulls.
+    """
     return read_sheet(spark, data_dir).lookup_entities(_extracted_ids(spark, data_dir)).select(*_LOOKUP_COLUMNS)
 
 
@@ -46,13 +55,19 @@ def lookup_in_live_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the shipments that customers ask about but the sheet lacks, so that it can be repaired."""
+    """List the shipments that customers ask about but the sheet lacks, so that it can be repaired.
+
+    ``padded_row_pos`` points to a row that has the ID but cannot be found, because of white space around it.
+    """
     questions = triage_stats.shipment_questions(read_inbox(spark, data_dir))
     return triage_stats.missing_entities(questions, read_sheet(spark, data_dir))
 
 
 def outdated_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the customers whose shipment changed status or left the sheet after their reply, for a follow-up."""
+    """List the customers whose shipment changed status or left the sheet after their reply, for a follow-up.
+
+    A reply is taken to be what the built-in rules found in the sheet when the message was fetched.
+    """
     questions = triage_stats.shipment_questions(read_inbox(spark, data_dir))
     return triage_stats.outdated_replies(questions, read_live_sheet(spark, data_dir))
 

@@ -36,7 +36,10 @@ def stream_ingest(spark: SparkSession, data_dir: str, deliveries: int = 2) -> Da
 
 
 def stream_response_times(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
-    """Keep the response times current while the messages arrive load by load, and return them."""
+    """Keep the response times current while the messages arrive load by load, and return them.
+
+    The seconds equal those of the whole history. Sender and folder are those known when a thread was first written.
+    """
     warehouse = Warehouse.scratch(spark)
     emails = read_input(spark, data_dir, "email_group")
     replay(emails, F.unix_date("loaded_on"), deliveries, lambda stream: start_response_times(warehouse, stream))
@@ -70,7 +73,10 @@ def stream_triage_counts(spark: SparkSession, data_dir: str, deliveries: int = 3
 
 
 def stream_inbox_volume(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
-    """Keep running counts of all and unread mail per mailbox and hour, and return the last ones."""
+    """Keep running counts of all and unread mail per mailbox and hour, and return the last ones.
+
+    A message counts once, in the UTC hour of its receipt, however much later it is fetched.
+    """
     warehouse = Warehouse.scratch(spark)
     inbox = read_inbox(spark, data_dir).drop("subject", "body")
     replay(inbox, F.col("fetch_id"), deliveries, lambda stream: start_inbox_volume(warehouse, stream))
@@ -78,7 +84,10 @@ def stream_inbox_volume(spark: SparkSession, data_dir: str, deliveries: int = 3)
 
 
 def stream_unflagged_sends(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
-    """Watch the call log for sends that no read flag follows within five minutes, and return the alerts."""
+    """Watch the call log for sends that no read flag follows within five minutes, and return the alerts.
+
+    A send whose five minutes have not yet passed at the end of the log raises no alert.
+    """
     warehouse = Warehouse.scratch(spark)
     calls = read_input(spark, data_dir, "mail_calls")
     replay(calls, F.col("call_id"), deliveries, lambda stream: start_send_alerts(warehouse, stream))

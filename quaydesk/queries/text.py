@@ -11,7 +11,10 @@ from quaydesk.sources.inputs import read_input
 
 
 def classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every message with its support domain, and say whether that is answered automatically."""
+    """Label every message with its support domain, and say whether that is answered automatically.
+
+    Each message counts once, read or not, by the body that it had when it was first fetched.
+    """
     messages = first_fetches(triage_stats.with_rule_answers(read_inbox(spark, data_dir)))
     return reading.gate_domains(Settings().attach(messages)).select("email_id", "domain", "is_allowed")
 
@@ -49,17 +52,26 @@ def automation_potential_by_domain(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def rule_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the rules with the language model's answers, to see where they could save paid calls."""
+    """Compare the rules with the language model's answers, to see where they could save paid calls.
+
+    One row per pair of domains, with its messages and those of them for which both give the same ID or none.
+    """
     return triage_stats.rule_model_agreement(read_inbox(spark, data_dir), read_input(spark, data_dir, "model_answers"))
 
 
 def approx_frequent_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the shipments that cause the most mail, without counting every ID."""
+    """Find the shipments that cause the most mail, without counting every ID.
+
+    Every ID that leads at least 0.1% of the messages with one is listed, and none that leads under 0.05%.
+    """
     return sketches.approx_frequent_entities(first_fetches(triage_stats.with_rule_answers(read_inbox(spark, data_dir))))
 
 
 def link_threads_into_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the mail into support cases, by shared threads and shared shipments."""
+    """Group the mail into support cases, by shared threads and shared shipments.
+
+    Links chain, so a case may span many threads. It is named after its least message ID.
+    """
     return cases.link_threads_into_cases(read_inbox(spark, data_dir), read_sheet(spark, data_dir))
 
 

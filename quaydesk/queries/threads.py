@@ -10,11 +10,15 @@ from quaydesk.plans import metrics
 from quaydesk.sources.inputs import read_input
 from quaydesk.sources.warehouse import Warehouse
 
+# By default, the last load that the first build of the metric table includes.
 FIRST_REFRESH = date(2024, 3, 15)
 
 
 def thread_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the seconds from each thread's first message to its second."""
+    """Measure the seconds from each thread's first message to its second.
+
+    One row per thread with at least two messages, under the sender and folder of the first.
+    """
     return threads.thread_response_times(read_input(spark, data_dir, "email_group"))
 
 
@@ -24,7 +28,10 @@ def first_two_in_thread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_response_metrics(spark: SparkSession, data_dir: str, first_refresh: date = FIRST_REFRESH) -> DataFrame:
-    """Build the metric table from the mail loaded by a date, refresh it from all mail, and show what changed."""
+    """Build the metric table from the mail loaded by a date, refresh it from all mail, and show what changed.
+
+    ``change_kind`` is ``inserted``, ``updated`` or ``unchanged``. An update changes only the seconds.
+    """
     emails = read_input(spark, data_dir, "email_group")
     responses = Warehouse.scratch(spark).responses
     metrics.refresh_response_metrics(responses, emails.where(F.col("loaded_on") <= first_refresh))
@@ -34,32 +41,51 @@ def refresh_response_metrics(spark: SparkSession, data_dir: str, first_refresh:
 
 
 def thread_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out the history thread by thread, with each message's place and its wait since the one before."""
+    """Lay out the history thread by thread, with each message's place and its wait since the one before.
+
+    ``sort_pos`` runs over the whole table. Messages without a thread come last, with no place and no wait.
+    """
     return threads.thread_order(read_input(spark, data_dir, "email_group"))
 
 
 def first_reply_from_other_sender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each thread's wait for a message from someone other than its opener."""
+    """Measure each thread's wait for a message from someone other than its opener.
+
+    Every thread has a row, with nulls if no such message came. ``messages_between`` shows how often the opener
+    wrote again in the meantime, mail without a sender included.
+    """
     return threads.first_reply_from_other_sender(read_input(spark, data_dir, "email_group"))
 
 
 def unanswered_emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the messages that lower the response rate, with their wait so far."""
+    """List the messages that lower the response rate, with their wait so far.
+
+    The ``cause`` is ``no_thread`` or ``single_message``. The wait runs to the latest stored message, not to now.
+    """
     return threads.unanswered_emails(read_input(spark, data_dir, "email_group"))
 
 
 def folder_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which folders the threads of each folder get their response, and how fast."""
+    """Show in which folders the threads of each folder get their response, and how fast.
+
+    ``share_pct`` is a pair's part of the responded threads that opened in its ``first_folder``.
+    """
     return thread_stats.folder_handoffs(read_input(spark, data_dir, "email_group"))
 
 
 def response_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact median and tail of response times per folder."""
+    """Give the exact median and tail of response times per folder.
+
+    Each thread counts once, in the folder where it opened. A percentile is always a value that occurred.
+    """
     return thread_stats.response_time_percentiles(read_input(spark, data_dir, "email_group"))
 
 
 def approx_response_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail of response times per folder and week, without a sort."""
+    """Estimate the median and tail of response times per folder and week, without a sort.
+
+    Weeks start on Monday. An estimate's rank is within 0.1% of the true one.
+    """
     return sketches.approx_response_percentiles(read_input(spark, data_dir, "email_group"))
 
 
@@ -74,10 +100,16 @@ def response_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrivals_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much late mail each load brought, and how many known threads it gave an earlier opener."""
+    """Show how much late mail each load brought, and how many known threads it gave an earlier opener.
+
+    Mail is late if it was loaded more than a day after the UTC date on which it was received.
+    """
     return lateness.late_arrivals_by_load(read_input(spark, data_dir, "email_group"))
 
 
 def response_metric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the threads whose stored sender or folder is stale, because upserts change only the seconds."""
+    """Find the threads whose stored sender or folder is stale, because upserts change only the seconds.
+
+    The ``stored_`` columns are what a refresh after every load first wrote, on ``written_on``.
+    """
     return lateness.response_metric_drift(read_input(spark, data_dir, "email_group"))

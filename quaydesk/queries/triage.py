@@ -26,7 +26,10 @@ DECISION_COLUMNS = (
 
 
 def triage_unread_mail(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
-    """Answer or forward all unread mail by the built-in text rules."""
+    """Answer or forward all unread mail by the built-in text rules.
+
+    One row per message: its ``outcome``, the ``reason`` for it, and the recipient, subject and body that go out.
+    """
     return _run(Warehouse.scratch(spark), data_dir, settings=settings).select(*DECISION_COLUMNS)
 
 
@@ -49,7 +52,10 @@ def triage_with_caller_functions(spark: SparkSession, data_dir: str, reader: Rea
 
 
 def triage_under_changing_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Triage each message under the settings that were in force when it was fetched."""
+    """Triage each message under the settings that were in force when it was fetched.
+
+    ``update_id`` names those settings, and is null before the first update.
+    """
     settings = SettingsLog(read_input(spark, data_dir, "triage_settings"))
     decisions = _run(Warehouse.scratch(spark), data_dir, settings=settings)
     return decisions.select("email_id", "update_id", "domain", "outcome", "recipient")
@@ -64,7 +70,11 @@ def triage_capped_runs(spark: SparkSession, data_dir: str, max_messages: int = i
 
 
 def triage_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finish interrupted triage from the call log, so that all mail is flagged and none is sent twice."""
+    """Finish interrupted triage from the call log, so that all mail is flagged and none is sent twice.
+
+    One row per unread message, whose ``next_step`` is ``done``, ``flag_only`` or ``send_and_flag``. Only the last
+    has a recipient.
+    """
     logged = read_input(spark, data_dir, "mail_calls")
     fetched, sheet = read_inbox(spark, data_dir), read_sheet(spark, data_dir)
     return triage.resume_from_call_log(Warehouse.scratch(spark), fetched, logged, sheet)
@@ -85,7 +95,10 @@ def write_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_unread(spark: SparkSession, data_dir: str, max_messages: int = inbox.DEFAULT_MAX_MESSAGES) -> DataFrame:
-    """Take each mailbox's newest unread Inbox messages from the exported pages, as its next triage batch."""
+    """Take each mailbox's newest unread Inbox messages from the exported pages, as its next triage batch.
+
+    Only an Inbox's latest export is read. Mail without a sender is quarantined first, so it uses up no place.
+    """
     listed = inbox.inbox_from_pages(read_pages(spark, data_dir), read_input(spark, data_dir, "mail_folders"))
     unread = checkpointed(inbox.filter_unread(listed))
     triage.quarantine_senderless(Warehouse.scratch(spark), unread)
@@ -95,7 +108,10 @@ def read_unread(spark: SparkSession, data_dir: str, max_messages: int = inbox.DE
 
 
 def mark_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the accepted read flags into the fetched mail, giving each message's current state."""
+    """Merge the accepted read flags into the fetched mail, giving each message's current state.
+
+    ``was_read`` is the flag at the last fetch, and ``flagged_at`` the time of the first accepted flag.
+    """
     logged = read_input(spark, data_dir, "mail_calls")
     return triage.record_read_flags(Warehouse.scratch(spark), read_inbox(spark, data_dir), logged)
 

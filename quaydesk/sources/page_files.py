@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quaydesk import schemas
 
+# The JSON reader takes any text over 20 million characters for damage, and a page of long bodies can be longer.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "maxStringLen": 2**31 - 1}
+
 
 def write_page_files(pages: DataFrame, path: str) -> None:
     """Add pages to an export folder."""
@@ -16,4 +19,4 @@ def write_page_files(pages: DataFrame, path: str) -> None:
 
 def read_page_files(spark: SparkSession, path: str) -> DataFrame:
     """Read an export folder. A damaged line that no longer says which page it held is passed over."""
-    return spark.read.schema(schemas.PAGES).json(path, mode="PERMISSIVE").where("page_id IS NOT NULL")
+    return spark.read.schema(schemas.PAGES).options(**JSON_OPTIONS).json(path).where("page_id IS NOT NULL")

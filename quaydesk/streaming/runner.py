@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quaydesk.session import new_folder
+from quaydesk.sources.page_files import JSON_OPTIONS
 
 # State without a watermark grows with the mail, so it is kept on disk unless the session says otherwise.
 STATE_DEFAULTS = {
@@ -23,7 +24,8 @@ def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType | str, file_format: str = "parquet"
 ) -> DataFrame:
     """A stream of the rows in the files that arrive in a folder."""
-    return spark.readStream.schema(schema).format(file_format).load(folder)
+    options = JSON_OPTIONS if file_format == "json" else {}
+    return spark.readStream.schema(schema).options(**options).format(file_format).load(folder)
 
 
 def start_batches(

@@ -15,6 +15,7 @@ from quaydesk.queries.catalog import Query
 SCATTERED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }
 

@@ -131,6 +131,13 @@ def test_a_damaged_export_line_does_not_stop_the_read(spark, pages, tmp_path):
     assert_same(read_page_files(spark, str(tmp_path)), pages)
 
 
+def test_a_page_of_very_long_bodies_is_read_whole(spark, tmp_path):
+    items = [item(f"m{n}", body={"content": "x" * 2_500_000}) for n in range(10)]
+    write_page_files(frame(spark, schemas.PAGES, [page(1, items)]), str(tmp_path))
+    entries = page_operators.page_entries(read_page_files(spark, str(tmp_path)))
+    assert rows_of(entries.selectExpr("length(content)")) == [(2_500_000,)] * 10
+
+
 def test_listings_are_walked_across_stretches(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(page_operators, "PAGES_PER_STRETCH", 2)
     assert_same(ingest.listing_completeness(spark, awkward_dir), run_sql(ingest_sql.LISTING_COMPLETENESS, awkward_dir))

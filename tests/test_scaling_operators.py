@@ -73,6 +73,16 @@ def test_number_rows(skewed):
     assert largest_share(numbered) < 0.2
 
 
+def test_lost_shuffle_files_are_recomputed_to_the_same_rows(scattered, skewed):
+    numbered = number_in_groups(skewed, "key", ["id"], "id")
+    result = keyed.lookup(numbered, scattered.range(5000).selectExpr("id AS key", "-id AS value"), ["key"], ["id"])
+    placed = result.withColumn("partition", F.spark_partition_id())
+    before = rows_of(placed)
+    environment = scattered.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(placed) == before
+
+
 @pytest.mark.parametrize("size", [0, 3, 400])
 def test_number_in_groups_carries_across_partitions(scattered, size):
     random = Random(size)
@@ -109,8 +119,10 @@ def test_least_covering(scattered, monkeypatch, fan_out):
     assert dict(rows_of(found, "point", "value")) == expected
 
 
-def test_connected_components_of_a_chain_a_hub_and_random_links(scattered, monkeypatch):
+@pytest.mark.parametrize("piece_size", [200, components.EDGES_PER_PIECE])
+def test_connected_components_of_a_chain_a_hub_and_random_links(scattered, monkeypatch, piece_size):
     monkeypatch.setattr(keyed, "ROWS_PER_SALT", 50)
+    monkeypatch.setattr(components, "EDGES_PER_PIECE", piece_size)
     random = Random(3)
     edges = [(f"chain {n}", f"chain {n + 1}") for n in range(3000)]
     edges += [("hub", f"leaf {n}") for n in range(1500)] + [("loop", "loop")]
