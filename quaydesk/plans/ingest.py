@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quaydesk.functions.times import utc_date
 from quaydesk.operators import ingest
 from quaydesk.operators.folders import folders_to_load, resolve_mailboxes
+from quaydesk.operators.keyed import keep_all, key_filter
 from quaydesk.operators.pages import reject_bad_messages
 from quaydesk.plans.metrics import refresh_response_metrics
 from quaydesk.session import checkpointed, concurrently
@@ -94,9 +95,10 @@ def loading(warehouse: Warehouse, first_day: date | None) -> Iterator[None]:
 
 def refresh_stored_metrics(warehouse: Warehouse, loaded_since: date = date.min) -> None:
     """Refresh the response times of the threads with mail loaded on or after a date, by default of all threads."""
-    emails = warehouse.messages.read()
-    touched = emails.where(F.col("loaded_on") >= loaded_since) if loaded_since > date.min else None
-    refresh_response_metrics(warehouse.responses, emails, touched)
+    emails, keep = warehouse.messages.read(), keep_all
+    if loaded_since > date.min and warehouse.responses.is_written():
+        keep = key_filter(emails.where(F.col("loaded_on") >= loaded_since), ["thread_id"])
+    refresh_response_metrics(warehouse.responses, keep(emails), keep)
 
 
 def _store(warehouse: Warehouse, entries: DataFrame, order: Sequence[str]) -> DataFrame:

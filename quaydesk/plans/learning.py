@@ -11,29 +11,33 @@ from quaydesk.models.entity import EntityModel
 from quaydesk.models.examples import held_out_accuracy
 from quaydesk.operators.reading import Reader
 from quaydesk.session import checkpointed, concurrently
+from quaydesk.sources.files import Editions
 from quaydesk.sources.warehouse import Warehouse
 
 DOMAIN_MODEL = "domain_model"
 ENTITY_MODEL = "entity_model"
 
 
-def train_domain_classifier(warehouse: Warehouse, examples: DataFrame) -> DataFrame:
-    """Learn from the train split, publish the model with its accuracy per domain, and predict all examples."""
-    return _train(warehouse, DOMAIN_MODEL, DomainModel, examples, "domain_label", "domain_label")
+def train_domain_classifier(warehouse: Warehouse, examples: DataFrame, scored: DataFrame | None = None) -> DataFrame:
+    """Learn from the train split and publish the model with its accuracy per domain.
 
+    Returns the predictions for ``scored``, which must include the test split, or else for all examples.
+    """
+    return _train(warehouse.editions(DOMAIN_MODEL), DomainModel, examples, scored, "domain_label", "domain_label")
 
-def train_entity_extractor(warehouse: Warehouse, examples: DataFrame) -> DataFrame:
-    """Learn from the train split, publish the model with its accuracy, and predict all examples."""
-    return _train(warehouse, ENTITY_MODEL, EntityModel, examples, "entity_label")
+
+def train_entity_extractor(warehouse: Warehouse, examples: DataFrame, scored: DataFrame | None = None) -> DataFrame:
+    """Do for the extractor what ``train_domain_classifier`` does for the classifier."""
+    return _train(warehouse.editions(ENTITY_MODEL), EntityModel, examples, scored, "entity_label")
 
 
 def train_both(warehouse: Warehouse, examples: DataFrame) -> None:
-    """Publish both models, without predicting the unlabelled examples."""
-    answered = examples.where("split != 'unlabelled'")
+    """Publish both models, predicting no more than their accuracy needs."""
+    held_out = examples.where("split = 'test'")
     concurrently(
         warehouse.spark,
-        lambda: train_domain_classifier(warehouse, answered),
-        lambda: train_entity_extractor(warehouse, answered),
+        lambda: train_domain_classifier(warehouse, examples, held_out),
+        lambda: train_entity_extractor(warehouse, examples, held_out),
     )
 
 
@@ -47,13 +51,19 @@ def learned_reader(warehouse: Warehouse) -> Reader:
 
 
 def _train(
-    warehouse: Warehouse, name: str, kind: type[DomainModel | EntityModel], examples: DataFrame, label: str, *keys: str
+    editions: Editions,
+    kind: type[DomainModel | EntityModel],
+    examples: DataFrame,
+    scored: DataFrame | None,
+    label: str,
+    *keys: str,
 ) -> DataFrame:
     """Predictions come from the reloaded model, so the accuracy is that of what was saved."""
-    with warehouse.editions(name).publishing() as folder:
+    scored = examples if scored is None else scored
+    with editions.publishing() as folder:
         kind.fit(examples.where("split = 'train'")).pipeline.save(f"{folder}/model")
         reloaded = kind(PipelineModel.load(f"{folder}/model"))
-        predicted = checkpointed(reloaded.predict(examples, F.col("body")).drop("body"))
+        predicted = checkpointed(reloaded.predict(scored, F.col("body")).drop("body"))
         accuracy = checkpointed(held_out_accuracy(predicted, label, *keys))
         accuracy.write.json(f"{folder}/accuracy")
     logging.getLogger(__name__).info("Held-out accuracy of %s: %s", folder, accuracy.collect())

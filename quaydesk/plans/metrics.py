@@ -2,17 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from quaydesk.operators.keyed import keep_all, key_filter
+from quaydesk.operators.keyed import KeyFilter, keep_all
 from quaydesk.operators.threads import thread_response_times, upsert_responses
 from quaydesk.sources.tables import UpsertTable
 
 
-def refresh_response_metrics(responses: UpsertTable, emails: DataFrame, touched: DataFrame | None = None) -> None:
+def refresh_response_metrics(responses: UpsertTable, emails: DataFrame, keep: KeyFilter = keep_all) -> None:
     """Upsert the response times of ``emails``, writing only the threads that change.
 
-    ``touched`` holds the ``thread_id`` of every message stored since the last refresh; if it is small, other
-    threads are skipped as they are scanned.
+    ``keep`` spares reading the stored rows of other threads, so it must keep every thread of ``emails``.
     """
-    keep = key_filter(touched, ["thread_id"]) if touched is not None and responses.is_written() else keep_all
-    merged = upsert_responses(responses.read(keep), thread_response_times(keep(emails)))
+    merged = upsert_responses(responses.read(keep), thread_response_times(emails))
     responses.upsert(merged.where("change_kind != 'unchanged'"))

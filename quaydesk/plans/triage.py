@@ -78,8 +78,7 @@ def write_outbox(warehouse: Warehouse, run_no: int) -> None:
 
 def write_receipts(warehouse: Warehouse, messages: DataFrame) -> None:
     """Give each of the messages a read receipt, unless it has one."""
-    unflagged = _without_receipts(warehouse, messages, messages)
-    warehouse.read_receipts.append(unflagged.select("email_id", F.current_timestamp().alias("flagged_at")))
+    _append_receipts(warehouse, _without_receipts(warehouse, messages, messages))
 
 
 def record_read_flags(warehouse: Warehouse, inbox: DataFrame, calls: DataFrame) -> DataFrame:
@@ -103,6 +102,10 @@ def publish_snapshot(warehouse: Warehouse, settings: Settings = Settings()) -> D
     return snapshot
 
 
+def _append_receipts(warehouse: Warehouse, unflagged: DataFrame) -> None:
+    warehouse.read_receipts.append(unflagged.select("email_id", F.current_timestamp().alias("flagged_at")))
+
+
 def _without_receipts(warehouse: Warehouse, messages: DataFrame, ids: DataFrame) -> DataFrame:
     """Drop the messages that have a receipt. ``ids`` is a cheap frame that holds all of their IDs."""
     return messages.join(warehouse.read_receipts.read_around(ids), "email_id", "left_anti")
@@ -111,13 +114,19 @@ def _without_receipts(warehouse: Warehouse, messages: DataFrame, ids: DataFrame)
 def _handle(
     warehouse: Warehouse, queue: DataFrame, sheet: Sheet | LiveSheet, settings: Settings | SettingsLog, reader: Reader
 ) -> DataFrame:
+    """Decide on a queue of mail without receipts, and finish the run."""
     run_no = 1 + (warehouse.run_counts.read().agg(F.max("run_no")).first()[0] or 0)
     in_run = F.col("run_no") == run_no
 
-    undecided = queue.join(warehouse.decisions.read().where(in_run), "email_id", "left_anti")
-    warehouse.decisions.append(route_messages(undecided, sheet, settings, reader).withColumn("run_no", F.lit(run_no)))
+    decided = warehouse.decisions.read().where(in_run)
+    is_restart = not decided.isEmpty()
+    if is_restart:
+        queue = queue.join(decided, "email_id", "left_anti")
+    warehouse.decisions.append(route_messages(queue, sheet, settings, reader).withColumn("run_no", F.lit(run_no)))
     decisions = warehouse.decisions.read().where(in_run)
 
-    concurrently(warehouse.spark, lambda: write_outbox(warehouse, run_no), lambda: write_receipts(warehouse, decisions))
+    # Only after a stop can a decided message have its receipt already.
+    flag = write_receipts if is_restart else _append_receipts
+    concurrently(warehouse.spark, lambda: write_outbox(warehouse, run_no), lambda: flag(warehouse, decisions))
     warehouse.run_counts.upsert(decisions.groupBy("run_no", "domain", "outcome").agg(F.count("*").alias("email_count")))
     return decisions

@@ -1,4 +1,4 @@
-"""Queries that run triage. Each stores its decisions, outbox, read receipts and counts in a new warehouse."""
+"""Queries about triage. A run stores its decisions, outbox, read receipts and counts in a new warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,8 +35,7 @@ def triage_unread_mail(spark: SparkSession, data_dir: str, settings: Settings =
 
 def route_messages(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Preview what triage would send for all unread mail, without storing or flagging anything."""
-    queue = inbox.unread_queue(read_inbox(spark, data_dir))
-    return routing.route_messages(queue, read_sheet(spark, data_dir), settings).select("user_email", *DECISION_COLUMNS)
+    return _preview(spark, data_dir, settings).select("user_email", *DECISION_COLUMNS)
 
 
 def triage_with_model_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +51,12 @@ def triage_with_caller_functions(spark: SparkSession, data_dir: str, reader: Rea
 
 
 def triage_under_changing_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Triage each message under the settings that were in force when it was fetched.
+    """Preview where each unread message goes under the settings that were in force when it was fetched.
 
     ``update_id`` names those settings, and is null before the first update.
     """
     settings = SettingsLog(read_input(spark, data_dir, "triage_settings"))
-    decisions = _run(Warehouse.scratch(spark), data_dir, settings=settings)
-    return decisions.select("email_id", "update_id", "domain", "outcome", "recipient")
+    return _preview(spark, data_dir, settings).select("email_id", "update_id", "domain", "outcome", "recipient")
 
 
 def triage_capped_runs(spark: SparkSession, data_dir: str, max_messages: int = inbox.DEFAULT_MAX_MESSAGES) -> DataFrame:
@@ -121,6 +119,11 @@ def send_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.send_audit(read_input(spark, data_dir, "mail_calls"))
 
 
+def _preview(spark: SparkSession, data_dir: str, settings: Settings | SettingsLog) -> DataFrame:
+    queue = inbox.unread_queue(read_inbox(spark, data_dir))
+    return routing.route_messages(queue, read_sheet(spark, data_dir), settings)
+
+
 def _run(warehouse: Warehouse, data_dir: str, **options) -> DataFrame:
     spark = warehouse.spark
     return triage.run_triage(warehouse, read_inbox(spark, data_dir), read_sheet(spark, data_dir), **options)

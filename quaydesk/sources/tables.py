@@ -1,5 +1,6 @@
 """The two ways in which jobs keep keyed rows in Parquet folders. Each table has one writer at a time."""
 
+import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -71,14 +72,17 @@ class AppendTable(Table):
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that the caller knows to be new."""
-        self._conform(rows).write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
+        # Hadoop's committer publishes every finished task of its attempt number, which is 0 for all jobs by default.
+        # The leftovers of a killed job would then be published beside the rows that replace them.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        writer = self._conform(rows).write.options(**attempt)
+        writer.mode("append").partitionBy(*self.partition_by).parquet(self.path)
 
     def insert_new(self, rows: DataFrame, among: Column | None = None) -> None:
         """Add the rows whose key is not stored. ``among`` picks the only stored rows that could hold such a key."""
-        if self.is_written():
-            stored = self._scan(self.path)
-            rows = rows.join(stored if among is None else stored.where(among), self.key, "left_anti")
-        self.append(rows)
+        stored = self.read() if among is None else self.read().where(among)
+        # Spark would shuffle the new rows before it found that there is nothing to compare them with.
+        self.append(rows if stored.isEmpty() else rows.join(stored, self.key, "left_anti"))
 
 
 class UpsertTable(Table):

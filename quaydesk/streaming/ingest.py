@@ -1,13 +1,16 @@
 """Continuous ingest and response times. Their state is the stored tables, so nothing is ever too late."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from quaydesk import schemas
+from quaydesk.operators.keyed import key_filter
 from quaydesk.operators.threads import first_two_in_thread
 from quaydesk.plans.ingest import catch_up, load_pages
 from quaydesk.plans.metrics import refresh_response_metrics
-from quaydesk.session import checkpointed
+from quaydesk.session import checkpointed, concurrently
 from quaydesk.sources.tables import AppendTable
 from quaydesk.sources.warehouse import Warehouse
 from quaydesk.streaming.runner import start_batches
@@ -32,15 +35,26 @@ def start_ingest(
 def start_response_times(warehouse: Warehouse, emails: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the response table current from a stream of messages.
 
-    A thread's first two messages are always among the first two of their batches, so only those are kept.
-    They are kept by ID, so a repeated batch cannot pair a message with itself. All of a batch's threads are
+    Only a message that is among its thread's first two when it arrives can ever matter, so only those are kept.
+    Repeats are merged, so a repeated batch cannot pair a message with itself. All of a batch's threads are
     refreshed, not only those with newly kept rows, so a stop between the two writes loses no update.
     """
     heads = AppendTable(warehouse.spark, f"{warehouse.root}/thread_heads", schemas.THREAD_HEADS, ["email_id"])
+    columns = StructType.fromDDL(heads.schema).names
 
     def refresh(batch: DataFrame, _batch_no: int) -> None:
-        earliest = checkpointed(first_two_in_thread(batch.select(*heads.read().columns).distinct()))
-        heads.append(earliest.join(heads.read_around(earliest), "email_id", "left_anti"))
-        refresh_response_metrics(warehouse.responses, heads.read(), touched=earliest)
-
-    return start_batches(emails, refresh, warehouse.progress_dir("response_times"), every)
+        keep = key_filter(batch, ["thread_id"])
+        messages = (
+            batch.selectExpr("*", "true AS is_new")
+            .union(heads.read(keep).selectExpr("*", "false"))
+            .groupBy(*columns)
+            .agg(F.bool_and("is_new").alias("is_new"))
+        )
+        first_two = checkpointed(first_two_in_thread(messages))
+        concurrently(
+            warehouse.spark,
+            lambda: heads.append(first_two.where("is_new")),
+            lambda: refresh_response_metrics(warehouse.responses, first_two, keep),
+        )
+
+    return start_batches(emails.select(*columns), refresh, warehouse.progress_dir("response_times"), every)

@@ -28,6 +28,15 @@ def test_first_write_wins_in_an_append_table(spark, tmp_path):
     assert rows_of(earlier) == [(1, "first")]
 
 
+def test_finished_tasks_of_a_killed_append_are_not_published_with_the_next(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path / "t"), PAIRS, ["key"])
+    rows = frame(spark, PAIRS, [(1, "once")])
+    # A made-up leftover, where Hadoop's committer keeps a finished task's files until its job ends.
+    rows.write.parquet(str(tmp_path / "t/_temporary/0/task_202404020000_0001_m_000000"))
+    table.insert_new(rows)
+    assert rows_of(table.read()) == [(1, "once")]
+
+
 def test_last_write_wins_in_an_upsert_table_across_a_rewrite(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_CHANGE_EDITIONS", 2)
     table = UpsertTable(spark, str(tmp_path / "t"), PAIRS, ["key"])
