@@ -77,15 +77,15 @@ class Call:
         """The fetched mail."""
         return project_inbox(self.table("inbox_messages"))
 
-    def settings(self) -> Settings:
-        """The settings given as options."""
-        return Settings(self.options.forward_to, self.options.allow)
-
     def routing_settings(self) -> Settings | SettingsLog:
-        """The settings under which mail is routed."""
-        if self.options.settings_log:
-            return SettingsLog(self.table("triage_settings"), self.settings())
-        return self.settings()
+        """The settings under which mail is routed. With a log, those given as options are its defaults."""
+        given = Settings(self.options.forward_to, self.options.allow)
+        return SettingsLog(self.table("triage_settings"), given) if self.options.settings_log else given
+
+    def settings(self) -> Settings:
+        """The settings in force now."""
+        settings = self.routing_settings()
+        return settings.latest() if isinstance(settings, SettingsLog) else settings
 
     def sheet(self) -> Sheet:
         """A CSV export if one is named, else the merged sheet if there is one, else the input table."""
@@ -174,6 +174,7 @@ def _resume_triage(call: Call) -> None:
     triage.record_read_flags(call.warehouse, call.inbox(), calls)
     routing = call.routing_sheet(), call.routing_settings(), call.reader()
     triage.resume_from_call_log(call.warehouse, call.inbox(), calls, *routing)
+    triage.publish_snapshot(call.warehouse, call.settings())
 
 
 def _train(call: Call) -> None:
@@ -196,7 +197,7 @@ def _stream(call: Call) -> None:
     rows = read_arrivals(warehouse.spark, options.arrivals, STREAM_SCHEMAS[options.name], options.format)
     match options.name:
         case "ingest":
-            query = start_ingest(warehouse, rows, call.resolved(), every)
+            query = start_ingest(warehouse, rows, call.resolved, every)
         case "response-times":
             query = start_response_times(warehouse, rows, every)
         case "triage":

@@ -5,7 +5,7 @@ Both kinds of settings add the columns ``update_id``, ``forward_to`` and ``allow
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +48,12 @@ class SettingsLog:
     updates: DataFrame
     defaults: Settings = Settings()
 
+    def latest(self) -> Settings:
+        """The settings in force after the last update."""
+        last = self.updates.orderBy(F.desc("updated_at"), F.desc("update_id")).first()
+        given = {name: last[name] for name in ("forward_to", "allowed_domains") if last and last[name] is not None}
+        return replace(self.defaults, **given)
+
     def attach(self, messages: DataFrame) -> DataFrame:
         """Give every message the last update at or before its ``fetched_at``."""
         standing = first_by(self.updates, ["updated_at"], [F.desc("update_id")]).selectExpr(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quaydesk.functions.text import entity_key, or_empty
 from quaydesk.operators.intervals import BEGINNING, FOREVER, least_covering
-from quaydesk.operators.keyed import first_by, lookup
+from quaydesk.operators.keyed import first_by, key_filter, lookup
 from quaydesk.operators.ordering import number_in_groups
 from quaydesk.session import checkpointed
 
@@ -109,10 +109,11 @@ class LiveSheet:
             F.unix_micros("fetched_at").alias("at"),
             F.col("email_id").alias("point"),
         )
+        versions = self.versions.transform(key_filter(points, ["key"]))
         # Versions are numbered from the top of the sheet, so the least one that stands is the match.
-        matches = least_covering(points, self.versions.withColumnRenamed("version", "value"))
+        matches = least_covering(points, versions.withColumnRenamed("version", "value"))
         matches = checkpointed(matches.selectExpr("point AS email_id", "value AS version"))
-        rows = self.versions.select("version", "row_pos", "cells")
+        rows = versions.select("version", "row_pos", "cells")
         if enrich:
             rows = enrich(rows.join(matches.select("version").distinct(), "version", "left_semi"))
         versioned = messages.join(matches, "email_id", "left")

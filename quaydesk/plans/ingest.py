@@ -37,20 +37,12 @@ def load_pages(warehouse: Warehouse, pages: DataFrame | None, resolved: DataFram
 
 def run_daily_ingest(warehouse: Warehouse, pages: DataFrame, resolved: DataFrame, run_date: date) -> None:
     """Load the pages of one run date, record the mailboxes that had to be left out, and refresh the metrics."""
-    errors = resolved.where("status != 'resolved'").withColumn("run_date", F.lit(run_date))
-    that_day = F.col("run_date") == run_date
-    with loading(warehouse, run_date):
-        concurrently(
-            warehouse.spark,
-            lambda: warehouse.mailbox_errors.insert_new(errors, among=that_day),
-            lambda: load_pages(warehouse, pages.where(that_day), resolved),
-        )
+    _load_days(warehouse, pages.where(F.col("run_date") == run_date), resolved, run_date, run_date)
 
 
 def catch_up(warehouse: Warehouse, pages: DataFrame, resolved: DataFrame) -> None:
-    """Load the pages of any number of run dates at once, and refresh the metrics."""
-    with loading(warehouse, pages.agg(F.min("run_date")).first()[0]):
-        load_pages(warehouse, pages, resolved)
+    """Do the daily job for all run dates in ``pages`` at once. Left-out mailboxes are recorded under the last."""
+    _load_days(warehouse, pages, resolved, *pages.agg(F.min("run_date"), F.max("run_date")).first())
 
 
 def serve_requests(
@@ -101,6 +93,19 @@ def refresh_stored_metrics(warehouse: Warehouse, loaded_since: date = date.min)
     refresh_response_metrics(warehouse.responses, keep(emails), keep)
 
 
+def _load_days(
+    warehouse: Warehouse, pages: DataFrame, resolved: DataFrame, first_day: date | None, last_day: date | None
+) -> None:
+    that_day = F.col("run_date") == last_day
+    errors = resolved.where("status != 'resolved'").withColumn("run_date", F.lit(last_day).cast("date"))
+    with loading(warehouse, first_day):
+        concurrently(
+            warehouse.spark,
+            lambda: warehouse.mailbox_errors.insert_new(errors.where("run_date IS NOT NULL"), among=that_day),
+            lambda: load_pages(warehouse, pages, resolved),
+        )
+
+
 def _store(warehouse: Warehouse, entries: DataFrame, order: Sequence[str]) -> DataFrame:
     def append_unseen() -> DataFrame:
         unseen = checkpointed(ingest.insert_new_emails(warehouse.messages.read_around(entries), entries, order))

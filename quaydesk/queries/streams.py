@@ -30,7 +30,7 @@ def stream_ingest(spark: SparkSession, data_dir: str, deliveries: int = 2) -> Da
         read_pages(spark, data_dir),
         F.unix_date("run_date"),
         deliveries,
-        lambda stream: start_ingest(warehouse, stream, resolved, with_metrics=False),
+        lambda stream: start_ingest(warehouse, stream, lambda: resolved, with_metrics=False),
     )
     return warehouse.scan_emails()
 

@@ -1,5 +1,7 @@
 """Continuous ingest and response times. Their state is the stored tables, so nothing is ever too late."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,17 +19,22 @@ from quaydesk.streaming.runner import start_batches
 
 
 def start_ingest(
-    warehouse: Warehouse, pages: DataFrame, resolved: DataFrame, every: str | None = None, with_metrics: bool = True
+    warehouse: Warehouse,
+    pages: DataFrame,
+    resolve: Callable[[], DataFrame],
+    every: str | None = None,
+    with_metrics: bool = True,
 ) -> StreamingQuery:
     """Store each message in a stream of pages once, and quarantine what cannot be loaded.
 
-    Switch ``with_metrics`` off if another job keeps the response times current.
+    ``resolve`` is called for every batch, so changes to the mailboxes' folder lists need no restart. Switch
+    ``with_metrics`` off if another job keeps the response times current.
     """
     warehouse.ensure_tables()
     job = catch_up if with_metrics else load_pages
 
     def load(batch: DataFrame, _batch_no: int) -> None:
-        job(warehouse, batch, resolved)
+        job(warehouse, batch, resolve())
 
     return start_batches(pages, load, warehouse.progress_dir("ingest"), every)
 

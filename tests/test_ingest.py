@@ -10,7 +10,7 @@ from quaydesk.operators import pages as page_operators
 from quaydesk.operators.folder_tree import folder_tree_coverage
 from quaydesk.operators.folders import resolve_folders
 from quaydesk.plans.dashboard import run_morning_report
-from quaydesk.plans.ingest import load_pages, refresh_stored_metrics, run_daily_ingest, serve_requests
+from quaydesk.plans.ingest import catch_up, load_pages, refresh_stored_metrics, run_daily_ingest, serve_requests
 from quaydesk.queries import ingest, ingest_sql
 from quaydesk.sources.page_files import read_page_files, write_page_files
 from tests.building import RUN_DATE, frame, item, page, stored_email, utc
@@ -91,6 +91,12 @@ def test_the_next_day_makes_up_for_a_refresh_that_never_happened(filled, pages,
     assert filled.editions("loads").abandoned() == []
 
 
+def test_catching_up_records_the_mailboxes_that_it_leaves_out(filled, pages, resolved):
+    catch_up(filled, pages.where("false"), resolved)
+    catch_up(filled, pages.where(pages.run_date == RUN_DATE), resolved)
+    assert_day_is_loaded(filled)
+
+
 def test_a_load_too_large_to_broadcast_gives_the_same_tables(filled, pages, resolved, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 0)
     run_daily_ingest(filled, pages, resolved, RUN_DATE)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from quaydesk import schemas
+from quaydesk.operators.folders import resolve_folders
 from quaydesk.operators.inbox import project_inbox
 from quaydesk.operators.sheet import Sheet
 from quaydesk.queries import streams, threads_sql
@@ -37,10 +38,11 @@ def deliver(spark, warehouse, tmp_path):
 
 
 def test_ingest_recognises_a_repeat_of_any_age(spark, warehouse, deliver):
-    resolved = spark.sql("SELECT 'd' user_email, 0 folder_pos, 'Inbox' folder, 'inbox' folder_id, true mailbox_ok")
+    mailboxes = frame(spark, schemas.MAILBOXES, [("desk@x.example", None, None)])
+    folders = frame(spark, schemas.FOLDERS, [("inbox", "desk@x.example", None, "Inbox", True, 0)])
 
     def start(pages):
-        return start_ingest(warehouse, pages, resolved)
+        return start_ingest(warehouse, pages, lambda: resolve_folders(mailboxes, folders))
 
     deliver(schemas.PAGES, [page(1, [item("a", subject="first", conversationId="t"), None])], start)
     late = [item("a", subject="again"), item("old", "2001-01-01T00:00:00Z", conversationId="t")]

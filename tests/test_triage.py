@@ -8,7 +8,7 @@ import pytest
 from quaydesk import schemas
 from quaydesk.operators import settings as settings_operators
 from quaydesk.operators.reading import Reader, batch_step
-from quaydesk.operators.settings import Settings
+from quaydesk.operators.settings import Settings, SettingsLog
 from quaydesk.operators.sheet import Sheet
 from quaydesk.plans.triage import publish_snapshot, resume_from_call_log, run_triage, write_outbox
 from quaydesk.queries import triage, triage_sql
@@ -128,6 +128,13 @@ def test_mail_without_a_model_answer_stays_unread(spark, warehouse, inbox, sheet
     assert rows_of(warehouse.decisions.read(), "email_id", "row_pos") == [("vague", 1)]
 
 
+def test_the_last_update_resets_what_it_omits(spark):
+    at = utc("2024-03-20")
+    updates = [(1, at, None, "night@x.example", ["Customs"]), (2, at, None, None, [])]
+    assert SettingsLog(frame(spark, schemas.SETTINGS_UPDATES, updates)).latest() == Settings(allowed_domains=[])
+    assert SettingsLog(frame(spark, schemas.SETTINGS_UPDATES, [])).latest() == Settings()
+
+
 def test_a_settings_log_too_long_to_inline_gives_the_same_routes(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(settings_operators, "MAX_INLINE_UPDATES", 2)
     expected = run_sql(triage_sql.TRIAGE_UNDER_CHANGING_SETTINGS, awkward_dir)
