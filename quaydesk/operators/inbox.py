@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaydesk.operators.keyed import first_by, lookup, top_by
-from quaydesk.operators.pages import LISTING_ORDER, page_entries, well_formed
+from quaydesk.operators.keyed import first_by, key_filter, lookup, top_by
+from quaydesk.operators.pages import LISTING, LISTING_ORDER, page_entries, well_formed
+from quaydesk.session import checkpointed
 
 # How many messages a run on request takes from each mailbox.
 DEFAULT_MAX_MESSAGES = 10
@@ -30,8 +31,9 @@ def project_inbox(fetched: DataFrame) -> DataFrame:
 def inbox_from_pages(pages: DataFrame, folders: DataFrame) -> DataFrame:
     """The inbox layout from each Inbox's latest exported listing. Here ``fetch_id`` is a place in the listing."""
     latest = pages.groupBy("folder_id").agg(F.max("run_date").alias("run_date"))
-    listings = folders.where("is_inbox").select("folder_id", "user_email").join(latest, "folder_id")
-    wanted = lookup(pages.drop("user_email"), listings, ["folder_id", "run_date"], ["page_id"], "inner")
+    listings = checkpointed(folders.where("is_inbox").select("folder_id", "user_email").join(latest, "folder_id"))
+    listed = pages.drop("user_email").transform(key_filter(listings, LISTING))
+    wanted = lookup(listed, listings, LISTING, ["page_id"], "inner")
     return well_formed(page_entries(wanted)).selectExpr(
         f"struct({', '.join(LISTING_ORDER)}) AS fetch_id",
         "email_id",

@@ -9,15 +9,20 @@ from quaydesk.functions.metrics import percent
 from quaydesk.functions.text import folder_key
 from quaydesk.operators.inbox import first_fetches
 from quaydesk.operators.keyed import first_by, lookup
-from quaydesk.operators.pages import ITEM_KEY, LISTING_ORDER, count_entries, flatten_messages, page_entries, well_formed
+from quaydesk.operators.pages import (
+    ITEM_KEY,
+    LISTING,
+    LISTING_ORDER,
+    count_entries,
+    flatten_messages,
+    page_entries,
+    well_formed,
+)
 
 # The order in which copies of a message arrive in the daily runs, and in runs on request.
 DAILY_ORDER = ("run_date", "folder_pos", *LISTING_ORDER)
 REQUEST_ORDER = ("requested_at", "request_id", *LISTING_ORDER)
 
-# A request reads one listing: a folder's pages of one run date.
-LISTING = ["folder_id", "run_date"]
-
 
 def union_folders(pages: DataFrame, wanted: DataFrame, keys: Sequence[str] = ("folder_id",)) -> DataFrame:
     """The entries of the ``wanted`` folders, each with its folder's columns, such as the name requested.

@@ -16,7 +16,8 @@ from quaydesk.functions.times import received_utc, split_received
 PAGE_COLUMNS = ("page_id", "run_date", "user_email", "folder_id", "page_no")
 ITEM_KEY = ["page_id", "item_pos"]
 
-# The order in which one folder's listing delivers its items.
+# A listing is one folder's pages of one run date. It delivers its items in this order.
+LISTING = ["run_date", "folder_id"]
 LISTING_ORDER = ("page_no", "page_id", "item_pos")
 
 # The ``item_pos`` of the entry that stands for a page without items.
@@ -118,34 +119,33 @@ def listing_completeness(pages: DataFrame) -> DataFrame:
     Every listing calls for page 0, and every linked page for the next number. The walk ends at the least
     number that is called for but absent, or present without a link, so no page-by-page loop is needed.
     """
-    listing = ["run_date", "folder_id"]
     linked = f"coalesce(page.`{NEXT_LINK}`, '') != ''"
     claims = (
         _parsed(pages)
         .selectExpr(
-            *listing,
+            *LISTING,
             "bigint(page_no)",
             f"nvl2(page.value, struct(page_id, size(page.value) AS items, {linked} AS linked), NULL) AS page",
         )
         .selectExpr(
-            *listing,
+            *LISTING,
             "stack(3, page_no, page, if(page.linked, page_no + 1, 0), NULL, bigint(0), NULL) AS (page_no, page)",
         )
         .where("page_no >= 0")
     )
     steps = (
-        claims.groupBy(*listing, "page_no")
+        claims.groupBy(*LISTING, "page_no")
         .agg(F.max("page").alias("page"))
         .selectExpr(
-            *listing,
+            *LISTING,
             "page_no",
             f"page_no div {PAGES_PER_STRETCH} AS stretch",
             "page.items",
             "if(page.linked, NULL, struct(page_no, page IS NOT NULL AS is_complete)) AS stop",
         )
     )
-    return _walk_to_stop(_walk_to_stop(steps, [*listing, "stretch"]), listing).selectExpr(
-        *listing,
+    return _walk_to_stop(_walk_to_stop(steps, [*LISTING, "stretch"]), LISTING).selectExpr(
+        *LISTING,
         "stop.is_complete",
         "int(if(stop.is_complete, NULL, stop.page_no)) AS missing_page_no",
         "stop.page_no + int(stop.is_complete) AS pages_reached",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quaydesk.functions.metrics import format_metric, percent, response_minutes, round_metric, zero_if_missing
 from quaydesk.operators.keyed import KeyFilter, key_filter
 from quaydesk.operators.selection import DEFAULT_DAYS, Selection, select_emails
-from quaydesk.operators.threads import response_seconds, response_seconds_before_and_after
+from quaydesk.operators.threads import responded_threads, response_seconds, response_seconds_before_and_after
 
 # Reads stored response times through a filter on their threads, as ``Warehouse.responses.read`` does.
 ReadResponses = Callable[[KeyFilter], DataFrame]
@@ -83,6 +83,15 @@ def selection_facts(
     return daily_facts(selected, stored(keep) if stored else response_seconds(keep(emails)))
 
 
+def selection_counts(emails: DataFrame, selection: Selection = Selection()) -> DataFrame:
+    """The daily facts of a selection with null for their seconds, which is cheaper and enough for the rates."""
+
+    def untimed(keep: KeyFilter) -> DataFrame:
+        return responded_threads(keep(emails)).withColumn("response_time_seconds", F.lit(0))
+
+    return selection_facts(emails, selection, untimed).withColumn("response_seconds", F.lit(None).cast("double"))
+
+
 def fact_changes(emails: DataFrame) -> DataFrame:
     """What the messages marked ``is_new`` add to the daily facts, given all messages of their threads.
 

@@ -53,6 +53,11 @@ def thread_response_times(emails: DataFrame) -> DataFrame:
     return responded_openings(emails).select("thread_id", "from_email", "folder", "response_time_seconds")
 
 
+def responded_threads(emails: DataFrame) -> DataFrame:
+    """The ``thread_id`` of each thread that has a response. This reads one column and sorts nothing."""
+    return threaded(emails).groupBy("thread_id").count().where("count >= 2").drop("count")
+
+
 def response_seconds(emails: DataFrame) -> DataFrame:
     """Only the seconds of ``thread_response_times``. Ties do not affect them, so two columns are read."""
     span = elapsed_seconds(F.min(RECEIVED), F.max(RECEIVED))

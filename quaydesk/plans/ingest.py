@@ -15,7 +15,7 @@ from quaydesk.functions.times import utc_date
 from quaydesk.operators import ingest
 from quaydesk.operators.folders import folders_to_load, resolve_mailboxes
 from quaydesk.operators.keyed import keep_all, key_filter
-from quaydesk.operators.pages import reject_bad_messages
+from quaydesk.operators.pages import LISTING, reject_bad_messages
 from quaydesk.plans.metrics import refresh_response_metrics
 from quaydesk.session import checkpointed, concurrently
 from quaydesk.sources.files import Folder
@@ -55,8 +55,10 @@ def serve_requests(
     dated = requests.withColumn("run_date", utc_date("requested_at"))
     resolved = checkpointed(resolve_mailboxes(dated, mailboxes, folders))
     first_day, last_day = resolved.agg(F.min("run_date"), F.max("run_date")).first()
-    exported = pages.where(F.col("run_date").between(first_day, last_day))
-    entries = checkpointed(ingest.union_folders(exported, ingest.first_requests(resolved), ingest.LISTING))
+    those_days = pages.where(F.col("run_date").between(first_day, last_day))
+    # Requests may name only a few mailboxes, so the other folders' pages are dropped before they are parsed.
+    listed = those_days.transform(key_filter(resolved, LISTING))
+    entries = checkpointed(ingest.union_folders(listed, ingest.first_requests(resolved), LISTING))
     with loading(warehouse, first_day):
         inserted = _store(warehouse, entries, ingest.REQUEST_ORDER)
     return ingest.request_report(resolved, entries, inserted)

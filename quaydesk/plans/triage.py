@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quaydesk.operators import calls as call_log
 from quaydesk.operators.inbox import answerable, limit_unread, mark_read, senderless, unread_queue
+from quaydesk.operators.keyed import key_filter
 from quaydesk.operators.reading import Reader
 from quaydesk.operators.routing import outgoing_messages, route_messages
 from quaydesk.operators.settings import Settings, SettingsLog
@@ -33,7 +34,9 @@ def run_triage(
     """
     queue = _without_receipts(warehouse, unread_queue(inbox), inbox)
     if max_messages is not None:
-        queue = limit_unread(queue, max_messages)
+        # The messages are chosen without their bodies, so a long backlog's text is never shuffled.
+        chosen = checkpointed(limit_unread(queue, max_messages).select("email_id"))
+        queue = unread_queue(inbox.transform(key_filter(chosen, ["email_id"]))).join(chosen, "email_id", "left_semi")
     decisions, _ = concurrently(
         warehouse.spark,
         lambda: _handle(warehouse, queue, sheet, settings, reader),

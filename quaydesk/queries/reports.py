@@ -85,7 +85,7 @@ def volume_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overall_response_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the headline response rate, as a number and as the text that the dashboard shows."""
-    return reports.overall_response_rate(_default_facts(spark, data_dir))
+    return reports.overall_response_rate(_default_counts(spark, data_dir))
 
 
 def avg_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,12 +95,12 @@ def avg_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_rate_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each folder's share of responded messages, which is null if it has none."""
-    return reports.response_rate_by_folder(_default_facts(spark, data_dir))
+    return reports.response_rate_by_folder(_default_counts(spark, data_dir))
 
 
 def response_rate_by_folder_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the counts and the responded share per folder and day."""
-    return reports.response_rate_by_folder_date(_default_facts(spark, data_dir))
+    return reports.response_rate_by_folder_date(_default_counts(spark, data_dir))
 
 
 def avg_response_time_by_folder_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def avg_response_time_by_folder_date(spark: SparkSession, data_dir: str) -> Data
 
 def responded_by_date_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the responded messages per day and folder."""
-    return reports.responded_by_date_folder(_default_facts(spark, data_dir))
+    return reports.responded_by_date_folder(_default_counts(spark, data_dir))
 
 
 def join_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,3 +180,7 @@ def incremental_daily_report(spark: SparkSession, data_dir: str, first_build: da
 
 def _default_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.selection_facts(read_input(spark, data_dir, "email_group"))
+
+
+def _default_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.selection_counts(read_input(spark, data_dir, "email_group"))

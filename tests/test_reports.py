@@ -1,6 +1,7 @@
 """Response times and reports on a history small enough to work out by hand."""
 
 import csv
+import re
 from datetime import date
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from quaydesk.operators.selection import Selection, select_emails
 from quaydesk.plans import dashboard
 from quaydesk.sources.inputs import read_input
 from tests.building import frame, stored_email
-from tests.comparing import assert_same, rows_of
+from tests.comparing import assert_same, plan_of, rows_of
 
 HISTORY = [
     stored_email("e1", "t1", "2024-03-01 23:50", "a@x.example"),
@@ -56,6 +57,16 @@ def test_response_times_come_from_outside_the_selection_too(emails):
     assert rows_of(reports.avg_response_time(facts)) == [(4, 15.0, "15.0")]
 
 
+def test_reports_read_only_the_columns_that_they_need(spark, awkward_dir):
+    def columns_read(facts):
+        return set(re.findall(r"(\w+):", " ".join(re.findall("ReadSchema: (.*)", plan_of(facts)))))
+
+    emails = read_input(spark, awkward_dir, "email_group")
+    counted = {"thread_id", "folder", "received_date"}
+    assert columns_read(reports.selection_counts(emails)) == counted
+    assert columns_read(reports.selection_facts(emails)) == counted | {"full_received_datetime"}
+
+
 def test_default_period_ends_on_the_latest_date_of_any_folder(spark):
     history = [
         stored_email("too old", None, "2024-02-29"),
