@@ -22,11 +22,17 @@ def top_by(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     """Keep each key's first ``count`` rows in ``order`` and number them from 1 in the column ``place``.
 
     Spark plans this as a ``WindowGroupLimit`` on both sides of the shuffle: every map task passes on
-    at most ``count`` rows of a key, so a huge group never reaches one task. That holds for counts up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 by default.
+    at most ``count`` rows of a key, so a huge group never reaches one task. For a count too large for that
+    plan, an extra shuffle makes the same cut.
     """
-    ranking = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumn(place, F.row_number().over(ranking)).where(f"{place} <= {count:d}")
+
+    def cut(rows: DataFrame, *groups: str) -> DataFrame:
+        ranking = Window.partitionBy(*groups).orderBy(*order)
+        return rows.withColumn(place, F.row_number().over(ranking)).where(f"{place} <= {count:d}")
+
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = cut(rows.withColumn("_task", F.spark_partition_id()), *keys, "_task").drop("_task", place)
+    return cut(rows, *keys)
 
 
 def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Without this, a page whose JSON repeats a member name is quarantined. With it, the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Lets Spark drop each checkpoint once nothing refers to it, which long-running streams need.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
@@ -23,7 +25,7 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings. No result depends on them."""
+    """Return a session with the recommended settings. The library also runs on any other session."""
     builder = SparkSession.builder.appName("quaydesk").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

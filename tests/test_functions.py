@@ -83,6 +83,13 @@ def test_folder_lists(spark, written, names):
     assert apply(spark, payloads.parse_folder_list, [written]) == [names]
 
 
+def test_the_last_of_two_equal_members_counts(spark):
+    def first_id(page):
+        return payloads.message_fields(payloads.parse_page(page)["value"][0])["email_id"]
+
+    assert apply(spark, first_id, ['{"value": [{"id": "a", "id": "b"}]}']) == ["b"]
+
+
 def test_payload_round_trip(spark):
     odd = 'a "b" \\ \r\n\x00 货 📦'
     [payload] = apply(spark, lambda value: payloads.outgoing_payload(value, value, value), [odd])

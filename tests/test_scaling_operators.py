@@ -53,6 +53,13 @@ def test_groups_are_cut_before_the_shuffle(skewed):
     assert "row_number(), 2, Partial" in plan_of(keyed.top_by(skewed, ["key"], ["id"], 2, "place"))
 
 
+def test_a_count_too_large_for_that_is_cut_in_two_steps(scattered):
+    rows = scattered.range(0, 9000, 1, 3).selectExpr("id", "0 AS key")
+    top = keyed.top_by(rows, ["key"], [F.desc("id")], 1500, "place")
+    assert plan_of(top).count(") Window\n") == 2
+    assert rows_of(top, "place", "id") == [(place, 9000 - place) for place in range(1, 1501)]
+
+
 @pytest.mark.parametrize(("limit", "kept"), [(3, 3), (2, 100)])
 def test_key_filter_broadcasts_only_a_small_batch(spark, monkeypatch, limit, kept):
     monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", limit)
