@@ -9,7 +9,7 @@ from quaydesk.plans.ingest import load_pages, refresh_stored_metrics, run_daily_
 from quaydesk.queries.common import read_inbox, read_pages, resolved_folders, seeded_warehouse
 from quaydesk.schemas import MESSAGE_COLUMNS
 from quaydesk.session import checkpointed, new_folder
-from quaydesk.sources.inputs import read_input
+from quaydesk.sources.inputs import read_input, use_all_cores
 from quaydesk.sources.page_files import read_page_files, write_page_files
 from quaydesk.sources.warehouse import Warehouse
 
@@ -87,10 +87,12 @@ def daily_mail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = seeded_warehouse(spark, data_dir)
     refresh_stored_metrics(warehouse)
-    exported = read_pages(spark, data_dir)
+    exported = read_input(spark, data_dir, "message_pages")
+    run_dates = sorted(row.run_date for row in exported.select("run_date").distinct().collect())
+    spread = use_all_cores(exported, slices=len(run_dates))
     resolved = checkpointed(resolved_folders(spark, data_dir))
-    for (run_date,) in sorted(exported.select("run_date").distinct().collect()):
-        run_daily_ingest(warehouse, exported, resolved, run_date)
+    for run_date in run_dates:
+        run_daily_ingest(warehouse, spread, resolved, run_date)
     return join_responses(warehouse.scan_emails(), warehouse.scan_responses(), "left")
 
 

@@ -24,7 +24,10 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that is too small to occupy the cores, ahead of costly work. A larger one is left alone."""
+def use_all_cores(scan: DataFrame, slices: int = 1) -> DataFrame:
+    """Spread a scan that is too small to occupy the cores, ahead of costly work. A larger one is left alone.
+
+    If the scan will be worked on in several ``slices``, such as one per day, each must be large enough.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores * slices else scan
