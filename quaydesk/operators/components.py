@@ -24,13 +24,14 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
     lets a hub be spread over many tasks.
     """
     ship_to_executors(__name__)
+    node_type = edges.schema["a"].dataType.simpleString()
     ranked = edges.selectExpr("a", "b", f"xxhash64(a, {depth}) AS a_rank", f"xxhash64(b, {depth}) AS b_rank")
     housed = ranked.withColumn("home", F.greatest("a_rank", "b_rank"))
     # Sorting keeps a home's edges in one piece, and makes a retried task cut the same pieces as the lost one.
     pieces = cluster_by(housed, ["home"], ["a", "b"]).sortWithinPartitions("home", "a", "b")
     # A node has at most one row per piece here, so the window is small even for a hub.
     members = checkpointed(
-        pieces.mapInArrow(_merge_pieces, "node string, root string").withColumn(
+        pieces.mapInArrow(_merge_pieces, f"node {node_type}, root {node_type}").withColumn(
             "component", F.min("root").over(Window.partitionBy("node"))
         )
     )
@@ -43,6 +44,17 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
     return checkpointed(relabelled.selectExpr("node", "coalesce(merged, component) AS component"))
 
 
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For the nodes numbered from 0, the lowest node that the edges ``a``-``b`` connect each to."""
+    root = np.arange(nodes)
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while ((above := root[root]) != root).any():
+            root = above
+    return root
+
+
 def _merge_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     piece, size = [], 0
     for batch in batches:
@@ -63,13 +75,6 @@ def _merge_piece(edges: pa.Table) -> pa.RecordBatch:
     ranks[codes] = np.concatenate([edges["a_rank"].to_numpy(), edges["b_rank"].to_numpy()])
     by_rank = np.argsort(ranks)
     a, b = np.split(np.argsort(by_rank)[codes], 2)
-
-    root = np.arange(len(ranks))
-    while (apart := root[a] != root[b]).any():
-        a, b = root[a[apart]], root[b[apart]]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while ((above := root[root]) != root).any():
-            root = above
-
+    root = lowest_connected(a, b, len(ranks))
     nodes = ends.dictionary.take(by_rank)
     return pa.record_batch({"node": nodes, "root": nodes.take(root)})
