@@ -6,8 +6,15 @@ from pyspark.sql import functions as F
 from quaydesk.operators.ordering import number_rows
 from quaydesk.session import checkpointed
 
-# RFC 4180 quoting, as spreadsheets use it, with every cell's white space kept.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# RFC 4180 quoting, as spreadsheets use it, with every cell's white space kept. Unless it is told otherwise, the
+# parser takes NUL for the character that escapes the escape, and drops it.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # Cells may hold line breaks, so a file cannot be split and one task reads each. This keeps them small.
 ROWS_PER_FILE = 250_000
