@@ -1,5 +1,9 @@
 """The JSON that the mail service sends and receives."""
 
+from collections.abc import Callable
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,61 +12,80 @@ from quaydesk.functions.text import or_empty
 REPLY_PREFIX = "Re: "
 FORWARD_PREFIX = "FWD: "
 
+# Standard JSON of any size. By default the parser takes a few liberties, and gives up on long texts.
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
+}
+
 NEXT_LINK = "@odata.nextLink"
-_PAGE = f"struct<value: array<variant>, error: variant, `{NEXT_LINK}`: string>"
+_PAGE = f"struct<value: array<string>, `{NEXT_LINK}`: string, _seal: string>"
+_MESSAGE = """
+    id string, conversationId string, `from` struct<emailAddress: struct<name: string, address: string>>,
+    subject string, receivedDateTime string, isRead boolean, body struct<contentType: string, content: string>
+"""
 
-# Each field of a message that a job reads, with its JSON path and type.
+# Each field of a message that a job reads, with its path.
 _MESSAGE_FIELDS = {
-    "email_id": ("$.id", "string"),
-    "thread_id": ("$.conversationId", "string"),
-    "from_name": ("$.from.emailAddress.name", "string"),
-    "from_email": ("$.from.emailAddress.address", "string"),
-    "subject": ("$.subject", "string"),
-    "received_text": ("$.receivedDateTime", "string"),
-    "is_read": ("$.isRead", "boolean"),
-    "content_type": ("$.body.contentType", "string"),
-    "content": ("$.body.content", "string"),
+    "email_id": "id",
+    "thread_id": "conversationId",
+    "from_name": "from.emailAddress.name",
+    "from_email": "from.emailAddress.address",
+    "subject": "subject",
+    "received_text": "receivedDateTime",
+    "is_read": "isRead",
+    "content_type": "body.contentType",
+    "content": "body.content",
 }
 MESSAGE_FIELDS = tuple(_MESSAGE_FIELDS)
 
+_STRING_MARK = "'"
 
-def parse_whole_json(text: Column | str, ddl: str) -> Column:
-    """Parse text that is exactly one JSON value of the type ``ddl``; anything else gives null.
-
-    Spark's parsers stop after the first value and ignore what follows. So the text is put in an array
-    ahead of its own hash, which comes out as the second element only if nothing trails the value.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
 
-    def unseal(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", ddl))
+def parse_page(page_json: Column) -> Column:
+    """A page's ``items`` as JSON texts, whether it is ``linked`` to a next one, and whether it ``is_error``.
 
-    # Passing the parsed value through a lambda makes Spark parse the text once for both of its uses.
-    return F.transform(F.array(sealed), unseal)[0]
+    It is null unless the page is one complete JSON object. Spark's parser stops after the first value and ignores
+    what follows. So the page is put in an array ahead of its own hash, which comes out as the second element only
+    if nothing trails the page.
+    """
+    seal = F.xxhash64(page_json).cast("string")
+    sealed = F.concat(F.lit('{"pair":['), page_json, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    parsed = F.from_json(sealed, f"pair array<{_PAGE}>, odd string", STRICT_JSON | {"columnNameOfCorruptRecord": "odd"})
 
+    def unseal(parsed: Column) -> Column:
+        page = F.get(parsed["pair"], 0)
+        # The parser reads past a member that it cannot use, be it of another type or no JSON at all.
+        is_whole = (F.get(parsed["pair"], 1)["_seal"] == seal) & (parsed["odd"].isNull() | _is_one_value(page_json))
+        is_error = page["value"].isNull() & F.array_contains(F.json_object_keys(page_json), "error")
+        facts = F.struct(
+            _as_json(page["value"], page_json).alias("items"),
+            (page[NEXT_LINK] != "").alias("linked"),
+            is_error.alias("is_error"),
+        )
+        return F.when(page.isNotNull() & is_whole, facts)
 
-def parse_page(page_json: Column | str) -> Column:
-    """A page as a struct of its items, error and next link; null unless it is a complete JSON object."""
-    return parse_whole_json(page_json, _PAGE)
+    return _with_value(parsed, unseal)
 
 
 def parse_folder_list(folder_names: Column | str) -> Column:
     """The folders that a mailbox asks for. Null means the Inbox alone; anything but a list of strings gives null."""
-    names = parse_whole_json(F.coalesce(folder_names, F.lit('["Inbox"]')), "array<variant>")
-    return F.when(F.forall(names, lambda name: F.schema_of_variant(name) == "STRING"), names.cast("array<string>"))
+    text = F.coalesce(folder_names, F.lit('["Inbox"]'))
+    marked = F.from_json(_mark_strings(text), "array<string>", STRICT_JSON)
+    all_strings = F.forall(marked, lambda name: name.startswith(_STRING_MARK))
+    return F.when(_is_one_value(text) & all_strings, F.from_json(text, "array<string>", STRICT_JSON))
 
 
-def is_object(item: Column | str) -> Column:
-    """Whether a parsed JSON value is an object."""
-    return F.try_variant_get(item, "$", "struct<id: string>").isNotNull()
+def parse_item(item: Column) -> Column:
+    """The known members of an item as a struct, which is null unless the item is an object."""
+    return F.when(item.startswith("{"), F.from_json(item, _MESSAGE, STRICT_JSON))
 
 
-def message_fields(item: Column | str) -> dict[str, Column]:
-    """The fields of one parsed message. Absent and null both give null, except that an absent subject is empty."""
-    fields = {name: F.try_variant_get(item, path, ddl) for name, (path, ddl) in _MESSAGE_FIELDS.items()}
-    subject_absent = F.try_variant_get(item, "$.subject", "variant").isNull() & is_object(item)
-    fields["subject"] = F.coalesce(fields["subject"], F.when(subject_absent, ""))
+def message_fields(item: Column, parsed: Column) -> dict[str, Column]:
+    """The fields of a parsed item. Absent and null both give null, except that an absent subject is empty."""
+    fields = {name: reduce(getitem, path.split("."), parsed) for name, path in _MESSAGE_FIELDS.items()}
+    fields["subject"] = F.coalesce(fields["subject"], F.when(~F.array_contains(F.json_object_keys(item), "subject"), ""))
     return fields
 
 
@@ -79,3 +102,32 @@ def outgoing_payload(recipient: Column, subject: Column, body: Column) -> Column
         F.array(F.struct(F.struct(recipient.alias("address")).alias("emailAddress"))).alias("toRecipients"),
     )
     return F.to_json(F.struct(message.alias("message")))
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Passing a value through a lambda makes Spark compute it once for all of its uses."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _is_one_value(text: Column) -> Column:
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    return F.get(F.from_json(sealed, "array<string>", STRICT_JSON), 1) == seal
+
+
+def _mark_strings(json: Column) -> Column:
+    """Start every string and name with a mark. Read as text, a string looks like the value that it spells."""
+    return F.regexp_replace(json, r'"((?:[^"\\]++|\\.)*+)"', f'"{_STRING_MARK}$1"')
+
+
+def _as_json(items: Column, page_json: Column) -> Column:
+    """Quote the items that were strings again. The page is parsed a second time only if it may have one."""
+
+    def requote(item: Column, marked: Column) -> Column:
+        quoted = F.btrim(F.to_json(F.array(item)), F.lit("[]"))
+        return F.when(marked.startswith(_STRING_MARK), quoted).otherwise(item)
+
+    marked = F.from_json(_mark_strings(page_json), f"`{_STRING_MARK}value` array<string>", STRICT_JSON)
+    spells_object = page_json.contains('"{') | page_json.contains(r'"\u007')
+    may_have_string = spells_object | F.exists(items, lambda item: ~item.startswith("{"))
+    return F.when(may_have_string, F.zip_with(items, marked[f"{_STRING_MARK}value"], requote)).otherwise(items)

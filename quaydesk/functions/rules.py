@@ -25,7 +25,7 @@ DOMAIN_KEYWORDS = {
 
 # A container code, or a vessel name and number, in ASCII. The look-behind and the possessive quantifier change
 # no match; they keep a long run of capitals from being scanned again from each of its letters.
-ENTITY_PATTERN = r"\p{Alpha}{3}\d{3}|(?<!\p{Upper})\p{Upper}{3,}+ \d{1,4}"
+ENTITY_PATTERN = "[A-Za-z]{3}[0-9]{3}|(?<![A-Z])[A-Z]{3,}+ [0-9]{1,4}"
 
 REPLY_OPENING = "Hello,\n\nThank you for your message. This is the latest we have on your shipment:"
 REPLY_CLOSING = "Kind regards,\nThe support desk"

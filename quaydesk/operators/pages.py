@@ -10,10 +10,10 @@ needs, so whole pages are never shuffled for that.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaydesk.functions.payloads import MESSAGE_FIELDS, NEXT_LINK, is_object, message_fields, parse_page
+from quaydesk.functions.payloads import MESSAGE_FIELDS, message_fields, parse_item, parse_page
 from quaydesk.functions.times import received_utc, split_received
+from quaydesk.operators.keyed import first_by
 
-PAGE_COLUMNS = ("page_id", "run_date", "user_email", "folder_id", "page_no")
 ITEM_KEY = ["page_id", "item_pos"]
 
 # A listing is one folder's pages of one run date. It delivers its items in this order.
@@ -31,44 +31,47 @@ PAGES_PER_STRETCH = 65_536
 def page_entries(pages: DataFrame) -> DataFrame:
     """One entry for each item, and one for each page without items.
 
-    Entries have the page's columns, ``readable``, ``item_pos`` and the message's fields. Those that cannot be
-    loaded have a ``reason`` and keep their ``raw_json``.
-    """
-    page_reason = """
-        CASE WHEN page IS NULL THEN 'bad_json'
-             WHEN page.value IS NULL AND page.error IS NOT NULL THEN 'service_error' END
+    Entries have the page's columns, whether it is ``readable`` and ``linked``, ``item_pos`` and the message's
+    fields. Those that cannot be loaded have a ``reason`` and keep their ``raw_json``.
     """
+    page_columns = pages.drop("page_json").columns
+    page_reason = "CASE WHEN page IS NULL THEN 'bad_json' WHEN page.is_error THEN 'service_error' END"
+    # Items are parsed ahead of the explosion, where no filter can be pushed in between and parse them again.
+    parsed_items = F.transform("page.items", lambda item: F.struct(item.alias("json"), parse_item(item).alias("parsed")))
     items = (
         _parsed(pages)
-        .selectExpr(
-            *PAGE_COLUMNS,
-            "page.value AS items",
-            "page.value IS NOT NULL AS readable",
-            f"{page_reason} AS page_reason",
-            f"nvl2({page_reason}, page_json, NULL) AS page_json",
+        .select(
+            *page_columns,
+            parsed_items.alias("items"),
+            F.expr("page.items IS NOT NULL AS readable"),
+            "page.linked",
+            F.expr(f"{page_reason} AS page_reason"),
+            F.expr(f"nvl2({page_reason}, page_json, NULL) AS page_json"),
         )
         .selectExpr("* EXCEPT (items)", "posexplode_outer(items) AS (item_pos, item)")
     )
     reason = """
         CASE WHEN item_pos IS NULL THEN page_reason
-             WHEN NOT is_object THEN 'not_an_object'
+             WHEN item.parsed IS NULL THEN 'not_an_object'
              WHEN coalesce(email_id, '') = '' THEN 'missing_id'
              WHEN coalesce(received_text, '') = '' THEN 'missing_time'
              WHEN full_received_datetime IS NULL THEN 'bad_time' END
     """
     return (
-        items.withColumns({**message_fields("item"), "is_object": is_object("item")})
+        items.withColumns(message_fields(F.col("item.json"), F.col("item.parsed")))
         .withColumn("full_received_datetime", received_utc(F.col("received_text")))
         .withColumn("reason", F.expr(reason))
         .selectExpr(
-            *PAGE_COLUMNS,
+            *page_columns,
             "readable",
+            "linked",
             f"coalesce(item_pos, {WHOLE_PAGE}) AS item_pos",
             *MESSAGE_FIELDS,
             "full_received_datetime",
             "reason",
             """CASE WHEN item_pos IS NULL THEN page_json
-                    WHEN reason IS NOT NULL THEN coalesce(to_json(item), 'null') END AS raw_json""",
+                    WHEN reason IS NOT NULL THEN coalesce(to_json(try_parse_json(item.json)), item.json, 'null')
+               END AS raw_json""",
         )
     )
 
@@ -81,13 +84,13 @@ def well_formed(entries: DataFrame) -> DataFrame:
 def delivered_messages(entries: DataFrame) -> DataFrame:
     """Every item once, well-formed or not, with its fields as they were delivered."""
     items = entries.where(f"item_pos != {WHOLE_PAGE}")
-    return items.select(*ITEM_KEY, "run_date", "folder_id", *MESSAGE_FIELDS).distinct()
+    return _once(items.select(*ITEM_KEY, "run_date", "folder_id", *MESSAGE_FIELDS))
 
 
 def reject_bad_messages(entries: DataFrame) -> DataFrame:
     """Each broken page and ill-formed item once, with its reason and its place in the export."""
     rejected = entries.where("reason IS NOT NULL")
-    return rejected.select(*ITEM_KEY, "run_date", "folder_id", "email_id", "reason", "raw_json").distinct()
+    return _once(rejected.select(*ITEM_KEY, "run_date", "folder_id", "email_id", "reason", "raw_json"))
 
 
 def flatten_messages(entries: DataFrame) -> DataFrame:
@@ -113,36 +116,34 @@ def count_entries(entries: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def listing_completeness(pages: DataFrame) -> DataFrame:
-    """Follow each run date's listing of each folder from page 0 until a page has no next link or is missing.
+def listing_ends(entries: DataFrame, expected: DataFrame) -> DataFrame:
+    """Tell for each ``expected`` listing its ``last_page_no``, or else its first ``missing_page_no``.
 
-    Every listing calls for page 0, and every linked page for the next number. The walk ends at the least
-    number that is called for but absent, or present without a link, so no page-by-page loop is needed.
+    Here a page without items also counts, unless it is broken, and a listing without any page misses page 0.
     """
-    linked = f"coalesce(page.`{NEXT_LINK}`, '') != ''"
-    claims = (
-        _parsed(pages)
-        .selectExpr(
-            *LISTING,
-            "bigint(page_no)",
-            f"nvl2(page.value, struct(page_id, size(page.value) AS items, {linked} AS linked), NULL) AS page",
-        )
+    pages = _sound_pages(entries).selectExpr(*LISTING, "page_no", "struct(page_id, linked) AS page")
+    steps = _steps(pages.unionByName(expected.select(*LISTING), allowMissingColumns=True))
+    return (
+        steps.groupBy(*LISTING)
+        .agg(F.min("stop").alias("stop"))
         .selectExpr(
             *LISTING,
-            "stack(3, page_no, page, if(page.linked, page_no + 1, 0), NULL, bigint(0), NULL) AS (page_no, page)",
+            "int(if(stop.is_complete, stop.page_no, NULL)) AS last_page_no",
+            "int(if(stop.is_complete, NULL, stop.page_no)) AS missing_page_no",
         )
-        .where("page_no >= 0")
     )
-    steps = (
-        claims.groupBy(*LISTING, "page_no")
-        .agg(F.max("page").alias("page"))
-        .selectExpr(
-            *LISTING,
-            "page_no",
-            f"page_no div {PAGES_PER_STRETCH} AS stretch",
-            "page.items",
-            "if(page.linked, NULL, struct(page_no, page IS NOT NULL AS is_complete)) AS stop",
-        )
+
+
+def standing_pages(entries: DataFrame) -> DataFrame:
+    """The ``page_id`` that stands for each page number of each listing: that of the last try which is not broken."""
+    return _sound_pages(entries).groupBy(*LISTING, "page_no").agg(F.max("page_id").alias("page_id"))
+
+
+def listing_completeness(pages: DataFrame) -> DataFrame:
+    """Follow each run date's listing of each folder from page 0 until a page has no next link or is not readable."""
+    page = "nvl2(page.items, struct(page_id, size(page.items) AS items, page.linked), NULL) AS page"
+    steps = _steps(_parsed(pages).selectExpr(*LISTING, "page_no", page)).selectExpr(
+        "*", f"page_no div {PAGES_PER_STRETCH} AS stretch", "page.items"
     )
     return _walk_to_stop(_walk_to_stop(steps, [*LISTING, "stretch"]), LISTING).selectExpr(
         *LISTING,
@@ -153,6 +154,31 @@ def listing_completeness(pages: DataFrame) -> DataFrame:
     )
 
 
+def _once(entries: DataFrame) -> DataFrame:
+    """Drop the entries of repeated pages, going by their place alone."""
+    return first_by(entries, ITEM_KEY, ["page_id"])
+
+
+def _sound_pages(entries: DataFrame) -> DataFrame:
+    return entries.where(f"item_pos = 0 OR item_pos = {WHOLE_PAGE} AND reason IS NULL")
+
+
+def _steps(pages: DataFrame) -> DataFrame:
+    """Each page number that a listing has or calls for, with its latest ``page`` and whether it is a ``stop``.
+
+    Every listing calls for page 0, and every linked page for the next number. A walk ends at the least number
+    that is called for but absent, or present without a link, so no page-by-page loop is needed.
+    """
+    claims = "stack(3, bigint(page_no), page, if(page.linked, page_no + 1L, 0), NULL, 0L, NULL) AS (page_no, page)"
+    return (
+        pages.selectExpr(*LISTING, claims)
+        .where("page_no >= 0")
+        .groupBy(*LISTING, "page_no")
+        .agg(F.max("page").alias("page"))
+        .selectExpr("*", "if(page.linked, NULL, struct(page_no, page IS NOT NULL AS is_complete)) AS stop")
+    )
+
+
 def _walk_to_stop(steps: DataFrame, keys: list[str]) -> DataFrame:
     """Merge each group's steps into one, with its first stop and the items up to there."""
     return (
@@ -164,4 +190,4 @@ def _walk_to_stop(steps: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("page", parse_page("page_json"))
+    return pages.withColumn("page", parse_page(F.col("page_json")))

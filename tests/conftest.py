@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from quaydesk.session import build_session
+from quaydesk.session import RECOMMENDED_SETTINGS, build_session
 from quaydesk.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.building import write_tables
@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
     }
     session = build_session("local[*]", settings)
@@ -35,6 +36,16 @@ def scattered(spark):
         yield spark
 
 
+@pytest.fixture(scope="session")
+def default_session(spark):
+    """A session in which every SQL setting that the library recommends has Spark's default instead."""
+    session = spark.newSession()
+    for name in RECOMMENDED_SETTINGS:
+        if name.startswith("spark.sql."):
+            session.conf.unset(name)
+    return session
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
@@ -42,6 +53,8 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data folder sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

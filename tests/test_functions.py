@@ -83,11 +83,20 @@ def test_folder_lists(spark, written, names):
     assert apply(spark, payloads.parse_folder_list, [written]) == [names]
 
 
-def test_the_last_of_two_equal_members_counts(spark):
-    def first_id(page):
-        return payloads.message_fields(payloads.parse_page(page)["value"][0])["email_id"]
-
-    assert apply(spark, first_id, ['{"value": [{"id": "a", "id": "b"}]}']) == ["b"]
+def test_only_one_complete_object_is_a_page(default_session):
+    # These pages are made up to be broken.
+    broken = [None, "", "null", "5", '[{"value": []}]', '{"value": []} x', "{}{}", "{},{}", '{},"x":1', '{}],"x":[{}']
+    broken += ["{'value': []}", '{"value": [NaN]}', '{"value": [{"a": 1,}]}', '{"x": tru, "value": []}', '{"value": [']
+    assert apply(default_session, payloads.parse_page, broken) == [None] * len(broken)
+    pages = apply(default_session, payloads.parse_page, [" {} ", '{"value": 5, "error": null}', '{"value": [], "error": 1}'])
+    assert [(page["items"], page["is_error"]) for page in pages] == [(None, False), (None, True), ([], False)]
+
+
+def test_items_keep_their_json_type(default_session):
+    items = [{"id": "a"}, None, 7, "7", "null", True, [1], "", "]a[", 'x"y\\', '{"id": "spelled"}']
+    pages = [json.dumps({"value": part}) for part in (items, items[:1], items[-1:])] + ['{"value": ["\\u007b}"]}']
+    parsed = apply(default_session, lambda page: payloads.parse_page(page)["items"], pages)
+    assert [[json.loads(item or "null") for item in page] for page in parsed] == [items, items[:1], items[-1:], ["{}"]]
 
 
 def test_payload_round_trip(spark):
