@@ -40,6 +40,12 @@ def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return top_by(rows, keys, order, 1, "_place").drop("_place")
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether Spark, judging by the size of the files that it reads, will broadcast this table of its own accord."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return limit >= 0 and int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -55,8 +61,11 @@ def lookup(
     if neither side was just aggregated on the key.
 
     ``spread_by`` names columns that tell the rows of a key apart. The keys are counted in a separate pass
-    over ``rows``, or over ``profile``: a cheaper frame in which the same keys are frequent.
+    over ``rows``, or over ``profile``: a cheaper frame in which the same keys are frequent. A table that Spark
+    broadcasts needs none of this.
     """
+    if is_small(table):
+        return rows.join(table, list(keys), how)
     hot_keys = _hot_keys(rows if profile is None else profile, keys)
     every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
     repeated = _with_salt(table, hot_keys, keys, every_salt)
@@ -78,11 +87,14 @@ def keep_all(table: DataFrame) -> DataFrame:
 def key_filter(batch: DataFrame, keys: Sequence[str]) -> KeyFilter:
     """A filter that keeps every row sharing a key with ``batch``, and maybe others.
 
-    The batch is counted. If it is small enough, its keys are broadcast as a blocked Bloom filter, so a long
-    history is thinned as it is scanned and hardly any of it is shuffled. A larger batch leaves tables whole.
-    Either way an exact join must follow.
+    Few keys are left to Spark to broadcast as they are. Others are counted, and up to ``MAX_BROADCAST_KEYS`` are
+    broadcast as a blocked Bloom filter, so a long history is thinned as it is scanned. Still more leave tables
+    whole. The filter only saves work: a caller's result must not depend on which other rows pass.
     """
-    size = batch.count()
+    if is_small(own_keys := batch.select(*keys).toDF(*(f"_own_{key}" for key in keys))):
+        matches = F.expr(" AND ".join(f"{key} = _own_{key}" for key in keys))
+        return lambda table: table.join(own_keys, matches, "left_semi")
+    size = batch.selectExpr(f"approx_count_distinct({_key_hash(keys)})").first()[0]
     if size > MAX_BROADCAST_KEYS:
         return keep_all
     key = _key_hash(keys)

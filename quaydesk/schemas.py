@@ -43,7 +43,10 @@ SETTINGS_UPDATES = """
 
 RESPONSES = "thread_id string, from_email string, folder string, response_time_seconds double"
 
-THREAD_HEADS = "email_id string, thread_id string, from_email string, folder string, full_received_datetime timestamp"
+THREADS = f"""
+    {RESPONSES}, change_kind string,
+    heads array<struct<full_received_datetime: timestamp, email_id: string, from_email: string, folder: string>>
+"""
 
 REJECTS = """
     page_id bigint, item_pos int, run_date date, folder_id string, email_id string, reason string, raw_json string
@@ -51,10 +54,13 @@ REJECTS = """
 
 MAILBOX_ERRORS = "run_date date, user_email string, folder_pos int, folder string, status string"
 
-DAILY_REPORT = """
-    date date, folder string, total_emails bigint, responded_emails bigint,
-    response_seconds decimal(38, 6), loaded_through date
-"""
+LISTINGS = "run_date date, folder_id string, last_page_no int, missing_page_no int"
+
+INGEST_RUNS = "user_email string, run_date date, status string, broken_listings bigint, inserted_emails bigint"
+
+DAMAGED_LINES = "line_key string, export_file string, reason string, damaged_line string"
+
+DAILY_REPORT = "date date, folder string, total_emails bigint, responded_emails bigint, response_seconds decimal(38, 6)"
 
 DECISIONS = """
     email_id string, user_email string, fetched_at timestamp, received_at timestamp, update_id bigint,
@@ -78,10 +84,12 @@ RUN_COUNTS = "run_no int, domain string, outcome string, email_count bigint"
 
 PROMPT_ANSWERS = "prompt_key string, answer string"
 
-TRIAGE_COUNTS = "domain string, outcome string, email_count bigint, batch_no bigint"
+PROMPT_FAILURES = "prompt_key string, prompt string, reason string, failed_at timestamp"
+
+TRIAGE_COUNTS = "domain string, outcome string, email_count bigint"
 
-INBOX_VOLUME = "user_email string, hour_start timestamp, email_count bigint, unread_count bigint, batch_no bigint"
+INBOX_VOLUME = "user_email string, hour_start timestamp, email_count bigint, unread_count bigint"
 
-TIMED_CALLS = "call_id bigint, email_id string, called_at timestamp"
+WATCHED_SENDS = "call_id bigint, email_id string, called_at timestamp, is_confirmed boolean"
 
-ACCEPTED_FLAGS = "email_id string, called_at timestamp, called_on date"
+ACCEPTED_FLAGS = "email_id string, called_at timestamp"

@@ -15,8 +15,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Without this, a page whose JSON repeats a member name is quarantined. With it, the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Lets Spark drop each checkpoint once nothing refers to it, which long-running streams need.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
@@ -57,6 +55,20 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a new table in the shared folder.
+
+    Unlike a checkpoint it is compressed, readers can skip columns, and Spark knows its size when it plans a join.
+    """
+    return stored_at(rows, new_folder(rows.sparkSession, purpose))
+
+
+def stored_at(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to the unused ``path`` and read them back."""
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side. Raises the first failure after all have ended."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:

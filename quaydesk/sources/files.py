@@ -1,76 +1,79 @@
 """Folders on any file system that Spark can reach. Nothing here overwrites or deletes."""
 
+import json
 import logging
+import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
-from contextlib import contextmanager
-from itertools import takewhile
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
-_MARKER = "_PUBLISHED"
-
 
 class Folder:
     """A folder seen through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._new_path(self.path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._root = self._new_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def path(self) -> str:
+        """The absolute path with its scheme, which means the same to Spark's catalog and to any executor."""
+        return self._files.makeQualified(self._root).toString()
+
     def create(self) -> None:
         """Make the folder unless it exists."""
         self._files.mkdirs(self._root)
 
-    def names(self) -> Iterator[str]:
-        """Yield the names in the folder, but for those that Spark treats as hidden."""
-        if not self._files.exists(self._root):
-            return
-        listing = self._files.listStatusIterator(self._root)
-        while listing.hasNext():
-            name = listing.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                yield name
-
     def has(self, name: str) -> bool:
         """Whether the folder holds the relative path ``name``."""
         return self._files.exists(self._new_path(self._root, name))
 
-    def touch(self, name: str) -> None:
-        """Make an empty file at the relative path ``name``."""
-        self._files.createNewFile(self._new_path(self._root, name))
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._files.open(self._new_path(self._root, name))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write(self, name: str, content: bytes) -> None:
+        """Make a new small file, which appears whole or not at all."""
+        path, draft = self._new_path(self._root, name), self._new_path(self._root, f".{uuid.uuid4().hex}")
+        with closing(self._files.create(draft)) as stream:
+            stream.write(content)
+        if self.has(name) or not self._files.rename(draft, path):
+            raise FileExistsError(f"Another writer has made {self.path}/{name}.")
 
 
 class Editions:
-    """Numbered subfolders that readers see only once they are complete. Assumes one writer at a time."""
+    """Subfolders that readers see only once they are complete, through numbered entries in the subfolder ``_log``.
+
+    No folder is ever listed, so old editions cost a reader next to nothing. Assumes one writer at a time.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.folder = Folder(spark, path)
+        self.path = path.rstrip("/")
+        self._log = Folder(spark, f"{self.path}/_log")
 
-    def newest_first(self) -> Iterator[str]:
-        """Yield the paths of the published editions."""
-        return (f"{self.folder.path}/{name}" for name in self._names() if self._is_published(name))
+    def newest_first(self) -> Iterator[dict]:
+        """Yield the entries: each edition's ``folder`` name and whatever was noted with it."""
+        return (json.loads(self._log.read(str(number))) for number in range(self._count(), 0, -1))
 
     def latest(self) -> str | None:
-        """The path of the newest published edition, if any."""
-        return next(self.newest_first(), None)
-
-    def abandoned(self) -> list[str]:
-        """The names of the editions that were begun after the latest one and never published."""
-        return list(takewhile(lambda name: not self._is_published(name), self._names()))
+        """The path of the newest edition, if any."""
+        return next((f"{self.path}/{entry['folder']}" for entry in self.newest_first()), None)
 
     @contextmanager
-    def publishing(self, suffix: str = "") -> Iterator[str]:
-        """Yield the path of a new edition, and publish it if the block ends without an error."""
-        number = 1 + max((int(name[:10]) for name in self.folder.names()), default=0)
-        name = f"{number:010d}{suffix}"
-        yield f"{self.folder.path}/{name}"
-        self.folder.touch(f"{name}/{_MARKER}")
-        logging.getLogger(__name__).info("Published %s/%s", self.folder.path, name)
-
-    def _names(self) -> list[str]:
-        return sorted(self.folder.names(), reverse=True)
-
-    def _is_published(self, name: str) -> bool:
-        return self.folder.has(f"{name}/{_MARKER}")
+    def publishing(self, **note) -> Iterator[str]:
+        """Yield the path of a new edition, and publish it with its ``note`` if the block ends without an error."""
+        number = self._count() + 1
+        folder = f"edition={number:010d}-{uuid.uuid4().hex[:8]}"
+        yield f"{self.path}/{folder}"
+        self._log.write(str(number), json.dumps({**note, "folder": folder}).encode())
+        logging.getLogger(__name__).info("Published %s/%s", self.path, folder)
+
+    def _count(self) -> int:
+        absent = 1
+        while self._log.has(str(absent)):
+            absent *= 2
+        return bisect_left(range(absent), True, absent // 2 + 1, key=lambda number: not self._log.has(str(number))) - 1

@@ -1,136 +1,160 @@
-"""The two ways in which jobs keep keyed rows in Parquet folders. Each table has one writer at a time."""
+"""The two ways in which jobs keep keyed rows in Parquet folders. Each table has one writer at a time.
+
+Every write is a numbered *batch* in an edition of its own, so it is stored whole or not at all. A batch can set
+*marks*: numbers that say how far the table has followed another, which is all that a job needs to resume.
+"""
 
-import secrets
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quaydesk.operators.keyed import KeyFilter, first_by, keep_all, key_filter
+from quaydesk.operators.keyed import KeyFilter, first_by, is_small, keep_all, key_filter
+from quaydesk.sources.buckets import not_in_bucketed, read_bucketed, write_bucketed
 from quaydesk.sources.files import Editions, Folder
 
-# After this many editions of changes, the next upsert writes the whole table again.
-MAX_CHANGE_EDITIONS = 16
+# So many editions of one level are compacted into one of the next, which keeps the number that a read opens
+# logarithmic in the number of batches.
+EDITIONS_PER_COMPACTION = 16
+
+BATCH = "_batch"
 
-_WHOLE = "-whole"
-_CHANGES = "-changes"
 
+class Table:
+    """Rows with a declared schema and a key. A table that was never written reads as empty.
+
+    With ``buckets`` it is stored by the hash of its key, and only the other side of a join on the key is shuffled.
+    A table keeps the number of buckets that it was first written with.
+    """
 
-class Table(ABC):
-    """Rows with a declared schema and a key. A table that was never written reads as empty."""
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], buckets: int | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
+        self._buckets = buckets
 
     def create(self) -> None:
         """Create the table if it is missing, and keep it if not."""
         Folder(self.spark, self.path).create()
 
-    @abstractmethod
-    def is_written(self) -> bool:
-        """Whether anything was ever stored."""
+    def last_batch(self) -> int:
+        """The number of the latest batch, counted from 1, or 0."""
+        return self._state()["batch"]
+
+    def mark(self, name: str, default: int | None = 0) -> int | None:
+        """The value that a batch last gave this mark."""
+        return self._state()["marks"].get(name, default)
 
-    @abstractmethod
     def read(self, keep: KeyFilter = keep_all) -> DataFrame:
         """The rows stored now, filtered by key as they are scanned. Later writes do not show in the result."""
+        return self.read_batches(keep=keep).drop(BATCH)
 
-    def read_around(self, batch: DataFrame) -> DataFrame:
-        """At least those stored rows that share their key with a row of ``batch``."""
-        return self.read(key_filter(batch, self.key)) if self.is_written() else self._scan()
-
-    def _scan(self, *paths: str) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        return self.spark.sql(f"SELECT row.* FROM (SELECT cast(NULL AS struct<{self.schema}>) AS row) WHERE false")
+    def read_batches(self, after: int = 0, keep: KeyFilter = keep_all) -> DataFrame:
+        """The rows of the batches ``after`` a number, with their batch. Older editions are not opened."""
+        state = self._state()
+        rows = self._current([edition for edition in _live(state) if edition["batch"] > after], state, keep)
+        return rows.where(F.col(BATCH) > after) if after else rows
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.to(StructType.fromDDL(self.schema))
+    def read_around(self, batch: DataFrame) -> DataFrame:
+        """At least those stored rows, with all stored columns, that share their key with a row of ``batch``."""
+        stored = self.read_batches()
+        if self.last_batch() and not is_small(stored):
+            stored = self.read_batches(keep=key_filter(batch, self.key))
+        return stored.drop(BATCH)
 
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """The rows partitioned like the table. Spark might otherwise shuffle the table to match the rows."""
+        buckets = self._state()["buckets"]
+        return rows.repartition(buckets, *self.key) if buckets else rows
 
-class AppendTable(Table):
-    """A plain Parquet table whose rows never change: the first write of a key wins.
+    def superseded(self) -> list[str]:
+        """The editions that new reads no longer use, for a retention policy to remove."""
+        live = {edition["folder"] for edition in _live(self._state())}
+        return [f"{self.path}/{old['folder']}" for old in self._editions.newest_first() if old["folder"] not in live]
 
-    A stop while files are being committed leaves some of the rows; ``insert_new`` then adds the others.
-    """
+    @cached_property
+    def _editions(self) -> Editions:
+        return Editions(self.spark, self.path)
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partition_by: Sequence[str] = ()
-    ):
-        super().__init__(spark, path, schema, key)
-        self.partition_by = list(partition_by)
+    def _state(self) -> dict:
+        return next(self._editions.newest_first(), {"batch": 0, "marks": {}, "buckets": self._buckets})
+
+    def _current(self, editions: list[dict], state: dict, keep: KeyFilter = keep_all) -> DataFrame:
+        schema, folders = f"{self.schema}, {BATCH} int", [edition["folder"] for edition in editions]
+        if not folders:
+            return self.spark.sql(f"SELECT row.* FROM (SELECT cast(NULL AS struct<{schema}>) AS row) WHERE false")
+        if state["buckets"]:
+            pattern = f"{self.path}/{{{','.join(folders)}}}"
+            return keep(read_bucketed(self.spark, pattern, schema, self.key, state["buckets"]))
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return keep(reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop("edition"))
+
+    def _add(self, rows: DataFrame, marks: dict[str, int], replacing: bool = False) -> None:
+        state = self._state()
+        live = [] if replacing else _live(state)
+        state |= {"batch": state["batch"] + 1, "marks": state["marks"] | marks}
+        self._publish(rows.to(StructType.fromDDL(self.schema)).withColumn(BATCH, F.lit(state["batch"])), state, 0, live)
+        self._compact()
+
+    def _compact(self) -> None:
+        while True:
+            state = self._state()
+            live = _live(state)
+            peers = [edition for edition in live if edition["level"] == live[0]["level"]]
+            if len(peers) < EDITIONS_PER_COMPACTION:
+                return
+            self._publish(self._current(peers, state), state, live[0]["level"] + 1, live[len(peers) :])
+
+    def _publish(self, rows: DataFrame, state: dict, level: int, older: list[dict]) -> None:
+        with self._editions.publishing(**state | {"level": level, "older": older}) as path:
+            if state["buckets"]:
+                write_bucketed(rows, path, self.key, state["buckets"])
+            else:
+                ordered = rows.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else rows
+                ordered.write.partitionBy(*self.partition_by).parquet(path)
 
-    def is_written(self) -> bool:
-        return any(Folder(self.spark, self.path).names())
 
-    def read(self, keep: KeyFilter = keep_all) -> DataFrame:
-        return keep(self._scan(self.path)) if self.is_written() else self._scan()
+class AppendTable(Table):
+    """A table whose rows never change: the first write of a key wins."""
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, **marks: int) -> None:
         """Add rows that the caller knows to be new."""
-        # Hadoop's committer publishes every finished task of its attempt number, which is 0 for all jobs by default.
-        # The leftovers of a killed job would then be published beside the rows that replace them.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        writer = self._conform(rows).write.options(**attempt)
-        writer.mode("append").partitionBy(*self.partition_by).parquet(self.path)
-
-    def insert_new(self, rows: DataFrame, among: Column | None = None) -> None:
-        """Add the rows whose key is not stored. ``among`` picks the only stored rows that could hold such a key."""
-        stored = self.read() if among is None else self.read().where(among)
-        # Spark would shuffle the new rows before it found that there is nothing to compare them with.
-        self.append(rows if stored.isEmpty() else rows.join(stored, self.key, "left_anti"))
+        self._add(rows, marks)
 
+    def unseen(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        """The rows whose key is not stored. A cheap frame with all their ``keys`` thins the table as it is read."""
+        if not self.last_batch():
+            return rows
+        stored = self.read() if keys is None else self.read_around(keys)
+        return not_in_bucketed(self.aligned(rows), stored, self.key)
 
-class UpsertTable(Table):
-    """A table whose rows change: the last write of a key wins.
-
-    Each write is a new edition, so a stop leaves the previous state readable. An upsert writes only the
-    changed rows, and a read lays them over the last whole edition.
-    """
+    def insert_new(self, rows: DataFrame, **marks: int) -> None:
+        """Add the rows whose key is not stored."""
+        self.append(self.unseen(rows), **marks)
 
-    def is_written(self) -> bool:
-        return self._editions().latest() is not None
 
-    def read(self, keep: KeyFilter = keep_all) -> DataFrame:
-        paths = self._live_paths()
-        if len(paths) <= 1:
-            return keep(self._scan(*paths))
-        rows = keep(self._scan(*paths).selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS _edition"))
-        return first_by(rows, self.key, [F.desc("_edition")]).drop("_edition")
+class UpsertTable(Table):
+    """A table whose rows change: the last write of a key wins. A read picks it within each bucket."""
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, **marks: int) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(rows, _WHOLE)
+        self._add(rows, marks, replacing=True)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, **marks: int) -> None:
         """Store ``rows``, which have one row per key, in place of any with the same keys."""
-        paths = self._live_paths()
-        if not paths:
-            self.replace(rows)
-        elif len(paths) <= MAX_CHANGE_EDITIONS:
-            self._publish(rows, _CHANGES)
-        else:
-            self.replace(self.read().join(rows, self.key, "left_anti").unionByName(self._conform(rows)))
+        self._add(rows, marks)
 
-    def superseded(self) -> list[str]:
-        """The editions that new reads no longer use, for a retention policy to remove."""
-        return list(self._editions().newest_first())[len(self._live_paths()) :]
+    def _current(self, editions: list[dict], state: dict, keep: KeyFilter = keep_all) -> DataFrame:
+        rows = super()._current(editions, state, keep)
+        return first_by(rows, self.key, [F.desc(BATCH)]) if len(editions) > 1 else rows
 
-    def _editions(self) -> Editions:
-        return Editions(self.spark, self.path)
 
-    def _live_paths(self) -> list[str]:
-        paths = []
-        for path in self._editions().newest_first():
-            paths.append(path)
-            if path.endswith(_WHOLE):
-                break
-        return paths
-
-    def _publish(self, rows: DataFrame, kind: str) -> None:
-        with self._editions().publishing(kind) as path:
-            self._conform(rows).write.parquet(path)
+def _live(state: dict) -> list[dict]:
+    """The editions that make up the table, newest first."""
+    return [{name: state[name] for name in ("folder", "level", "batch")}, *state["older"]] if state["batch"] else []

@@ -4,57 +4,108 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaydesk import schemas
+from quaydesk.operators.calls import FLAG_DEADLINE_MICROS
+from quaydesk.operators.keyed import KeyFilter, keep_all
 from quaydesk.operators.selection import MONTH_COLUMN, filter_folder
 from quaydesk.session import new_folder
 from quaydesk.sources.files import Editions
-from quaydesk.sources.tables import AppendTable, UpsertTable
+from quaydesk.sources.tables import BATCH, AppendTable, Table, UpsertTable
 
 
 class MessageTable(AppendTable):
-    """The messages, partitioned by month of receipt and sorted by day within each file.
+    """The messages, one batch per load, partitioned by month of receipt and sorted by day within each file.
 
-    Each load brings some mail that is weeks old, which would put a tiny file in dozens of daily
-    partitions. Months prune the listing instead, and Parquet statistics prune the days.
+    Each load brings some mail that is weeks old, which would put a tiny file in dozens of daily partitions. Months
+    prune the listing instead, and Parquet statistics prune the days. Repeats are recognised in a bucketed table of
+    the IDs alone.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{schemas.MESSAGES}, {MONTH_COLUMN} date", ["email_id"], [MONTH_COLUMN])
+    partition_by = (MONTH_COLUMN,)
+    sort_by = ("received_date",)
 
-    def append(self, rows: DataFrame) -> None:
-        by_month = rows.withColumn(MONTH_COLUMN, F.trunc("received_date", "month"))
-        super().append(by_month.sortWithinPartitions(MONTH_COLUMN, "received_date"))
+    def __init__(self, spark: SparkSession, path: str, ids: AppendTable):
+        super().__init__(spark, path, f"{schemas.MESSAGES}, {MONTH_COLUMN} date", ["email_id"])
+        self.ids = ids
+
+    def append(self, rows: DataFrame, **marks: int) -> None:
+        super().append(rows.withColumn(MONTH_COLUMN, F.trunc("received_date", "month")), **marks)
+
+    def index_ids(self) -> None:
+        """Add the IDs of the loads that the table of IDs lacks."""
+        if (indexed := self.ids.mark("load")) < (loaded := self.last_batch()):
+            self.ids.append(self.read_batches(after=indexed), load=loaded)
+
+    def unseen(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        self.index_ids()
+        return self.ids.unseen(rows, keys)
+
+
+class ResponseTable(UpsertTable):
+    """The response times. Each thread's first two messages are stored too, so a refresh needs only the new mail."""
+
+    def read(self, keep: KeyFilter = keep_all) -> DataFrame:
+        return self.read_changes(0, keep).drop("change_kind")
+
+    def read_changes(self, after: int, keep: KeyFilter = keep_all) -> DataFrame:
+        """Every response time, with the ``change_kind`` of its last refresh if that came ``after`` a batch."""
+        rows = self.read_batches(keep=keep).where("response_time_seconds IS NOT NULL")
+        change_kind = F.expr(f"if({BATCH} > {after:d}, change_kind, 'unchanged')")
+        return rows.withColumn("change_kind", change_kind).drop("heads", BATCH)
+
+
+class AlertTable(UpsertTable):
+    """The sends that were once seen without a flag. A read shows those that are overdue by the mark ``now``."""
+
+    def read(self, keep: KeyFilter = keep_all) -> DataFrame:
+        is_overdue = F.unix_micros("called_at") + FLAG_DEADLINE_MICROS < self.mark("now", None)
+        return super().read(keep).where(is_overdue & ~F.col("is_confirmed")).drop("is_confirmed")
 
 
 class Warehouse:
-    """Names the tables that the jobs share."""
+    """Names the tables that the jobs share.
+
+    Those that grow with the mail and are looked up by key get ``buckets``, by default one per core of the session
+    that first writes them. Tables of message bodies get none, as that would shuffle the bodies.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root = root.rstrip("/")
-
-        self.messages = MessageTable(spark, f"{root}/email_group")
-        self.responses = UpsertTable(spark, f"{root}/email_response", schemas.RESPONSES, ["thread_id"])
-        self.rejects = AppendTable(spark, f"{root}/rejects", schemas.REJECTS, ["page_id", "item_pos"])
-        self.mailbox_errors = AppendTable(
-            spark, f"{root}/mailbox_errors", schemas.MAILBOX_ERRORS, ["run_date", "user_email", "folder_pos"]
+        buckets = buckets or spark.sparkContext.defaultParallelism
+
+        def plain[T: Table](kind: type[T], name: str, schema: str, *key: str) -> T:
+            return kind(spark, f"{root}/{name}", schema, key)
+
+        def bucketed[T: Table](kind: type[T], name: str, schema: str, *key: str) -> T:
+            return kind(spark, f"{root}/{name}", schema, key, buckets)
+
+        message_ids = bucketed(AppendTable, "email_ids", "email_id string", "email_id")
+        self.messages = MessageTable(spark, f"{root}/email_group", message_ids)
+        self.responses = bucketed(ResponseTable, "email_response", schemas.THREADS, "thread_id")
+        self.rejects = bucketed(AppendTable, "rejects", schemas.REJECTS, "page_id", "item_pos")
+        self.listings = bucketed(UpsertTable, "listings", schemas.LISTINGS, "run_date", "folder_id")
+        self.ingest_runs = bucketed(UpsertTable, "ingest_runs", schemas.INGEST_RUNS, "user_email", "run_date")
+        self.damaged_lines = bucketed(AppendTable, "damaged_lines", schemas.DAMAGED_LINES, "line_key")
+        self.mailbox_errors = plain(
+            UpsertTable, "mailbox_errors", schemas.MAILBOX_ERRORS, "run_date", "user_email", "folder_pos"
         )
-        self.daily_report = UpsertTable(spark, f"{root}/daily_report", schemas.DAILY_REPORT, ["date", "folder"])
-
-        self.decisions = AppendTable(spark, f"{root}/decisions", schemas.DECISIONS, ["email_id"], ["run_no"])
-        self.outbox = AppendTable(spark, f"{root}/outbox", schemas.OUTBOX, ["email_id"], ["run_no"])
-        self.read_receipts = AppendTable(spark, f"{root}/read_receipts", schemas.READ_RECEIPTS, ["email_id"])
-        self.read_states = UpsertTable(spark, f"{root}/read_states", schemas.READ_STATES, ["email_id"])
-        self.quarantined_mail = AppendTable(
-            spark, f"{root}/quarantined_mail", schemas.QUARANTINED_MAIL, ["user_email", "email_id"]
+        self.daily_report = plain(UpsertTable, "daily_report", schemas.DAILY_REPORT, "date", "folder")
+
+        self.decisions = plain(AppendTable, "decisions", schemas.DECISIONS, "email_id")
+        self.outbox = plain(AppendTable, "outbox", schemas.OUTBOX, "email_id")
+        self.read_receipts = bucketed(AppendTable, "read_receipts", schemas.READ_RECEIPTS, "email_id")
+        self.read_states = plain(UpsertTable, "read_states", schemas.READ_STATES, "email_id")
+        self.quarantined_mail = bucketed(
+            AppendTable, "quarantined_mail", schemas.QUARANTINED_MAIL, "user_email", "email_id"
         )
-        self.run_counts = UpsertTable(spark, f"{root}/run_counts", schemas.RUN_COUNTS, ["run_no", "domain", "outcome"])
-        self.prompt_answers = AppendTable(spark, f"{root}/prompt_answers", schemas.PROMPT_ANSWERS, ["prompt_key"])
+        self.run_counts = plain(AppendTable, "run_counts", schemas.RUN_COUNTS, "run_no", "domain", "outcome")
+        self.prompt_answers = bucketed(AppendTable, "prompt_answers", schemas.PROMPT_ANSWERS, "prompt_key")
+        self.prompt_failures = plain(UpsertTable, "prompt_failures", schemas.PROMPT_FAILURES, "prompt_key")
 
-        self.triage_counts = UpsertTable(spark, f"{root}/triage_counts", schemas.TRIAGE_COUNTS, ["domain", "outcome"])
-        self.inbox_volume = UpsertTable(
-            spark, f"{root}/inbox_volume", schemas.INBOX_VOLUME, ["user_email", "hour_start"]
-        )
-        self.send_alerts = UpsertTable(spark, f"{root}/send_alerts", schemas.TIMED_CALLS, ["call_id"])
+        self.triage_counts = plain(UpsertTable, "triage_counts", schemas.TRIAGE_COUNTS, "domain", "outcome")
+        self.inbox_volume = bucketed(UpsertTable, "inbox_volume", schemas.INBOX_VOLUME, "user_email", "hour_start")
+        self.accepted_flags = plain(AppendTable, "accepted_flags", schemas.ACCEPTED_FLAGS, "email_id")
+        self.send_alerts = bucketed(AlertTable, "send_alerts", schemas.WATCHED_SENDS, "call_id")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -74,6 +125,10 @@ class Warehouse:
         """The stored response time of every thread."""
         return self.responses.read()
 
+    def broken_listings(self) -> DataFrame:
+        """The listings that lacked a page when they were last loaded, with the first ``missing_page_no``."""
+        return self.listings.read().where("missing_page_no IS NOT NULL").drop("last_page_no")
+
     def editions(self, name: str) -> Editions:
         """The published editions of a report or model."""
         return Editions(self.spark, f"{self.root}/{name}")

@@ -1,6 +1,7 @@
 """Comparing Spark results with those of DuckDB or of plain Python."""
 
 import math
+import re
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -45,6 +46,24 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_subplans(result: DataFrame) -> list[str]:
+    """The part of the physical plan that feeds each shuffle, starting with the shuffle's own line."""
+    lines = result._jdf.queryExecution().executedPlan().toString().splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    subplans = []
+    for start, line in enumerate(lines):
+        if line.lstrip(" :+-").startswith("Exchange"):
+            end = next((place for place in range(start + 1, len(lines)) if depths[place] <= depths[start]), None)
+            subplans.append("\n".join(lines[start:end]))
+    return subplans
+
+
+def shuffled_columns(result: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle carries."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(result))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def linked_groups(edges: list[tuple]) -> list[set]:
     """The connected components of a small graph, by merging sets."""
     group_of = {}

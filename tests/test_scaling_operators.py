@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quaydesk.operators import components, intervals, keyed
 from quaydesk.operators.ordering import number_in_groups, number_rows
 from tests.building import frame
-from tests.comparing import assert_same, linked_groups, plan_of, rows_of
+from tests.comparing import assert_same, linked_groups, plan_of, rows_of, shuffled_subplans
 
 
 def largest_share(rows) -> float:
@@ -45,6 +45,11 @@ def test_lookup_spreads_exact_copies_and_matches_across_integer_types(scattered)
     assert largest_share(joined) < 0.3
 
 
+def test_lookup_does_not_count_keys_for_a_table_that_is_broadcast(spark):
+    joined = keyed.lookup(spark.range(10**9), spark.range(5), ["id"], ["id"])
+    assert shuffled_subplans(joined) == []
+
+
 def test_cluster_by_spreads_hot_keys(skewed):
     assert largest_share(keyed.cluster_by(skewed, ["key"], ["id"])) < 0.2
 
@@ -61,13 +66,13 @@ def test_a_count_too_large_for_that_is_cut_in_two_steps(scattered):
 
 
 @pytest.mark.parametrize(("limit", "kept"), [(3, 3), (2, 100)])
-def test_key_filter_broadcasts_only_a_small_batch(spark, monkeypatch, limit, kept):
+def test_key_filter_broadcasts_only_a_small_batch(scattered, monkeypatch, limit, kept):
     monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", limit)
-    assert keyed.key_filter(spark.range(3), ["id"])(spark.range(100)).count() == kept
+    assert keyed.key_filter(scattered.range(30).selectExpr("id % 3 AS id"), ["id"])(scattered.range(100)).count() == kept
 
 
-def test_key_filter_keeps_every_wanted_row_and_few_others(spark):
-    history = spark.range(300_000).selectExpr("id", "'thread ' || id AS key")
+def test_key_filter_keeps_every_wanted_row_and_few_others(scattered):
+    history = scattered.range(300_000).selectExpr("id", "'thread ' || id AS key")
     batch = history.where("id < 45000")
     kept = keyed.key_filter(batch, ["key"])(history)
     assert kept.where("id < 45000").count() == 45_000

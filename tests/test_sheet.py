@@ -1,15 +1,20 @@
 """Loading the sheet from CSV, and merging its edits."""
 
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from quaydesk import schemas
 from quaydesk.operators.reading import compose_replies
 from quaydesk.operators.sheet import Sheet
 from quaydesk.plans.sheet import merge_sheet_edits, stored_sheet
 from quaydesk.queries import sheet_sql
-from quaydesk.sources.csv_files import read_entities
+from quaydesk.session import new_folder
+from quaydesk.sources.csv_files import read_entities, write_csv
 from quaydesk.sources.files import Folder
 from quaydesk.sources.inputs import read_input
+from tests.building import frame
 from tests.comparing import assert_same, rows_of, run_sql
 
 
@@ -24,6 +29,15 @@ def test_a_plain_export_is_numbered_in_file_order_and_keeps_any_columns(spark, t
     assert "ID: 007\nEst. arrival: Mon,\nor Tue" in replies[1]
 
 
+@settings(max_examples=5, deadline=None, database=None)
+@example(cells=['a\x00"b', 'a"\x00'])
+@given(cells=st.lists(st.text('a\x00"\\,\n\r #\ufeff货', max_size=6), min_size=100, max_size=200))
+def test_every_cell_survives_an_export(spark, cells):
+    rows, export = [(row_pos, cell, cell[::-1], cell) for row_pos, cell in enumerate(cells)], new_folder(spark, "sheet")
+    write_csv(frame(spark, schemas.SHEET, rows), export)
+    assert rows_of(read_entities(spark, export)) == rows
+
+
 def test_an_export_without_an_id_column_is_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("code,status\nA,B\n")
     with pytest.raises(ValueError, match="no ID column"):
@@ -41,6 +55,6 @@ def test_edits_may_arrive_newest_first_and_twice(spark, warehouse, awkward_dir):
 def test_a_stopped_merge_leaves_the_previous_sheet(spark, warehouse, awkward_dir, stop_at):
     entities, edits = read_input(spark, awkward_dir, "entities"), read_input(spark, awkward_dir, "sheet_edits")
     merge_sheet_edits(warehouse, entities, edits.where("false"))
-    with stop_at(Folder, "touch"):
+    with stop_at(Folder, "write"):
         merge_sheet_edits(warehouse, entities, edits)
     assert_same(stored_sheet(warehouse).entities, entities)

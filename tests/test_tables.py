@@ -1,6 +1,7 @@
 """Stored tables, editions and the shared folder."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,9 +11,10 @@ from quaydesk import schemas
 from quaydesk.operators.selection import Selection, select_emails
 from quaydesk.session import new_folder, shared_folder
 from quaydesk.sources import tables
+from quaydesk.sources.files import Editions, Folder
 from quaydesk.sources.tables import AppendTable, UpsertTable
 from tests.building import frame, stored_email
-from tests.comparing import plan_of, rows_of
+from tests.comparing import plan_of, rows_of, shuffled_subplans
 
 PAIRS = "key int, value string"
 
@@ -37,16 +39,56 @@ def test_finished_tasks_of_a_killed_append_are_not_published_with_the_next(spark
     assert rows_of(table.read()) == [(1, "once")]
 
 
-def test_last_write_wins_in_an_upsert_table_across_a_rewrite(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CHANGE_EDITIONS", 2)
-    table = UpsertTable(spark, str(tmp_path / "t"), PAIRS, ["key"])
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_last_write_wins_in_an_upsert_table_across_compactions(spark, tmp_path, monkeypatch, buckets):
+    monkeypatch.setattr(tables, "EDITIONS_PER_COMPACTION", 2)
+    table = UpsertTable(spark, str(tmp_path / "it's a table"), PAIRS, ["key"], buckets)
     expected = {}
     for step in range(5):
         changes = {0: f"step {step}", step + 1: None}
         table.upsert(frame(spark, PAIRS, list(changes.items())))
         expected |= changes
         assert rows_of(table.read()) == sorted(expected.items())
-    assert len(table.superseded()) == 3
+    assert len(table.superseded()) == 6
+
+
+def test_compaction_keeps_batches_and_marks_and_frees_what_it_supersedes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "EDITIONS_PER_COMPACTION", 3)
+    table = AppendTable(spark, str(tmp_path / "t"), PAIRS, ["key"])
+    table.append(frame(spark, PAIRS, [(1, None)]), followed=7)
+    for key in (2, 3, 4):
+        table.append(frame(spark, PAIRS, [(key, None)]))
+    assert (table.last_batch(), table.mark("followed")) == (4, 7)
+    assert rows_of(table.read_batches(after=2), "key") == [(3,), (4,)]
+    opened = {Path(path).parent.name for path in table.read().inputFiles()}
+    superseded = {Path(path).name for path in table.superseded()}
+    assert (len(opened), len(superseded), opened & superseded) == (2, 3, set())
+
+
+def test_a_read_after_an_upsert_shuffles_nothing(scattered, tmp_path):
+    table = UpsertTable(scattered, str(tmp_path / "t"), PAIRS, ["key"], buckets=3)
+    table.upsert(frame(scattered, PAIRS, [(key, "old") for key in range(20)]))
+    reopened = UpsertTable(scattered, table.path, PAIRS, ["key"], buckets=5)
+    reopened.upsert(frame(scattered, PAIRS, [(7, "new")]))
+    assert shuffled_subplans(table.read()) == []
+    assert rows_of(table.read()) == [(key, "new" if key == 7 else "old") for key in range(20)]
+
+
+def test_finding_the_latest_of_many_editions_takes_few_lookups(spark, tmp_path, monkeypatch):
+    (tmp_path / "_log").mkdir()
+    for number in range(1, 3001):
+        (tmp_path / "_log" / str(number)).write_text(f'{{"folder": "e{number}"}}')
+    lookups, has = [], Folder.has
+    monkeypatch.setattr(Folder, "has", lambda folder, name: lookups.append(name) or has(folder, name))
+    assert Editions(spark, str(tmp_path)).latest() == f"{tmp_path}/e3000"
+    assert len(lookups) < 30
+
+
+def test_of_two_writers_the_second_to_finish_fails(spark, tmp_path):
+    editions = Editions(spark, str(tmp_path))
+    with pytest.raises(FileExistsError), editions.publishing(), editions.publishing() as quicker:
+        pass
+    assert editions.latest() == quicker
 
 
 def test_a_failed_write_leaves_the_previous_state(spark, tmp_path):
