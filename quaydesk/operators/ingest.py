@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaydesk.functions.metrics import percent
 from quaydesk.functions.text import folder_key
 from quaydesk.operators.inbox import first_fetches
-from quaydesk.operators.keyed import first_by, lookup
+from quaydesk.operators.keyed import first_by, is_small, key_filter, lookup
 from quaydesk.operators.pages import (
     ITEM_KEY,
     LISTING,
@@ -16,6 +16,7 @@ from quaydesk.operators.pages import (
     count_entries,
     flatten_messages,
     page_entries,
+    standing_pages,
     well_formed,
 )
 
@@ -27,16 +28,47 @@ REQUEST_ORDER = ("requested_at", "request_id", *LISTING_ORDER)
 def union_folders(pages: DataFrame, wanted: DataFrame, keys: Sequence[str] = ("folder_id",)) -> DataFrame:
     """The entries of the ``wanted`` folders, each with its folder's columns, such as the name requested.
 
-    Pages are unpacked before the join, so that it never shuffles message bodies.
+    The pages of other folders are dropped before they are parsed, and no join shuffles a message body.
     """
-    entries = page_entries(pages).drop("is_read", "content_type", "content")
+    unused = ("is_read", "content_type", "content")
+    if is_small(wanted):
+        return page_entries(pages.join(wanted, list(keys))).drop(*unused)
+    entries = page_entries(pages.transform(key_filter(wanted, keys))).drop(*unused)
     return lookup(entries, wanted, keys, ITEM_KEY, "inner", profile=pages)
 
 
-def insert_new_emails(existing: DataFrame, entries: DataFrame, order: Sequence[str] = DAILY_ORDER) -> DataFrame:
-    """The first well-formed copy of each message whose ID is not in ``existing``."""
-    first_copies = first_by(flatten_messages(entries), ["email_id"], order)
-    return first_copies.join(existing.select("email_id"), "email_id", "left_anti")
+def first_copies(entries: DataFrame, order: Sequence[str] = DAILY_ORDER) -> DataFrame:
+    """The first well-formed copy of each message."""
+    return first_by(flatten_messages(entries), ["email_id"], order)
+
+
+def insert_new_emails(existing: DataFrame, entries: DataFrame) -> DataFrame:
+    """The first copy of each message whose ID is not in ``existing``."""
+    return first_copies(entries).join(existing.select("email_id"), "email_id", "left_anti")
+
+
+def complete_runs_only(entries: DataFrame, listings: DataFrame) -> DataFrame:
+    """The entries on the pages that a walk visits, in the mailboxes none of whose ``listings`` misses a page."""
+    run = Window.partitionBy("user_email", "run_date")
+    complete = listings.withColumn("broken", F.count("missing_page_no").over(run)).where("broken = 0")
+    pages = lookup(standing_pages(entries), complete, LISTING, ["page_no"], "inner", profile=entries)
+    visited = pages.where("page_no BETWEEN 0 AND last_page_no").select("page_id", "user_email")
+    return lookup(entries.drop("user_email"), visited, ["page_id"], ["item_pos"], "inner")
+
+
+def run_report(runs: DataFrame, listings: DataFrame, inserted: DataFrame) -> DataFrame:
+    """For each mailbox's run: whether it ``failed`` or ``loaded``, its broken listings and the messages it stored."""
+    run = ["user_email", "run_date"]
+    events = (
+        runs.selectExpr(*run, "0 AS broken", "0 AS inserted")
+        .union(listings.selectExpr(*run, "int(missing_page_no IS NOT NULL)", "0"))
+        .union(inserted.selectExpr(*run, "0", "1"))
+    )
+    return events.groupBy(*run).agg(
+        F.expr("if(sum(broken) > 0, 'failed', 'loaded') AS status"),
+        F.sum("broken").alias("broken_listings"),
+        F.sum("inserted").alias("inserted_emails"),
+    )
 
 
 def ingest_run_audit(existing: DataFrame, entries: DataFrame) -> DataFrame:

@@ -83,21 +83,35 @@ def response_seconds_before_and_after(emails: DataFrame) -> DataFrame:
     )
 
 
+def thread_heads(emails: DataFrame) -> DataFrame:
+    """One row per thread, with its first two messages as ``heads``. No other can ever matter to its response time."""
+    message = F.struct(*THREAD_ORDER, "from_email", "folder")
+    return first_two_in_thread(emails).groupBy("thread_id").agg(F.collect_list(message).alias("heads"))
+
+
 def upsert_responses(existing: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Merge fresh response times into stored ones, telling in ``change_kind`` what happened to each thread.
+    """The rows of the threads whose stored heads the ``fresh`` ones change, each with its ``change_kind``.
 
-    A new thread is inserted. A known one takes only the new seconds and keeps the sender and folder that it
-    was first written with, even a null sender. No thread is deleted.
+    A thread's first response is ``inserted``. After that it takes only new seconds, and keeps the sender and folder
+    that it was written with, even a null sender. A message that is offered again changes nothing.
     """
-    stored = existing.selectExpr("thread_id", "struct(from_email, folder, response_time_seconds) AS stored")
-    return stored.join(fresh, "thread_id", "full_outer").selectExpr(
-        "thread_id",
-        "if(stored IS NULL, from_email, stored.from_email) AS from_email",
-        "if(stored IS NULL, folder, stored.folder) AS folder",
-        "coalesce(response_time_seconds, stored.response_time_seconds) AS response_time_seconds",
-        """CASE WHEN stored IS NULL THEN 'inserted'
-                WHEN response_time_seconds != stored.response_time_seconds THEN 'updated'
-                ELSE 'unchanged' END AS change_kind""",
+    stored = existing.selectExpr("thread_id", "struct(heads, from_email, folder, response_time_seconds) AS stored")
+    heads = "slice(sort_array(array_union(heads, coalesce(stored.heads, array()))), 1, 2) AS heads"
+    seconds = elapsed_seconds(F.expr(f"heads[0].{RECEIVED}"), F.expr(f"get(heads, 1).{RECEIVED}"))
+    return (
+        fresh.join(stored.hint("merge"), "thread_id", "left")
+        .selectExpr("thread_id", "stored", heads)
+        .where("NOT heads <=> stored.heads")
+        .withColumn("response_time_seconds", seconds)
+        .selectExpr(
+            "thread_id",
+            "nvl2(stored.response_time_seconds, stored.from_email, heads[0].from_email) AS from_email",
+            "nvl2(stored.response_time_seconds, stored.folder, heads[0].folder) AS folder",
+            "response_time_seconds",
+            """CASE WHEN response_time_seconds <=> stored.response_time_seconds THEN 'unchanged'
+                    ELSE nvl2(stored.response_time_seconds, 'updated', 'inserted') END AS change_kind""",
+            "heads",
+        )
     )
 
 

@@ -1,11 +1,10 @@
 """Loading exported pages into the message table, daily or on request.
 
-Every write skips what is already stored, and the threads to refresh are read back from the message table.
-So a run that stopped at any point is finished by running it again.
+Every write skips what is already stored, and the response table records the last load that it includes. So a run
+that stopped at any point is finished by running it again, and its refresh by any later run.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,35 +13,60 @@ from pyspark.sql import functions as F
 from quaydesk.functions.times import utc_date
 from quaydesk.operators import ingest
 from quaydesk.operators.folders import folders_to_load, resolve_mailboxes
-from quaydesk.operators.keyed import keep_all, key_filter
-from quaydesk.operators.pages import LISTING, reject_bad_messages
-from quaydesk.plans.metrics import refresh_response_metrics
-from quaydesk.session import checkpointed, concurrently
-from quaydesk.sources.files import Folder
+from quaydesk.operators.pages import LISTING, listing_ends, reject_bad_messages
+from quaydesk.plans.metrics import refresh_stored_metrics
+from quaydesk.session import checkpointed, concurrently, stored
+from quaydesk.sources.page_files import damaged_lines, pages_of
 from quaydesk.sources.warehouse import Warehouse
 
-_SINCE = "-since-"
 
-
-def load_pages(warehouse: Warehouse, pages: DataFrame | None, resolved: DataFrame) -> DataFrame:
+def load_pages(
+    warehouse: Warehouse, pages: DataFrame | None, resolved: DataFrame, with_metrics: bool = False
+) -> DataFrame:
     """Store the unseen messages in the pages of the ``resolved`` folders, and return them.
 
     Broken pages and ill-formed items go to the rejects table and do not stop the load.
     """
     if pages is None:
         raise ValueError("There is no batch of pages to load.")
-    entries = checkpointed(ingest.union_folders(pages, folders_to_load(resolved)))
-    return _store(warehouse, entries, ingest.DAILY_ORDER)
+    entries = _unpack(warehouse, pages, folders_to_load(resolved))
+    return _store(warehouse, entries, entries, with_metrics=with_metrics)
 
 
 def run_daily_ingest(warehouse: Warehouse, pages: DataFrame, resolved: DataFrame, run_date: date) -> None:
-    """Load the pages of one run date, record the mailboxes that had to be left out, and refresh the metrics."""
-    _load_days(warehouse, pages.where(F.col("run_date") == run_date), resolved, run_date, run_date)
+    """Load whatever can be read of one run date and refresh the metrics.
+
+    The mailboxes that had to be left out are recorded, and so is every listing that lacks a page.
+    """
+    _load_days(warehouse, pages.where(F.col("run_date") == run_date), resolved, [run_date])
 
 
 def catch_up(warehouse: Warehouse, pages: DataFrame, resolved: DataFrame) -> None:
-    """Do the daily job for all run dates in ``pages`` at once. Left-out mailboxes are recorded under the last."""
-    _load_days(warehouse, pages, resolved, *pages.agg(F.min("run_date"), F.max("run_date")).first())
+    """Do the daily job for all run dates in ``pages`` at once."""
+    _load_days(warehouse, pages, resolved, [row.run_date for row in pages.select("run_date").distinct().collect()])
+
+
+def run_complete_ingest(
+    warehouse: Warehouse, pages: DataFrame, mailboxes: DataFrame, resolved: DataFrame, run_date: date
+) -> None:
+    """Like the daily job, but a mailbox with a listing that lacks a page stores nothing, and stops no other.
+
+    Each mailbox's outcome is kept in ``warehouse.ingest_runs``. Running the date again retries the mailboxes that
+    failed, and leaves those that loaded as they are.
+    """
+    loaded = warehouse.ingest_runs.read().where((F.col("run_date") == run_date) & (F.col("status") == "loaded"))
+    left_out = resolved.where("NOT mailbox_ok").select("user_email").union(loaded.select("user_email"))
+    runs = _on_days(mailboxes.join(left_out, "user_email", "left_anti"), [run_date])
+    due = stored(resolved.join(left_out, "user_email", "left_anti"), "folders")
+    entries = _unpack(warehouse, pages.where(F.col("run_date") == run_date), folders_to_load(due))
+    owners = due.select("folder_id", "user_email").distinct()
+    listings = stored(listing_ends(entries, _on_days(due, [run_date])).join(owners, "folder_id"), "listings")
+    inserted, _ = concurrently(
+        warehouse.spark,
+        lambda: _store(warehouse, entries, checkpointed(ingest.complete_runs_only(entries, listings))),
+        lambda: _record_faults(warehouse, listings, resolved, [run_date]),
+    )
+    warehouse.ingest_runs.upsert(ingest.run_report(runs, listings, inserted))
 
 
 def serve_requests(
@@ -53,65 +77,63 @@ def serve_requests(
     A request reads the pages exported on its UTC date. One that cannot be served only gets a status.
     """
     dated = requests.withColumn("run_date", utc_date("requested_at"))
-    resolved = checkpointed(resolve_mailboxes(dated, mailboxes, folders))
+    resolved = stored(resolve_mailboxes(dated, mailboxes, folders), "requests")
     first_day, last_day = resolved.agg(F.min("run_date"), F.max("run_date")).first()
     those_days = pages.where(F.col("run_date").between(first_day, last_day))
-    # Requests may name only a few mailboxes, so the other folders' pages are dropped before they are parsed.
-    listed = those_days.transform(key_filter(resolved, LISTING))
-    entries = checkpointed(ingest.union_folders(listed, ingest.first_requests(resolved), LISTING))
-    with loading(warehouse, first_day):
-        inserted = _store(warehouse, entries, ingest.REQUEST_ORDER)
-    return ingest.request_report(resolved, entries, inserted)
+    entries = _unpack(warehouse, those_days, ingest.first_requests(resolved), LISTING)
+    return ingest.request_report(resolved, entries, _store(warehouse, entries, entries, ingest.REQUEST_ORDER))
 
 
-def import_messages(warehouse: Warehouse, emails: DataFrame) -> None:
-    """Add the unseen rows of an existing message table, and refresh the response times of all threads."""
-    with loading(warehouse, date.min):
-        warehouse.messages.insert_new(emails)
+def quarantine_damaged_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Store the export lines that do not say which page they held, and return the pages of the others."""
+    warehouse.damaged_lines.insert_new(damaged_lines(lines))
+    return pages_of(lines)
 
 
-@contextmanager
-def loading(warehouse: Warehouse, first_day: date | None) -> Iterator[None]:
-    """Wrap a load of the run dates from ``first_day`` on, and refresh its threads once it has succeeded.
+def _load_days(warehouse: Warehouse, pages: DataFrame, resolved: DataFrame, days: list[date]) -> None:
+    entries = _unpack(warehouse, pages, folders_to_load(resolved))
+    expected = _on_days(resolved.where("mailbox_ok"), days)
+    concurrently(
+        warehouse.spark,
+        lambda: _store(warehouse, entries, entries),
+        lambda: _record_faults(warehouse, listing_ends(entries, expected), resolved, days),
+    )
 
-    The load is noted before it writes. If it stops ahead of its refresh and is never run again, the next load
-    finds the note and refreshes those threads too.
-    """
-    warehouse.ensure_tables()
-    loads = warehouse.editions("loads")
-    unfinished = [date.fromisoformat(name.partition(_SINCE)[2]) for name in loads.abandoned()]
-    since = min([first_day or date.max, *unfinished])
-    with loads.publishing(f"{_SINCE}{since}") as note:
-        Folder(warehouse.spark, note).create()
-        yield
-        refresh_stored_metrics(warehouse, since)
 
+def _on_days(rows: DataFrame, days: list[date]) -> DataFrame:
+    return rows.withColumn("run_date", F.explode(F.lit(days).cast("array<date>")))
 
-def refresh_stored_metrics(warehouse: Warehouse, loaded_since: date = date.min) -> None:
-    """Refresh the response times of the threads with mail loaded on or after a date, by default of all threads."""
-    emails, keep = warehouse.messages.read(), keep_all
-    if loaded_since > date.min and warehouse.responses.is_written():
-        keep = key_filter(emails.where(F.col("loaded_on") >= loaded_since), ["thread_id"])
-    refresh_response_metrics(warehouse.responses, keep(emails), keep)
 
+def _record_faults(warehouse: Warehouse, listings: DataFrame, resolved: DataFrame, days: list[date]) -> None:
+    warehouse.listings.upsert(listings)
+    warehouse.mailbox_errors.upsert(_on_days(resolved.where("status != 'resolved'"), days))
 
-def _load_days(
-    warehouse: Warehouse, pages: DataFrame, resolved: DataFrame, first_day: date | None, last_day: date | None
-) -> None:
-    that_day = F.col("run_date") == last_day
-    errors = resolved.where("status != 'resolved'").withColumn("run_date", F.lit(last_day).cast("date"))
-    with loading(warehouse, first_day):
-        concurrently(
-            warehouse.spark,
-            lambda: warehouse.mailbox_errors.insert_new(errors.where("run_date IS NOT NULL"), among=that_day),
-            lambda: load_pages(warehouse, pages, resolved),
-        )
 
+def _unpack(
+    warehouse: Warehouse, pages: DataFrame, wanted: DataFrame, keys: Sequence[str] = ("folder_id",)
+) -> DataFrame:
+    """Parse the wanted pages once, while the tables are made ready for them."""
+    warehouse.ensure_tables()
+    entries, _ = concurrently(
+        warehouse.spark, lambda: checkpointed(ingest.union_folders(pages, wanted, keys)), warehouse.messages.index_ids
+    )
+    return entries
+
+
+def _store(
+    warehouse: Warehouse,
+    entries: DataFrame,
+    offered: DataFrame,
+    order: Sequence[str] = ingest.DAILY_ORDER,
+    with_metrics: bool = True,
+) -> DataFrame:
+    """Quarantine the bad ones of ``entries``, and append and return the unseen messages of those ``offered``."""
 
-def _store(warehouse: Warehouse, entries: DataFrame, order: Sequence[str]) -> DataFrame:
     def append_unseen() -> DataFrame:
-        unseen = checkpointed(ingest.insert_new_emails(warehouse.messages.read_around(entries), entries, order))
+        unseen = warehouse.messages.unseen(ingest.first_copies(offered, order), offered)
         warehouse.messages.append(unseen)
+        if with_metrics:
+            refresh_stored_metrics(warehouse)
         return unseen
 
     def quarantine() -> None:

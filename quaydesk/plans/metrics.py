@@ -2,15 +2,21 @@
 
 from pyspark.sql import DataFrame
 
-from quaydesk.operators.keyed import KeyFilter, keep_all
-from quaydesk.operators.threads import thread_response_times, upsert_responses
-from quaydesk.sources.tables import UpsertTable
+from quaydesk.operators.threads import thread_heads, upsert_responses
+from quaydesk.sources.warehouse import ResponseTable, Warehouse
 
 
-def refresh_response_metrics(responses: UpsertTable, emails: DataFrame, keep: KeyFilter = keep_all) -> None:
-    """Upsert the response times of ``emails``, writing only the threads that change.
+def refresh_response_metrics(responses: ResponseTable, emails: DataFrame, **marks: int) -> None:
+    """Take the distinct messages ``emails`` into account, be they new or not, and write the threads that change.
 
-    ``keep`` spares reading the stored rows of other threads, so it must keep every thread of ``emails``.
+    Only their threads' first two messages are shuffled, and neither the table nor any other mail.
     """
-    merged = upsert_responses(responses.read(keep), thread_response_times(emails))
-    responses.upsert(merged.where("change_kind != 'unchanged'"))
+    fresh = responses.aligned(thread_heads(emails))
+    responses.upsert(upsert_responses(responses.read_around(emails), fresh), **marks)
+
+
+def refresh_stored_metrics(warehouse: Warehouse) -> None:
+    """Refresh the response times from every load since the last refresh that finished, whichever job stored it."""
+    refreshed, loaded = warehouse.responses.mark("load"), warehouse.messages.last_batch()
+    if refreshed < loaded:
+        refresh_response_metrics(warehouse.responses, warehouse.messages.read_batches(after=refreshed), load=loaded)

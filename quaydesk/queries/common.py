@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quaydesk.operators.folders import resolve_folders
 from quaydesk.operators.inbox import project_inbox
 from quaydesk.operators.sheet import LiveSheet, Sheet
+from quaydesk.session import stored
 from quaydesk.sources.inputs import read_input, use_all_cores
 from quaydesk.sources.warehouse import Warehouse
 
@@ -31,7 +32,8 @@ def read_live_sheet(spark: SparkSession, data_dir: str) -> LiveSheet:
 
 def resolved_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mailboxes' folder lists, checked against their trees."""
-    return resolve_folders(read_input(spark, data_dir, "mailboxes"), read_input(spark, data_dir, "mail_folders"))
+    mailboxes, folders = read_input(spark, data_dir, "mailboxes"), read_input(spark, data_dir, "mail_folders")
+    return stored(resolve_folders(mailboxes, folders), "folders")
 
 
 def seeded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

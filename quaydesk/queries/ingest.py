@@ -1,14 +1,17 @@
 """Queries that read, check and load the exported pages."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quaydesk.operators import folder_tree, folders, ingest, pages
 from quaydesk.operators.selection import newest_first
 from quaydesk.operators.threads import join_responses
-from quaydesk.plans.ingest import load_pages, refresh_stored_metrics, run_daily_ingest, serve_requests
+from quaydesk.plans.ingest import load_pages, run_complete_ingest, run_daily_ingest, serve_requests
+from quaydesk.plans.metrics import refresh_stored_metrics
 from quaydesk.queries.common import read_inbox, read_pages, resolved_folders, seeded_warehouse
 from quaydesk.schemas import MESSAGE_COLUMNS
-from quaydesk.session import checkpointed, new_folder
+from quaydesk.session import checkpointed, concurrently, new_folder
 from quaydesk.sources.inputs import read_input, use_all_cores
 from quaydesk.sources.page_files import read_page_files, write_page_files
 from quaydesk.sources.warehouse import Warehouse
@@ -74,8 +77,10 @@ def insert_new_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     A stored message is never replaced. Among new copies the earliest run wins, then the folder listed first, then
     the place in its listing.
     """
-    warehouse = seeded_warehouse(spark, data_dir)
-    appended = load_pages(warehouse, read_pages(spark, data_dir), resolved_folders(spark, data_dir))
+    warehouse, resolved = concurrently(
+        spark, lambda: seeded_warehouse(spark, data_dir), lambda: resolved_folders(spark, data_dir)
+    )
+    appended = load_pages(warehouse, read_pages(spark, data_dir), resolved)
     return appended.select(*MESSAGE_COLUMNS, *pages.ITEM_KEY)
 
 
@@ -85,17 +90,24 @@ def daily_mail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     The warehouse starts from ``email_group``. A mailbox with a folder name that does not resolve is left out. The
     metric columns are null for a message whose thread has no response.
     """
-    warehouse = seeded_warehouse(spark, data_dir)
-    refresh_stored_metrics(warehouse)
-    exported = read_input(spark, data_dir, "message_pages")
-    run_dates = sorted(row.run_date for row in exported.select("run_date").distinct().collect())
-    spread = use_all_cores(exported, slices=len(run_dates))
-    resolved = checkpointed(resolved_folders(spark, data_dir))
+    warehouse, exported, resolved, run_dates = _backfill(spark, data_dir)
     for run_date in run_dates:
-        run_daily_ingest(warehouse, spread, resolved, run_date)
+        run_daily_ingest(warehouse, exported, resolved, run_date)
     return join_responses(warehouse.scan_emails(), warehouse.scan_responses(), "left")
 
 
+def ingest_complete_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each mailbox's export of each date whole or not at all, and return what every such run did.
+
+    A run has ``failed`` if one of its folders lacks a page, even the first. It then stores nothing, and its mail is
+    left to a later run.
+    """
+    warehouse, exported, resolved, run_dates = _backfill(spark, data_dir)
+    for run_date in run_dates:
+        run_complete_ingest(warehouse, exported, read_input(spark, data_dir, "mailboxes"), resolved, run_date)
+    return warehouse.ingest_runs.read()
+
+
 def requested_mail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the on-demand ingest requests, and return what each one read, rejected and stored.
 
@@ -148,5 +160,23 @@ def scan_emails(spark: SparkSession, data_dir: str, folder: str | None = "Suppor
     return newest_first(seeded_warehouse(spark, data_dir).scan_emails(folder))
 
 
+def _backfill(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame, DataFrame, list[date]]:
+    """A warehouse with the history and its metrics, the pages, the checked folder lists and the run dates."""
+
+    def with_history() -> Warehouse:
+        warehouse = seeded_warehouse(spark, data_dir)
+        refresh_stored_metrics(warehouse)
+        return warehouse
+
+    exported = read_input(spark, data_dir, "message_pages")
+    warehouse, resolved, run_dates = concurrently(
+        spark,
+        with_history,
+        lambda: resolved_folders(spark, data_dir),
+        lambda: sorted(row.run_date for row in exported.select("run_date").distinct().collect()),
+    )
+    return warehouse, use_all_cores(exported, slices=len(run_dates)), resolved, run_dates
+
+
 def _configured_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.union_folders(read_pages(spark, data_dir), folders.folders_to_load(resolved_folders(spark, data_dir)))

@@ -86,6 +86,37 @@ DAILY_MAIL_INGEST = f"""
     LEFT JOIN {responses("stored")} latest USING (thread_id)
 """
 
+INGEST_COMPLETE_LISTINGS = f"""
+    WITH RECURSIVE standing AS (
+        SELECT run_date, folder_id, page_no, page_id, coalesce(doc ->> '$."@odata.nextLink"', '') != '' AS linked
+        FROM {PAGES} WHERE readable OR NOT json_exists(doc, '$.error')
+        QUALIFY row_number() OVER (PARTITION BY run_date, folder_id, page_no ORDER BY page_id DESC) = 1
+    ), visited AS (
+        SELECT * FROM standing WHERE page_no = 0
+        UNION ALL
+        SELECT s.* FROM visited v JOIN standing s USING (run_date, folder_id)
+        WHERE v.linked AND s.page_no = v.page_no + 1
+    ), resolved AS MATERIALIZED {RESOLVED_FOLDERS},
+    runs AS (
+        SELECT user_email, run_date,
+               (SELECT count(DISTINCT r.folder_id) FROM resolved r WHERE r.user_email = m.user_email AND NOT EXISTS (
+                    SELECT 1 FROM visited v WHERE v.folder_id = r.folder_id AND v.run_date = d.run_date AND NOT linked
+               )) AS broken_listings
+        FROM mailboxes m, (SELECT DISTINCT run_date FROM message_pages) d
+        WHERE user_email NOT IN (SELECT user_email FROM resolved WHERE NOT mailbox_ok)
+    ), winners AS (
+        SELECT runs.user_email, runs.run_date, email_id
+        FROM {ITEMS} i JOIN resolved r USING (folder_id)
+        JOIN runs ON runs.user_email = r.user_email AND runs.run_date = i.run_date
+        WHERE broken_listings = 0 AND well_formed AND page_id IN (SELECT page_id FROM visited)
+          AND email_id NOT IN (SELECT email_id FROM email_group)
+        QUALIFY row_number() OVER (PARTITION BY email_id ORDER BY i.run_date, folder_pos, page_no, page_id, item_pos) = 1
+    )
+    SELECT user_email, run_date, if(broken_listings > 0, 'failed', 'loaded') AS status, broken_listings,
+           count(email_id) AS inserted_emails
+    FROM runs LEFT JOIN winners USING (user_email, run_date) GROUP BY ALL
+"""
+
 REQUESTED_MAIL_INGEST = f"""
     WITH requests AS (
         SELECT request_id, requested_at, {utc_date("requested_at")} AS run_date, folder_id, status

@@ -35,9 +35,9 @@ def refresh_response_metrics(spark: SparkSession, data_dir: str, first_refresh:
     emails = read_input(spark, data_dir, "email_group")
     responses = Warehouse.scratch(spark).responses
     metrics.refresh_response_metrics(responses, emails.where(F.col("loaded_on") <= first_refresh))
-    before = responses.read()
+    before = responses.last_batch()
     metrics.refresh_response_metrics(responses, emails)
-    return threads.upsert_responses(before, responses.read())
+    return responses.read_changes(after=before)
 
 
 def thread_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,12 @@ was cut off is still a valid line.
 from pyspark.sql import DataFrame, SparkSession
 
 from quaydesk import schemas
+from quaydesk.functions.payloads import STRICT_JSON
 
-# The JSON reader takes any text over 20 million characters for damage, and a page of long bodies can be longer.
-JSON_OPTIONS = {"mode": "PERMISSIVE", "maxStringLen": 2**31 - 1}
+# A line that cannot be read is kept as text in this column.
+DAMAGED_LINE = "damaged_line"
+EXPORT_LINES = f"{schemas.PAGES}, {DAMAGED_LINE} string"
+JSON_OPTIONS = STRICT_JSON | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": DAMAGED_LINE}
 
 
 def write_page_files(pages: DataFrame, path: str) -> None:
@@ -17,6 +20,33 @@ def write_page_files(pages: DataFrame, path: str) -> None:
     pages.write.mode("append").json(path)
 
 
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of an export folder, damaged or not."""
+    return with_file_names(spark.read.schema(EXPORT_LINES).options(**JSON_OPTIONS).json(path))
+
+
+def with_file_names(lines: DataFrame) -> DataFrame:
+    """Add the ``export_file`` to a scan or a stream of files."""
+    return lines.selectExpr("*", "_metadata.file_path AS export_file")
+
+
+def pages_of(lines: DataFrame) -> DataFrame:
+    """The lines that say which page they hold."""
+    return lines.where("page_id IS NOT NULL").drop(DAMAGED_LINE, "export_file")
+
+
+def damaged_lines(lines: DataFrame) -> DataFrame:
+    """The other lines, once each, with the ``reason``: ``bad_json`` or ``missing_page_id``."""
+    text = f"coalesce({DAMAGED_LINE}, to_json(struct(run_date, user_email, folder_id, page_no, page_json)))"
+    damaged = lines.where("page_id IS NULL").selectExpr(
+        f"sha2(concat(export_file, {text}), 256) AS line_key",
+        "export_file",
+        f"nvl2({DAMAGED_LINE}, 'bad_json', 'missing_page_id') AS reason",
+        f"{text} AS {DAMAGED_LINE}",
+    )
+    return damaged.dropDuplicates(["line_key"])
+
+
 def read_page_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export folder. A damaged line that no longer says which page it held is passed over."""
-    return spark.read.schema(schemas.PAGES).options(**JSON_OPTIONS).json(path).where("page_id IS NOT NULL")
+    """The pages in an export folder."""
+    return pages_of(read_export_lines(spark, path))

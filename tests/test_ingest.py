@@ -8,13 +8,25 @@ from quaydesk import schemas
 from quaydesk.operators import keyed
 from quaydesk.operators import pages as page_operators
 from quaydesk.operators.folder_tree import folder_tree_coverage
-from quaydesk.operators.folders import resolve_folders
+from quaydesk.operators.folders import folders_to_load, resolve_folders
+from quaydesk.operators.ingest import union_folders
 from quaydesk.plans.dashboard import run_morning_report
-from quaydesk.plans.ingest import catch_up, load_pages, refresh_stored_metrics, run_daily_ingest, serve_requests
+from quaydesk.plans.ingest import (
+    catch_up,
+    load_pages,
+    quarantine_damaged_lines,
+    run_complete_ingest,
+    run_daily_ingest,
+    serve_requests,
+)
+from quaydesk.plans.metrics import refresh_stored_metrics
 from quaydesk.queries import ingest, ingest_sql
-from quaydesk.sources.page_files import read_page_files, write_page_files
+from quaydesk.session import stored
+from quaydesk.sources.page_files import read_export_lines, read_page_files, write_page_files
+from quaydesk.sources.tables import Table
+from quaydesk.sources.warehouse import Warehouse
 from tests.building import RUN_DATE, frame, item, page, stored_email, utc
-from tests.comparing import assert_same, rows_of, run_sql
+from tests.comparing import assert_same, rows_of, run_sql, shuffled_columns, shuffled_subplans
 
 DESK = "desk@x.example"
 FOLDERS = [
@@ -88,7 +100,6 @@ def test_the_next_day_makes_up_for_a_refresh_that_never_happened(filled, pages,
     assert rows_of(filled.scan_responses(), "response_time_seconds") == [(3600.0,)]
     run_daily_ingest(filled, pages, resolved, date(2024, 4, 3))
     assert rows_of(filled.scan_responses(), "response_time_seconds") == [(300.0,)]
-    assert filled.editions("loads").abandoned() == []
 
 
 def test_catching_up_records_the_mailboxes_that_it_leaves_out(filled, pages, resolved):
@@ -97,10 +108,53 @@ def test_catching_up_records_the_mailboxes_that_it_leaves_out(filled, pages, res
     assert_day_is_loaded(filled)
 
 
-def test_a_load_too_large_to_broadcast_gives_the_same_tables(filled, pages, resolved, monkeypatch):
-    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 0)
-    run_daily_ingest(filled, pages, resolved, RUN_DATE)
-    assert_day_is_loaded(filled)
+@pytest.mark.parametrize("filtered_keys", [0, keyed.MAX_BROADCAST_KEYS])
+def test_lagging_metrics_catch_up_whatever_the_size_of_a_load(scattered, filled, resolved, monkeypatch, filtered_keys):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", filtered_keys)
+    earlier = [item(f"m{n}", f"2024-03-30T10:0{n}:00Z", conversationId="lagging") for n in range(2)]
+    load_pages(filled, frame(scattered, schemas.PAGES, [page(9, earlier, run_date=date(2024, 4, 1))]), resolved)
+    run_daily_ingest(filled, frame(scattered, schemas.PAGES, PAGES), resolved, RUN_DATE)
+    assert rows_of(filled.scan_responses(), "thread_id", "response_time_seconds") == [("lagging", 60), ("t", 300)]
+    assert filled.scan_emails().count() == 6
+
+
+def test_a_load_shuffles_no_stored_history(scattered, tmp_path, pages, resolved, monkeypatch):
+    warehouse, written, add = Warehouse(scattered, str(tmp_path), buckets=3), {}, Table._add
+    run_daily_ingest(warehouse, pages, resolved, RUN_DATE)
+
+    def watched_add(table, rows, *options):
+        written[table] = rows
+        add(table, rows, *options)
+
+    monkeypatch.setattr(Table, "_add", watched_add)
+    run_daily_ingest(warehouse, pages, resolved, date(2024, 4, 3))
+    for table in (warehouse.messages, warehouse.responses, warehouse.rejects):
+        assert any("/edition=" in path for path in written[table].inputFiles())
+        assert not any("spark_catalog" in subplan for subplan in shuffled_subplans(written[table]))
+    [message_file] = (path for path in written[warehouse.responses].inputFiles() if "/email_group/" in path)
+    assert "edition=0000000002" in message_file
+
+
+def test_the_daily_job_records_the_listings_that_lack_a_page(spark, warehouse, resolved):
+    pages = frame(spark, schemas.PAGES, [page(1, [item("a")], linked=True), page(2, [item("b")], page_no=2)])
+    run_daily_ingest(warehouse, pages, resolved, RUN_DATE)
+    assert rows_of(warehouse.broken_listings()) == [(RUN_DATE, "inbox", 1), (RUN_DATE, "support", 0)]
+    assert rows_of(warehouse.scan_emails(), "email_id") == [("a",), ("b",)]
+
+
+def test_an_all_or_nothing_run_fails_until_its_pages_arrive(spark, warehouse, resolved):
+    def run(pages):
+        mailboxes = frame(spark, schemas.MAILBOXES, [*MAILBOXES, ("idle@x.example", None, "[]")])
+        run_complete_ingest(warehouse, frame(spark, schemas.PAGES, pages), mailboxes, resolved, RUN_DATE)
+        desk, idle = rows_of(warehouse.ingest_runs.read())
+        assert idle == ("idle@x.example", RUN_DATE, "loaded", 0, 0)
+        return desk[2:], rows_of(warehouse.broken_listings()), rows_of(warehouse.scan_emails(), "email_id")
+
+    first = [page(1, [item("retried")]), page(2, [item("a")], linked=True), page(3, "{}", "support")]
+    assert run(first) == (("failed", 1, 0), [(RUN_DATE, "inbox", 1)], [])
+    rest = [page(4, [item("b")], page_no=1), page(5, [item("beyond the end")], page_no=2)]
+    for _ in range(2):
+        assert run(first + rest) == (("loaded", 0, 2), [], [("a",), ("b",)])
 
 
 def test_a_missing_batch_is_an_error(warehouse, resolved):
@@ -130,18 +184,41 @@ def test_a_repeated_request_stores_nothing_twice(spark, filled, pages):
     assert rows_of(filled.scan_responses(), "response_time_seconds") == [(300.0,)]
 
 
-def test_a_damaged_export_line_does_not_stop_the_read(spark, pages, tmp_path):
-    write_page_files(pages, str(tmp_path))
-    # A made-up file that was cut off in its first line.
-    (tmp_path / "cut.json").write_text('{"page_')
-    assert_same(read_page_files(spark, str(tmp_path)), pages)
+def test_a_damaged_export_line_is_set_aside_once_and_does_not_stop_the_read(spark, warehouse, pages, tmp_path):
+    export = tmp_path / "export"
+    write_page_files(pages, str(export))
+    # A made-up file with a line that lacks its ID and one that was cut off.
+    (export / "cut.json").write_text('{"page_no":3}\n{"page_')
+    for _ in range(2):
+        assert_same(quarantine_damaged_lines(warehouse, read_export_lines(spark, str(export))), pages)
+    damaged = rows_of(warehouse.damaged_lines.read(), "reason", "damaged_line")
+    assert damaged == [("bad_json", '{"page_'), ("missing_page_id", '{"page_no":3}')]
+
+
+def test_a_huge_body_and_repeated_members_load_on_any_session(default_session, tmp_path):
+    huge = page(1, [item("huge", body={"content": "x" * 25_000_000}), item("neighbour", subject=None)])
+    repeating = page(2, '{"value": [{"id": "a", "id": "b", "receivedDateTime": "2024-04-01T10:00:00Z"}], "x": 1, "x": 2}')
+    write_page_files(frame(default_session, schemas.PAGES, [huge, repeating]), str(tmp_path))
+    entries = page_operators.page_entries(read_page_files(default_session, str(tmp_path)))
+    assert rows_of(entries.selectExpr("email_id", "subject", "length(content)", "reason")) == [
+        ("b", "", None, None),
+        ("huge", "", 25_000_000, None),
+        ("neighbour", None, None, None),
+    ]
+
+
+@pytest.mark.parametrize("session", ["spark", "scattered"])
+def test_other_folders_are_dropped_before_the_parse_and_no_page_is_shuffled(request, session, pages, resolved):
+    request.getfixturevalue(session)
+    entries = union_folders(stored(pages, "pages"), folders_to_load(stored(resolved, "folders")))
+    plan = entries._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan[plan.rindex("from_json") :]
+    assert not {"page_json", "content"} & set().union(*shuffled_columns(entries))
 
 
-def test_a_page_of_very_long_bodies_is_read_whole(spark, tmp_path):
-    items = [item(f"m{n}", body={"content": "x" * 2_500_000}) for n in range(10)]
-    write_page_files(frame(spark, schemas.PAGES, [page(1, items)]), str(tmp_path))
-    entries = page_operators.page_entries(read_page_files(spark, str(tmp_path)))
-    assert rows_of(entries.selectExpr("length(content)")) == [(2_500_000,)] * 10
+def test_repeated_pages_are_recognised_by_their_place_alone(pages):
+    [shuffle] = shuffled_subplans(page_operators.delivered_messages(page_operators.page_entries(pages)))
+    assert "content" not in shuffle.splitlines()[0]
 
 
 def test_listings_are_walked_across_stretches(spark, awkward_dir, monkeypatch):
