@@ -47,6 +47,20 @@ def read_receipts(calls: DataFrame) -> DataFrame:
     return calls.where(IS_ACCEPTED_FLAG).groupBy("email_id").agg(F.min("called_at").alias("flagged_at"))
 
 
+def send_outcomes(calls: DataFrame) -> DataFrame:
+    """For each message that a send was tried for: the tries, the last one's status, and when one was accepted."""
+    return (
+        calls.where("call_kind = 'send'")
+        .distinct()
+        .groupBy("email_id")
+        .agg(
+            F.expr("count(*) AS sends"),
+            F.expr("max(struct(called_at, call_id, status_code)).status_code AS last_status_code"),
+            F.expr(f"min(called_at) FILTER (WHERE {IS_ACCEPTED_SEND}) AS accepted_at"),
+        )
+    )
+
+
 def next_steps(queue: DataFrame, calls: DataFrame) -> DataFrame:
     """What is left to do for each queued message: ``done``, ``flag_only`` or ``send_and_flag``."""
     return queue.join(calls_per_message(calls), "email_id", "left").selectExpr(

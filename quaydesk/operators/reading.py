@@ -17,12 +17,24 @@ from quaydesk.functions.text import trimmed
 
 Step = Callable[[DataFrame, Column], DataFrame]
 
+_RULES = {"_rule_domain": keyword_domain, "_rule_entity": first_entity}
+
 
 def expression_step(function: Callable[[Column], Column]) -> Step:
     """A step that answers with a column expression."""
     return lambda rows, question: rows.withColumn("answer", function(question))
 
 
+def with_rule_readings(fetches: DataFrame) -> DataFrame:
+    """Add what the built-in rules make of each body, so that a later shuffle for them need not carry the body."""
+    return fetches.withColumns({name: rule(F.col("body")) for name, rule in _RULES.items()})
+
+
+def rule_step(name: str) -> Step:
+    """A step that answers by a built-in rule, taking its earlier reading if the rows have one."""
+    return lambda rows, body: rows.withColumn("answer", F.col(name) if name in rows.columns else _RULES[name](body))
+
+
 def batch_step(function: Callable[[pd.Series | pd.DataFrame], Sequence[str | None]]) -> Step:
     """A step that calls ``function`` on the executors, with one Arrow batch of questions at a time.
 
@@ -54,8 +66,8 @@ def template_step(rows: DataFrame, cells: Column) -> DataFrame:
 class Reader:
     """The steps of one triage run. Any that is omitted is the built-in rule."""
 
-    classifier: Step = expression_step(keyword_domain)
-    extractor: Step = expression_step(first_entity)
+    classifier: Step = rule_step("_rule_domain")
+    extractor: Step = rule_step("_rule_entity")
     writer: Step = template_step
 
     @classmethod

@@ -4,13 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaydesk.functions.payloads import outgoing_payload, outgoing_subject
-from quaydesk.operators.reading import Reader, classify_messages, compose_replies, extract_entities, gate_domains
+from quaydesk.operators.inbox import unread_queue
+from quaydesk.operators.reading import (
+    Reader,
+    classify_messages,
+    compose_replies,
+    extract_entities,
+    gate_domains,
+    with_rule_readings,
+)
 from quaydesk.operators.settings import Settings, SettingsLog
 from quaydesk.operators.sheet import LiveSheet, Sheet
 from quaydesk.session import checkpointed
 
 FORWARD_REASONS = ("domain_not_allowed", "no_entity", "entity_not_found")
 
+_ASSESSED = (
+    *("email_id", "user_email", "from_email", "fetched_at", "received_at"),
+    *("update_id", "forward_to", "domain", "is_allowed", "entity_id"),
+)
+
+
+def routing_queue(inbox: DataFrame) -> DataFrame:
+    """The unread queue, on which the built-in rules can decide without shuffling a body."""
+    return unread_queue(with_rule_readings(inbox))
+
 
 def with_outcome(looked_up: DataFrame) -> DataFrame:
     """Add ``reason`` and ``outcome``, given ``is_allowed``, ``entity_id`` and the ``row_pos`` that it found."""
@@ -24,26 +42,35 @@ def with_outcome(looked_up: DataFrame) -> DataFrame:
     return looked_up.withColumn("reason", F.expr(reason)).withColumn("outcome", F.expr(outcome))
 
 
-def route_messages(
+def decide_routes(
     queue: DataFrame,
     sheet: Sheet | LiveSheet,
     settings: Settings | SettingsLog = Settings(),
     reader: Reader = Reader(),
 ) -> DataFrame:
-    """Decide on each queued message, and word the message that goes out for it.
+    """Decide on each queued message: its ``outcome``, ``reason``, ``recipient`` and any ``reply``, without its text.
 
-    A message of an allowed domain whose shipment is in the sheet gets a reply. Any other is forwarded as it
-    is. The reader's answers are checkpointed, so it is asked once however often the lookup reads them.
+    A message of an allowed domain whose shipment is in the sheet gets a reply. Any other is forwarded. The
+    reader's answers are checkpointed, so it is asked once however often the lookup reads them.
     """
     gated = gate_domains(classify_messages(settings.attach(queue), reader))
-    assessed = checkpointed(
-        extract_entities(gated, reader).drop("fetch_id", "thread_id", "content_type", "is_read", "allowed_domains")
-    )
+    assessed = checkpointed(extract_entities(gated, reader).select(*_ASSESSED))
     found = sheet.lookup_entities(assessed, lambda rows: compose_replies(rows, reader))
+    recipient = F.expr("if(outcome = 'automated', from_email, forward_to)")
+    return with_outcome(found).withColumn("recipient", recipient)
+
+
+def route_messages(
+    queue: DataFrame,
+    sheet: Sheet | LiveSheet,
+    settings: Settings | SettingsLog = Settings(),
+    reader: Reader = Reader(),
+) -> DataFrame:
+    """Add to ``decide_routes`` the message that goes out. The texts join last, as the queue partitions them."""
     automated = F.col("outcome") == "automated"
-    return with_outcome(found).withColumns(
+    texts = queue.select("email_id", "subject", "body")
+    return texts.join(decide_routes(queue, sheet, settings, reader).hint("merge"), "email_id").withColumns(
         {
-            "recipient": F.when(automated, F.col("from_email")).otherwise(F.col("forward_to")),
             "out_subject": outgoing_subject(automated, "subject"),
             "out_body": F.when(automated, F.col("reply")).otherwise(F.col("body")),
         }

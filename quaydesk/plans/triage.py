@@ -1,22 +1,23 @@
 """Triage runs.
 
-A run first stores its decisions. The outbox, the read receipts and the counts are then derived from the
-*stored* decisions, so they agree even if a model would answer differently when asked again. Publishing the
-counts ends the run. Until then a restart continues under the same ``run_no`` and adds only what is missing.
+A run first stores its decisions, all or none. The outbox, the read receipts and the counts are then derived from
+the *stored* decisions, so they agree even if a model would answer differently when asked again. Each of those
+tables records the last run that it includes, and a run that stopped is finished before any new mail is taken.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaydesk.operators import calls as call_log
-from quaydesk.operators.inbox import answerable, limit_unread, mark_read, senderless, unread_queue
+from quaydesk.operators.inbox import answerable, limit_unread, mark_read, senderless
 from quaydesk.operators.keyed import key_filter
 from quaydesk.operators.reading import Reader
-from quaydesk.operators.routing import outgoing_messages, route_messages
+from quaydesk.operators.routing import outgoing_messages, route_messages, routing_queue
 from quaydesk.operators.settings import Settings, SettingsLog
 from quaydesk.operators.sheet import LiveSheet, Sheet
 from quaydesk.operators.triage_stats import triage_snapshot
-from quaydesk.session import checkpointed, concurrently
+from quaydesk.session import checkpointed, concurrently, stored_at
+from quaydesk.sources.tables import BATCH
 from quaydesk.sources.warehouse import Warehouse
 
 
@@ -27,19 +28,22 @@ def run_triage(
     settings: Settings | SettingsLog = Settings(),
     reader: Reader = Reader(),
     max_messages: int | None = None,
+    await_sends: bool = False,
 ) -> DataFrame:
-    """Handle the unread mail that has no read receipt yet, and return this run's stored decisions.
+    """Handle the unread mail that no run has handled yet, and return this run's stored decisions.
 
-    With ``max_messages``, only that many of each mailbox's newest messages are handled.
+    With ``max_messages``, only that many of each mailbox's newest messages are handled. With ``await_sends`` they
+    get no read receipt until ``settle_outbox`` finds their send accepted.
     """
-    queue = _without_receipts(warehouse, unread_queue(inbox), inbox)
+    _finish_run(warehouse, is_restart=True)
+    queue = _unhandled(warehouse, routing_queue(inbox), inbox)
     if max_messages is not None:
         # The messages are chosen without their bodies, so a long backlog's text is never shuffled.
         chosen = checkpointed(limit_unread(queue, max_messages).select("email_id"))
-        queue = unread_queue(inbox.transform(key_filter(chosen, ["email_id"]))).join(chosen, "email_id", "left_semi")
+        queue = routing_queue(inbox.transform(key_filter(chosen, ["email_id"]))).join(chosen, "email_id", "left_semi")
     decisions, _ = concurrently(
         warehouse.spark,
-        lambda: _handle(warehouse, queue, sheet, settings, reader),
+        lambda: _handle(warehouse, route_messages(queue, sheet, settings, reader), await_sends),
         lambda: quarantine_senderless(warehouse, inbox),
     )
     return decisions
@@ -57,12 +61,13 @@ def resume_from_call_log(
 
     A message that was sent but not flagged gets only its receipt, so that it is not sent again.
     """
+    _finish_run(warehouse, is_restart=True)
     steps = checkpointed(call_log.next_steps(answerable(inbox).select("email_id").distinct(), calls))
-    write_receipts(warehouse, steps.where("next_step = 'flag_only'"))
-    unsent = unread_queue(inbox).join(steps.where("next_step = 'send_and_flag'"), "email_id", "left_semi")
+    warehouse.read_receipts.insert_new(_receipts(steps.where("next_step = 'flag_only'")))
+    unsent = routing_queue(inbox).join(steps.where("next_step = 'send_and_flag'"), "email_id", "left_semi")
     concurrently(
         warehouse.spark,
-        lambda: _handle(warehouse, _without_receipts(warehouse, unsent, steps), sheet, settings, reader),
+        lambda: _handle(warehouse, route_messages(_unhandled(warehouse, unsent, steps), sheet, settings, reader)),
         lambda: quarantine_senderless(warehouse, inbox),
     )
     return steps.join(warehouse.outbox.read().select("email_id", "recipient"), "email_id", "left")
@@ -73,15 +78,32 @@ def quarantine_senderless(warehouse: Warehouse, inbox: DataFrame) -> None:
     warehouse.quarantined_mail.insert_new(senderless(inbox))
 
 
-def write_outbox(warehouse: Warehouse, run_no: int) -> None:
-    """Append the outgoing message of each of a run's stored decisions, unless it is there already."""
-    in_run = F.col("run_no") == run_no
-    warehouse.outbox.insert_new(outgoing_messages(warehouse.decisions.read().where(in_run)), among=in_run)
+def write_outbox(warehouse: Warehouse) -> None:
+    """Append the outgoing message of each stored decision that has none yet."""
+    if (written := warehouse.outbox.mark("run")) < (decided := warehouse.decisions.last_batch()):
+        warehouse.outbox.append(outgoing_messages(warehouse.decisions.read_batches(after=written)), run=decided)
 
 
-def write_receipts(warehouse: Warehouse, messages: DataFrame) -> None:
-    """Give each of the messages a read receipt, unless it has one."""
-    _append_receipts(warehouse, _without_receipts(warehouse, messages, messages))
+def settle_outbox(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
+    """Hold the outbox against the mail service's whole log. Publishes and returns the sends that are still pending.
+
+    A message whose send was accepted gets its read receipt. Any other is listed for the delivering tool, with its
+    stored payload, its ``failed_sends`` and their ``last_status_code``.
+    """
+    outbox = warehouse.outbox.read()
+    outcomes = checkpointed(outbox.select("email_id").join(call_log.send_outcomes(calls), "email_id", "left"))
+    accepted, waiting = outcomes.where("accepted_at IS NOT NULL"), outcomes.where("accepted_at IS NULL")
+    warehouse.read_receipts.insert_new(accepted.selectExpr("email_id", "accepted_at AS flagged_at"))
+    pending = (
+        outbox.transform(key_filter(waiting, ["email_id"]))
+        .join(waiting, "email_id")
+        .selectExpr(
+            *("email_id", "recipient", "subject", "body", "payload_json"),
+            *("coalesce(sends, 0) AS failed_sends", "last_status_code", "user_email"),
+        )
+    )
+    with warehouse.editions("pending_sends").publishing() as folder:
+        return stored_at(pending, folder)
 
 
 def record_read_flags(warehouse: Warehouse, inbox: DataFrame, calls: DataFrame) -> DataFrame:
@@ -105,31 +127,40 @@ def publish_snapshot(warehouse: Warehouse, settings: Settings = Settings()) -> D
     return snapshot
 
 
-def _append_receipts(warehouse: Warehouse, unflagged: DataFrame) -> None:
-    warehouse.read_receipts.append(unflagged.select("email_id", F.current_timestamp().alias("flagged_at")))
+def _receipts(messages: DataFrame) -> DataFrame:
+    return messages.select("email_id", F.current_timestamp().alias("flagged_at"))
 
 
-def _without_receipts(warehouse: Warehouse, messages: DataFrame, ids: DataFrame) -> DataFrame:
-    """Drop the messages that have a receipt. ``ids`` is a cheap frame that holds all of their IDs."""
-    return messages.join(warehouse.read_receipts.read_around(ids), "email_id", "left_anti")
+def _unhandled(warehouse: Warehouse, messages: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop the messages that have a receipt or await their send. ``ids`` is a cheap frame with all of their IDs."""
+    unflagged = warehouse.read_receipts.unseen(messages, ids)
+    return warehouse.decisions.unseen(unflagged, ids) if warehouse.decisions.mark("awaiting_run") else unflagged
 
 
-def _handle(
-    warehouse: Warehouse, queue: DataFrame, sheet: Sheet | LiveSheet, settings: Settings | SettingsLog, reader: Reader
-) -> DataFrame:
-    """Decide on a queue of mail without receipts, and finish the run."""
-    run_no = 1 + (warehouse.run_counts.read().agg(F.max("run_no")).first()[0] or 0)
-    in_run = F.col("run_no") == run_no
-
-    decided = warehouse.decisions.read().where(in_run)
-    is_restart = not decided.isEmpty()
-    if is_restart:
-        queue = queue.join(decided, "email_id", "left_anti")
-    warehouse.decisions.append(route_messages(queue, sheet, settings, reader).withColumn("run_no", F.lit(run_no)))
-    decisions = warehouse.decisions.read().where(in_run)
-
-    # Only after a stop can a decided message have its receipt already.
-    flag = write_receipts if is_restart else _append_receipts
-    concurrently(warehouse.spark, lambda: write_outbox(warehouse, run_no), lambda: flag(warehouse, decisions))
-    warehouse.run_counts.upsert(decisions.groupBy("run_no", "domain", "outcome").agg(F.count("*").alias("email_count")))
-    return decisions
+def _handle(warehouse: Warehouse, routed: DataFrame, await_sends: bool = False) -> DataFrame:
+    run_no = warehouse.decisions.last_batch() + 1
+    marks = {"awaiting_run": run_no} if await_sends else {}
+    warehouse.decisions.append(routed.withColumn("run_no", F.lit(run_no)), **marks)
+    _finish_run(warehouse, is_restart=False)
+    return warehouse.decisions.read_batches(after=run_no - 1).drop(BATCH)
+
+
+def _finish_run(warehouse: Warehouse, is_restart: bool) -> None:
+    """Write what is missing of the last run's outbox rows, receipts and counts. Only that run's files are read."""
+    run_no, receipts = warehouse.decisions.last_batch(), warehouse.read_receipts
+
+    def decisions() -> DataFrame:
+        return warehouse.decisions.read_batches(after=run_no - 1)
+
+    def flag() -> None:
+        if run_no not in (receipts.mark("run"), warehouse.decisions.mark("awaiting_run")):
+            # Only after a stop can a decided message have its receipt already.
+            (receipts.insert_new if is_restart else receipts.append)(_receipts(decisions()), run=run_no)
+
+    def count() -> None:
+        if warehouse.run_counts.mark("run") < run_no:
+            counts = decisions().groupBy("run_no", "domain", "outcome").agg(F.count("*").alias("email_count"))
+            warehouse.run_counts.append(counts, run=run_no)
+
+    if run_no:
+        concurrently(warehouse.spark, lambda: write_outbox(warehouse), flag, count)

@@ -35,7 +35,8 @@ def triage_unread_mail(spark: SparkSession, data_dir: str, settings: Settings =
 
 def route_messages(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Preview what triage would send for all unread mail, without storing or flagging anything."""
-    return _preview(spark, data_dir, settings).select("user_email", *DECISION_COLUMNS)
+    queue = routing.routing_queue(read_inbox(spark, data_dir))
+    return routing.route_messages(queue, read_sheet(spark, data_dir), settings).select("user_email", *DECISION_COLUMNS)
 
 
 def triage_with_model_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,9 @@ def triage_under_changing_settings(spark: SparkSession, data_dir: str) -> DataFr
     ``update_id`` names those settings, and is null before the first update.
     """
     settings = SettingsLog(read_input(spark, data_dir, "triage_settings"))
-    return _preview(spark, data_dir, settings).select("email_id", "update_id", "domain", "outcome", "recipient")
+    queue = routing.routing_queue(read_inbox(spark, data_dir))
+    routes = routing.decide_routes(queue, read_sheet(spark, data_dir), settings)
+    return routes.select("email_id", "update_id", "domain", "outcome", "recipient")
 
 
 def triage_capped_runs(spark: SparkSession, data_dir: str, max_messages: int = inbox.DEFAULT_MAX_MESSAGES) -> DataFrame:
@@ -92,6 +95,17 @@ def write_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.outbox.read().select("email_id", "recipient", "subject", "body", "payload_json")
 
 
+def settle_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run triage, and return the outbox rows whose send the mail service has not accepted, to be sent again.
+
+    Only the other messages get a read receipt. ``failed_sends`` counts a row's tries so far, and
+    ``last_status_code`` is the answer to the latest.
+    """
+    warehouse = Warehouse.scratch(spark)
+    _run(warehouse, data_dir, await_sends=True)
+    return triage.settle_outbox(warehouse, read_input(spark, data_dir, "mail_calls")).drop("user_email")
+
+
 def read_unread(spark: SparkSession, data_dir: str, max_messages: int = inbox.DEFAULT_MAX_MESSAGES) -> DataFrame:
     """Take each mailbox's newest unread Inbox messages from the exported pages, as its next triage batch.
 
@@ -119,11 +133,6 @@ def send_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.send_audit(read_input(spark, data_dir, "mail_calls"))
 
 
-def _preview(spark: SparkSession, data_dir: str, settings: Settings | SettingsLog) -> DataFrame:
-    queue = inbox.unread_queue(read_inbox(spark, data_dir))
-    return routing.route_messages(queue, read_sheet(spark, data_dir), settings)
-
-
 def _run(warehouse: Warehouse, data_dir: str, **options) -> DataFrame:
     spark = warehouse.spark
     return triage.run_triage(warehouse, read_inbox(spark, data_dir), read_sheet(spark, data_dir), **options)

@@ -97,6 +97,14 @@ WRITE_OUTBOX = f"""
     FROM ({TRIAGE_UNREAD_MAIL})
 """
 
+SETTLE_OUTBOX = f"""
+    WITH sends AS (SELECT * FROM mail_calls WHERE call_kind = 'send')
+    SELECT *, (SELECT count(DISTINCT call_id) FROM sends s WHERE s.email_id = o.email_id) AS failed_sends,
+           (SELECT status_code FROM sends s WHERE s.email_id = o.email_id ORDER BY called_at DESC, call_id DESC LIMIT 1)
+               AS last_status_code
+    FROM ({WRITE_OUTBOX}) o WHERE email_id NOT IN (SELECT email_id FROM sends WHERE status_code = 202)
+"""
+
 READ_UNREAD = f"""
     WITH unread AS (
         SELECT i.* REPLACE (f.user_email AS user_email)

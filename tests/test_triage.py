@@ -6,14 +6,16 @@ from pathlib import Path
 import pytest
 
 from quaydesk import schemas
+from quaydesk.operators import routing
 from quaydesk.operators import settings as settings_operators
 from quaydesk.operators.reading import Reader, batch_step
 from quaydesk.operators.settings import Settings, SettingsLog
 from quaydesk.operators.sheet import Sheet
-from quaydesk.plans.triage import publish_snapshot, resume_from_call_log, run_triage, write_outbox
+from quaydesk.plans.triage import publish_snapshot, resume_from_call_log, run_triage, settle_outbox, write_outbox
 from quaydesk.queries import triage, triage_sql
+from quaydesk.session import checkpointed
 from tests.building import fetch, frame, inbox_of, utc
-from tests.comparing import assert_same, rows_of, run_sql
+from tests.comparing import assert_same, rows_of, run_sql, shuffled_columns
 
 FETCHES = [
     fetch(1, "found", "Where is container box001?", subject=None),
@@ -66,13 +68,13 @@ def test_an_empty_allowed_list_forwards_everything(warehouse, inbox, sheet):
 def test_a_second_run_sends_nothing(warehouse, inbox, sheet):
     run_triage(warehouse, inbox, sheet)
     assert run_triage(warehouse, inbox, sheet).isEmpty()
-    write_outbox(warehouse, run_no=1)
+    write_outbox(warehouse)
     assert_handled_once(warehouse)
 
 
 @pytest.mark.parametrize(
     ("table", "write"),
-    [("decisions", "append"), ("outbox", "append"), ("read_receipts", "append"), ("run_counts", "upsert")],
+    [("decisions", "append"), ("outbox", "append"), ("read_receipts", "append"), ("run_counts", "append")],
 )
 def test_a_stopped_run_is_finished_by_the_next(warehouse, inbox, sheet, stop_at, table, write):
     with stop_at(getattr(warehouse, table), write):
@@ -92,6 +94,45 @@ def test_capped_runs_add_up_to_the_snapshot(warehouse, inbox, sheet):
     }
 
 
+def test_a_stopped_capped_run_keeps_to_its_cap(warehouse, inbox, sheet, stop_at):
+    with stop_at(warehouse.run_counts, "append"):
+        run_triage(warehouse, inbox, sheet, max_messages=2)
+    run_triage(warehouse, inbox, sheet, max_messages=2)
+    assert rows_of(warehouse.decisions.read().groupBy("run_no").count()) == [(1, 2), (2, 2)]
+    assert_handled_once(warehouse)
+
+
+def test_a_refused_send_stays_pending_and_unread_until_it_is_accepted(spark, warehouse, inbox, sheet):
+    def settle(log):
+        calls = [(call_id, *call, utc(f"2024-03-20 {hour}:00")) for call_id, (*call, hour) in enumerate(log)]
+        return settle_outbox(warehouse, frame(spark, schemas.MAIL_CALLS, calls * 2))
+
+    run_triage(warehouse, inbox, sheet, await_sends=True)
+    assert run_triage(warehouse, inbox, sheet).isEmpty()
+    log = [("found", "send", 202, 10), ("bill", "send", None, 12), ("bill", "send", 503, 11)]
+    log += [("vague", "send", 200, 10), ("padded", "mark_read", 200, 10), ("never queued", "send", 202, 10)]
+    pending = settle(log)
+    assert rows_of(pending, "email_id", "failed_sends", "last_status_code") == [
+        ("bill", 2, None),
+        ("padded", 0, None),
+        ("vague", 1, 200),
+    ]
+    assert set(rows_of(pending, "payload_json")) < set(rows_of(warehouse.outbox.read(), "payload_json"))
+    assert rows_of(warehouse.read_receipts.read(), "email_id") == [("found",)]
+    for _ in range(2):
+        assert rows_of(settle([*log, ("bill", "send", 202, 13)]), "email_id") == [("padded",), ("vague",)]
+        assert rows_of(warehouse.read_receipts.read(), "email_id") == [("bill",), ("found",)]
+
+
+def test_a_body_crosses_one_shuffle_and_no_checkpoint(scattered, inbox, sheet, monkeypatch):
+    saved = []
+    monkeypatch.setattr(routing, "checkpointed", lambda rows: saved.append(rows.select("*")) or checkpointed(rows))
+    routed = routing.route_messages(routing.routing_queue(checkpointed(inbox)), sheet)
+    [assessed] = saved
+    assert "body" not in set(assessed.columns).union(*shuffled_columns(assessed))
+    assert sum("body" in columns for columns in shuffled_columns(routed)) == 1
+
+
 def test_resuming_sends_only_what_the_service_never_accepted(spark, warehouse, inbox, sheet):
     at = utc("2024-03-20 11:00")
     log = [(1, "found", "send", 202, at), (2, "bill", "mark_read", 200, at), (3, "vague", "send", None, at)]
