@@ -26,9 +26,9 @@ ReadResponses = Callable[[KeyFilter], DataFrame]
 FACT_SUMS = ("total_emails", "responded_emails", "response_seconds")
 _EXACT_SECONDS = "decimal(18, 6)"
 
-# The headers under which the folder summary is shown.
-SUMMARY_LABELS = {
-    "folder": "Folder",
+# The headers under which the figures are shown.
+FIGURE_LABELS = {
+    "email_count": "Email Count",
     "total_emails": "Total Emails",
     "responded_emails": "Responded Emails",
     "avg_response_min": "Avg. Response Time (min)",
@@ -145,11 +145,12 @@ def figures_by_grain(facts: DataFrame) -> DataFrame:
     return with_figures(cube.select("grain", "folder", "date", *FACT_SUMS))
 
 
-def figures_by_selection(emails: DataFrame, responses: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
-    """The figures per folder for several named selections, whose dates are filled, in one pass."""
+def figures_by_selection(emails: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
+    """The figures per folder for several named selections, whose dates are filled, in one pass over their threads."""
     in_any = reduce(or_, (selection.covers("received_date") for selection in selections.values()), F.lit(False))
     names = F.array(*(F.when(selection.covers("date"), name) for name, selection in selections.items()))
-    facts = daily_facts(emails.where(in_any), responses)
+    selected = emails.where(in_any)
+    facts = daily_facts(selected, response_seconds(emails.transform(key_filter(selected, ["thread_id"]))))
     return figures_by(facts.withColumn("selection", F.explode(F.array_compact(names))), "selection", "folder")
 
 
@@ -198,9 +199,35 @@ def folder_summary(facts: DataFrame) -> DataFrame:
     )
 
 
+def charts(facts: DataFrame) -> dict[str, DataFrame]:
+    """The table of each of the dashboard's charts. Its last column is the figure that is drawn."""
+    return {
+        "volume_by_date": figures_by(facts, "date").selectExpr("date", "total_emails AS email_count"),
+        "volume_by_date_folder": facts.selectExpr("date", "folder", "total_emails AS email_count"),
+        "response_rate_by_folder": response_rate_by_folder(facts),
+        "response_rate_by_folder_date": response_rate_by_folder_date(facts),
+        "avg_response_time_by_folder_date": avg_response_time_by_folder_date(facts),
+        "responded_by_date_folder": responded_by_date_folder(facts),
+    }
+
+
+def chart_points(facts: DataFrame) -> DataFrame:
+    """The points of all charts in one table, each with its ``chart``, the figure's ``label`` and its ``value``."""
+
+    def points(name: str, table: DataFrame) -> DataFrame:
+        figure = table.columns[-1]
+        return table.withColumns(
+            {"chart": F.lit(name), "label": F.lit(FIGURE_LABELS[figure]), "value": F.col(figure).cast("double")}
+        )
+
+    tables = (points(name, table) for name, table in charts(facts).items())
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    return together.select("chart", "folder", "date", "label", "value")
+
+
 def label_summary(summary: DataFrame) -> DataFrame:
     """Give the folder summary its display headers. Do this last, as a header with a dot is awkward to select."""
-    return summary.withColumnsRenamed(SUMMARY_LABELS)
+    return summary.withColumnsRenamed({"folder": "Folder", **FIGURE_LABELS})
 
 
 def order_report(report: DataFrame) -> DataFrame:

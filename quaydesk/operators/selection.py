@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quaydesk.operators.ordering import number_rows
@@ -44,9 +44,9 @@ def date_bounds(emails: DataFrame) -> DataFrame:
     )
 
 
-def default_selection(emails: DataFrame) -> Selection:
-    """The last 14 days of the whole table. The dates are fetched so that scans can prune by them."""
-    bounds = date_bounds(emails).first()
+def default_selection(emails: DataFrame, bounds: Row | None = None) -> Selection:
+    """The last 14 days of the whole table. Its date ``bounds`` are fetched, unless given, so that scans can prune."""
+    bounds = bounds or date_bounds(emails).first()
     return Selection(bounds.default_start, bounds.max_date)
 
 
@@ -55,10 +55,10 @@ def distinct_folders(emails: DataFrame) -> DataFrame:
     return emails.select("folder").distinct()
 
 
-def filter_options(emails: DataFrame) -> DataFrame:
+def filter_options(emails: DataFrame, bounds: Row | None = None) -> DataFrame:
     """Each folder beside the whole table's date limits and default start."""
-    bounds = date_bounds(emails).first().asDict()
-    return distinct_folders(emails).withColumns({name: F.lit(day).cast("date") for name, day in bounds.items()})
+    days = (bounds or date_bounds(emails).first()).asDict()
+    return distinct_folders(emails).withColumns({name: F.lit(day).cast("date") for name, day in days.items()})
 
 
 def filter_folder(emails: DataFrame, folder: str | None) -> DataFrame:

@@ -1,20 +1,19 @@
 """Publishing reports. Each publication is one edition, which readers see whole or not at all."""
 
-from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaydesk.operators import reports
 from quaydesk.operators.keyed import key_filter
-from quaydesk.operators.selection import Selection, filter_options
+from quaydesk.operators.selection import Selection, date_bounds, default_selection, filter_options
 from quaydesk.operators.threads import response_seconds
 from quaydesk.plans.ingest import catch_up
 from quaydesk.session import checkpointed, concurrently
 from quaydesk.sources.csv_files import write_csv
 from quaydesk.sources.files import Editions
-from quaydesk.sources.tables import UpsertTable
+from quaydesk.sources.tables import BATCH, UpsertTable
 from quaydesk.sources.warehouse import Warehouse
 
 
@@ -24,28 +23,26 @@ def refresh_dashboard(
     selection: Selection = Selection(),
     stored: reports.ReadResponses | None = None,
 ) -> DataFrame:
-    """Publish every dashboard report for a selection, and return the figures at each grain.
+    """Publish every dashboard report for a selection, the charts under their display labels, and return the facts.
 
     The messages are aggregated once. All reports derive from that checkpoint, so they cannot disagree.
     """
-    spark = emails.sparkSession
+    bounds = date_bounds(emails).first()
+    selection = selection.with_defaults(default_selection(emails, bounds))
     facts = checkpointed(reports.selection_facts(emails, selection, stored))
-    tables = {
-        "volume_by_date": reports.figures_by(facts, "date").selectExpr("date", "total_emails AS email_count"),
-        "volume_by_date_folder": facts.selectExpr("date", "folder", "total_emails AS email_count"),
+    headlines = {
         "overall_response_rate": reports.overall_response_rate(facts),
         "avg_response_time": reports.avg_response_time(facts),
-        "response_rate_by_folder": reports.response_rate_by_folder(facts),
-        "response_rate_by_folder_date": reports.response_rate_by_folder_date(facts),
-        "avg_response_time_by_folder_date": reports.avg_response_time_by_folder_date(facts),
-        "responded_by_date_folder": reports.responded_by_date_folder(facts),
-        "filter_options": filter_options(emails),
+        "filter_options": filter_options(emails, bounds),
     }
     with editions.publishing() as folder:
-        writes = [partial(_write_report, table, f"{folder}/{name}") for name, table in tables.items()]
-        writes.append(partial(_write_summary, reports.folder_summary(facts), f"{folder}/folder_summary"))
-        concurrently(spark, *writes)
-    return reports.figures_by_grain(facts)
+        concurrently(
+            emails.sparkSession,
+            *(partial(_write_chart, table, f"{folder}/{name}") for name, table in reports.charts(facts).items()),
+            *(partial(_write_report, table, f"{folder}/{name}") for name, table in headlines.items()),
+            partial(_write_summary, reports.folder_summary(facts), f"{folder}/folder_summary"),
+        )
+    return facts
 
 
 def publish_folder_summary(
@@ -71,31 +68,38 @@ def run_morning_report(warehouse: Warehouse, pages: DataFrame, resolved: DataFra
     return warehouse.spark.read.schema(report.schema).parquet(folder)
 
 
-def update_daily_report(report: UpsertTable, emails: DataFrame, loaded_through: date) -> None:
-    """Bring the stored facts per day and folder up to the load of ``loaded_through``.
+def update_daily_report(report: UpsertTable, emails: DataFrame, load_no: Column, through: int) -> None:
+    """Bring the stored facts per day and folder up to the load ``through``. ``load_no`` numbers each message's load.
 
     Only threads with new mail are recomputed. What they contributed before is taken out and what they
-    contribute now is put in, which also corrects the old days that a late message changes. Rows record
-    the load that they include, so applying a load again does nothing.
+    contribute now is put in, which also corrects the old days that a late message changes. The table records
+    the last load that it includes, so applying a load again does nothing.
     """
-    loaded = emails.where(F.col("loaded_on") <= loaded_through)
-    stored = report.read()
-    applied = stored.agg(F.max("loaded_through")).first()[0]
+    loaded, applied = emails.where(load_no <= through), report.mark("load", None)
     if applied is None:
-        facts = reports.daily_facts(loaded, response_seconds(loaded))
-    elif applied < loaded_through:
-        loaded = loaded.withColumn("is_new", F.col("loaded_on") > applied)
-        changes = reports.fact_changes(loaded.transform(key_filter(loaded.where("is_new"), ["thread_id"])))
+        report.upsert(reports.daily_facts(loaded, response_seconds(loaded)), load=through)
+    elif applied < through:
+        loaded = loaded.withColumn("is_new", load_no > applied)
+        touched = loaded.transform(key_filter(loaded.where("is_new"), ["thread_id"])).where("thread_id IS NOT NULL")
+        changes = reports.fact_changes(touched.unionByName(loaded.where("is_new AND thread_id IS NULL")))
         facts = (
             changes.withColumn("changed", F.lit(True))
-            .unionByName(stored, allowMissingColumns=True)
+            .unionByName(report.read(), allowMissingColumns=True)
             .groupBy(*report.key)
             .agg(*reports.fact_sums(), F.bool_or("changed").alias("changed"))
-            .where("changed")
         )
-    else:
-        return
-    report.upsert(facts.withColumn("loaded_through", F.lit(loaded_through)))
+        report.upsert(facts.where("changed"), load=through)
+
+
+def update_stored_daily_report(warehouse: Warehouse) -> None:
+    """Add every load that the daily report lacks, however many there were on one day and whichever job made them."""
+    messages = warehouse.messages
+    last_load = messages.last_batch()
+    update_daily_report(warehouse.daily_report, messages.read_batches(), F.col(BATCH), last_load)
+
+
+def _write_chart(chart: DataFrame, path: str) -> None:
+    reports.order_report(chart).withColumnsRenamed(reports.FIGURE_LABELS).write.parquet(path)
 
 
 def _write_report(report: DataFrame, path: str) -> None:

@@ -24,6 +24,7 @@ SAVED_SELECTIONS = {
     "billing": Selection(folders=["Billing"]),
     "nothing": Selection(folders=[]),
 }
+CHART_SELECTION = Selection(date(2024, 1, 15), date(2024, 3, 15), ["Inbox", "Support", "Billing", "Notices"])
 
 # By default, the last load that the first build of the daily report includes.
 FIRST_REPORT_BUILD = date(2024, 3, 29)
@@ -47,7 +48,17 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, selection: Selection =
     """
     emails = read_input(spark, data_dir, "email_group")
     editions = Warehouse.scratch(spark).editions("dashboard")
-    return dashboard.refresh_dashboard(editions, emails, selection)
+    return reports.figures_by_grain(dashboard.refresh_dashboard(editions, emails, selection))
+
+
+def publish_dashboard_charts(spark: SparkSession, data_dir: str, selection: Selection = CHART_SELECTION) -> DataFrame:
+    """Publish the dashboard for chosen dates and folders, and return every point of its six charts.
+
+    A point has its ``chart``, its folder, date or both, the ``label`` under which it is shown, and its ``value``.
+    """
+    emails = read_input(spark, data_dir, "email_group")
+    editions = Warehouse.scratch(spark).editions("dashboard")
+    return reports.chart_points(dashboard.refresh_dashboard(editions, emails, selection))
 
 
 def dashboard_custom_selection(
@@ -60,7 +71,7 @@ def dashboard_custom_selection(
     emails = read_input(spark, data_dir, "email_group")
     default = default_selection(emails)
     filled = {name: selection.with_defaults(default) for name, selection in selections.items()}
-    return reports.figures_by_selection(emails, threads.response_seconds(emails), filled)
+    return reports.figures_by_selection(emails, filled)
 
 
 def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,53 +84,55 @@ def selected_emails(spark: SparkSession, data_dir: str, selection: Selection = S
     return select_emails(read_input(spark, data_dir, "email_group"), selection)
 
 
-def volume_by_date_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_by_date_folder(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
     """Count the messages per day and folder."""
-    return reports.volume_by_date_folder(select_emails(read_input(spark, data_dir, "email_group")))
+    return reports.volume_by_date_folder(selected_emails(spark, data_dir, selection))
 
 
-def volume_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_by_date(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
     """Count the messages per day."""
-    return reports.volume_by_date(select_emails(read_input(spark, data_dir, "email_group")))
+    return reports.volume_by_date(selected_emails(spark, data_dir, selection))
 
 
-def overall_response_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def overall_response_rate(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
     """Give the headline response rate, as a number and as the text that the dashboard shows."""
-    return reports.overall_response_rate(_default_counts(spark, data_dir))
+    return reports.overall_response_rate(_counts(spark, data_dir, selection))
 
 
-def avg_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_response_time(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
     """Give the headline mean response time in minutes, as a number and as the text that the dashboard shows."""
-    return reports.avg_response_time(_default_facts(spark, data_dir))
+    return reports.avg_response_time(_facts(spark, data_dir, selection))
 
 
-def response_rate_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_rate_by_folder(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
     """Give each folder's share of responded messages, which is null if it has none."""
-    return reports.response_rate_by_folder(_default_counts(spark, data_dir))
+    return reports.response_rate_by_folder(_counts(spark, data_dir, selection))
 
 
-def response_rate_by_folder_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_rate_by_folder_date(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
     """Give the counts and the responded share per folder and day."""
-    return reports.response_rate_by_folder_date(_default_counts(spark, data_dir))
+    return reports.response_rate_by_folder_date(_counts(spark, data_dir, selection))
 
 
-def avg_response_time_by_folder_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_response_time_by_folder_date(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection()
+) -> DataFrame:
     """Give the mean response time per folder and day, where there is a response."""
-    return reports.avg_response_time_by_folder_date(_default_facts(spark, data_dir))
+    return reports.avg_response_time_by_folder_date(_facts(spark, data_dir, selection))
 
 
-def responded_by_date_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+def responded_by_date_folder(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
     """Count the responded messages per day and folder."""
-    return reports.responded_by_date_folder(_default_counts(spark, data_dir))
+    return reports.responded_by_date_folder(_counts(spark, data_dir, selection))
 
 
-def join_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_responses(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
     """Give the rows behind the dashboard: each responded message with its thread's metric.
 
     The ``_resp`` columns describe the thread's first message, which may be older than the period.
     """
     emails = read_input(spark, data_dir, "email_group")
-    selected = select_emails(emails)
+    selected = select_emails(emails, selection)
     responses = threads.thread_response_times(emails.transform(key_filter(selected, ["thread_id"])))
     messages = selected.selectExpr("email_id", "thread_id", "from_email", "folder", "received_date AS date")
     responded = threads.join_responses(messages, responses)
@@ -171,16 +184,17 @@ def incremental_daily_report(spark: SparkSession, data_dir: str, first_build: da
     """
     emails = read_input(spark, data_dir, "email_group")
     report = Warehouse.scratch(spark).daily_report
-    dashboard.update_daily_report(report, emails, first_build)
+    load_no = F.datediff("loaded_on", F.lit(first_build))
+    dashboard.update_daily_report(report, emails, load_no, through=0)
     first = report.read()
-    for (loaded_on,) in sorted(emails.select("loaded_on").where(F.col("loaded_on") > first_build).distinct().collect()):
-        dashboard.update_daily_report(report, emails, loaded_on)
+    for (later_load,) in sorted(emails.where(load_no > 0).select(load_no).distinct().collect()):
+        dashboard.update_daily_report(report, emails, load_no, through=later_load)
     return reports.report_growth(first, report.read())
 
 
-def _default_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.selection_facts(read_input(spark, data_dir, "email_group"))
+def _facts(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
+    return reports.selection_facts(read_input(spark, data_dir, "email_group"), selection)
 
 
-def _default_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.selection_counts(read_input(spark, data_dir, "email_group"))
+def _counts(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
+    return reports.selection_counts(read_input(spark, data_dir, "email_group"), selection)

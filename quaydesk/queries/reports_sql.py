@@ -91,6 +91,29 @@ AVG_RESPONSE_TIME_BY_FOLDER_DATE = f"""
     SELECT folder, date, avg(minutes) AS avg_response_min FROM {_SELECTED} WHERE minutes IS NOT NULL GROUP BY ALL
 """
 
+PUBLISH_DASHBOARD_CHARTS = f"""
+    WITH selected AS (
+        SELECT * FROM {_timed()}
+        WHERE date BETWEEN DATE '2024-01-15' AND DATE '2024-03-15'
+          AND folder IN ('Inbox', 'Support', 'Billing', 'Notices')
+    )
+    SELECT 'volume_by_date_folder' AS chart, folder, date, 'Email Count' AS label, count(*)::DOUBLE AS value
+    FROM selected GROUP BY folder, date
+    UNION ALL
+    SELECT 'volume_by_date', NULL, date, 'Email Count', count(*) FROM selected GROUP BY date
+    UNION ALL
+    SELECT 'response_rate_by_folder', folder, NULL, 'Response Rate (%)', if(count(minutes) > 0, {_RATE}, NULL)
+    FROM selected GROUP BY folder
+    UNION ALL
+    SELECT 'response_rate_by_folder_date', folder, date, 'Response Rate (%)', {_RATE} FROM selected GROUP BY folder, date
+    UNION ALL
+    SELECT 'avg_response_time_by_folder_date', folder, date, 'Avg. Response Time (min)', avg(minutes)
+    FROM selected WHERE minutes IS NOT NULL GROUP BY folder, date
+    UNION ALL
+    SELECT 'responded_by_date_folder', folder, date, 'Responded Emails', count(*)
+    FROM selected WHERE minutes IS NOT NULL GROUP BY folder, date
+"""
+
 JOIN_RESPONSES = f"""
     SELECT email_id, thread_id, e.from_email, e.folder, date, r.from_email AS from_email_resp, r.folder AS folder_resp,
            response_time_seconds, minutes AS response_minutes

@@ -6,13 +6,16 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from quaydesk import schemas
 from quaydesk.operators import reports, threads
 from quaydesk.operators.selection import Selection, select_emails
 from quaydesk.plans import dashboard
+from quaydesk.plans.metrics import refresh_response_metrics
+from quaydesk.queries import reports as report_queries
 from quaydesk.sources.inputs import read_input
-from tests.building import frame, stored_email
+from tests.building import frame, stored_email, write_tables
 from tests.comparing import assert_same, plan_of, rows_of
 
 HISTORY = [
@@ -78,13 +81,17 @@ def test_default_period_ends_on_the_latest_date_of_any_folder(spark):
     assert rows_of(select_emails(emails, Selection(folders=[]))) == []
 
 
-def test_upsert_changes_only_the_seconds_of_a_known_thread(spark):
-    stored = frame(spark, schemas.RESPONSES, [("kept", "a", "Inbox", 5.0), ("late", None, "Inbox", 1800.0)])
-    fresh = frame(spark, schemas.RESPONSES, [("late", "z", "Support", 300.0), ("new", "n", "Claims", 1.0)])
-    assert rows_of(threads.upsert_responses(stored, fresh)) == [
-        ("kept", "a", "Inbox", 5.0, "unchanged"),
-        ("late", None, "Inbox", 300.0, "updated"),
-        ("new", "n", "Claims", 1.0, "inserted"),
+def test_a_refresh_changes_only_the_seconds_of_a_known_thread(spark, warehouse, emails):
+    refresh_response_metrics(warehouse.responses, emails)
+    late = [
+        stored_email("e0", "t2", "2024-03-02 09:55", "z@x.example", "Support"),
+        stored_email("e9", "t3", "2024-03-02 10:59", "n@x.example", "Claims"),
+    ]
+    refresh_response_metrics(warehouse.responses, frame(spark, schemas.MESSAGES, [*late, HISTORY[0]]))
+    assert rows_of(warehouse.responses.read_changes(after=1)) == [
+        ("t1", "a@x.example", "Inbox", 1800.0, "unchanged"),
+        ("t2", None, "Inbox", 300.0, "updated"),
+        ("t3", "n@x.example", "Claims", 60.0, "inserted"),
     ]
 
 
@@ -97,8 +104,10 @@ def test_dashboard_publishes_every_report_or_none(spark, warehouse, emails, stop
     dashboard.refresh_dashboard(editions, emails)
     folder = Path(editions.latest())
     assert sum(child.is_dir() for child in folder.iterdir()) == 10
-    assert_same(spark.read.parquet(f"{folder}/volume_by_date"), reports.volume_by_date(emails))
-    assert_same(spark.read.parquet(f"{folder}/volume_by_date_folder"), reports.volume_by_date_folder(emails))
+    for name in ("volume_by_date", "volume_by_date_folder"):
+        labelled = getattr(reports, name)(emails).withColumnRenamed("email_count", "Email Count")
+        assert_same(spark.read.parquet(f"{folder}/{name}"), labelled)
+    assert spark.read.parquet(f"{folder}/avg_response_time_by_folder_date").columns[-1] == "Avg. Response Time (min)"
     [summary] = folder.glob("folder_summary/*.csv")
     assert list(csv.reader(summary.read_text().splitlines())) == [
         ["Folder", "Total Emails", "Responded Emails", "Avg. Response Time (min)", "Response Rate (%)"],
@@ -110,7 +119,31 @@ def test_dashboard_publishes_every_report_or_none(spark, warehouse, emails, stop
 
 def test_daily_report_survives_skipped_repeated_and_stale_loads(spark, warehouse, awkward_dir):
     emails = read_input(spark, awkward_dir, "email_group")
-    for day in (date(2024, 3, 5), date(2024, 3, 20), date(2024, 3, 20), date(2024, 3, 10), date(2024, 4, 1)):
-        dashboard.update_daily_report(warehouse.daily_report, emails, day)
+    for day in (5, 20, 20, 10, 32):
+        dashboard.update_daily_report(warehouse.daily_report, emails, F.datediff("loaded_on", F.lit("2024-02-29")), day)
     expected = reports.daily_facts(emails, threads.response_seconds(emails))
     assert rows_of(warehouse.daily_report.read(), *expected.columns) == rows_of(expected)
+
+
+def test_daily_report_counts_mail_stored_under_a_date_that_it_already_has(spark, warehouse):
+    for email_id, day in [("a", 2), ("b", 2), ("c", 3)]:
+        email = stored_email(email_id, "t", "2024-04-01 10:00", loaded_on=date(2024, 4, day))
+        warehouse.messages.append(frame(spark, schemas.MESSAGES, [email]))
+        dashboard.update_stored_daily_report(warehouse)
+    assert rows_of(warehouse.daily_report.read(), "total_emails", "responded_emails") == [(3, 3)]
+
+
+def test_every_chart_follows_the_selection(spark, emails, tmp_path):
+    data_dir, day = write_tables(tmp_path, {"email_group": HISTORY}), date(2024, 3, 2)
+    selection = Selection(start=day, folders=["Support"])
+    assert rows_of(report_queries.publish_dashboard_charts(spark, data_dir, selection)) == [
+        ("avg_response_time_by_folder_date", "Support", day, "Avg. Response Time (min)", 30),
+        ("responded_by_date_folder", "Support", day, "Responded Emails", 1),
+        ("response_rate_by_folder", "Support", None, "Response Rate (%)", 100),
+        ("response_rate_by_folder_date", "Support", day, "Response Rate (%)", 100),
+        ("volume_by_date", None, day, "Email Count", 1),
+        ("volume_by_date_folder", "Support", day, "Email Count", 1),
+    ]
+    for name, chart in reports.charts(reports.selection_facts(emails, selection)).items():
+        assert_same(getattr(report_queries, name)(spark, data_dir, selection), chart)
+    assert report_queries.publish_dashboard_charts(spark, data_dir, Selection(folders=[])).isEmpty()
