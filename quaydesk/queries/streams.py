@@ -12,7 +12,6 @@ from quaydesk.queries.common import (
     resolved_folders,
     seeded_warehouse,
 )
-from quaydesk.session import checkpointed
 from quaydesk.sources.inputs import read_input
 from quaydesk.sources.warehouse import Warehouse
 from quaydesk.streaming.alerts import start_send_alerts
@@ -25,7 +24,7 @@ from quaydesk.streaming.triage import start_triage
 def stream_ingest(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Load the pages as a stream of whole run dates, and return the message table."""
     warehouse = seeded_warehouse(spark, data_dir)
-    resolved = checkpointed(resolved_folders(spark, data_dir))
+    resolved = resolved_folders(spark, data_dir)
     replay(
         read_pages(spark, data_dir),
         F.unix_date("run_date"),
@@ -69,7 +68,7 @@ def stream_triage_counts(spark: SparkSession, data_dir: str, deliveries: int = 3
         deliveries,
         lambda stream: start_triage_counts(warehouse, stream, lambda: read_sheet(spark, data_dir)),
     )
-    return warehouse.triage_counts.read().drop("batch_no")
+    return warehouse.triage_counts.read()
 
 
 def stream_inbox_volume(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
@@ -80,7 +79,7 @@ def stream_inbox_volume(spark: SparkSession, data_dir: str, deliveries: int = 3)
     warehouse = Warehouse.scratch(spark)
     inbox = read_inbox(spark, data_dir).drop("subject", "body")
     replay(inbox, F.col("fetch_id"), deliveries, lambda stream: start_inbox_volume(warehouse, stream))
-    return warehouse.inbox_volume.read().drop("batch_no")
+    return warehouse.inbox_volume.read()
 
 
 def stream_unflagged_sends(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:

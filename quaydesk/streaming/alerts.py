@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quaydesk import schemas
-from quaydesk.functions.times import utc_date
-from quaydesk.operators.calls import FLAG_DEADLINE_MICROS, IS_ACCEPTED_FLAG, IS_ACCEPTED_SEND, unconfirmed_sends
-from quaydesk.session import concurrently
-from quaydesk.sources.tables import AppendTable, UpsertTable
+from quaydesk.operators.calls import IS_ACCEPTED_FLAG, IS_ACCEPTED_SEND, unconfirmed_sends
+from quaydesk.operators.keyed import key_filter
+from quaydesk.session import checkpointed
 from quaydesk.sources.warehouse import Warehouse
 from quaydesk.streaming.runner import start_batches
 
@@ -17,31 +15,26 @@ def start_send_alerts(warehouse: Warehouse, calls: DataFrame, every: str | None
     """Keep ``warehouse.send_alerts`` current from a stream of mail service calls, in any order.
 
     A send is overdue once the log has moved past its deadline, and a flag that turns up late withdraws the
-    alert. The state is the accepted flags, the sends still unconfirmed, and the latest time in the log.
-    Repeated rows change none of these, so a repeated batch is harmless.
+    alert. The state is the accepted flags, the unconfirmed sends, and the latest time in the log. A batch writes
+    only the sends whose state it changes, so a repeated batch is harmless.
     """
-    spark, state = warehouse.spark, f"{warehouse.root}/send_alert_state"
-    flags = AppendTable(spark, f"{state}/flags", schemas.ACCEPTED_FLAGS, ["email_id"], ["called_on"])
-    clock = UpsertTable(spark, f"{state}/clock", "called_at timestamp", ["called_at"])
-    waiting = UpsertTable(spark, f"{state}/waiting", schemas.TIMED_CALLS, ["call_id"])
+    flags, alerts = warehouse.accepted_flags, warehouse.send_alerts
 
     def update(batch: DataFrame, _batch_no: int) -> None:
         new_sends = batch.where(IS_ACCEPTED_SEND).select("call_id", "email_id", "called_at")
-        day = utc_date("called_at")
-        new_flags = batch.where(IS_ACCEPTED_FLAG).select("email_id", "called_at", day.alias("called_on"))
-
-        # The waiting sends have met all stored flags already, so only the new sends' days are read.
-        first_day = new_sends.agg(F.min(day)).first()[0]
-        stored_flags = flags.read_around(new_sends).where(F.col("called_on") >= first_day)
-        sends = waiting.read().unionByName(new_sends)
-        times = clock.read().unionByName(batch.select("called_at"))
-        concurrently(
-            spark,
-            lambda: waiting.replace(unconfirmed_sends(sends, stored_flags.unionByName(new_flags))),
-            lambda: flags.append(new_flags),
-            lambda: clock.replace(times.selectExpr("max(called_at) AS called_at")),
-        )
-        now = clock.read().select(F.unix_micros("called_at")).first()[0]
-        warehouse.send_alerts.replace(waiting.read().where(F.unix_micros("called_at") + FLAG_DEADLINE_MICROS < now))
+        new_flags = batch.where(IS_ACCEPTED_FLAG).select("email_id", "called_at")
+        earliest, latest = batch.selectExpr("unix_micros(min(called_at))", "unix_micros(max(called_at))").first()
+        if latest is None:
+            return
+
+        # Waiting sends have met all stored flags, so only a new flag can confirm one.
+        watched = alerts.read_batches(keep=key_filter(new_flags, ["email_id"]))
+        waiting = watched.where("NOT is_confirmed").select(*new_sends.columns)
+        stored_flags = flags.read_around(new_sends).where(F.col("called_at") >= F.timestamp_micros(F.lit(earliest)))
+        unconfirmed = checkpointed(unconfirmed_sends(waiting.union(new_sends), stored_flags.unionByName(new_flags)))
+        raised = unconfirmed.join(waiting, "call_id", "left_anti").withColumn("is_confirmed", F.lit(False))
+        withdrawn = waiting.join(unconfirmed, "call_id", "left_anti").withColumn("is_confirmed", F.lit(True))
+        alerts.upsert(raised.unionByName(withdrawn), now=max(latest, alerts.mark("now", latest)))
+        flags.append(new_flags)
 
     return start_batches(calls, update, warehouse.progress_dir("send_alerts"), every)

@@ -67,12 +67,11 @@ def start_inbox_volume(warehouse: Warehouse, inbox: DataFrame, every: str | None
 
 
 def add_counts(table: UpsertTable, growth: DataFrame, batch_no: int) -> None:
-    """Add one batch's counts to the stored ones. Rows record their last batch, so a repeat adds nothing."""
+    """Add one batch's counts to the stored ones. The table records its last batch, so a repeat adds nothing."""
+    # The batch is computed even if it is a repeat, because the stream saves its state on the way.
     growth = checkpointed(growth)
-    stored = table.read_around(growth).select(*table.key, F.struct("*").alias("stored"))
-    totals = {name: F.expr(f"{name} + coalesce(stored.{name}, 0)") for name in growth.columns if name not in table.key}
-    table.upsert(
-        growth.join(stored, table.key, "left")
-        .where(f"stored IS NULL OR stored.batch_no < {batch_no}")
-        .withColumns({**totals, "batch_no": F.lit(batch_no)})
-    )
+    if table.mark("stream_batch", -1) < batch_no:
+        stored = table.read_around(growth).select(*table.key, F.struct("*").alias("stored"))
+        counts = growth.drop(*table.key).columns
+        totals = {name: F.expr(f"{name} + coalesce(stored.{name}, 0)") for name in counts}
+        table.upsert(table.aligned(growth).join(stored, table.key, "left").withColumns(totals), stream_batch=batch_no)

@@ -3,17 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from quaydesk import schemas
-from quaydesk.operators.keyed import key_filter
-from quaydesk.operators.threads import first_two_in_thread
-from quaydesk.plans.ingest import catch_up, load_pages
+from quaydesk.operators.threads import THREAD_ORDER
+from quaydesk.plans.ingest import load_pages, quarantine_damaged_lines
 from quaydesk.plans.metrics import refresh_response_metrics
-from quaydesk.session import checkpointed, concurrently
-from quaydesk.sources.tables import AppendTable
+from quaydesk.sources.page_files import DAMAGED_LINE
 from quaydesk.sources.warehouse import Warehouse
 from quaydesk.streaming.runner import start_batches
 
@@ -25,16 +20,17 @@ def start_ingest(
     every: str | None = None,
     with_metrics: bool = True,
 ) -> StreamingQuery:
-    """Store each message in a stream of pages once, and quarantine what cannot be loaded.
+    """Store each message in a stream of pages or export lines once, and quarantine what cannot be loaded.
 
     ``resolve`` is called for every batch, so changes to the mailboxes' folder lists need no restart. Switch
     ``with_metrics`` off if another job keeps the response times current.
     """
     warehouse.ensure_tables()
-    job = catch_up if with_metrics else load_pages
 
     def load(batch: DataFrame, _batch_no: int) -> None:
-        job(warehouse, batch, resolve())
+        if DAMAGED_LINE in batch.columns:
+            batch = quarantine_damaged_lines(warehouse, batch)
+        load_pages(warehouse, batch, resolve(), with_metrics)
 
     return start_batches(pages, load, warehouse.progress_dir("ingest"), every)
 
@@ -42,26 +38,11 @@ def start_ingest(
 def start_response_times(warehouse: Warehouse, emails: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the response table current from a stream of messages.
 
-    Only a message that is among its thread's first two when it arrives can ever matter, so only those are kept.
-    Repeats are merged, so a repeated batch cannot pair a message with itself. All of a batch's threads are
-    refreshed, not only those with newly kept rows, so a stop between the two writes loses no update.
+    The table keeps each thread's first two messages by ID, so a repeated batch cannot pair a message with itself.
     """
-    heads = AppendTable(warehouse.spark, f"{warehouse.root}/thread_heads", schemas.THREAD_HEADS, ["email_id"])
-    columns = StructType.fromDDL(heads.schema).names
 
     def refresh(batch: DataFrame, _batch_no: int) -> None:
-        keep = key_filter(batch, ["thread_id"])
-        messages = (
-            batch.selectExpr("*", "true AS is_new")
-            .union(heads.read(keep).selectExpr("*", "false"))
-            .groupBy(*columns)
-            .agg(F.bool_and("is_new").alias("is_new"))
-        )
-        first_two = checkpointed(first_two_in_thread(messages))
-        concurrently(
-            warehouse.spark,
-            lambda: heads.append(first_two.where("is_new")),
-            lambda: refresh_response_metrics(warehouse.responses, first_two, keep),
-        )
+        refresh_response_metrics(warehouse.responses, batch.distinct())
 
-    return start_batches(emails.select(*columns), refresh, warehouse.progress_dir("response_times"), every)
+    messages = emails.select("thread_id", *THREAD_ORDER, "from_email", "folder")
+    return start_batches(messages, refresh, warehouse.progress_dir("response_times"), every)

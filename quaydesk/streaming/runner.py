@@ -21,11 +21,20 @@ STATE_DEFAULTS = {
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, schema: StructType | str, file_format: str = "parquet"
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    file_format: str = "parquet",
+    batch_bytes: int | None = None,
 ) -> DataFrame:
-    """A stream of the rows in the files that arrive in a folder."""
+    """A stream of the rows in the files that arrive in a folder.
+
+    With ``batch_bytes`` a backlog is worked off in batches of about that size, oldest files first. The first copy
+    of a message to arrive wins, so the files should then have been written in the order in which they count.
+    """
     options = JSON_OPTIONS if file_format == "json" else {}
-    return spark.readStream.schema(schema).options(**options).format(file_format).load(folder)
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(schema).options(**options, **limit).format(file_format).load(folder)
 
 
 def start_batches(
