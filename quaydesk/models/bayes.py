@@ -1,25 +1,19 @@
 """The learner that both text models share: naive Bayes over sets of string features.
 
-It trains in a fixed number of passes however much mail there is, and its counts do not depend on how the
-data is partitioned.
+It trains in one pass however much mail there is, and its counts do not depend on how the data is partitioned.
+Features are hashed, so every one of them counts and the model still has a fixed size.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaydesk.session import checkpointed
-
-# Bounds the model, which every task holds in memory.
-MAX_FEATURES = 2**18
-
-# A feature seen in a single example, or in under one in a million, is more likely a name or a wrong label than a
-# signal. The share also keeps the number of candidate features from growing with the mail.
-MIN_EXAMPLES_PER_FEATURE = 2
-MIN_SHARE_PER_FEATURE = 1e-6
+FEATURE_SLOTS = 2**18
+# Most slots stay empty, so a whole example's worth of smoothing in each would drown a small class.
+SMOOTHING = 0.1
 
 
 def without_tags(text: Column) -> Column:
@@ -39,13 +33,9 @@ def fit(examples: DataFrame, classes: int) -> PipelineModel:
     """
     spark = examples.sparkSession
     blanks = spark.range(0, classes, 1, 1).selectExpr("array('') AS terms", "id AS label")
-    training = checkpointed(examples.select("terms", "label").union(blanks))
-    min_examples = max(MIN_EXAMPLES_PER_FEATURE, int(training.count() * MIN_SHARE_PER_FEATURE))
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", binary=True, vocabSize=MAX_FEATURES, minDF=min_examples
-    )
-    # Every task hands on a dense vector of counts per class, so there should be no more tasks than cores.
-    return Pipeline(stages=[vectorizer, NaiveBayes()]).fit(training.coalesce(spark.sparkContext.defaultParallelism))
+    hashing = HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=FEATURE_SLOTS)
+    pipeline = Pipeline(stages=[hashing, NaiveBayes(smoothing=SMOOTHING)])
+    return pipeline.fit(examples.select("terms", "label").union(blanks))
 
 
 def with_probabilities(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -1,17 +1,25 @@
 """Calling a hosted language model from the executors."""
 
 import json
-import logging
 import os
 import time
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from http.client import HTTPException
+from itertools import batched
 from urllib.error import HTTPError
+from urllib.parse import quote
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
+
+# The outcome of a call: an answer, or else the prompt and the reason why it failed.
+OUTCOME = pa.schema({name: pa.string() for name in ("prompt_key", "answer", "prompt", "reason")})
 
 # HTTP statuses that mean the endpoint or key is wrong, so that no other prompt would fare better.
 _MISCONFIGURED = (401, 403, 404)
@@ -40,30 +48,48 @@ class ChatEndpoint:
 
 @dataclass(frozen=True)
 class BulkCaller:
-    """Answers one task's prompts, several at a time. A prompt that keeps failing gets no row."""
+    """Answers one task's prompts, ``calls_per_task`` at a time, and saves every ``calls_per_piece`` outcomes.
+
+    A busy service is asked again after pauses that double, or after as long as it says.
+    """
 
     ask: Callable[[str], str]
     calls_per_task: int = 4
-    attempts: int = 3
+    calls_per_piece: int = 32
+    attempts: int = 7
     first_pause_seconds: float = 1.0
 
-    def answer_batches(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Turn batches of ``prompt_key`` and ``prompt`` into ``prompt_key`` and ``answer``."""
+    def answer_into(self, journal: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Write the outcomes for batches of ``prompt_key`` and ``prompt`` below the folder ``journal``. Returns no rows.
+
+        The task writes its files itself, because Spark would discard them if the task or its job failed. A task
+        that is run again skips what it finds there.
+        """
+        files, folder = FileSystem.from_uri(quote(f"{journal}/task={TaskContext.get().partitionId()}", safe="/:=@"))
+        files.create_dir(folder)
+        done = set(pq.read_table(folder, schema=OUTCOME, columns=["prompt_key"], filesystem=files)[0].to_pylist())
+        prompts = (row for batch in batches for row in batch.to_pylist() if row["prompt_key"] not in done)
         with ThreadPoolExecutor(self.calls_per_task) as pool:
-            for batch in batches:
-                yield batch[["prompt_key"]].assign(answer=list(pool.map(self._answer, batch["prompt"]))).dropna()
+            for piece in batched(prompts, self.calls_per_piece):
+                calls = [pool.submit(self.outcome, **row) for row in piece]
+                finished, name = [call.result() for call in calls if not call.exception()], uuid.uuid4().hex
+                pq.write_table(pa.Table.from_pylist(finished, OUTCOME), f"{folder}/.{name}", filesystem=files)
+                files.move(f"{folder}/.{name}", f"{folder}/{name}.parquet")
+                for call in calls:
+                    call.result()
+        return iter(())
 
-    def _answer(self, prompt: str) -> str | None:
-        for attempt in range(self.attempts):
-            if attempt:
-                time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
+    def outcome(self, prompt_key: str, prompt: str) -> dict[str, str]:
+        """Ask one prompt, with retries. Raises only if no other prompt would fare better."""
+        for attempt in range(1, self.attempts + 1):
             try:
-                return self.ask(prompt)
+                return {"prompt_key": prompt_key, "answer": self.ask(prompt)}
             except (OSError, HTTPException) as error:
                 status = error.code if isinstance(error, HTTPError) else None
                 if status in _MISCONFIGURED:
                     raise
-                logging.getLogger(__name__).warning("A model call failed: %s", error)
-                if status is not None and status < 500 and status not in _BUSY:
-                    break
-        return None
+                if attempt == self.attempts or status is not None and status < 500 and status not in _BUSY:
+                    return {"prompt_key": prompt_key, "prompt": prompt, "reason": f"{type(error).__name__}: {error}"}
+                asked_pause = error.headers.get("Retry-After", "") if status else ""
+                time.sleep(int(asked_pause) if asked_pause.isdigit() else self.first_pause_seconds * 2 ** (attempt - 1))
+        raise ValueError("attempts must be at least 1.")

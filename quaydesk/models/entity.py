@@ -15,9 +15,6 @@ from quaydesk.session import checkpointed
 _LATIN = "A-Za-zÀ-ÖØ-öø-ž"
 CANDIDATE_PATTERN = rf"(?<![{_LATIN}\d])[{_LATIN}]{{2,}}+ ?\d++(?![{_LATIN}])"
 
-# How far on each side of a candidate its neighbouring words are sought.
-CONTEXT_CHARACTERS = 40
-
 
 @dataclass(frozen=True)
 class EntityModel:
@@ -45,24 +42,23 @@ def _candidates(rows: DataFrame, body: Column, kept: str) -> DataFrame:
     pieces = rows.select(
         kept,
         F.regexp_extract_all(text, F.lit(CANDIDATE_PATTERN), 0).alias("found"),
-        F.split(text, CANDIDATE_PATTERN).alias("gaps"),
+        F.transform(F.split(text, CANDIDATE_PATTERN), bayes.words).alias("gaps"),
     ).selectExpr(
         kept,
-        f"""inline(transform(found, (written, place) -> struct(
-            written, place, right(gaps[place], {CONTEXT_CHARACTERS}), left(gaps[place + 1], {CONTEXT_CHARACTERS})
+        """inline(transform(found, (written, place) -> struct(
+            written, place, slice(reverse(gaps[place]), 1, 2), slice(gaps[place + 1], 1, 1)
         ))) AS (written, place, before, after)""",
     )
     shape = F.col("written")
     for pattern, symbol in ((r"\p{Lu}", "A"), (r"\p{Ll}", "a"), (r"\d", "9")):
         shape = F.regexp_replace(shape, pattern, symbol)
-    before, after = F.reverse(bayes.words(F.col("before"))), bayes.words(F.col("after"))
     features = {
         "shape": shape,
         "length": F.upper(shape),
         "letters": F.slice(bayes.words(F.col("written")), 1, 1),
-        "word before": F.slice(before, 1, 1),
-        "words before": F.slice(before, 1, 2),
-        "word after": F.slice(after, 1, 1),
+        "word before": F.slice("before", 1, 1),
+        "words before": F.col("before"),
+        "word after": F.col("after"),
     }
     terms = F.array(*(F.concat_ws(":", F.lit(name), value) for name, value in features.items()))
     return pieces.select(kept, entity_key("written").alias("candidate"), "place", terms.alias("terms"))

@@ -1,18 +1,19 @@
 """A hosted language model as the reader of a triage run, with every answer stored."""
 
-import math
+import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaydesk import schemas
 from quaydesk.functions.rules import DOMAINS, FALLBACK_DOMAIN, NO_ENTITY
 from quaydesk.models import chat
-from quaydesk.operators.keyed import key_filter, lookup
+from quaydesk.operators.keyed import first_by, lookup
 from quaydesk.operators.reading import Reader
-from quaydesk.session import checkpointed, new_folder, ship_to_executors
-from quaydesk.sources.tables import AppendTable
+from quaydesk.session import checkpointed, ship_to_executors
+from quaydesk.sources.files import Folder
+from quaydesk.sources.warehouse import Warehouse
 
 CLASSIFY_PROMPT = (
     f"Sort this mail to a freight support desk into one of these topics: {'; '.join(DOMAINS)}. "
@@ -27,22 +28,22 @@ REPLY_PROMPT = (
     "State every fact in this record and invent none.\n\n"
 )
 
-# Commits run one after another, so a very large backlog gets larger commits and not more of them.
-MAX_COMMITS = 50
+_OUTCOME = ", ".join(f"{name} string" for name in chat.OUTCOME.names)
 
 
 @dataclass(frozen=True)
 class HostedModel:
-    """Asks each distinct prompt once, and keeps the answers in a table keyed by the prompt's hash.
+    """Asks each distinct prompt once, and keeps the answers under a hash of the model's ``name`` and the prompt.
 
-    Answers are committed after about every ``calls_per_commit`` calls. A restart repeats none of those, only
-    the calls that were under way. Every core calls the model, unless ``tasks`` sets a bound on its load.
+    Tasks save their answers in small pieces as they go, so a stop or a lost executor costs at most one piece per
+    task. Failed prompts are kept in ``warehouse.prompt_failures`` with their reason, and asked again by the next
+    run. Every core calls the model, unless ``tasks`` sets a bound on its load.
     """
 
-    answers: AppendTable
+    warehouse: Warehouse
+    name: str
     caller: chat.BulkCaller
     tasks: int | None = None
-    calls_per_commit: int = 20_000
 
     def reader(self) -> Reader:
         """All three steps. Mail without an answer stays unread; a reply without one uses the template."""
@@ -57,23 +58,33 @@ class HostedModel:
 
     def _answer(self, rows: DataFrame, instruction: str, question: Column, row_id: str) -> DataFrame:
         prompt = F.concat(F.lit(instruction), question)
-        keyed = checkpointed(rows.withColumn("prompt_key", F.sha2(prompt, 256)))
+        keyed = checkpointed(rows.withColumn("prompt_key", F.sha2(F.concat(F.lit(f"{self.name}\n"), prompt), 256)))
         prompts = keyed.where("prompt_key IS NOT NULL").select("prompt_key", prompt.alias("prompt"))
-        keep = key_filter(keyed, ["prompt_key"])
-        self._ask(prompts.dropDuplicates(["prompt_key"]).join(self.answers.read(keep), "prompt_key", "left_anti"))
-        return lookup(keyed, self.answers.read(keep), ["prompt_key"], [row_id]).drop("prompt_key")
+        answers = self.warehouse.prompt_answers
+        self._close_journal()
+        self._ask(answers.unseen(prompts.dropDuplicates(["prompt_key"]), keyed))
+        self._close_journal()
+        return lookup(keyed, answers.read_around(keyed), ["prompt_key"], [row_id]).drop("prompt_key")
+
+    def _journal(self) -> Folder:
+        """Where tasks save the outcomes that will become the next batch of answers."""
+        batch = self.warehouse.prompt_answers.last_batch() + 1
+        return Folder(self.warehouse.spark, f"{self.warehouse.root}/prompt_journal/{batch}")
 
     def _ask(self, prompts: DataFrame) -> None:
         ship_to_executors(chat.__name__)
-        spark = prompts.sparkSession
-        prompts = checkpointed(prompts)
-        tasks = self.tasks or spark.sparkContext.defaultParallelism
-        commits = min(math.ceil(prompts.count() / self.calls_per_commit), MAX_COMMITS)
-        prompts = prompts.withColumn("commit_no", F.pmod(F.xxhash64("prompt_key"), F.lit(commits)))
-        if commits > 1:
-            folder = new_folder(spark, "prompts")
-            prompts.hint("rebalance", "commit_no").write.partitionBy("commit_no").parquet(folder)
-            prompts = spark.read.schema(prompts.schema).parquet(folder)
-        for commit_no in range(commits):
-            share = prompts.where(F.col("commit_no") == commit_no).repartition(tasks, "prompt_key")
-            self.answers.append(share.mapInPandas(self.caller.answer_batches, schemas.PROMPT_ANSWERS))
+        shares = prompts.repartition(self.tasks or prompts.sparkSession.sparkContext.defaultParallelism, "prompt_key")
+        calls = shares.mapInArrow(partial(self.caller.answer_into, self._journal().path), _OUTCOME)
+        calls.write.format("noop").mode("append").save()
+
+    def _close_journal(self) -> None:
+        """Store the outcomes in the journal, be they of this run or of one that stopped."""
+        if not (journal := self._journal()).has("."):
+            return
+        saved = self.warehouse.spark.read.schema(_OUTCOME).parquet(journal.path)
+        outcomes = checkpointed(first_by(saved, ["prompt_key"], [F.asc_nulls_first("reason")]))
+        failures = outcomes.where("reason IS NOT NULL").withColumn("failed_at", F.current_timestamp())
+        if failed := failures.count():
+            self.warehouse.prompt_failures.upsert(failures)
+            logging.getLogger(__name__).warning("%d prompts failed; see %s", failed, self.warehouse.prompt_failures.path)
+        self.warehouse.prompt_answers.append(outcomes.where("reason IS NULL"))

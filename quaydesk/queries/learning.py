@@ -55,20 +55,20 @@ def triage_with_learned_models(spark: SparkSession, data_dir: str, test_from: da
     return decisions.join(examples, "email_id").select("email_id", "split", "domain", "entity_id", "row_pos", "outcome")
 
 
-def triage_with_hosted_model(spark: SparkSession, data_dir: str, ask: Callable[[str], str]) -> DataFrame:
+def triage_with_hosted_model(spark: SparkSession, data_dir: str, name: str, ask: Callable[[str], str]) -> DataFrame:
     """Triage all unread mail by calling ``ask``, such as a ``ChatEndpoint``, once per distinct prompt.
 
     Answers are stored as they come in, so a restart does not pay for them again.
     """
     warehouse = Warehouse.scratch(spark)
-    reader = HostedModel(warehouse.prompt_answers, BulkCaller(ask)).reader()
+    reader = HostedModel(warehouse, name, BulkCaller(ask)).reader()
     decisions = run_triage(warehouse, read_inbox(spark, data_dir), read_sheet(spark, data_dir), reader=reader)
     return decisions.select(*DECISION_COLUMNS)
 
 
-def generate_replies_with_model(spark: SparkSession, data_dir: str, ask: Callable[[str], str]) -> DataFrame:
+def generate_replies_with_model(spark: SparkSession, data_dir: str, name: str, ask: Callable[[str], str]) -> DataFrame:
     """Have the model ``ask`` write the reply for each sheet row that unread mail asks about."""
-    model = HostedModel(Warehouse.scratch(spark).prompt_answers, BulkCaller(ask))
+    model = HostedModel(Warehouse.scratch(spark), name, BulkCaller(ask))
     return compose_replies(spark, data_dir, model.reader())
 
 

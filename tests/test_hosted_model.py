@@ -2,13 +2,13 @@
 
 import json
 from io import BytesIO
+from types import SimpleNamespace
 from urllib.error import HTTPError
 
-import pandas as pd
 import pytest
 
 from quaydesk import schemas
-from quaydesk.models import hosted
+from quaydesk.models import chat, hosted
 from quaydesk.models.chat import BulkCaller, ChatEndpoint
 from quaydesk.operators.sheet import Sheet
 from quaydesk.plans.triage import run_triage
@@ -23,13 +23,18 @@ def call_log(tmp_path):
 
 @pytest.fixture
 def run(spark, warehouse, call_log):
-    """Run triage with a model that logs its prompts and times out on those that contain ``failing``."""
+    """Run triage with a model that logs its prompts and times out on those that contain ``failing``.
+
+    The job is stopped at the first call after ``calls`` others.
+    """
     bodies = {"a": "where is BOX001", "b": "where is BOX001", "c": "so where is BOX001", "d": "thanks", "e": "cheers"}
     inbox = inbox_of(spark, [fetch(n, *message) for n, message in enumerate(bodies.items())])
     sheet = Sheet(frame(spark, schemas.SHEET, [(1, "BOX001", "Loaded", None), (2, "BOX002", "Lost", None)]))
 
-    def triage(failing: str | None = None):
+    def triage(failing: str | None = None, calls: int | None = None, name: str = "small"):
         def ask(prompt: str) -> str:
+            if call_log.exists() and len(call_log.read_text().splitlines()) == calls:
+                raise RuntimeError("stopped by the test")
             if failing and failing in prompt:
                 raise TimeoutError
             with call_log.open("a") as log:
@@ -38,7 +43,8 @@ def run(spark, warehouse, call_log):
                 return "Track and Trace\n" if "where is" in prompt else "No idea"
             return "box001" if prompt.startswith(hosted.EXTRACT_PROMPT) else " It is on board. "
 
-        model = hosted.HostedModel(warehouse.prompt_answers, BulkCaller(ask, attempts=1), tasks=2, calls_per_commit=2)
+        caller = BulkCaller(ask, calls_per_task=1, calls_per_piece=2, attempts=1)
+        model = hosted.HostedModel(warehouse, name, caller, tasks=1 if calls else 2)
         return run_triage(warehouse, inbox, sheet, reader=model.reader())
 
     return triage
@@ -53,8 +59,25 @@ def test_each_distinct_prompt_is_paid_for_once_even_across_a_restart(run, wareho
     assert len(prompts) == len(set(prompts)) == 4 + 2 + 1
 
 
-def test_mail_whose_call_failed_waits_for_the_next_run(run):
+def test_a_stop_in_the_middle_of_the_calls_loses_no_answer(run, call_log):
+    with pytest.raises(Exception, match="stopped by the test"):
+        run(calls=3)
+    assert run().count() == 5
+    prompts = call_log.read_text().splitlines()
+    assert len(prompts) == len(set(prompts)) == 7
+
+
+def test_another_model_is_asked_anew(run, warehouse, call_log, stop_at):
+    with stop_at(warehouse.decisions, "append"):
+        run()
+    run(name="large")
+    assert len(call_log.read_text().splitlines()) == 2 * 7
+
+
+def test_mail_whose_call_failed_is_on_record_and_waits_for_the_next_run(run, warehouse):
     assert rows_of(run(failing="so where"), "email_id") == [("a",), ("b",), ("d",), ("e",)]
+    [(prompt, reason)] = rows_of(warehouse.prompt_failures.read(), "prompt", "reason")
+    assert prompt.endswith("so where is BOX001") and reason.startswith("TimeoutError")
     assert rows_of(run(), "email_id", "outcome") == [("c", "automated")]
 
 
@@ -62,25 +85,26 @@ def test_a_reply_whose_call_failed_uses_the_template(run):
     assert "Status: Loaded" in dict(rows_of(run(failing="Loaded"), "email_id", "out_body"))["a"]
 
 
-def answers_after(*statuses: int) -> list[str]:
+def outcome_after(*statuses: int, **headers: str) -> dict:
     failures = list(statuses)
 
     def ask(_prompt: str) -> str:
         if failures:
-            raise HTTPError("https://model.example", failures.pop(0), "", {}, None)
+            raise HTTPError("https://model.example", failures.pop(0), "", headers, None)
         return "fine"
 
-    batch = pd.DataFrame({"prompt_key": ["k"], "prompt": ["p"]})
-    [answered] = BulkCaller(ask, first_pause_seconds=0).answer_batches([batch])
-    return list(answered["answer"])
+    return BulkCaller(ask, attempts=3).outcome("key", "prompt")
 
 
-def test_only_passing_failures_are_retried():
-    assert answers_after(429, 503) == ["fine"]
-    assert answers_after(429, 503, 500) == []
-    assert answers_after(400) == []
+def test_only_passing_failures_are_retried_after_growing_or_requested_pauses(monkeypatch):
+    pauses = []
+    monkeypatch.setattr(chat, "time", SimpleNamespace(sleep=pauses.append))
+    assert outcome_after(429, 503)["answer"] == "fine"
+    assert "500" in outcome_after(429, 503, 500, **{"Retry-After": "30"})["reason"]
+    assert "400" in outcome_after(400)["reason"]
     with pytest.raises(HTTPError):
-        answers_after(401)
+        outcome_after(401)
+    assert pauses == [1, 2, 30, 30]
 
 
 def test_endpoint_sends_one_user_message(monkeypatch):

@@ -4,8 +4,10 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from quaydesk.functions.rules import DOMAINS
+from quaydesk.models.entity import EntityModel
 from quaydesk.plans.learning import DOMAIN_MODEL, learned_reader, train_domain_classifier
 from quaydesk.queries import common_sql, learning, triage_sql
 from tests.building import frame, read_table, write_tables
@@ -82,6 +84,13 @@ def test_domains_without_examples_do_not_shift_the_others(spark, warehouse):
     assert json.loads(report.read_text()) == expected
 
 
+def test_padding_does_not_hide_the_words_beside_a_candidate(spark):
+    rows = [(f"m{n}", f"ticket ABC{n} container ABC{n + 1}", f"ABC{n + 1}") for n in range(100, 120)]
+    model = EntityModel.fit(frame(spark, "email_id string, body string, entity_label string", rows))
+    padded = frame(spark, "email_id string, body string", [("p", (" " * 99).join("ticket ABC700 container ABC800".split()))])
+    assert rows_of(model.predict(padded, F.col("body")), "answer") == [("ABC800",)]
+
+
 def test_triage_needs_trained_models(warehouse):
     with pytest.raises(FileNotFoundError):
         learned_reader(warehouse)
