@@ -20,14 +20,14 @@ from quaydesk.operators.reading import Reader
 from quaydesk.operators.selection import Selection
 from quaydesk.operators.settings import DEFAULT_FORWARD_TO, Settings, SettingsLog
 from quaydesk.operators.sheet import LiveSheet, Sheet
-from quaydesk.plans import dashboard, ingest, learning, triage
+from quaydesk.plans import dashboard, ingest, learning, metrics, triage
 from quaydesk.plans.relational import sync_relational_store
 from quaydesk.plans.sheet import merge_sheet_edits, stored_sheet
 from quaydesk.queries.catalog import ready_made_queries
-from quaydesk.session import build_session, checkpointed
+from quaydesk.session import build_session, checkpointed, stored
 from quaydesk.sources.csv_files import read_entities
 from quaydesk.sources.inputs import read_input
-from quaydesk.sources.page_files import read_page_files
+from quaydesk.sources.page_files import EXPORT_LINES, read_export_lines, with_file_names
 from quaydesk.sources.relational import Database
 from quaydesk.sources.warehouse import Warehouse
 from quaydesk.streaming.alerts import start_send_alerts
@@ -65,13 +65,14 @@ class Call:
         return read_input(self.warehouse.spark, self.data_dir(), name)
 
     def pages(self) -> DataFrame:
-        """The exported pages, from JSON files or from the input table."""
-        folder = self.options.page_files
-        return read_page_files(self.warehouse.spark, folder) if folder else self.table("message_pages")
+        """The exported pages, from the input table or from JSON files, whose damaged lines are set aside."""
+        if not (folder := self.options.page_files):
+            return self.table("message_pages")
+        return ingest.quarantine_damaged_lines(self.warehouse, read_export_lines(self.warehouse.spark, folder))
 
     def resolved(self) -> DataFrame:
         """The mailboxes' checked folder lists."""
-        return checkpointed(resolve_folders(self.table("mailboxes"), self.table("mail_folders")))
+        return stored(resolve_folders(self.table("mailboxes"), self.table("mail_folders")), "folders")
 
     def inbox(self) -> DataFrame:
         """The fetched mail."""
@@ -110,13 +111,18 @@ class Call:
             if not (options.model_url and options.model_name):
                 raise SystemExit("--reader hosted needs --model-url and --model-name.")
             endpoint = ChatEndpoint(options.model_url, options.model_name, options.model_key_variable)
-            return HostedModel(self.warehouse.prompt_answers, BulkCaller(endpoint)).reader()
+            caller = BulkCaller(endpoint, options.model_calls_per_task)
+            return HostedModel(self.warehouse, options.model_name, caller, options.model_tasks).reader()
         return Reader()
 
 
 def _ingest(call: Call) -> None:
     """Load one run date's pages and refresh the response times."""
-    ingest.run_daily_ingest(call.warehouse, call.pages(), call.resolved(), call.options.run_date)
+    warehouse, run_date = call.warehouse, call.options.run_date
+    if call.options.complete_only:
+        ingest.run_complete_ingest(warehouse, call.pages(), call.table("mailboxes"), call.resolved(), run_date)
+    else:
+        ingest.run_daily_ingest(warehouse, call.pages(), call.resolved(), run_date)
 
 
 def _serve_requests(call: Call) -> None:
@@ -129,13 +135,14 @@ def _serve_requests(call: Call) -> None:
 
 
 def _import_messages(call: Call) -> None:
-    """Add the unseen rows of an existing message table and refresh all response times."""
-    ingest.import_messages(call.warehouse, call.table("email_group"))
+    """Add the unseen rows of an existing message table and refresh the response times."""
+    call.warehouse.messages.insert_new(call.table("email_group"))
+    metrics.refresh_stored_metrics(call.warehouse)
 
 
 def _refresh_metrics(call: Call) -> None:
-    """Refresh the response times of all threads."""
-    ingest.refresh_stored_metrics(call.warehouse)
+    """Bring the response times up to the last load."""
+    metrics.refresh_stored_metrics(call.warehouse)
 
 
 def _dashboard(call: Call) -> None:
@@ -152,8 +159,8 @@ def _morning_report(call: Call) -> None:
 
 
 def _daily_report(call: Call) -> None:
-    """Bring the stored report of all days up to a finished load."""
-    dashboard.update_daily_report(call.warehouse.daily_report, call.warehouse.messages.read(), call.options.run_date)
+    """Bring the stored report of all days up to the last load."""
+    dashboard.update_stored_daily_report(call.warehouse)
 
 
 def _merge_sheet(call: Call) -> None:
@@ -164,10 +171,15 @@ def _merge_sheet(call: Call) -> None:
 def _triage(call: Call) -> None:
     """Answer or forward unread mail and publish the statistics."""
     routing = call.routing_sheet(), call.routing_settings(), call.reader()
-    triage.run_triage(call.warehouse, call.inbox(), *routing, call.options.max_messages)
+    triage.run_triage(call.warehouse, call.inbox(), *routing, call.options.max_messages, call.options.await_sends)
     triage.publish_snapshot(call.warehouse, call.settings())
 
 
+def _settle_outbox(call: Call) -> None:
+    """Flag the mail whose send was accepted, and publish the sends that are still pending."""
+    triage.settle_outbox(call.warehouse, call.table("mail_calls"))
+
+
 def _resume_triage(call: Call) -> None:
     """Finish interrupted triage from the mail service's call log."""
     calls = call.table("mail_calls")
@@ -194,10 +206,12 @@ def _sync_database(call: Call) -> None:
 def _stream(call: Call) -> None:
     """Run one of the streams on the files that arrive in a folder."""
     warehouse, options, every = call.warehouse, call.options, call.options.every
-    rows = read_arrivals(warehouse.spark, options.arrivals, STREAM_SCHEMAS[options.name], options.format)
+    is_export = (options.name, options.format) == ("ingest", "json")
+    schema = EXPORT_LINES if is_export else STREAM_SCHEMAS[options.name]
+    rows = read_arrivals(warehouse.spark, options.arrivals, schema, options.format, options.batch_bytes)
     match options.name:
         case "ingest":
-            query = start_ingest(warehouse, rows, call.resolved, every)
+            query = start_ingest(warehouse, with_file_names(rows) if is_export else rows, call.resolved, every)
         case "response-times":
             query = start_response_times(warehouse, rows, every)
         case "triage":
@@ -232,6 +246,8 @@ def _triage_options() -> argparse.ArgumentParser:
     add("--model-url", help="chat-completions endpoint of the hosted model")
     add("--model-name")
     add("--model-key-variable", help="environment variable on the executors that holds the model's key")
+    add("--model-tasks", type=int, help="tasks that call the model at once; by default one per core")
+    add("--model-calls-per-task", type=int, default=BulkCaller.calls_per_task, help="calls that each has under way")
     return options
 
 
@@ -240,6 +256,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quaydesk", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="root folder of the stored tables and reports")
     parser.add_argument("--data", help="folder of the input tables")
+    parser.add_argument("--buckets", type=int, help="buckets of newly made keyed tables; by default one per core")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(job: Callable[[Call], None], *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -252,7 +269,9 @@ def build_parser() -> argparse.ArgumentParser:
     pages = argparse.ArgumentParser(add_help=False)
     pages.add_argument("--page-files", help="folder of JSON exports to read in place of the pages table")
 
-    command(_ingest, pages).add_argument("run_date", **day)
+    daily = command(_ingest, pages)
+    daily.add_argument("run_date", **day)
+    daily.add_argument("--complete-only", action="store_true", help="store nothing of a mailbox that lacks a page")
     command(_serve_requests, pages)
     command(_import_messages)
     command(_refresh_metrics)
@@ -261,9 +280,12 @@ def build_parser() -> argparse.ArgumentParser:
     reports.add_argument("--end", **day)
     reports.add_argument("--folders", nargs="*")
     command(_morning_report, pages)
-    command(_daily_report).add_argument("run_date", **day)
+    command(_daily_report)
     command(_merge_sheet)
-    command(_triage, _triage_options()).add_argument("--max-messages", type=int, help="cap per mailbox")
+    run = command(_triage, _triage_options())
+    run.add_argument("--max-messages", type=int, help="cap per mailbox")
+    run.add_argument("--await-sends", action="store_true", help="leave the read receipts to settle-outbox")
+    command(_settle_outbox)
     command(_resume_triage, _triage_options())
     command(_train).add_argument("--test-from", required=True, help="first day of the held-out mail", **day)
     database = command(_sync_database)
@@ -275,6 +297,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("arrivals", help="folder in which complete files arrive")
     stream.add_argument("--format", choices=("parquet", "json"), default="parquet")
     stream.add_argument("--every", help='keep running with this interval, such as "1 minute"')
+    stream.add_argument("--batch-bytes", type=int, help="work off a backlog in batches of about this size")
     query, queries = command(_query), ready_made_queries()
     query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
@@ -287,4 +310,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig()
     logging.getLogger("quaydesk").setLevel(logging.INFO)
-    options.job(Call(options, Warehouse(build_session(), options.warehouse)))
+    options.job(Call(options, Warehouse(build_session(), options.warehouse, options.buckets)))

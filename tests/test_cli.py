@@ -7,6 +7,8 @@ import pytest
 
 from quaydesk.cli import main
 from quaydesk.queries import ingest_sql, streams_sql, triage_sql
+from quaydesk.sources.inputs import read_input
+from quaydesk.sources.page_files import write_page_files
 from tests.comparing import assert_same, rows_of, run_sql
 
 
@@ -19,7 +21,7 @@ def test_ingest_and_reports(spark, run, warehouse, awkward_dir):
     run("import-messages")
     run("ingest", "2024-04-02")
     run("morning-report")
-    run("daily-report", "2024-04-05")
+    run("daily-report")
     run("dashboard", "--start", "2024-01-01", "--folders", "Billing")
     assert_same(warehouse.scan_emails(), run_sql(streams_sql.STREAM_INGEST, awkward_dir))
     reported = sum(count for (count,) in rows_of(warehouse.daily_report.read(), "total_emails"))
@@ -46,6 +48,24 @@ def test_triage_options(run, warehouse, awkward_dir):
     assert sum(json.loads(record.read_text())["totals"].values()) == queued
 
 
+def test_settling(spark, run, warehouse, awkward_dir):
+    run("triage", "--await-sends")
+    run("settle-outbox")
+    pending = spark.read.parquet(warehouse.editions("pending_sends").latest()).drop("user_email")
+    assert_same(pending, run_sql(triage_sql.SETTLE_OUTBOX, awkward_dir))
+
+
+def test_a_stream_of_export_files_in_small_batches(spark, run, warehouse, awkward_dir, tmp_path):
+    write_page_files(read_input(spark, awkward_dir, "message_pages").coalesce(1), str(tmp_path / "export"))
+    # A made-up file that was cut off in its first line.
+    (tmp_path / "export" / "cut.json").write_text('{"page_')
+    run("import-messages")
+    run("stream", "ingest", str(tmp_path / "export"), "--format", "json", "--batch-bytes", "10")
+    assert warehouse.messages.last_batch() == 3
+    assert_same(warehouse.scan_emails(), run_sql(streams_sql.STREAM_INGEST, awkward_dir))
+    assert rows_of(warehouse.damaged_lines.read(), "damaged_line") == [('{"page_',)]
+
+
 def test_triage_after_a_resume_has_nothing_left(run, warehouse):
     run("resume-triage")
     sent = rows_of(warehouse.outbox.read())
