@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from quaydesk.llm.arrays import list_view, ranges
 from quaydesk.llm.cap_filters import CapFilters
-from quaydesk.llm.frames import first_of_components, id_of, rank_of, stored
+from quaydesk.llm.frames import first_of_components, id_of, rank_of
 from quaydesk.operators.components import lowest_connected
 from quaydesk.operators.keyed import lookup
+from quaydesk.session import stored
 
 TILE_VECTORS = 512
 

@@ -13,14 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quaydesk.llm.frames import WHITE_SPACE, broadcast_if_small, identity, stored, stored_at, whole_text
-from quaydesk.session import new_folder
+from quaydesk.llm.frames import WHITE_SPACE, broadcast_if_small, identity, whole_text
+from quaydesk.session import new_folder, stored, stored_at
 
 # A key is hot, and has several owners, if it holds more than one part in MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
 MIN_ROWS_PER_OWNER = 256
 # Beyond this many full buckets their capacity grows instead, which keeps the directory small enough to broadcast.
-MAX_FULL_BUCKETS = 2**19
+MAX_FULL_BUCKETS = 2**18
 
 
 @dataclass(frozen=True)

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from quaydesk.operators.components import connected_components
 from quaydesk.operators.keyed import lookup
-from quaydesk.session import new_folder
+from quaydesk.session import stored
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 LAST_RANK = 2**63 - 1
 
-# A hash table of this many rows of a few numbers takes some 100 MB.
-MAX_BROADCAST_ROWS = 2**21
+# A hash table of this many rows of a few numbers takes under 100 MB.
+MAX_BROADCAST_ROWS = 2**20
 
 
 def whole_text() -> Column:
@@ -34,17 +34,6 @@ def identity() -> list[Column]:
     return [rank_of("doc_id").alias("rank"), F.xxhash64(whole_text()).alias("variant")]
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a new table in the shared folder, and read it back."""
-    return stored_at(rows, new_folder(rows.sparkSession, purpose))
-
-
-def stored_at(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` to the unused ``path`` and read them back. Readers can skip columns, unlike in a checkpoint."""
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def broadcast_if_small(table: DataFrame, rows: int | None = None) -> DataFrame:
     """Mark a narrow table for broadcast if it has few enough ``rows``, which are counted unless given."""
     return F.broadcast(table) if (table.count() if rows is None else rows) <= MAX_BROADCAST_ROWS else table

@@ -4,6 +4,7 @@ The model is fitted on a bounded sample of labelled rows, and has a fixed size w
 and every text is scored where it is read.
 """
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 from quaydesk.llm import subword_model
 from quaydesk.llm.arrays import slices
 from quaydesk.llm.subword_model import Calibration, Example
-from quaydesk.operators.keyed import top_by
+from quaydesk.operators.keyed import first_by, top_by
 
 UNDETERMINED = "und"
 _CALIBRATION_EVERY = 5
+_CUT_OFFS = "map<string, double>"
 
 
 @dataclass(frozen=True)
@@ -50,8 +52,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     The sample is picked by a hash of the text, so it is the same however the rows are ordered or repeated. With
     nothing to learn from, the model calls every text undetermined.
     """
-    sample = _sample(docs, training).select("lang", "draw", _features(_readable_text()).alias("features"))
-    sample = sample.select("lang", "draw", "features.*").toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
+    sample = _sample(docs, training).toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
     languages = sample["lang"].unique().to_pylist()
     examples = [
         Example(languages.index(lang.as_py()), buckets.values.to_numpy(), counts.values.to_numpy())
@@ -89,15 +90,18 @@ def _readable_text() -> Column:
 
 
 def _sample(docs: DataFrame, training: Training) -> DataFrame:
-    """Each language's share of distinct texts with the lowest ``draw``. Only those texts are shuffled."""
-    labelled = docs.where(F.isnotnull("lang") & _has_letter())
-    labelled = labelled.select("lang", "text", F.xxhash64(F.lit(training.seed), "text").alias("draw"))
-    languages = docs.agg(F.count_distinct("lang")).first()[0]
-    if languages > training.max_examples:
-        raise ValueError(f"max_examples is too small for {languages} languages.")
-    share = training.max_examples // max(languages, 1)
-    chosen = top_by(labelled.select("lang", "draw").distinct(), ["lang"], ["draw"], share, "place")
-    return labelled.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").dropDuplicates(["lang", "draw"])
+    """The subwords of each language's share of distinct texts: those with the lowest ``draw`` between 0 and 1."""
+    draw = F.xxhash64(F.lit(training.seed), "text") / 2.0**64 + 0.5
+    labelled = docs.where(F.isnotnull("lang") & _has_letter()).select("lang", "text", draw.alias("draw"))
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).take(training.max_examples + 1)
+    if len(sizes) > training.max_examples:
+        raise ValueError("There are more languages than max_examples.")
+    share = training.max_examples // max(len(sizes), 1)
+    # Draws are uniform, so all but a few more texts than the share can be left behind in the scan.
+    cut_offs = F.from_json(F.lit(json.dumps({lang: (1.5 * share + 20) / size for lang, size in sizes})), _CUT_OFFS)
+    distinct = first_by(labelled.where(F.col("draw") <= cut_offs[F.col("lang")]), ["lang", "draw"], ["text"])
+    examples = distinct.select("lang", "draw", _features(_readable_text()).alias("features"))
+    return top_by(examples, ["lang"], ["draw"], share, "place").select("lang", "draw", "features.*")
 
 
 def _features(text: Column) -> Column:

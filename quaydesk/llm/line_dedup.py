@@ -4,8 +4,6 @@ A line's key is the line without white space at its ends and with A-Z in lower c
 key keeps all its lines with that key, and every later document loses them. Short keys are never dropped.
 """
 
-import re
-import uuid
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -14,8 +12,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaydesk.llm.frames import LAST_RANK, WHITE_SPACE, identity, stored, whole_text
-from quaydesk.session import new_folder
+from quaydesk.llm.frames import LAST_RANK, WHITE_SPACE, identity, whole_text
+from quaydesk.session import new_folder, stored
+from quaydesk.sources.buckets import not_in_bucketed, read_bucketed, write_bucketed
 from quaydesk.sources.files import Editions
 
 MIN_KEY_LENGTH = 10
@@ -25,7 +24,7 @@ MIN_KEY_LENGTH = 10
 class Run:
     """A table of ``line_hash`` and the ``rank`` of its first document, in buckets that are sorted by hash."""
 
-    path: str
+    folder: str
     batch: int
     level: int
     buckets: int
@@ -57,7 +56,7 @@ class LineRuns:
         """The hashes of ``lines`` that no run holds, each with the least ``rank`` that has it."""
         fresh = lines.groupBy("line_hash").agg(F.min("rank").alias("rank")).repartition(self._buckets, "line_hash")
         for run in self.live():
-            fresh = fresh.join(self._read(run).hint("merge"), "line_hash", "left_anti")
+            fresh = not_in_bucketed(fresh, self._read(run), ["line_hash"])
         return fresh
 
     def add(self, lines: DataFrame, batch: int) -> DataFrame:
@@ -77,25 +76,15 @@ class LineRuns:
             self._write(merged.repartition(self._buckets, "line_hash"), live[0].batch, live[0].level + 1)
 
     def _published(self) -> list[Run]:
-        pattern = re.compile(r"-batch(\d+)-level(\d+)-buckets(\d+)$")
-        return [Run(path, *map(int, pattern.search(path).groups())) for path in self._editions.newest_first()]
+        return [Run(**entry) for entry in self._editions.newest_first()]
 
-    # Spark knows of buckets only through its catalog. The entries are external, so dropping one leaves the files.
     def _write(self, hashes: DataFrame, batch: int, level: int) -> None:
-        name = f"line_run_{uuid.uuid4().hex}"
-        with self._editions.publishing(f"-batch{batch:d}-level{level}-buckets{self._buckets}") as path:
-            hashes.write.bucketBy(self._buckets, "line_hash").sortBy("line_hash").saveAsTable(name, "parquet", path=path)
-            self._spark.sql(f"DROP TABLE {name}")
+        with self._editions.publishing(batch=batch, level=level, buckets=self._buckets) as path:
+            write_bucketed(hashes, path, ["line_hash"], self._buckets)
 
     def _read(self, run: Run) -> DataFrame:
-        name, location = f"line_run_{uuid.uuid4().hex}", re.sub(r"(['\\])", r"\\\1", run.path)
-        self._spark.sql(
-            f"CREATE TABLE {name} (line_hash binary, rank bigint) USING parquet "
-            f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {run.buckets} BUCKETS LOCATION '{location}'"
-        )
-        hashes = self._spark.table(name).select("line_hash", "rank")
-        self._spark.sql(f"DROP TABLE {name}")
-        return hashes
+        path = f"{self._editions.path}/{run.folder}"
+        return read_bucketed(self._spark, path, "line_hash binary, rank bigint", ["line_hash"], run.buckets)
 
 
 def dedup_lines(docs: DataFrame, min_key_length: int = MIN_KEY_LENGTH, batches: int = 4) -> DataFrame:

@@ -10,8 +10,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaydesk.llm.frames import broadcast_if_small, stored, whole_text
+from quaydesk.llm.frames import broadcast_if_small, whole_text
 from quaydesk.operators.ordering import number_rows
+from quaydesk.session import stored
 
 DRAW_BITS = 60
 HISTOGRAM_BITS = 12

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaydesk.llm.arrays import borders_of, cut_at, ranges, slices
-from quaydesk.llm.frames import broadcast_if_small, stored, whole_text
+from quaydesk.llm.frames import broadcast_if_small, whole_text
 from quaydesk.llm.patterns import MAX_PIECES, Plan, plan_packing
 from quaydesk.llm.tokenizing import Encoder, broadcast_tokenizer
+from quaydesk.session import stored
 
 
 def pack_documents(

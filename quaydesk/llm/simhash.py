@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from quaydesk.llm.arrays import list_view, spanning_links
 from quaydesk.llm.bk_trees import build_forest, search_forest
-from quaydesk.llm.frames import broadcast_if_small, first_of_components, id_of, identity, stored, whole_text
+from quaydesk.llm.frames import broadcast_if_small, first_of_components, id_of, identity, whole_text
 from quaydesk.operators.keyed import first_by, lookup
+from quaydesk.session import stored
 
 SHINGLE_SEED = 42
 TREE_NODES = 2048

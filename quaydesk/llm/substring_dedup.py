@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from quaydesk.llm.anchors import MAX_WIDTH, MIN_WIDTH, anchored_stretches
 from quaydesk.llm.arrays import MIXER, borders_of, byte_view, cut_at, ranges, run_starts
 from quaydesk.llm.bwt import NO_HOLDER, first_holders
-from quaydesk.llm.frames import broadcast_if_small, identity, stored, whole_text
+from quaydesk.llm.frames import broadcast_if_small, identity, whole_text
 from quaydesk.operators.keyed import first_by, lookup
+from quaydesk.session import stored
 
 BLOCK_BYTES = 2**22
 HOME_BYTES = 2**20
