@@ -14,6 +14,7 @@ from quaydesk.llm.simhash import find_near_copies
 from quaydesk.llm.substring_dedup import dedup_substrings
 from quaydesk.llm.token_counts import count_tokens
 from quaydesk.llm.tokenizing import tokenizer_file
+from quaydesk.sources.inputs import use_all_cores
 
 COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 1024
 PACKING_TOKENIZER, SEQUENCE_TOKENS, END_ID = "word_bpe_49k.json", 4096, 1
@@ -44,7 +45,7 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest ID among its near copies."""
-    groups = find_near_copies(read_documents(spark, data_dir), SHINGLE_WORDS, MAX_DIFFERING_BITS)
+    groups = find_near_copies(use_all_cores(read_documents(spark, data_dir)), SHINGLE_WORDS, MAX_DIFFERING_BITS)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -77,14 +78,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds a context of 1,024 tokens."""
-    counts = count_tokens(read_documents(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER))
+    counts = count_tokens(use_all_cores(read_documents(spark, data_dir)), tokenizer_file(COUNTING_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language and its probability, by a model that never saw the ``held_out`` fifth."""
     docs = read_documents(spark, data_dir)
-    found = identify_languages(docs, language_model(docs))
+    found = identify_languages(use_all_cores(docs), language_model(docs))
     return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "rejected")
 
 
@@ -95,7 +96,7 @@ def language_model(docs: DataFrame) -> LanguageModel:
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """The documents as placed pieces of training sequences, with their token ``ids`` and a checksum of those."""
-    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_ID)
+    pieces = pack_documents(use_all_cores(docs), tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 

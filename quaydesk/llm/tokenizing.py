@@ -22,6 +22,7 @@ from quaydesk.llm.arrays import borders_of, byte_view, cut_at, ranges, sums_betw
 CACHE_BYTES = 2**26
 
 _BYTES_PER_CACHE_ENTRY = 120
+_KEPT_SHARE = 0.8
 _SPACES, _STOPS = b" \t\n\r", b".,;:!?"
 # The steps of a tokenizer definition that never look across the borders which ``pretokens`` cuts at.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
@@ -98,8 +99,9 @@ class Encoder:
 
     def _learn(self, pretoken: bytes) -> bytes:
         if self._cached_bytes > CACHE_BYTES:
-            self._cache.clear()
-            self._cached_bytes = 0
+            # Frequent pre-tokens turn up early, so the newest entries are the least likely to be needed again.
+            while self._cached_bytes > CACHE_BYTES * _KEPT_SHARE:
+                self._cached_bytes -= sum(map(len, self._cache.popitem())) + _BYTES_PER_CACHE_ENTRY
         ids = self._cache[pretoken] = array("I", self._encode(pretoken.decode(errors="replace"))).tobytes()
         self._cached_bytes += len(pretoken) + len(ids) + _BYTES_PER_CACHE_ENTRY
         return ids
