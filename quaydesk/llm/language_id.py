@@ -26,13 +26,14 @@ _CUT_OFFS = "map<string, double>"
 class Training:
     """``max_examples`` bounds the labelled rows that are used, and is shared equally among the languages.
 
-    One in five of them calibrates the scores, so that accepted texts are right with the given ``precision``.
+    One in five of them calibrates the scores and the threshold of rejection. ``error_cost`` is the number of rightly
+    identified texts that may be lost to keep out one wrongly identified.
     """
 
     max_examples: int = 2000
-    steps: int = 8000
-    rate: float = 0.5
-    precision: float = 0.98
+    steps: int = 5000
+    rate: float = 0.05
+    error_cost: float = 1.0
     seed: int = 0
 
 
@@ -63,7 +64,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
         for place, example in enumerate((example for example in examples if example.label == label), 1):
             (fitting if place % _CALIBRATION_EVERY else calibrating).append(example)
     embeddings, weights = subword_model.fit(fitting, len(languages), training.steps, training.rate, training.seed)
-    calibration = subword_model.calibrate(calibrating, embeddings, weights, training.precision)
+    calibration = subword_model.calibrate(calibrating, embeddings, weights, training.error_cost)
     return LanguageModel(tuple(languages), embeddings, weights, calibration)
 
 

@@ -85,13 +85,17 @@ def fit(examples: Sequence[Example], labels: int, steps: int, rate: float, seed:
     return embeddings, weights
 
 
-def calibrate(examples: Sequence[Example], embeddings: np.ndarray, weights: np.ndarray, precision: float) -> Calibration:
+def calibrate(
+    examples: Sequence[Example], embeddings: np.ndarray, weights: np.ndarray, error_cost: float
+) -> Calibration:
     """Scale the scores to fit examples that training did not see, and choose the threshold of acceptance.
 
-    It is the lowest probability, one half at least, from which the accepted examples reach ``precision``.
+    Accepting a wrong label costs ``error_cost`` times as much as rejecting a right one. The threshold is the
+    probability at which the two break even, or a higher one if that costs less on these examples.
     """
+    break_even = error_cost / (1 + error_cost)
     if not examples:
-        return Calibration()
+        return Calibration(threshold=break_even)
     labels = np.array([example.label for example in examples])
     subwords = np.array([example.counts.sum() for example in examples], np.float64)
     logits = np.array([counts @ embeddings[buckets] for _, buckets, counts in examples]) @ weights / subwords[:, None]
@@ -102,9 +106,9 @@ def calibrate(examples: Sequence[Example], embeddings: np.ndarray, weights: np.n
         key=lambda scaling: np.sum(targets * np.log(scaling.probabilities(logits, subwords) + 1e-300)),
     )
     scores, right = best.probabilities(logits, subwords).max(axis=1), logits.argmax(axis=1) == labels
-    cuts = (0.5, *np.unique(scores[scores > 0.5]))
-    precise = (cut for cut in cuts if right[scores >= cut].sum() >= precision * np.sum(scores >= cut))
-    return replace(best, threshold=float(next(precise, 0.5)))
+    cuts = (break_even, *np.unique(scores[scores > break_even]).tolist())
+    cheapest = min(cuts, key=lambda cut: np.where(scores >= cut, ~right * error_cost, right).sum())
+    return replace(best, threshold=cheapest)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

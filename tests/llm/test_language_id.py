@@ -8,6 +8,7 @@ from quaydesk.llm.subword_model import Example, calibrate
 from tests.llm.corpora import SYLLABLES, bag, frame, numbered, prose
 
 TRAINING = Training(max_examples=200, steps=1500)
+UNREADABLE = [(None, None, "ee", None), (1, "1 2", "ff", None)]
 
 
 def labelled(seed, count):
@@ -18,7 +19,7 @@ def labelled(seed, count):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_language_model(frame(spark, [*labelled(1, 600), (None, None, "ee", None), (1, "1 2", "ff", None)]), TRAINING)
+    return train_language_model(frame(spark, [*labelled(1, 600), *UNREADABLE]), TRAINING)
 
 
 def test_unseen_texts_are_identified_and_accepted(spark, model):
@@ -48,8 +49,9 @@ def test_only_texts_without_a_letter_are_undetermined_and_the_filter_agrees(docs
 
 
 def test_order_and_repeats_of_rows_do_not_change_the_model(spark, model):
-    rows = [*labelled(1, 600)[::-1], *labelled(1, 600), (None, None, "ee", None), (1, "1 2", "ff", None)]
-    assert np.array_equal(train_language_model(frame(spark, rows).repartition(5), TRAINING).embeddings, model.embeddings)
+    rows = [*labelled(1, 600)[::-1], *labelled(1, 600), *UNREADABLE]
+    again = train_language_model(frame(spark, rows).repartition(5), TRAINING)
+    assert np.array_equal(again.embeddings, model.embeddings)
 
 
 def test_without_labels_every_text_is_undetermined(spark):
@@ -57,10 +59,12 @@ def test_without_labels_every_text_is_undetermined(spark):
     assert bag(identify_languages(docs, train_language_model(docs))) == bag([(0, "und", 0, True), (1, "und", 0, True)])
 
 
-def test_the_threshold_rises_until_the_accepted_are_right_often_enough():
+def test_the_threshold_follows_the_cost_of_errors_and_not_a_few_wrong_labels():
     embeddings, weights = np.array([[4.0, 0], [1.0, 0]]), np.eye(2)
     clear = [Example(0, np.array([0]), np.array([50.0]))] * 100
     unclear = [Example(label, np.array([1]), np.array([50.0])) for label in (0, 0, 1)] * 20
-    assert calibrate(clear + unclear, embeddings, weights, precision=0.8).threshold == 0.5
-    strict = calibrate(clear + unclear, embeddings, weights, precision=0.98)
-    assert (strict.probabilities(embeddings, np.full(2, 50.0)).max(axis=1) >= strict.threshold).tolist() == [True, False]
+    mislabelled = [Example(1, np.array([0, 1]), np.array([40.0, 10.0]))] * 5
+    assert calibrate(clear + unclear + mislabelled, embeddings, weights, error_cost=1).threshold == 0.5
+    strict = calibrate(clear + unclear, embeddings, weights, error_cost=4)
+    scores = strict.probabilities(embeddings, np.full(2, 50.0)).max(axis=1)
+    assert (scores >= strict.threshold).tolist() == [True, False]
