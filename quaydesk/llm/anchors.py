@@ -33,24 +33,30 @@ def anchored_stretches(data: np.ndarray, borders: np.ndarray, width: int) -> Str
     words = np.ndarray(len(data) + width, "<u8", padded, strides=(1,))
     whole_until = np.maximum(borders[1:] - width + 1, borders[:-1])
 
-    begins = np.zeros(len(data) + 1, bool)
-    begins[borders] = begins[whole_until] = begins[::_WINDOWS_AT_ONCE] = True
-    places = [np.empty(0, np.int64)]
+    forced = np.zeros(len(data) + 1, bool)
+    forced[borders] = forced[whole_until] = forced[::_WINDOWS_AT_ONCE] = True
+    found = [np.empty((2, 0), np.int64)]
     for first in range(0, len(data), _WINDOWS_AT_ONCE):
         count = min(_WINDOWS_AT_ONCE, len(data) - first)
-        place = _anchor_places(words[first : first + count + 2 * choices - 1], anchor_bytes - choices, choices)
-        begins[first + 1 : first + count] |= place[1:] != place[:-1]
-        places.append(place[begins[first : first + count]].astype(np.int64) + first)
-
-    cuts = np.flatnonzero(begins)
-    rows = np.searchsorted(borders, cuts[:-1], "right") - 1
-    whole = cuts[:-1] < whole_until[rows]
-    place = np.concatenate(places)[whole]
-    anchors = np.zeros(len(place), np.uint64)
-    for offset in (*range(0, anchor_bytes - 8, 8), anchor_bytes - 8):
-        anchors = (anchors ^ words[place + offset]) * MIXER
-        anchors ^= anchors >> 32
-    return Stretches(rows[whole], cuts[:-1][whole], np.diff(cuts)[whole], anchors * MIXER)
+        places = _anchor_places(words[first : first + count + 2 * choices - 1], anchor_bytes - choices, choices)
+        moves = np.flatnonzero(forced[first : first + count] | (places != np.roll(places, 1)))
+        hashes = _hashes(words[first:], places[moves].astype(np.int64), anchor_bytes)
+        # In a long run of one letter the anchor moves with every window, but stays the same.
+        changes = forced[first + moves] | (hashes != np.roll(hashes, 1))
+        found.append(np.stack([first + moves[changes], hashes[changes].view(np.int64)]))
+
+    starts, anchors = np.hstack(found)
+    rows = np.searchsorted(borders, starts, "right") - 1
+    whole, windows = starts < whole_until[rows], np.diff(starts, append=len(data))
+    return Stretches(rows[whole], starts[whole], windows[whole], anchors[whole].view(np.uint64))
+
+
+def _hashes(words: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    hashes = np.zeros(len(places), np.uint64)
+    for offset in (*range(0, size - 8, 8), size - 8):
+        hashes = (hashes ^ words[places + offset]) * MIXER
+        hashes ^= hashes >> 32
+    return hashes * MIXER
 
 
 def _anchor_places(words: np.ndarray, seed_bytes: int, choices: int) -> np.ndarray:
