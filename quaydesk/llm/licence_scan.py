@@ -43,7 +43,7 @@ _CUES = ("under", "reserved", "spdx", "permission", "redistribution")
 
 
 def scan_licences(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Return ``doc_id``, all ``licences`` found in the order of the rules, and the first's ``licence`` and ``category``.
+    """Return ``doc_id``, the ``licences`` found in rule order, and the first one's ``licence`` and ``category``.
 
     A text that is null or declares nothing has no licences, and null in the other two columns. Each row is scanned
     alone and whole, so null and repeated IDs need no rule.
@@ -86,7 +86,8 @@ def _identifier_sequence(sentences: Column, identifiers: dict[str, int]) -> Colu
         sentences, lambda sentence: reduce(lambda text, rewrite: F.regexp_replace(text, *rewrite), _REWRITES, sentence)
     )
     worded = F.filter(normalised, lambda sentence: sentence != "")
-    return F.array_join(F.transform(worded, lambda sentence: F.printf(F.lit("<%d>"), F.array_position(known, sentence))), "")
+    numbers = F.transform(worded, lambda sentence: F.array_position(known, sentence).cast("string"))
+    return F.concat(F.lit("<"), F.array_join(numbers, "><"), F.lit(">"))
 
 
 def _matches(rules: Sequence[Rule], identifiers: dict[str, int]) -> Column:

@@ -60,9 +60,9 @@ def drop_near_copies(
 ) -> DataFrame:
     """Keep exactly one row of each group of ``find_near_copies``, one with its smallest ID, with all its columns."""
     grouped = _grouped(docs, shingle_words, radius, tree_nodes)
-    dropped = stored(grouped.where("struct(rank, variant) != first").select("rank", "variant").distinct(), "near-copies")
+    dropped = grouped.where("struct(rank, variant) != first").select("rank", "variant").distinct()
     rows = first_by(docs.select(F.struct("*").alias("row"), *identity()), ["rank", "variant"], ["rank"])
-    return rows.join(dropped, ["rank", "variant"], "left_anti").select("row.*")
+    return rows.join(stored(dropped, "near-copies"), ["rank", "variant"], "left_anti").select("row.*")
 
 
 def link_fingerprints(nodes: DataFrame, radius: int, tree_nodes: int = TREE_NODES) -> DataFrame:
@@ -91,7 +91,8 @@ def link_fingerprints(nodes: DataFrame, radius: int, tree_nodes: int = TREE_NODE
 
 def _grouped(docs: DataFrame, shingle_words: int, radius: int, tree_nodes: int) -> DataFrame:
     """Each row's identity, its fingerprint as ``node``, and the identity of its group's ``first`` row."""
-    prints = stored(docs.select("doc_id", *identity(), fingerprint(whole_text(), shingle_words).alias("node")), "prints")
+    node = fingerprint(whole_text(), shingle_words).alias("node")
+    prints = stored(docs.select("doc_id", *identity(), node), "prints")
     nodes = stored(prints.groupBy("node").agg(F.min(F.struct("rank", "variant")).alias("first")), "distinct-prints")
     linked = first_of_components(nodes, link_fingerprints(nodes, radius, tree_nodes))
     firsts = nodes.unionByName(linked).groupBy("node").agg(F.min("first").alias("first"))

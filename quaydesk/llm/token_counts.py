@@ -47,7 +47,8 @@ def frequent_pretokens(texts: DataFrame, tokenizer: Broadcast, entries: int) ->
 
     Every task sums up its texts in ``entries`` rows, and these summaries are merged file by file.
     """
-    summaries = stored(texts.mapInArrow(partial(_summarise, tokenizer=tokenizer, entries=entries), _SUMMARY), "pretokens")
+    summarise = partial(_summarise, tokenizer=tokenizer, entries=entries)
+    summaries = stored(texts.mapInArrow(summarise, _SUMMARY), "pretokens")
     while (rows := summaries.count()) > entries:
         merging = summaries.coalesce(-(-rows // (entries * _SUMMARIES_PER_MERGE)))
         summaries = stored(merging.mapInArrow(partial(_most_frequent, entries=entries), _SUMMARY), "pretokens")

@@ -24,7 +24,8 @@ def awkward_documents(seed: int = 1) -> list[tuple]:
     footer, passage, popular = "Subscribe To Our Newsletter", prose(rng, 60), prose(rng, 300)
     texts = ["\n".join(prose(rng, rng.randint(1, 30), lang) for _ in range(4)) for lang in list(SYLLABLES) * 10]
     texts += [f"{text}\n{footer}" for text in texts[:8]]
-    texts += [f" \t{footer.upper()}\r\n{footer}\nshort\nshort\n\n", "ÉÉÉÉÉ ÉÉÉÉÉ", "ééééé ééééé", "ééééé éééé", "ééééé éééé"]
+    texts += [f" \t{footer.upper()}\r\n{footer}\nshort\nshort\n\n"]
+    texts += ["ÉÉÉÉÉ ÉÉÉÉÉ", "ééééé ééééé", "ééééé éééé", "ééééé éééé"]
     texts += [f"{prose(rng, 20)} {passage} {prose(rng, 20, 'cc')}" for _ in range(6)]
     texts += [texts[0], texts[0].replace(" ", "  "), texts[0].replace(" ", "\x0b"), texts[0].replace(" ", "\xa0")]
     texts += [popular] * 30 + [f"{popular} {prose(rng, 2)}" for _ in range(30)]
@@ -32,7 +33,8 @@ def awkward_documents(seed: int = 1) -> list[tuple]:
     long_text = prose(rng, 40_000)
     texts += [long_text, f"Quoted: {long_text[70_000:150_000]}", "it's <|endoftext|> here , 'tis  \n <|endoftext|>"]
     ids = rng.sample(range(-50, 2000), len(texts))
-    rows = [(doc_id, text, rng.choice(["aa", None]), rng.choice(["web", "web", "Zoo", "é", "", None])) for doc_id, text in zip(ids, texts)]
+    sources = ["web", "web", "Zoo", "é", "", None]
+    rows = [(doc_id, text, rng.choice(["aa", None]), rng.choice(sources)) for doc_id, text in zip(ids, texts)]
     rows += [rows[3], rows[3], (rows[5][0], texts[6], None, None), (2**62, texts[1], "aa", "web")]
     rows += [(None, texts[2], None, None), (None, prose(rng, 30), None, "web"), (None, None, None, None)]
     rng.shuffle(rows)

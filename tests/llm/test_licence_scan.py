@@ -15,7 +15,9 @@ def as_comment(*paragraphs):
 # The holders and works in these notices are made up for the test.
 CASES = {
     "Some prose.\nLicensed under the Apache License, Version 2.0.\nMore prose.": ["Apache-2.0"],
-    'Copyright 2031 Quill Works\nLicensed under the Apache License,\nVersion 2.0 (the "License");\nyou may': ["Apache-2.0"],
+    'Copyright 2031 Quill Works\nLicensed under the Apache License,\nVersion 2.0 (the "License");\nyou may': [
+        "Apache-2.0"
+    ],
     "a line without a stop\nReleased under the MIT License\nand another": ["MIT"],
     "First. THIS PROJECT IS  LICENSED UNDER THE TERMS OF THE MIT LICENCE! Last.": ["MIT"],
     "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],

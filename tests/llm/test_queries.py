@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 import corpus_pipeline
-from quaydesk.llm import queries, queries_sql
+from quaydesk.llm import cli, queries, queries_sql
 from quaydesk.session import stored
 from tests.llm.corpora import bag
 
@@ -68,3 +68,21 @@ def test_each_stage_of_the_pipeline_works_on_what_the_last_one_kept(spark, docs,
     assert max(bag(mixed).values()) == 2
     assert bag((row.doc_id,) for row in pieces if row.piece == 0) == bag((row.doc_id,) for row in mixed)
     assert all(row.ids_crc32 == crc32(row.ids) for row in pieces)
+
+
+@pytest.mark.parametrize("query", [queries.exact_dedup, queries.sequence_packing], ids=lambda query: query.__name__)
+def test_results_are_the_same_without_broadcasts_and_after_losing_all_shuffle_files(
+    scattered, corpus_dir, monkeypatch, query
+):
+    wanted = bag(query(scattered, corpus_dir))
+    monkeypatch.setattr("quaydesk.llm.frames.MAX_BROADCAST_ROWS", 0)
+    result = query(scattered, corpus_dir)
+    assert bag(result) == wanted
+    environment = scattered.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert bag(result) == wanted
+
+
+def test_the_command_line_writes_a_result(spark, corpus_dir, tmp_path):
+    cli.main(["licence-scan", corpus_dir, str(tmp_path / "found")])
+    assert bag(spark.read.parquet(str(tmp_path / "found"))) == bag(queries.licence_scan(spark, corpus_dir))

@@ -41,7 +41,8 @@ def test_removed_spans_match_a_table_of_all_windows(docs, rows, sizes):
 
 def test_a_match_needs_a_whole_window_inside_one_earlier_document(spark):
     letters = "".join(map(chr, range(33, 127)))
-    rows = numbered([letters[:40], letters[40:], letters[:80], "é" + letters[40:89], "©" + letters[40:89], letters[44:]])
+    too_short = letters[40:89]
+    rows = numbered([letters[:40], letters[40:], letters[:80], f"é{too_short}", f"©{too_short}", letters[44:]])
     found = results(dedup_substrings(frame(spark, rows)))
     assert found == bag(brute_force(rows))
     assert {doc_id: kept for doc_id, _, spans, kept in found if spans} == {4: b"\xc2", 5: b""}

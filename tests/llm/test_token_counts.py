@@ -21,7 +21,9 @@ tricky_texts = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_si
 def test_counts_are_the_librarys_whichever_tier_answers(docs, rows, table_entries):
     path = tokenizer_file("byte_bpe_50k.json")
     tokenizer, texts = Tokenizer.from_file(path), [(row[0], row[1] or "") for row in rows]
-    wanted = [(doc_id, len(text.encode()), len(tokenizer.encode(text, add_special_tokens=False))) for doc_id, text in texts]
+    wanted = [
+        (doc_id, len(text.encode()), len(tokenizer.encode(text, add_special_tokens=False))) for doc_id, text in texts
+    ]
     counts = count_tokens(docs, path, table_entries)
     assert bag(counts) == bag(wanted)
     assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
@@ -30,7 +32,8 @@ def test_counts_are_the_librarys_whichever_tier_answers(docs, rows, table_entrie
 def test_a_sentencepiece_model_counts_whole_texts(docs, rows):
     path = tokenizer_file("piece_bpe_32k.model")
     model = SentencePieceProcessor(model_file=path)
-    assert bag(count_tokens(docs, path).drop("n_bytes")) == bag((row[0], len(model.encode(row[1] or ""))) for row in rows)
+    wanted = [(row[0], len(model.encode(row[1] or ""))) for row in rows]
+    assert bag(count_tokens(docs, path).drop("n_bytes")) == bag(wanted)
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
