@@ -1,9 +1,11 @@
-"""From raw documents to packed training sequences, in five stages that are each written to the shared folder.
+"""From raw documents to packed training sequences, in five stages that hand on their results as Parquet.
 
 A stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
 columns of ``docs``, whatever they are. Nulls, repeated rows and empty tables are treated as the operators say.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quaydesk.llm import queries
@@ -11,7 +13,7 @@ from quaydesk.llm.exact_dedup import drop_exact_copies
 from quaydesk.llm.language_id import drop_unclear_languages
 from quaydesk.llm.mixing import mix_documents, repeating_weights
 from quaydesk.llm.simhash import drop_near_copies
-from quaydesk.session import stored
+from quaydesk.session import build_session, stored
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,6 +53,20 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents`` in ``sf_dir``, and return the placed pieces."""
     docs = queries.read_documents(spark, sf_dir)
-    for name, stage in STAGES:
+    *preparing, (_, pack) = STAGES
+    for name, stage in preparing:
         docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    return pack(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the placed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
