@@ -1,19 +1,23 @@
 """The learner that both text models share: naive Bayes over sets of string features.
 
-It trains in one pass however much mail there is, and its counts do not depend on how the data is partitioned.
-Features are hashed, so every one of them counts and the model still has a fixed size.
+It trains in one pass however much mail there is, and neither its counts nor its scores depend on how the data is
+partitioned. Features are hashed into slots, so every one of them counts and the model is still small enough to
+broadcast. The model is a table: each slot that training saw, with its log-likelihood per class.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FEATURE_SLOTS = 2**18
-# Most slots stay empty, so a whole example's worth of smoothing in each would drown a small class.
-SMOOTHING = 0.1
+from quaydesk.session import checkpointed
+
+FEATURE_SLOTS = 2**20
+
+# Every row has this slot, so its counts are those of the classes.
+_PRIOR_SLOT = -1
+# Log-likelihoods are whole multiples of this, so that their sums do not depend on the order of adding.
+_SCORE_UNIT = 1e-9
 
 
 def without_tags(text: Column) -> Column:
@@ -26,19 +30,25 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.regexp_replace(F.lower(text), r"\d+", "0"), F.lit(r"\p{L}+|0"), 0)
 
 
-def fit(examples: DataFrame, classes: int) -> PipelineModel:
-    """Learn ``label``, a number below ``classes``, from the strings in ``terms``.
+def fit(examples: DataFrame, classes: int) -> DataFrame:
+    """Learn ``label``, a number below ``classes``, from the strings in ``terms``, with add-one smoothing."""
+    per_class = F.array(*(F.count_if(F.col("label") == label) + 1 for label in range(classes))).alias("counts")
+    counts = checkpointed(_slots(examples, ["label"]).groupBy("slot").agg(per_class))
+    is_prior = F.col("slot") == _PRIOR_SLOT
+    totals = counts.where(~is_prior).agg(*(F.sum(F.col("counts")[label]) for label in range(classes))).first()
+    shares = [F.col("counts")[label] / F.when(is_prior, 1).otherwise(total) for label, total in enumerate(totals)]
+    scores = F.array(*((F.log(share) / _SCORE_UNIT).cast("long") for share in shares))
+    return counts.select("slot", scores.alias("scores"))
+
 
-    One blank example per class smooths the priors, so that every class keeps its index even if no mail has it.
-    """
-    spark = examples.sparkSession
-    blanks = spark.range(0, classes, 1, 1).selectExpr("array('') AS terms", "id AS label")
-    hashing = HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=FEATURE_SLOTS)
-    pipeline = Pipeline(stages=[hashing, NaiveBayes(smoothing=SMOOTHING)])
-    return pipeline.fit(examples.select("terms", "label").union(blanks))
+def probabilities(model: DataFrame, rows: DataFrame, keys: Sequence[str], classes: int) -> DataFrame:
+    """The unique ``keys`` of each row with ``terms``, and its ``probabilities``: an array with one per class."""
+    scored = _slots(rows, keys).join(F.broadcast(model), "slot", "left")
+    sums = (F.coalesce(F.sum(F.col("scores")[label]), F.lit(0)) * _SCORE_UNIT for label in range(classes))
+    softmax = "transform(logs, own -> 1 / aggregate(logs, 0D, (sum, other) -> sum + exp(other - own)))"
+    return scored.groupBy(*keys).agg(F.array(*sums).alias("logs")).selectExpr(*keys, f"{softmax} AS probabilities")
 
 
-def with_probabilities(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Replace ``terms`` by ``probabilities``, an array with one element per class."""
-    kept = rows.drop("terms").columns
-    return model.transform(rows).select(*kept, vector_to_array(F.col("probability")).alias("probabilities"))
+def _slots(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+    hashed = f"transform(coalesce(terms, array()), term -> pmod(xxhash64(term), {FEATURE_SLOTS}))"
+    return rows.selectExpr(*kept, f"explode_outer(array_append({hashed}, {_PRIOR_SLOT}L)) AS slot")

@@ -60,7 +60,7 @@ class BulkCaller:
     first_pause_seconds: float = 1.0
 
     def answer_into(self, journal: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Write the outcomes for batches of ``prompt_key`` and ``prompt`` below the folder ``journal``. Returns no rows.
+        """Save the outcomes for batches of ``prompt_key`` and ``prompt`` below ``journal``. Returns no rows.
 
         The task writes its files itself, because Spark would discard them if the task or its job failed. A task
         that is run again skips what it finds there.

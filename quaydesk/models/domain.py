@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ FIRST_ZONE_WORDS = 16
 class DomainModel:
     """Judges a body by all of its words and by where in the text they stand."""
 
-    pipeline: PipelineModel
+    scores: DataFrame
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "DomainModel":
@@ -30,8 +29,8 @@ class DomainModel:
         """Add the likeliest domain as ``answer``, and its probability as ``confidence``. Usable as a triage step."""
         best = F.array_max("probabilities")
         answer = F.element_at(F.lit(list(DOMAINS)), F.array_position("probabilities", best).cast("int"))
-        scored = bayes.with_probabilities(self.pipeline, _with_terms(rows, body))
-        return scored.withColumns({"answer": answer, "confidence": best}).drop("probabilities")
+        scored = bayes.probabilities(self.scores, _with_terms(rows, body), ["email_id"], len(DOMAINS))
+        return rows.join(scored.select("email_id", answer.alias("answer"), best.alias("confidence")), "email_id")
 
 
 def _with_terms(rows: DataFrame, body: Column) -> DataFrame:

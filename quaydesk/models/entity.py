@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ CANDIDATE_PATTERN = rf"(?<![{_LATIN}\d])[{_LATIN}]{{2,}}+ ?\d++(?![{_LATIN}])"
 class EntityModel:
     """Scores every candidate in a body by its shape, its letters and its neighbours, and picks the best."""
 
-    pipeline: PipelineModel
+    scores: DataFrame
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "EntityModel":
@@ -31,7 +30,8 @@ class EntityModel:
     def predict(self, rows: DataFrame, body: Column) -> DataFrame:
         """Add the upper-cased ID as ``answer``, or null if no candidate is likely. Usable as a triage step."""
         rows = checkpointed(rows)
-        scored = bayes.with_probabilities(self.pipeline, _candidates(rows, body, "email_id"))
+        candidates = _candidates(rows, body, "email_id")
+        scored = bayes.probabilities(self.scores, candidates, ["email_id", "place", "candidate"], classes=2)
         best = first_by(scored.withColumn("score", F.col("probabilities")[1]), ["email_id"], [F.desc("score"), "place"])
         return rows.join(best.selectExpr("email_id", "if(score > 0.5, candidate, NULL) AS answer"), "email_id", "left")
 

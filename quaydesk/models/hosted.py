@@ -86,5 +86,5 @@ class HostedModel:
         failures = outcomes.where("reason IS NOT NULL").withColumn("failed_at", F.current_timestamp())
         if failed := failures.count():
             self.warehouse.prompt_failures.upsert(failures)
-            logging.getLogger(__name__).warning("%d prompts failed; see %s", failed, self.warehouse.prompt_failures.path)
+            logging.getLogger(__name__).warning("%d prompts failed, and are listed in prompt_failures.", failed)
         self.warehouse.prompt_answers.append(outcomes.where("reason IS NULL"))

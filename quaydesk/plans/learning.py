@@ -2,7 +2,6 @@
 
 import logging
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from quaydesk.models.domain import DomainModel
 from quaydesk.models.entity import EntityModel
 from quaydesk.models.examples import held_out_accuracy
 from quaydesk.operators.reading import Reader
-from quaydesk.session import checkpointed, concurrently
+from quaydesk.session import checkpointed, concurrently, stored_at
 from quaydesk.sources.files import Editions
 from quaydesk.sources.warehouse import Warehouse
 
@@ -46,7 +45,7 @@ def learned_reader(warehouse: Warehouse) -> Reader:
     folders = [warehouse.editions(name).latest() for name in (DOMAIN_MODEL, ENTITY_MODEL)]
     if None in folders:
         raise FileNotFoundError(f"{warehouse.root} has no trained classifier and extractor.")
-    classifier, extractor = (PipelineModel.load(f"{folder}/model") for folder in folders)
+    classifier, extractor = (warehouse.spark.read.parquet(f"{folder}/model") for folder in folders)
     return Reader(DomainModel(classifier).predict, EntityModel(extractor).predict)
 
 
@@ -61,8 +60,7 @@ def _train(
     """Predictions come from the reloaded model, so the accuracy is that of what was saved."""
     scored = examples if scored is None else scored
     with editions.publishing() as folder:
-        kind.fit(examples.where("split = 'train'")).pipeline.save(f"{folder}/model")
-        reloaded = kind(PipelineModel.load(f"{folder}/model"))
+        reloaded = kind(stored_at(kind.fit(examples.where("split = 'train'")).scores, f"{folder}/model"))
         predicted = checkpointed(reloaded.predict(scored, F.col("body")).drop("body"))
         accuracy = checkpointed(held_out_accuracy(predicted, label, *keys))
         accuracy.write.json(f"{folder}/accuracy")

@@ -78,7 +78,8 @@ def test_learned_triage_mostly_agrees_with_the_language_model(spark, sample_dir)
 def test_domains_without_examples_do_not_shift_the_others(spark, warehouse):
     rows = [("pay the bill", "train", "Invoice"), ("good day", "train", "Other")] * 5
     rows.append(("the bill", "test", "Invoice"))
-    train_domain_classifier(warehouse, frame(spark, "body string, split string, domain_label string", rows))
+    examples = frame(spark, "body string, split string, domain_label string", rows)
+    train_domain_classifier(warehouse, examples.withColumn("email_id", F.monotonically_increasing_id()))
     [report] = Path(warehouse.editions(DOMAIN_MODEL).latest()).glob("accuracy/*.json")
     expected = {"domain_label": "Invoice", "test_emails": 1, "correct": 1, "accuracy_pct": 100}
     assert json.loads(report.read_text()) == expected
@@ -87,7 +88,8 @@ def test_domains_without_examples_do_not_shift_the_others(spark, warehouse):
 def test_padding_does_not_hide_the_words_beside_a_candidate(spark):
     rows = [(f"m{n}", f"ticket ABC{n} container ABC{n + 1}", f"ABC{n + 1}") for n in range(100, 120)]
     model = EntityModel.fit(frame(spark, "email_id string, body string, entity_label string", rows))
-    padded = frame(spark, "email_id string, body string", [("p", (" " * 99).join("ticket ABC700 container ABC800".split()))])
+    body = "ticket ABC700 container ABC800".replace(" ", " " * 99)
+    padded = frame(spark, "email_id string, body string", [("p", body)])
     assert rows_of(model.predict(padded, F.col("body")), "answer") == [("ABC800",)]
 
 
