@@ -85,7 +85,8 @@ def parse_item(item: Column) -> Column:
 def message_fields(item: Column, parsed: Column) -> dict[str, Column]:
     """The fields of a parsed item. Absent and null both give null, except that an absent subject is empty."""
     fields = {name: reduce(getitem, path.split("."), parsed) for name, path in _MESSAGE_FIELDS.items()}
-    fields["subject"] = F.coalesce(fields["subject"], F.when(~F.array_contains(F.json_object_keys(item), "subject"), ""))
+    subject_absent = ~F.array_contains(F.json_object_keys(item), "subject")
+    fields["subject"] = F.coalesce(fields["subject"], F.when(subject_absent, ""))
     return fields
 
 

@@ -37,12 +37,12 @@ def page_entries(pages: DataFrame) -> DataFrame:
     page_columns = pages.drop("page_json").columns
     page_reason = "CASE WHEN page IS NULL THEN 'bad_json' WHEN page.is_error THEN 'service_error' END"
     # Items are parsed ahead of the explosion, where no filter can be pushed in between and parse them again.
-    parsed_items = F.transform("page.items", lambda item: F.struct(item.alias("json"), parse_item(item).alias("parsed")))
+    parsed = F.transform("page.items", lambda item: F.struct(item.alias("json"), parse_item(item).alias("parsed")))
     items = (
         _parsed(pages)
         .select(
             *page_columns,
-            parsed_items.alias("items"),
+            parsed.alias("items"),
             F.expr("page.items IS NOT NULL AS readable"),
             "page.linked",
             F.expr(f"{page_reason} AS page_reason"),

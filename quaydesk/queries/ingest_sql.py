@@ -110,7 +110,8 @@ INGEST_COMPLETE_LISTINGS = f"""
         JOIN runs ON runs.user_email = r.user_email AND runs.run_date = i.run_date
         WHERE broken_listings = 0 AND well_formed AND page_id IN (SELECT page_id FROM visited)
           AND email_id NOT IN (SELECT email_id FROM email_group)
-        QUALIFY row_number() OVER (PARTITION BY email_id ORDER BY i.run_date, folder_pos, page_no, page_id, item_pos) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY email_id ORDER BY i.run_date, folder_pos, page_no, page_id, item_pos) = 1
     )
     SELECT user_email, run_date, if(broken_listings > 0, 'failed', 'loaded') AS status, broken_listings,
            count(email_id) AS inserted_emails

@@ -105,7 +105,8 @@ PUBLISH_DASHBOARD_CHARTS = f"""
     SELECT 'response_rate_by_folder', folder, NULL, 'Response Rate (%)', if(count(minutes) > 0, {_RATE}, NULL)
     FROM selected GROUP BY folder
     UNION ALL
-    SELECT 'response_rate_by_folder_date', folder, date, 'Response Rate (%)', {_RATE} FROM selected GROUP BY folder, date
+    SELECT 'response_rate_by_folder_date', folder, date, 'Response Rate (%)', {_RATE}
+    FROM selected GROUP BY folder, date
     UNION ALL
     SELECT 'avg_response_time_by_folder_date', folder, date, 'Avg. Response Time (min)', avg(minutes)
     FROM selected WHERE minutes IS NOT NULL GROUP BY folder, date

@@ -88,7 +88,8 @@ def test_only_one_complete_object_is_a_page(default_session):
     broken = [None, "", "null", "5", '[{"value": []}]', '{"value": []} x', "{}{}", "{},{}", '{},"x":1', '{}],"x":[{}']
     broken += ["{'value': []}", '{"value": [NaN]}', '{"value": [{"a": 1,}]}', '{"x": tru, "value": []}', '{"value": [']
     assert apply(default_session, payloads.parse_page, broken) == [None] * len(broken)
-    pages = apply(default_session, payloads.parse_page, [" {} ", '{"value": 5, "error": null}', '{"value": [], "error": 1}'])
+    odd = [" {} ", '{"value": 5, "error": null}', '{"value": [], "error": 1}']
+    pages = apply(default_session, payloads.parse_page, odd)
     assert [(page["items"], page["is_error"]) for page in pages] == [(None, False), (None, True), ([], False)]
 
 

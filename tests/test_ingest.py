@@ -197,7 +197,7 @@ def test_a_damaged_export_line_is_set_aside_once_and_does_not_stop_the_read(spar
 
 def test_a_huge_body_and_repeated_members_load_on_any_session(default_session, tmp_path):
     huge = page(1, [item("huge", body={"content": "x" * 25_000_000}), item("neighbour", subject=None)])
-    repeating = page(2, '{"value": [{"id": "a", "id": "b", "receivedDateTime": "2024-04-01T10:00:00Z"}], "x": 1, "x": 2}')
+    repeating = page(2, '{"value":[{"id":"a","id":"b","receivedDateTime":"2024-04-01T10:00:00Z"}],"x":1,"x":2}')
     write_page_files(frame(default_session, schemas.PAGES, [huge, repeating]), str(tmp_path))
     entries = page_operators.page_entries(read_page_files(default_session, str(tmp_path)))
     assert rows_of(entries.selectExpr("email_id", "subject", "length(content)", "reason")) == [

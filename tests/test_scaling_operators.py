@@ -68,7 +68,8 @@ def test_a_count_too_large_for_that_is_cut_in_two_steps(scattered):
 @pytest.mark.parametrize(("limit", "kept"), [(3, 3), (2, 100)])
 def test_key_filter_broadcasts_only_a_small_batch(scattered, monkeypatch, limit, kept):
     monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", limit)
-    assert keyed.key_filter(scattered.range(30).selectExpr("id % 3 AS id"), ["id"])(scattered.range(100)).count() == kept
+    three_keys = scattered.range(30).selectExpr("id % 3 AS id")
+    assert keyed.key_filter(three_keys, ["id"])(scattered.range(100)).count() == kept
 
 
 def test_key_filter_keeps_every_wanted_row_and_few_others(scattered):

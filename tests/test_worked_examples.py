@@ -64,7 +64,8 @@ def test_a_reply_comes_from_a_known_other_sender(result):
 
 
 def test_only_the_latest_copy_says_whether_a_message_changed(result):
-    emails = [stored_email(name, None, "2024-03-01", folder=" inbox", subject="s") for name in ("moved", "blank", "back")]
+    names = ("moved", "blank", "back")
+    emails = [stored_email(name, None, "2024-03-01", folder=" inbox", subject="s") for name in names]
     folders = [("inbox", "d", None, "Posteingang", True, 0), ("claims", "d", "inbox", "Claims", False, 1)]
     pages = [
         page(9, [item("moved", subject="s"), item("back", subject="other")], "claims"),
@@ -78,7 +79,8 @@ def test_only_the_latest_copy_says_whether_a_message_changed(result):
 
 def test_unstored_mail_counts_once_from_its_first_fetch(result):
     fetches = [fetch(1, "stored", ""), fetch(2, "Stored", ""), fetch(3, "Stored", "", fetched_at=utc("2024-03-01"))]
-    gap = result(ingest.unstored_inbox_mail, inbox_messages=fetches, email_group=[stored_email("stored", None, "2024-03-01")])
+    emails = [stored_email("stored", None, "2024-03-01")]
+    gap = result(ingest.unstored_inbox_mail, inbox_messages=fetches, email_group=emails)
     assert gap == [("desk@x.example", 2, 1, utc("2024-03-20 10:00"), 50)]
 
 
