@@ -107,7 +107,7 @@ def _chained(addressed: DataFrame) -> DataFrame:
     )
     equal = Window.partitionBy("bucket", "salt", "key", "bytes").orderBy(*_preference())
     return (
-        owned.withColumns(_verdict(equal, F.lit(1)))
+        owned.withColumns(_who_stays(equal, F.lit(1)))
         .withColumn("chain", F.dense_rank().over(Window.partitionBy("bucket", "salt", "key").orderBy("bytes")))
         .withColumn("text_sha256", F.sha2("bytes", 256))
         .withColumns({"row": F.expr("if(kept, row, NULL)"), "bytes": F.expr("if(kept AND salt > 0, bytes, NULL)")})
@@ -118,8 +118,8 @@ def _reconcile_hot_keys(entries: DataFrame) -> DataFrame:
     """Compare the one row that each owner of a hot key kept per text, and correct that owner's entries."""
     equal = Window.partitionBy("key", "bytes").orderBy(*_preference(), "salt")
     heads = entries.where("kept AND salt > 0")
-    verdicts = heads.withColumns(_verdict(equal, F.col("group_size")))
-    overall = verdicts.select("key", "salt", "chain", F.struct("keep_id", "group_size", "kept").alias("overall"))
+    decided = heads.withColumns(_who_stays(equal, F.col("group_size")))
+    overall = decided.select("key", "salt", "chain", F.struct("keep_id", "group_size", "kept").alias("overall"))
     return entries.join(broadcast_if_small(overall, heads.count()), ["key", "salt", "chain"], "left").withColumns(
         {
             "keep_id": F.expr("if(salt > 0, overall.keep_id, keep_id)"),
@@ -129,7 +129,7 @@ def _reconcile_hot_keys(entries: DataFrame) -> DataFrame:
     )
 
 
-def _verdict(equal: WindowSpec, rows: Column) -> dict[str, Column]:
+def _who_stays(equal: WindowSpec, rows: Column) -> dict[str, Column]:
     whole = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return {
         "keep_id": F.first("doc_id").over(whole),

@@ -4,9 +4,10 @@ A line's key is the line without white space at its ends and with A-Z in lower c
 key keeps all its lines with that key, and every later document loses them. Short keys are never dropped.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import pairwise, takewhile
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,15 +43,11 @@ class LineRuns:
             raise ValueError("fan_in must be at least 2.")
         self._spark, self._editions, self._fan_in = spark, Editions(spark, folder), fan_in
         wanted = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self._buckets = next((run.buckets for run in self._published()), wanted)
+        self._buckets = next((run.buckets for run in self.live()), wanted)
 
     def live(self) -> list[Run]:
-        """The runs in use, newest first. A compacted run stands for all older runs of lower levels."""
-        runs: list[Run] = []
-        for run in self._published():
-            if not runs or run.level >= runs[-1].level:
-                runs.append(run)
-        return runs
+        """The runs in use, newest first."""
+        return next(self._history(), [])
 
     def unseen(self, lines: DataFrame) -> DataFrame:
         """The hashes of ``lines`` that no run holds, each with the least ``rank`` that has it."""
@@ -60,11 +57,15 @@ class LineRuns:
         return fresh
 
     def add(self, lines: DataFrame, batch: int) -> DataFrame:
-        """Store the unseen hashes as the run of ``batch``, and return it. A batch that comes again adds nothing."""
-        if all(run.batch != batch for run in self._published()):
-            self._write(self.unseen(lines), batch, level=0)
+        """Store the unseen hashes as the run of ``batch``, and return it.
+
+        Batches are numbered in ascending order, and one that comes again adds nothing.
+        """
+        since = takewhile(lambda run: run.batch >= batch, (newest for newest, *_ in self._history()))
+        if not (own := next((run for run in since if (run.batch, run.level) == (batch, 0)), None)):
+            own = self._write(self.unseen(lines), batch, 0, self.live())
         self._compact()
-        return self._read(next(run for run in self._published() if (run.batch, run.level) == (batch, 0)))
+        return self._read(own)
 
     def _compact(self) -> None:
         while True:
@@ -73,14 +74,19 @@ class LineRuns:
             if len(lowest) < self._fan_in:
                 return
             merged = reduce(DataFrame.unionByName, map(self._read, lowest))
-            self._write(merged.repartition(self._buckets, "line_hash"), live[0].batch, live[0].level + 1)
+            self._write(merged, live[0].batch, live[0].level + 1, live[len(lowest) :])
 
-    def _published(self) -> list[Run]:
-        return [Run(**entry) for entry in self._editions.newest_first()]
+    def _history(self) -> Iterator[list[Run]]:
+        """The runs that were in use after each write, going back in time."""
+        for entry in self._editions.newest_first():
+            older = entry.pop("older")
+            yield [Run(**run) for run in (entry, *older)]
 
-    def _write(self, hashes: DataFrame, batch: int, level: int) -> None:
-        with self._editions.publishing(batch=batch, level=level, buckets=self._buckets) as path:
+    def _write(self, hashes: DataFrame, batch: int, level: int, older: list[Run]) -> Run:
+        note = {"batch": batch, "level": level, "buckets": self._buckets, "older": list(map(asdict, older))}
+        with self._editions.publishing(**note) as path:
             write_bucketed(hashes, path, ["line_hash"], self._buckets)
+        return self.live()[0]
 
     def _read(self, run: Run) -> DataFrame:
         path = f"{self._editions.path}/{run.folder}"

@@ -12,7 +12,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quaydesk.llm.arrays import MIXER, byte_view, slices, sums_between
 from quaydesk.llm.frames import whole_text
