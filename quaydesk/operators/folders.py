@@ -35,20 +35,21 @@ def resolve_folders(mailboxes: DataFrame, folders: DataFrame) -> DataFrame:
     """Check every name in each mailbox's folder list.
 
     ``status`` is ``resolved`` or ``not_found``; a list that cannot be read gives one row, ``bad_list``.
-    ``mailbox_ok`` says whether all of the mailbox's names resolved.
+    ``mailbox_ok`` says whether all of the mailbox's names resolved. If so, the first name for each of its
+    folders ``is_loaded``.
     """
     lists = mailboxes.select("user_email", parse_folder_list("folder_names").alias("names"))
     requested = lists.selectExpr("user_email", "posexplode(coalesce(names, array(NULL))) AS (folder_pos, folder)")
     status = "CASE WHEN folder IS NULL THEN 'bad_list' WHEN folder_id IS NULL THEN 'not_found' ELSE 'resolved' END"
     all_resolved = F.bool_and(F.col("folder_id").isNotNull()).over(Window.partitionBy("user_email"))
-    return find_folders(requested, folders).withColumns({"status": F.expr(status), "mailbox_ok": all_resolved})
+    is_first_name = F.col("folder_pos") == F.min("folder_pos").over(Window.partitionBy("user_email", "folder_id"))
+    checked = find_folders(requested, folders).withColumns({"status": F.expr(status), "mailbox_ok": all_resolved})
+    return checked.withColumn("is_loaded", F.col("mailbox_ok") & is_first_name)
 
 
 def folders_to_load(resolved: DataFrame) -> DataFrame:
     """Each folder of the error-free mailboxes once, under the first name by which it is requested."""
-    return first_by(resolved.where("mailbox_ok"), ["user_email", "folder_id"], ["folder_pos"]).select(
-        "folder_id", "folder_pos", "folder"
-    )
+    return resolved.where("is_loaded").select("folder_id", "folder_pos", "folder")
 
 
 def resolve_mailboxes(requests: DataFrame, mailboxes: DataFrame, folders: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def run_daily_ingest(warehouse: Warehouse, pages: DataFrame, resolved: DataFrame
 
 def catch_up(warehouse: Warehouse, pages: DataFrame, resolved: DataFrame) -> None:
     """Do the daily job for all run dates in ``pages`` at once."""
-    _load_days(warehouse, pages, resolved, [row.run_date for row in pages.select("run_date").distinct().collect()])
+    _load_days(warehouse, pages, resolved, run_dates_of(pages))
 
 
 def run_complete_ingest(
@@ -57,9 +57,9 @@ def run_complete_ingest(
     loaded = warehouse.ingest_runs.read().where((F.col("run_date") == run_date) & (F.col("status") == "loaded"))
     left_out = resolved.where("NOT mailbox_ok").select("user_email").union(loaded.select("user_email"))
     runs = _on_days(mailboxes.join(left_out, "user_email", "left_anti"), [run_date])
-    due = stored(resolved.join(left_out, "user_email", "left_anti"), "folders")
+    due = stored(resolved.where("is_loaded").join(left_out, "user_email", "left_anti"), "folders")
     entries = _unpack(warehouse, pages.where(F.col("run_date") == run_date), folders_to_load(due))
-    owners = due.select("folder_id", "user_email").distinct()
+    owners = due.select("folder_id", "user_email")
     listings = stored(listing_ends(entries, _on_days(due, [run_date])).join(owners, "folder_id"), "listings")
     inserted, _ = concurrently(
         warehouse.spark,
@@ -90,9 +90,19 @@ def quarantine_damaged_lines(warehouse: Warehouse, lines: DataFrame) -> DataFram
     return pages_of(lines)
 
 
+def record_mailbox_errors(warehouse: Warehouse, resolved: DataFrame, days: list[date]) -> None:
+    """Note under each of the run dates which names kept their mailboxes from loading."""
+    warehouse.mailbox_errors.upsert(_on_days(resolved.where("status != 'resolved'"), days))
+
+
+def run_dates_of(pages: DataFrame) -> list[date]:
+    """The run dates that have a page, in ascending order."""
+    return sorted(row.run_date for row in pages.select("run_date").dropna().distinct().collect())
+
+
 def _load_days(warehouse: Warehouse, pages: DataFrame, resolved: DataFrame, days: list[date]) -> None:
     entries = _unpack(warehouse, pages, folders_to_load(resolved))
-    expected = _on_days(resolved.where("mailbox_ok"), days)
+    expected = _on_days(folders_to_load(resolved), days)
     concurrently(
         warehouse.spark,
         lambda: _store(warehouse, entries, entries),
@@ -106,7 +116,7 @@ def _on_days(rows: DataFrame, days: list[date]) -> DataFrame:
 
 def _record_faults(warehouse: Warehouse, listings: DataFrame, resolved: DataFrame, days: list[date]) -> None:
     warehouse.listings.upsert(listings)
-    warehouse.mailbox_errors.upsert(_on_days(resolved.where("status != 'resolved'"), days))
+    record_mailbox_errors(warehouse, resolved, days)
 
 
 def _unpack(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quaydesk.operators import folder_tree, folders, ingest, pages
 from quaydesk.operators.selection import newest_first
 from quaydesk.operators.threads import join_responses
-from quaydesk.plans.ingest import load_pages, run_complete_ingest, run_daily_ingest, serve_requests
+from quaydesk.plans.ingest import load_pages, run_complete_ingest, run_daily_ingest, run_dates_of, serve_requests
 from quaydesk.plans.metrics import refresh_stored_metrics
 from quaydesk.queries.common import read_inbox, read_pages, resolved_folders, seeded_warehouse
 from quaydesk.schemas import MESSAGE_COLUMNS
@@ -23,7 +23,7 @@ def resolve_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per listed name, with the ``folder_id`` that it means and a ``status`` of ``resolved``, ``not_found`` or
     ``bad_list``.
     """
-    return resolved_folders(spark, data_dir)
+    return resolved_folders(spark, data_dir).drop("is_loaded")
 
 
 def resolve_mailboxes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +173,7 @@ def _backfill(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame,
         spark,
         with_history,
         lambda: resolved_folders(spark, data_dir),
-        lambda: sorted(row.run_date for row in exported.select("run_date").distinct().collect()),
+        lambda: run_dates_of(exported),
     )
     return warehouse, use_all_cores(exported, slices=len(run_dates)), resolved, run_dates
 

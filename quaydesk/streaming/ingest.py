@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quaydesk.operators.threads import THREAD_ORDER
-from quaydesk.plans.ingest import load_pages, quarantine_damaged_lines
+from quaydesk.plans.ingest import load_pages, quarantine_damaged_lines, record_mailbox_errors, run_dates_of
 from quaydesk.plans.metrics import refresh_response_metrics
 from quaydesk.sources.page_files import DAMAGED_LINE
 from quaydesk.sources.warehouse import Warehouse
@@ -30,7 +30,9 @@ def start_ingest(
     def load(batch: DataFrame, _batch_no: int) -> None:
         if DAMAGED_LINE in batch.columns:
             batch = quarantine_damaged_lines(warehouse, batch)
-        load_pages(warehouse, batch, resolve(), with_metrics)
+        resolved = resolve()
+        record_mailbox_errors(warehouse, resolved, run_dates_of(batch))
+        load_pages(warehouse, batch, resolved, with_metrics)
 
     return start_batches(pages, load, warehouse.progress_dir("ingest"), every)
 

@@ -48,7 +48,7 @@ def default_session(spark):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "warehouse"), buckets=2)
 
 
 @pytest.fixture(scope="session")
