@@ -84,9 +84,14 @@ def response_seconds_before_and_after(emails: DataFrame) -> DataFrame:
 
 
 def thread_heads(emails: DataFrame) -> DataFrame:
-    """One row per thread, with its first two messages as ``heads``. No other can ever matter to its response time."""
-    message = F.struct(*THREAD_ORDER, "from_email", "folder")
-    return first_two_in_thread(emails).groupBy("thread_id").agg(F.collect_list(message).alias("heads"))
+    """Each thread's first message and the time of its second. No other can ever matter to its response time."""
+    second_at = F.expr(f"lead({RECEIVED}) OVER (PARTITION BY thread_id ORDER BY {', '.join(THREAD_ORDER)})")
+    return (
+        first_two_in_thread(emails)
+        .withColumn("second_at", second_at)
+        .where("thread_pos = 1")
+        .selectExpr("thread_id", "from_email", "folder", f"{RECEIVED} AS first_at", "email_id AS first_id", "second_at")
+    )
 
 
 def upsert_responses(existing: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -95,23 +100,31 @@ def upsert_responses(existing: DataFrame, fresh: DataFrame) -> DataFrame:
     A thread's first response is ``inserted``. After that it takes only new seconds, and keeps the sender and folder
     that it was written with, even a null sender. A message that is offered again changes nothing.
     """
-    stored = existing.selectExpr("thread_id", "struct(heads, from_email, folder, response_time_seconds) AS stored")
-    heads = "slice(sort_array(array_union(heads, coalesce(stored.heads, array()))), 1, 2) AS heads"
-    seconds = elapsed_seconds(F.expr(f"heads[0].{RECEIVED}"), F.expr(f"get(heads, 1).{RECEIVED}"))
+    first = "struct(first_at, first_id)"
+    stored = existing.selectExpr(
+        "thread_id", f"struct({first} AS first, second_at, from_email, folder, response_time_seconds) AS stored"
+    )
+    # Of two different first messages, the later one may be the thread's second.
+    displaced_at = f"if({first} != stored.first, greatest(first_at, stored.first.first_at), NULL)"
+    keeps_opener = f"stored.second_at IS NOT NULL OR stored.first <= {first}"
+    change_kind = """
+        CASE WHEN response_time_seconds <=> stored.response_time_seconds THEN 'unchanged'
+             ELSE nvl2(stored.second_at, 'updated', 'inserted') END
+    """
     return (
         fresh.join(stored.hint("merge"), "thread_id", "left")
-        .selectExpr("thread_id", "stored", heads)
-        .where("NOT heads <=> stored.heads")
-        .withColumn("response_time_seconds", seconds)
         .selectExpr(
             "thread_id",
-            "nvl2(stored.response_time_seconds, stored.from_email, heads[0].from_email) AS from_email",
-            "nvl2(stored.response_time_seconds, stored.folder, heads[0].folder) AS folder",
-            "response_time_seconds",
-            """CASE WHEN response_time_seconds <=> stored.response_time_seconds THEN 'unchanged'
-                    ELSE nvl2(stored.response_time_seconds, 'updated', 'inserted') END AS change_kind""",
-            "heads",
+            "stored",
+            f"if({keeps_opener}, stored.from_email, from_email) AS from_email",
+            f"if({keeps_opener}, stored.folder, folder) AS folder",
+            f"least({first}, stored.first) AS first",
+            f"least(second_at, stored.second_at, {displaced_at}) AS second_at",
         )
+        .where("NOT (first <=> stored.first AND second_at <=> stored.second_at)")
+        .select("*", "first.*", elapsed_seconds("first.first_at", "second_at").alias("response_time_seconds"))
+        .withColumn("change_kind", F.expr(change_kind))
+        .drop("stored", "first")
     )
 
 

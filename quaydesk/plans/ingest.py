@@ -61,10 +61,11 @@ def run_complete_ingest(
     entries = _unpack(warehouse, pages.where(F.col("run_date") == run_date), folders_to_load(due))
     owners = due.select("folder_id", "user_email")
     listings = stored(listing_ends(entries, _on_days(due, [run_date])).join(owners, "folder_id"), "listings")
-    inserted, _ = concurrently(
+    inserted, *_ = concurrently(
         warehouse.spark,
         lambda: _store(warehouse, entries, checkpointed(ingest.complete_runs_only(entries, listings))),
-        lambda: _record_faults(warehouse, listings, resolved, [run_date]),
+        lambda: warehouse.listings.upsert(listings),
+        lambda: record_mailbox_errors(warehouse, resolved, [run_date]),
     )
     warehouse.ingest_runs.upsert(ingest.run_report(runs, listings, inserted))
 
@@ -106,7 +107,8 @@ def _load_days(warehouse: Warehouse, pages: DataFrame, resolved: DataFrame, days
     concurrently(
         warehouse.spark,
         lambda: _store(warehouse, entries, entries),
-        lambda: _record_faults(warehouse, listing_ends(entries, expected), resolved, days),
+        lambda: warehouse.listings.upsert(listing_ends(entries, expected)),
+        lambda: record_mailbox_errors(warehouse, resolved, days),
     )
 
 
@@ -114,11 +116,6 @@ def _on_days(rows: DataFrame, days: list[date]) -> DataFrame:
     return rows.withColumn("run_date", F.explode(F.lit(days).cast("array<date>")))
 
 
-def _record_faults(warehouse: Warehouse, listings: DataFrame, resolved: DataFrame, days: list[date]) -> None:
-    warehouse.listings.upsert(listings)
-    record_mailbox_errors(warehouse, resolved, days)
-
-
 def _unpack(
     warehouse: Warehouse, pages: DataFrame, wanted: DataFrame, keys: Sequence[str] = ("folder_id",)
 ) -> DataFrame:

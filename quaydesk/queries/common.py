@@ -38,7 +38,7 @@ def resolved_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seeded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse whose message table starts as a copy of ``email_group``."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, data_dir)
     warehouse.ensure_tables()
     warehouse.messages.insert_new(read_input(spark, data_dir, "email_group"))
     return warehouse

@@ -52,7 +52,7 @@ def reject_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     A page's ``reason`` is ``bad_json`` or ``service_error``, and its ``item_pos`` is -1. An item's is
     ``not_an_object``, ``missing_id``, ``missing_time`` or ``bad_time``.
     """
-    rejects = Warehouse.scratch(spark).rejects
+    rejects = Warehouse.scratch(spark, data_dir).rejects
     rejects.insert_new(pages.reject_bad_messages(pages.page_entries(read_pages(spark, data_dir))))
     return rejects.read()
 

@@ -29,7 +29,7 @@ def learn_domain_classifier(spark: SparkSession, data_dir: str, test_from: datet
     prediction.
     """
     examples = _examples(first_fetches(read_inbox(spark, data_dir)), data_dir, test_from)
-    predicted = train_domain_classifier(Warehouse.scratch(spark), examples)
+    predicted = train_domain_classifier(Warehouse.scratch(spark, data_dir), examples)
     return predicted.selectExpr(
         "email_id", "split", "domain_label AS label", "answer AS predicted_domain", "confidence"
     )
@@ -41,13 +41,13 @@ def learn_entity_extractor(spark: SparkSession, data_dir: str, test_from: dateti
     Answered mail from ``test_from`` on is held out. Labels and predictions are upper-cased, and null for no ID.
     """
     examples = _examples(first_fetches(read_inbox(spark, data_dir)), data_dir, test_from)
-    predicted = train_entity_extractor(Warehouse.scratch(spark), examples)
+    predicted = train_entity_extractor(Warehouse.scratch(spark, data_dir), examples)
     return predicted.selectExpr("email_id", "split", "entity_label AS label", "answer AS predicted_entity")
 
 
 def triage_with_learned_models(spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM) -> DataFrame:
     """Train both models on the answered part of the queue, then triage all of it with them."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, data_dir)
     inbox = read_inbox(spark, data_dir)
     examples = _examples(unread_queue(inbox), data_dir, test_from)
     train_both(warehouse, examples)
@@ -60,7 +60,7 @@ def triage_with_hosted_model(spark: SparkSession, data_dir: str, name: str, ask:
 
     Answers are stored as they come in, so a restart does not pay for them again.
     """
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, data_dir)
     reader = HostedModel(warehouse, name, BulkCaller(ask)).reader()
     decisions = run_triage(warehouse, read_inbox(spark, data_dir), read_sheet(spark, data_dir), reader=reader)
     return decisions.select(*DECISION_COLUMNS)
@@ -68,7 +68,7 @@ def triage_with_hosted_model(spark: SparkSession, data_dir: str, name: str, ask:
 
 def generate_replies_with_model(spark: SparkSession, data_dir: str, name: str, ask: Callable[[str], str]) -> DataFrame:
     """Have the model ``ask`` write the reply for each sheet row that unread mail asks about."""
-    model = HostedModel(Warehouse.scratch(spark), name, BulkCaller(ask))
+    model = HostedModel(Warehouse.scratch(spark, data_dir), name, BulkCaller(ask))
     return compose_replies(spark, data_dir, model.reader())
 
 

@@ -37,7 +37,7 @@ def folder_summary(spark: SparkSession, data_dir: str, selection: Selection = Se
     count.
     """
     emails = read_input(spark, data_dir, "email_group")
-    editions = Warehouse.scratch(spark).editions("folder_summary")
+    editions = Warehouse.scratch(spark, data_dir).editions("folder_summary")
     return dashboard.publish_folder_summary(editions, emails, selection)
 
 
@@ -47,7 +47,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, selection: Selection =
     ``grain`` says which of those a row is. The reports are published together, as one edition.
     """
     emails = read_input(spark, data_dir, "email_group")
-    editions = Warehouse.scratch(spark).editions("dashboard")
+    editions = Warehouse.scratch(spark, data_dir).editions("dashboard")
     return reports.figures_by_grain(dashboard.refresh_dashboard(editions, emails, selection))
 
 
@@ -57,7 +57,7 @@ def publish_dashboard_charts(spark: SparkSession, data_dir: str, selection: Sele
     A point has its ``chart``, its folder, date or both, the ``label`` under which it is shown, and its ``value``.
     """
     emails = read_input(spark, data_dir, "email_group")
-    editions = Warehouse.scratch(spark).editions("dashboard")
+    editions = Warehouse.scratch(spark, data_dir).editions("dashboard")
     return reports.chart_points(dashboard.refresh_dashboard(editions, emails, selection))
 
 
@@ -183,7 +183,7 @@ def incremental_daily_report(spark: SparkSession, data_dir: str, first_build: da
     The ``added_`` columns count from the first build. Old days grow too, when a new message answers their mail.
     """
     emails = read_input(spark, data_dir, "email_group")
-    report = Warehouse.scratch(spark).daily_report
+    report = Warehouse.scratch(spark, data_dir).daily_report
     load_no = F.datediff("loaded_on", F.lit(first_build))
     dashboard.update_daily_report(report, emails, load_no, through=0)
     first = report.read()

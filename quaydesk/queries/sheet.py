@@ -36,7 +36,7 @@ def apply_sheet_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     A row's latest edit decides, in whatever order the edits arrived, and is named in ``last_edit_id``.
     """
     entities, edits = read_input(spark, data_dir, "entities"), read_input(spark, data_dir, "sheet_edits")
-    return merge_sheet_edits(Warehouse.scratch(spark), entities, edits)
+    return merge_sheet_edits(Warehouse.scratch(spark, data_dir), entities, edits)
 
 
 def lookup_entities(spark: SparkSession, data_dir: str) -> DataFrame:

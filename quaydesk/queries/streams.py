@@ -39,7 +39,7 @@ def stream_response_times(spark: SparkSession, data_dir: str, deliveries: int =
 
     The seconds equal those of the whole history. Sender and folder are those known when a thread was first written.
     """
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, data_dir)
     emails = read_input(spark, data_dir, "email_group")
     replay(emails, F.unix_date("loaded_on"), deliveries, lambda stream: start_response_times(warehouse, stream))
     return warehouse.scan_responses()
@@ -47,7 +47,7 @@ def stream_response_times(spark: SparkSession, data_dir: str, deliveries: int =
 
 def stream_triage(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Triage mail as it is fetched, by the sheet and the settings of that moment, and return the decisions."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, data_dir)
     sheet = read_live_sheet(spark, data_dir)
     settings = SettingsLog(read_input(spark, data_dir, "triage_settings"))
     replay(
@@ -61,7 +61,7 @@ def stream_triage(spark: SparkSession, data_dir: str, deliveries: int = 2) -> Da
 
 def stream_triage_counts(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Keep running counts of unread mail by domain and outcome, and return the last ones."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, data_dir)
     replay(
         read_inbox(spark, data_dir),
         F.col("fetch_id"),
@@ -76,7 +76,7 @@ def stream_inbox_volume(spark: SparkSession, data_dir: str, deliveries: int = 3)
 
     A message counts once, in the UTC hour of its receipt, however much later it is fetched.
     """
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, data_dir)
     inbox = read_inbox(spark, data_dir).drop("subject", "body")
     replay(inbox, F.col("fetch_id"), deliveries, lambda stream: start_inbox_volume(warehouse, stream))
     return warehouse.inbox_volume.read()
@@ -87,7 +87,7 @@ def stream_unflagged_sends(spark: SparkSession, data_dir: str, deliveries: int =
 
     A send whose five minutes have not yet passed at the end of the log raises no alert.
     """
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, data_dir)
     calls = read_input(spark, data_dir, "mail_calls")
     replay(calls, F.col("call_id"), deliveries, lambda stream: start_send_alerts(warehouse, stream))
     return warehouse.send_alerts.read()

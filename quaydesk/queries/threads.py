@@ -33,7 +33,7 @@ def refresh_response_metrics(spark: SparkSession, data_dir: str, first_refresh:
     ``change_kind`` is ``inserted``, ``updated`` or ``unchanged``. An update changes only the seconds.
     """
     emails = read_input(spark, data_dir, "email_group")
-    responses = Warehouse.scratch(spark).responses
+    responses = Warehouse.scratch(spark, data_dir).responses
     metrics.refresh_response_metrics(responses, emails.where(F.col("loaded_on") <= first_refresh))
     before = responses.last_batch()
     metrics.refresh_response_metrics(responses, emails)

@@ -30,7 +30,7 @@ def triage_unread_mail(spark: SparkSession, data_dir: str, settings: Settings =
 
     One row per message: its ``outcome``, the ``reason`` for it, and the recipient, subject and body that go out.
     """
-    return _run(Warehouse.scratch(spark), data_dir, settings=settings).select(*DECISION_COLUMNS)
+    return _run(Warehouse.scratch(spark, data_dir), data_dir, settings=settings).select(*DECISION_COLUMNS)
 
 
 def route_messages(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
@@ -42,12 +42,12 @@ def route_messages(spark: SparkSession, data_dir: str, settings: Settings = Sett
 def triage_with_model_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triage by the language model's stored answers. Mail without answers stays unread."""
     reader = Reader.from_answers(read_input(spark, data_dir, "model_answers"))
-    return _run(Warehouse.scratch(spark), data_dir, reader=reader).select(*DECISION_COLUMNS)
+    return _run(Warehouse.scratch(spark, data_dir), data_dir, reader=reader).select(*DECISION_COLUMNS)
 
 
 def triage_with_caller_functions(spark: SparkSession, data_dir: str, reader: Reader | None = None) -> DataFrame:
     """Triage with a caller's own classifier, extractor and writer, by default those of ``sample_reader``."""
-    decisions = _run(Warehouse.scratch(spark), data_dir, reader=reader or sample_reader())
+    decisions = _run(Warehouse.scratch(spark, data_dir), data_dir, reader=reader or sample_reader())
     return decisions.select("email_id", "domain", "entity_id", "outcome", "out_body")
 
 
@@ -64,7 +64,7 @@ def triage_under_changing_settings(spark: SparkSession, data_dir: str) -> DataFr
 
 def triage_capped_runs(spark: SparkSession, data_dir: str, max_messages: int = inbox.DEFAULT_MAX_MESSAGES) -> DataFrame:
     """Run triage twice with a cap per mailbox. The second run goes on where the first one's receipts end."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, data_dir)
     runs = [_run(warehouse, data_dir, max_messages=max_messages) for _ in range(2)]
     first, second = (inbox.limit_unread(decisions, max_messages) for decisions in runs)
     return first.unionByName(second).select("email_id", "user_email", "run_no", "queue_pos", "outcome")
@@ -78,19 +78,19 @@ def triage_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     logged = read_input(spark, data_dir, "mail_calls")
     fetched, sheet = read_inbox(spark, data_dir), read_sheet(spark, data_dir)
-    return triage.resume_from_call_log(Warehouse.scratch(spark), fetched, logged, sheet)
+    return triage.resume_from_call_log(Warehouse.scratch(spark, data_dir), fetched, logged, sheet)
 
 
 def triage_snapshot(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Run triage and publish the operator's statistics: totals, mail per domain and the allowed domains."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, data_dir)
     _run(warehouse, data_dir, settings=settings)
     return triage.publish_snapshot(warehouse, settings)
 
 
 def write_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run triage and return the outbox: one send payload for each decision."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, data_dir)
     _run(warehouse, data_dir)
     return warehouse.outbox.read().select("email_id", "recipient", "subject", "body", "payload_json")
 
@@ -101,7 +101,7 @@ def settle_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the other messages get a read receipt. ``failed_sends`` counts a row's tries so far, and
     ``last_status_code`` is the answer to the latest.
     """
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, data_dir)
     _run(warehouse, data_dir, await_sends=True)
     return triage.settle_outbox(warehouse, read_input(spark, data_dir, "mail_calls")).drop("user_email")
 
@@ -113,7 +113,7 @@ def read_unread(spark: SparkSession, data_dir: str, max_messages: int = inbox.DE
     """
     listed = inbox.inbox_from_pages(read_pages(spark, data_dir), read_input(spark, data_dir, "mail_folders"))
     unread = checkpointed(inbox.filter_unread(listed))
-    triage.quarantine_senderless(Warehouse.scratch(spark), unread)
+    triage.quarantine_senderless(Warehouse.scratch(spark, data_dir), unread)
     return inbox.read_unread(unread, max_messages).select(
         "user_email", "email_id", "queue_pos", "from_email", "subject", "body", "content_type", "received_at"
     )
@@ -125,7 +125,7 @@ def mark_read(spark: SparkSession, data_dir: str) -> DataFrame:
     ``was_read`` is the flag at the last fetch, and ``flagged_at`` the time of the first accepted flag.
     """
     logged = read_input(spark, data_dir, "mail_calls")
-    return triage.record_read_flags(Warehouse.scratch(spark), read_inbox(spark, data_dir), logged)
+    return triage.record_read_flags(Warehouse.scratch(spark, data_dir), read_inbox(spark, data_dir), logged)
 
 
 def send_audit(spark: SparkSession, data_dir: str) -> DataFrame:

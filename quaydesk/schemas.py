@@ -43,10 +43,7 @@ SETTINGS_UPDATES = """
 
 RESPONSES = "thread_id string, from_email string, folder string, response_time_seconds double"
 
-THREADS = f"""
-    {RESPONSES}, change_kind string,
-    heads array<struct<full_received_datetime: timestamp, email_id: string, from_email: string, folder: string>>
-"""
+THREADS = f"{RESPONSES}, change_kind string, first_at timestamp, first_id string, second_at timestamp"
 
 REJECTS = """
     page_id bigint, item_pos int, run_date date, folder_id string, email_id string, reason string, raw_json string

@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from quaydesk.sources.files import Folder
 
 
+def in_buckets(rows: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
+    """The rows with one partition per bucket. A single bucket needs no shuffle."""
+    return rows.coalesce(1) if buckets == 1 else rows.repartition(buckets, *key)
+
+
 def write_bucketed(rows: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:
     """Write one sorted file per bucket to the unused ``path``."""
-    writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(*key)
+    writer = in_buckets(rows, key, buckets).write.bucketBy(buckets, *key).sortBy(*key)
     with _passing_table(rows.sparkSession) as name:
         writer.saveAsTable(name, "parquet", path=Folder(rows.sparkSession, path).path)
 

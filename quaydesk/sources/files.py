@@ -31,6 +31,10 @@ class Folder:
         """Whether the folder holds the relative path ``name``."""
         return self._files.exists(self._new_path(self._root, name))
 
+    def size(self, name: str) -> int:
+        """The bytes in the file or folder at the relative path ``name``, or 0 if there is none."""
+        return self._files.getContentSummary(self._new_path(self._root, name)).getLength() if self.has(name) else 0
+
     def read(self, name: str) -> bytes:
         """The content of a small file."""
         with closing(self._files.open(self._new_path(self._root, name))) as stream:

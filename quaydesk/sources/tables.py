@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quaydesk.operators.keyed import KeyFilter, first_by, is_small, keep_all, key_filter
-from quaydesk.sources.buckets import not_in_bucketed, read_bucketed, write_bucketed
+from quaydesk.sources.buckets import in_buckets, not_in_bucketed, read_bucketed, write_bucketed
 from quaydesk.sources.files import Editions, Folder
 
 # So many editions of one level are compacted into one of the next, which keeps the number that a read opens
@@ -71,7 +71,7 @@ class Table:
     def aligned(self, rows: DataFrame) -> DataFrame:
         """The rows partitioned like the table. Spark might otherwise shuffle the table to match the rows."""
         buckets = self._state()["buckets"]
-        return rows.repartition(buckets, *self.key) if buckets else rows
+        return in_buckets(rows, self.key, buckets) if buckets else rows
 
     def superseded(self) -> list[str]:
         """The editions that new reads no longer use, for a retention policy to remove."""

@@ -8,9 +8,11 @@ from quaydesk.operators.calls import FLAG_DEADLINE_MICROS
 from quaydesk.operators.keyed import KeyFilter, keep_all
 from quaydesk.operators.selection import MONTH_COLUMN, filter_folder
 from quaydesk.session import new_folder
-from quaydesk.sources.files import Editions
+from quaydesk.sources.files import Editions, Folder
 from quaydesk.sources.tables import BATCH, AppendTable, Table, UpsertTable
 
+MAIL_BYTES_PER_BUCKET = 2**27
+
 
 class MessageTable(AppendTable):
     """The messages, one batch per load, partitioned by month of receipt and sorted by day within each file.
@@ -41,7 +43,7 @@ class MessageTable(AppendTable):
 
 
 class ResponseTable(UpsertTable):
-    """The response times. Each thread's first two messages are stored too, so a refresh needs only the new mail."""
+    """The response times, with the times of each thread's first two messages, so a refresh needs no old mail."""
 
     def read(self, keep: KeyFilter = keep_all) -> DataFrame:
         return self.read_changes(0, keep).drop("change_kind")
@@ -49,8 +51,8 @@ class ResponseTable(UpsertTable):
     def read_changes(self, after: int, keep: KeyFilter = keep_all) -> DataFrame:
         """Every response time, with the ``change_kind`` of its last refresh if that came ``after`` a batch."""
         rows = self.read_batches(keep=keep).where("response_time_seconds IS NOT NULL")
-        change_kind = F.expr(f"if({BATCH} > {after:d}, change_kind, 'unchanged')")
-        return rows.withColumn("change_kind", change_kind).drop("heads", BATCH)
+        change_kind = F.expr(f"if({BATCH} > {after:d}, change_kind, 'unchanged') AS change_kind")
+        return rows.select("thread_id", "from_email", "folder", "response_time_seconds", change_kind)
 
 
 class AlertTable(UpsertTable):
@@ -108,9 +110,11 @@ class Warehouse:
         self.send_alerts = bucketed(AlertTable, "send_alerts", schemas.WATCHED_SENDS, "call_id")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in a new folder below ``spark.checkpoint.dir``."""
-        return cls(spark, new_folder(spark, "warehouse"))
+    def scratch(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
+        """An empty warehouse below ``spark.checkpoint.dir``, with as many buckets as a data folder's mail needs."""
+        inputs = Folder(spark, data_dir)
+        mail_bytes = sum(inputs.size(f"{name}.parquet") for name in ("email_group", "message_pages", "inbox_messages"))
+        return cls(spark, new_folder(spark, "warehouse"), 1 + mail_bytes // MAIL_BYTES_PER_BUCKET)
 
     def ensure_tables(self) -> None:
         """Create the message and response tables if they are missing."""

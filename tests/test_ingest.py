@@ -118,8 +118,9 @@ def test_lagging_metrics_catch_up_whatever_the_size_of_a_load(scattered, filled,
     assert filled.scan_emails().count() == 6
 
 
-def test_a_load_shuffles_no_stored_history(scattered, tmp_path, pages, resolved, monkeypatch):
-    warehouse, written, add = Warehouse(scattered, str(tmp_path), buckets=3), {}, Table._add
+@pytest.mark.parametrize("buckets", [1, 3])
+def test_a_load_shuffles_no_stored_history(scattered, tmp_path, pages, resolved, monkeypatch, buckets):
+    warehouse, written, add = Warehouse(scattered, str(tmp_path), buckets), {}, Table._add
     run_daily_ingest(warehouse, pages, resolved, RUN_DATE)
 
     def watched_add(table, rows, *options):
