@@ -5,8 +5,10 @@ such a border, and the tokenizer's own library encodes the pieces, so the IDs ar
 whose inner borders cannot be proven simply holds several pre-tokens.
 """
 
+import codecs
 import json
 import os
+import re
 from array import array
 from collections.abc import Callable
 
@@ -38,6 +40,8 @@ _LOCAL_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
+# Latin and Cyrillic letters that are in normal form, and stay one letter in lower case.
+_PLAIN_WORD = "[A-Za-zÀ-ÖØ-öø-įı-ſЀ-џ]+"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -62,7 +66,10 @@ class Encoder:
     """A tokenizer with a bounded cache of the pre-tokens that it has encoded."""
 
     def __init__(self, definition: bytes, is_json: bool, can_cut: bool):
-        self._encode = _json_encoder(definition) if is_json else SentencePieceProcessor(model_proto=definition).encode
+        if is_json:
+            self._encode = _json_encoder(definition, can_cut)
+        else:
+            self._encode = SentencePieceProcessor(model_proto=definition).encode
         self._can_cut = can_cut
         self._cache: dict[bytes, bytes] = {}
         self._cached_bytes = 0
@@ -107,25 +114,48 @@ class Encoder:
         return ids
 
 
-def _json_encoder(definition: bytes) -> Callable[[str], list[int]]:
-    tokenizer = Tokenizer.from_buffer(definition)
+def _json_encoder(definition: bytes, can_cut: bool) -> Callable[[str], list[int]]:
+    """The library's encoding. A plain word is one pre-token, and goes straight to the library's model."""
+    tokenizer, steps = Tokenizer.from_buffer(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    drops_spaces, lowers = _WORD_SPLIT in _splitters(steps), {"type": "Lowercase"} in _normalizers(steps)
+    plain = re.compile(rf"[ \n]?({_PLAIN_WORD})" if drops_spaces else f"( ?{_PLAIN_WORD})")
+    model, alphabet = tokenizer.model, _byte_alphabet()
 
+    def encode(text: str) -> list[int]:
+        if can_cut and (match := plain.fullmatch(text)):
+            word = match[1].lower() if lowers else match[1]
+            return [token.id for token in model.tokenize(codecs.charmap_decode(word.encode(), None, alphabet)[0])]
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
+def _byte_alphabet() -> str:
+    """The character for each byte in a byte-level vocabulary: its own if that is visible, else one from U+0100 on."""
+    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    return "".join(chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256))
 
-def _keeps_to_borders(definition: dict) -> bool:
-    """Whether this tokenizer is known to give the same IDs for a text and for its pieces. Others get whole texts."""
 
-    def steps(name: str, members: str) -> list[dict]:
-        step = definition.get(name)
-        return step.get(members, [step]) if step else []
+def _splitters(definition: dict) -> list[dict]:
+    step = definition.get("pre_tokenizer")
+    return step.get("pretokenizers", [step]) if step else []
 
+
+def _normalizers(definition: dict) -> list[dict]:
+    step = definition.get("normalizer")
+    return step.get("normalizers", [step]) if step else []
+
+
+def _keeps_to_borders(definition: dict) -> bool:
+    """Whether this tokenizer is known to give the same IDs for a text and for its pieces. Others get whole texts."""
     return (
-        steps("pre_tokenizer", "pretokenizers") in _LOCAL_SPLITTERS
-        and all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
+        _splitters(definition) in _LOCAL_SPLITTERS
+        and all(step in _LOCAL_NORMALIZERS for step in _normalizers(definition))
         and not any(
-            set(token["content"].encode()) & set(_SPACES + _STOPS)
+            token["content"].isalpha()
+            or set(token["content"].encode()) & set(_SPACES + _STOPS)
             or any(token[option] for option in ("lstrip", "rstrip", "single_word"))
             for token in definition.get("added_tokens", [])
         )
@@ -133,13 +163,14 @@ def _keeps_to_borders(definition: dict) -> bool:
 
 
 def _proven_borders(data: np.ndarray) -> np.ndarray:
-    """Mark white space that follows something else, and punctuation that follows an ASCII letter."""
+    """Mark white space that follows something else, and punctuation that follows a Latin-1 letter."""
     candidates = np.flatnonzero(data < ord("@"))
     padded = np.concatenate([np.zeros(3, np.uint8), data])
     here, before = data[candidates], padded[candidates + 2]
     # All white space beyond ASCII starts with the byte C2, if it has two, or with E1 to E3, if it has three.
     after_space = (before <= ord(" ")) | (padded[candidates + 1] == 0xC2) | (padded[candidates] - 0xE1 < 3)
-    after_letter = (before | 0x20) - ord("a") < 26
+    # The byte C3 starts the accented letters, and the signs for times and divided by, which end in 97 and B7.
+    after_letter = ((before | 0x20) - ord("a") < 26) | (padded[candidates + 1] == 0xC3) & ((before | 0x20) != 0xB7)
     spaces, stops = (np.isin(np.arange(256), list(members))[here] for members in (_SPACES, _STOPS))
     borders = np.zeros(len(data) + 1, bool)
     borders[candidates] = spaces & ~after_space | stops & after_letter

@@ -4,7 +4,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -13,7 +13,7 @@ from quaydesk.llm.token_counts import build_table, count_tokens, frequent_pretok
 from quaydesk.llm.tokenizing import Encoder, broadcast_tokenizer, tokenizer_file
 from tests.llm.corpora import bag, frame, numbered
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　́.,!?:;'aZs1éΣİ漢😀<|", "  ", "'ll", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　́.,!?:;'aZs1éÉß×÷ЖΣİ漢😀<|", "  ", "'ll", "word", "<|endoftext|>"]
 tricky_texts = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=20).map("".join)
 
 
@@ -43,6 +43,7 @@ def test_cutting_into_pretokens_never_changes_the_ids(spark, name):
     encoder, tokenizer = Encoder(**shipped.value), Tokenizer.from_file(tokenizer_file(name))
 
     @settings(deadline=None, max_examples=400)
+    @example([f"{chr(code)}b\n{chr(code)} a{chr(code)}." for code in range(0x500)])
     @given(st.lists(tricky_texts, min_size=1, max_size=4))
     def agree(texts):
         ids, borders = encoder.encode(pa.array(texts))
