@@ -13,8 +13,9 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from quaydesk.llm.arrays import MIXER, byte_view, slices, sums_between
+from quaydesk.llm.arrays import slices, sums_between
 from quaydesk.llm.frames import whole_text
+from quaydesk.llm.pretoken_cache import keys_and_slots
 from quaydesk.llm.tokenizing import Encoder, broadcast_tokenizer
 from quaydesk.session import stored
 
@@ -57,13 +58,13 @@ def frequent_pretokens(texts: DataFrame, tokenizer: Broadcast, entries: int) ->
 def build_table(pretokens: pa.Array, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The keys and values of an at most half-full hash table with linear probing. A free slot has the key 0."""
     size = 2 ** max(2 * len(pretokens) - 1, 1).bit_length()
-    keys, values = np.zeros((2, size), np.uint64), np.zeros(size, np.min_scalar_type(tokens.max(initial=0)))
-    wanted, slots = _keys_and_slots(pretokens, size)
+    keys, values = np.zeros((size, 2), np.uint64), np.zeros(size, np.min_scalar_type(tokens.max(initial=0)))
+    wanted, slots = keys_and_slots(pretokens, MAX_KEY_BYTES, size)
     waiting = np.arange(len(pretokens))
     while len(waiting):
-        free = waiting[keys[1, slots[waiting]] == 0]
+        free = waiting[keys[slots[waiting], 1] == 0]
         placed = free[np.unique(slots[free], return_index=True)[1]]
-        keys[:, slots[placed]], values[slots[placed]] = wanted[:, placed], tokens[placed]
+        keys[slots[placed]], values[slots[placed]] = wanted[placed], tokens[placed]
         waiting = np.setdiff1d(waiting, placed, assume_unique=True)
         slots[waiting] = (slots[waiting] + 1) % size
     return keys, values
@@ -71,30 +72,17 @@ def build_table(pretokens: pa.Array, tokens: np.ndarray) -> tuple[np.ndarray, np
 
 def look_up(pretokens: pa.Array, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The table's value for each pre-token, or -1."""
-    wanted, slots = _keys_and_slots(pretokens, len(values))
+    wanted, slots = keys_and_slots(pretokens, MAX_KEY_BYTES, len(values))
     found, waiting = np.full(len(pretokens), -1), np.arange(len(pretokens))
     while len(waiting):
-        met = keys[1, slots]
-        hit = (met == wanted[1, waiting]) & (keys[0, slots] == wanted[0, waiting])
+        met = keys[slots, 1]
+        hit = (met == wanted[waiting, 1]) & (keys[slots, 0] == wanted[waiting, 0])
         found[waiting[hit]] = values[slots[hit]]
         onward = ~hit & (met != 0)
         waiting, slots = waiting[onward], (slots[onward] + 1) % len(values)
     return found
 
 
-def _keys_and_slots(pretokens: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    data, borders = byte_view(pretokens)
-    lengths = np.minimum(np.diff(borders), MAX_KEY_BYTES + 1).astype(np.uint8)
-    padded = np.concatenate([data, np.zeros(16, np.uint8)])
-    cells = np.lib.stride_tricks.sliding_window_view(padded, 16)[borders[:-1]]
-    cells *= np.arange(16, dtype=np.uint8) < lengths[:, None]
-    cells[:, -1] = lengths
-    keys = cells.view(np.uint64).T
-    hashes = keys[0] * MIXER
-    hashes = (hashes ^ hashes >> 32 ^ keys[1]) * MIXER
-    return keys, (hashes >> 65 - size.bit_length()).view(np.int64)
-
-
 def _summarise(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, entries: int) -> Iterator[pa.RecordBatch]:
     def tally(texts: pa.Array) -> pa.RecordBatch:
         distinct, numbers, _ = Encoder.of_worker(tokenizer).pretokens(texts)

@@ -9,8 +9,8 @@ import codecs
 import json
 import os
 import re
-from array import array
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +20,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from quaydesk.llm.arrays import borders_of, byte_view, cut_at, ranges, sums_between
+from quaydesk.llm.pretoken_cache import PretokenCache
 
-CACHE_BYTES = 2**26
-
-_BYTES_PER_CACHE_ENTRY = 120
-_KEPT_SHARE = 0.8
 _SPACES, _STOPS = b" \t\n\r", b".,;:!?"
 # The steps of a tokenizer definition that never look across the borders which ``pretokens`` cuts at.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
@@ -71,8 +68,7 @@ class Encoder:
         else:
             self._encode = SentencePieceProcessor(model_proto=definition).encode
         self._can_cut = can_cut
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        self._cache = PretokenCache()
 
     @classmethod
     def of_worker(cls, tokenizer: Broadcast) -> "Encoder":
@@ -92,10 +88,7 @@ class Encoder:
 
     def encode_pretokens(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The IDs of all these pre-tokens end to end, and the borders between them."""
-        known = self._cache.get
-        encoded = [known(pretoken) or self._learn(pretoken) for pretoken in pretokens.to_numpy(False).tolist()]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        return np.frombuffer(b"".join(encoded), np.uint32), borders_of(sizes // 4)
+        return self._cache.encode(pretokens, self._encode_each)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The IDs of all texts end to end, without any added special token, and the borders between them."""
@@ -104,14 +97,9 @@ class Encoder:
         lengths = np.diff(id_borders)[numbers]
         return ids[ranges(id_borders[numbers], lengths)], borders_of(sums_between(lengths, borders))
 
-    def _learn(self, pretoken: bytes) -> bytes:
-        if self._cached_bytes > CACHE_BYTES:
-            # Frequent pre-tokens turn up early, so the newest entries are the least likely to be needed again.
-            while self._cached_bytes > CACHE_BYTES * _KEPT_SHARE:
-                self._cached_bytes -= sum(map(len, self._cache.popitem())) + _BYTES_PER_CACHE_ENTRY
-        ids = self._cache[pretoken] = array("I", self._encode(pretoken.decode(errors="replace"))).tobytes()
-        self._cached_bytes += len(pretoken) + len(ids) + _BYTES_PER_CACHE_ENTRY
-        return ids
+    def _encode_each(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [self._encode(pretoken.decode(errors="replace")) for pretoken in pretokens.to_numpy(False).tolist()]
+        return np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
 
 
 def _json_encoder(definition: bytes, can_cut: bool) -> Callable[[str], list[int]]:
