@@ -25,6 +25,7 @@ from quaydesk.session import stored
 SHINGLE_SEED = 42
 TREE_NODES = 2048
 
+_ROW = ["rank", "variant"]
 _SHINGLES_AT_ONCE = 2**15
 _LINKS_BEFORE_THINNING = 2**18
 
@@ -58,11 +59,23 @@ def find_near_copies(
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = 3, radius: int = 3, tree_nodes: int = TREE_NODES
 ) -> DataFrame:
-    """Keep exactly one row of each group of ``find_near_copies``, one with its smallest ID, with all its columns."""
-    grouped = _grouped(docs, shingle_words, radius, tree_nodes)
-    dropped = grouped.where("struct(rank, variant) != first").select("rank", "variant").distinct()
-    rows = first_by(docs.select(F.struct("*").alias("row"), *identity()), ["rank", "variant"], ["rank"])
-    return rows.join(stored(dropped, "near-copies"), ["rank", "variant"], "left_anti").select("row.*")
+    """Keep exactly one row of each group of ``find_near_copies``, one with its smallest ID, with all its columns.
+
+    The texts stay where they are read, unless a row is repeated or too many are dropped to broadcast their names.
+    """
+    fates = stored(
+        _grouped(docs, shingle_words, radius, tree_nodes)
+        .groupBy(*_ROW, F.expr("struct(rank, variant) != first AS dropped"))
+        .count()
+        .where("dropped OR count > 1"),
+        "near-copies",
+    )
+    dropped_rows, repeated = fates.selectExpr("count_if(dropped)", "any(count > 1)").first()
+    rows = docs.select(F.struct("*").alias("row"), *identity())
+    if repeated:
+        rows = first_by(rows, _ROW, ["rank"])
+    dropped = broadcast_if_small(fates.where("dropped").select(*_ROW), dropped_rows)
+    return rows.join(dropped, _ROW, "left_anti").select("row.*")
 
 
 def link_fingerprints(nodes: DataFrame, radius: int, tree_nodes: int = TREE_NODES) -> DataFrame:

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from quaydesk.llm.bk_trees import build_forest, search_forest
 from quaydesk.llm.simhash import drop_near_copies, find_near_copies, link_fingerprints
-from tests.llm.corpora import bag, components, rank
+from tests.llm.corpora import bag, components, frame, numbered, prose, rank
 
 
 def signed(bits):
@@ -46,6 +46,16 @@ def test_the_filter_keeps_one_row_of_each_group(docs, expected):
     assert bag(stayed) == bag({row for row in expected if row[0] == row[2]})
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_the_filter_moves_texts_only_if_the_dropped_rows_cannot_be_broadcast(scattered, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("quaydesk.llm.frames.MAX_BROADCAST_ROWS", broadcast_rows)
+    one, other = prose(random.Random(1), 80), prose(random.Random(2), 80)
+    kept = drop_near_copies(frame(scattered, numbered([one, one.upper(), other, None, ""])))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 3]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert ("Exchange hashpartitioning" in plan) == (broadcast_rows == 0)
+
+
 def test_chains_stay_connected_when_the_trees_are_too_large_to_broadcast(scattered, monkeypatch):
     monkeypatch.setattr("quaydesk.llm.frames.MAX_BROADCAST_ROWS", 0)
     rng, prints = random.Random(3), [0]
