@@ -117,12 +117,14 @@ class Call:
 
 
 def _ingest(call: Call) -> None:
-    """Load one run date's pages and refresh the response times."""
-    warehouse, run_date = call.warehouse, call.options.run_date
+    """Load the pages of each run date, earliest first, and refresh the response times after each."""
+    warehouse, pages, resolved = call.warehouse, call.pages(), call.resolved()
+    run_dates = sorted(set(call.options.run_dates))
     if call.options.complete_only:
-        ingest.run_complete_ingest(warehouse, call.pages(), call.table("mailboxes"), call.resolved(), run_date)
+        for run_date in run_dates:
+            ingest.run_complete_ingest(warehouse, pages, call.table("mailboxes"), resolved, run_date)
     else:
-        ingest.run_daily_ingest(warehouse, call.pages(), call.resolved(), run_date)
+        ingest.backfill(warehouse, pages, resolved, run_dates)
 
 
 def _serve_requests(call: Call) -> None:
@@ -270,7 +272,7 @@ def build_parser() -> argparse.ArgumentParser:
     pages.add_argument("--page-files", help="folder of JSON exports to read in place of the pages table")
 
     daily = command(_ingest, pages)
-    daily.add_argument("run_date", **day)
+    daily.add_argument("run_dates", nargs="+", **day)
     daily.add_argument("--complete-only", action="store_true", help="store nothing of a mailbox that lacks a page")
     command(_serve_requests, pages)
     command(_import_messages)

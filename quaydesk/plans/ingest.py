@@ -4,8 +4,9 @@ Every write skips what is already stored, and the response table records the las
 that stopped at any point is finished by running it again, and its refresh by any later run.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,12 +39,38 @@ def run_daily_ingest(warehouse: Warehouse, pages: DataFrame, resolved: DataFrame
 
     The mailboxes that had to be left out are recorded, and so is every listing that lacks a page.
     """
-    _load_days(warehouse, pages.where(F.col("run_date") == run_date), resolved, [run_date])
+    backfill(warehouse, pages, resolved, [run_date])
+
+
+def backfill(warehouse: Warehouse, pages: DataFrame, resolved: DataFrame, run_dates: Sequence[date]) -> None:
+    """Bring the metrics up to the stored mail, then do the daily job for each of the run dates in turn.
+
+    The days overlap: while one is stored, the next is parsed and the one before enters the metrics. Each load notes
+    the refresh that was due before it, so a stop in between changes no thread's sender or folder.
+    """
+
+    def parse(day: date) -> DataFrame:
+        return checkpointed(ingest.union_folders(pages.where(F.col("run_date") == day), folders_to_load(resolved)))
+
+    def load(entries: DataFrame, day: date) -> None:
+        _store_days(warehouse, entries, resolved, [day], refresh_due=warehouse.messages.last_batch())
+
+    def refresh_so_far() -> Callable[[], None]:
+        return partial(refresh_stored_metrics, warehouse, through=warehouse.messages.last_batch())
+
+    warehouse.ensure_tables()
+    write = warehouse.messages.index_ids
+    for day in run_dates:
+        entries, *_ = concurrently(warehouse.spark, partial(parse, day), write, refresh_so_far())
+        write = partial(load, entries, day)
+    concurrently(warehouse.spark, write, refresh_so_far())
+    refresh_stored_metrics(warehouse)
 
 
 def catch_up(warehouse: Warehouse, pages: DataFrame, resolved: DataFrame) -> None:
     """Do the daily job for all run dates in ``pages`` at once."""
-    _load_days(warehouse, pages, resolved, run_dates_of(pages))
+    _store_days(warehouse, _unpack(warehouse, pages, folders_to_load(resolved)), resolved, run_dates_of(pages))
+    refresh_stored_metrics(warehouse)
 
 
 def run_complete_ingest(
@@ -101,12 +128,11 @@ def run_dates_of(pages: DataFrame) -> list[date]:
     return sorted(row.run_date for row in pages.select("run_date").dropna().distinct().collect())
 
 
-def _load_days(warehouse: Warehouse, pages: DataFrame, resolved: DataFrame, days: list[date]) -> None:
-    entries = _unpack(warehouse, pages, folders_to_load(resolved))
+def _store_days(warehouse: Warehouse, entries: DataFrame, resolved: DataFrame, days: list[date], **marks: int) -> None:
     expected = _on_days(folders_to_load(resolved), days)
     concurrently(
         warehouse.spark,
-        lambda: _store(warehouse, entries, entries),
+        lambda: _store(warehouse, entries, entries, with_metrics=False, **marks),
         lambda: warehouse.listings.upsert(listing_ends(entries, expected)),
         lambda: record_mailbox_errors(warehouse, resolved, days),
     )
@@ -133,12 +159,13 @@ def _store(
     offered: DataFrame,
     order: Sequence[str] = ingest.DAILY_ORDER,
     with_metrics: bool = True,
+    **marks: int,
 ) -> DataFrame:
     """Quarantine the bad ones of ``entries``, and append and return the unseen messages of those ``offered``."""
 
     def append_unseen() -> DataFrame:
         unseen = warehouse.messages.unseen(ingest.first_copies(offered, order), offered)
-        warehouse.messages.append(unseen)
+        warehouse.messages.append(unseen, **marks)
         if with_metrics:
             refresh_stored_metrics(warehouse)
         return unseen

@@ -1,8 +1,10 @@
 """Keeping the stored response times current."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quaydesk.operators.threads import thread_heads, upsert_responses
+from quaydesk.sources.tables import BATCH
 from quaydesk.sources.warehouse import ResponseTable, Warehouse
 
 
@@ -15,8 +17,15 @@ def refresh_response_metrics(responses: ResponseTable, emails: DataFrame, **mark
     responses.upsert(upsert_responses(responses.read_around(emails), fresh), **marks)
 
 
-def refresh_stored_metrics(warehouse: Warehouse) -> None:
-    """Refresh the response times from every load since the last refresh that finished, whichever job stored it."""
-    refreshed, loaded = warehouse.responses.mark("load"), warehouse.messages.last_batch()
-    if refreshed < loaded:
-        refresh_response_metrics(warehouse.responses, warehouse.messages.read_batches(after=refreshed), load=loaded)
+def refresh_stored_metrics(warehouse: Warehouse, through: int | None = None) -> None:
+    """Refresh the response times from every load since the last refresh that finished, whichever job stored it.
+
+    Loads after the one numbered ``through`` are left out, so they may be under way. A refresh that a load overtook
+    and a stop then cut short is made first.
+    """
+    messages, responses = warehouse.messages, warehouse.responses
+    last = messages.last_batch() if through is None else through
+    for load in (min(messages.mark("refresh_due"), last), last):
+        if (refreshed := responses.mark("load")) < load:
+            emails = messages.read_batches(after=refreshed).where(F.col(BATCH) <= load)
+            refresh_response_metrics(responses, emails, load=load)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quaydesk.operators import folder_tree, folders, ingest, pages
 from quaydesk.operators.selection import newest_first
 from quaydesk.operators.threads import join_responses
-from quaydesk.plans.ingest import load_pages, run_complete_ingest, run_daily_ingest, run_dates_of, serve_requests
+from quaydesk.plans.ingest import backfill, load_pages, run_complete_ingest, run_dates_of, serve_requests
 from quaydesk.plans.metrics import refresh_stored_metrics
 from quaydesk.queries.common import read_inbox, read_pages, resolved_folders, seeded_warehouse
 from quaydesk.schemas import MESSAGE_COLUMNS
@@ -90,9 +90,8 @@ def daily_mail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     The warehouse starts from ``email_group``. A mailbox with a folder name that does not resolve is left out. The
     metric columns are null for a message whose thread has no response.
     """
-    warehouse, exported, resolved, run_dates = _backfill(spark, data_dir)
-    for run_date in run_dates:
-        run_daily_ingest(warehouse, exported, resolved, run_date)
+    warehouse, exported, resolved, run_dates = _pending_days(spark, data_dir)
+    backfill(warehouse, exported, resolved, run_dates)
     return join_responses(warehouse.scan_emails(), warehouse.scan_responses(), "left")
 
 
@@ -102,7 +101,8 @@ def ingest_complete_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     A run has ``failed`` if one of its folders lacks a page, even the first. It then stores nothing, and its mail is
     left to a later run.
     """
-    warehouse, exported, resolved, run_dates = _backfill(spark, data_dir)
+    warehouse, exported, resolved, run_dates = _pending_days(spark, data_dir)
+    refresh_stored_metrics(warehouse)
     for run_date in run_dates:
         run_complete_ingest(warehouse, exported, read_input(spark, data_dir, "mailboxes"), resolved, run_date)
     return warehouse.ingest_runs.read()
@@ -160,18 +160,12 @@ def scan_emails(spark: SparkSession, data_dir: str, folder: str | None = "Suppor
     return newest_first(seeded_warehouse(spark, data_dir).scan_emails(folder))
 
 
-def _backfill(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame, DataFrame, list[date]]:
-    """A warehouse with the history and its metrics, the pages, the checked folder lists and the run dates."""
-
-    def with_history() -> Warehouse:
-        warehouse = seeded_warehouse(spark, data_dir)
-        refresh_stored_metrics(warehouse)
-        return warehouse
-
+def _pending_days(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame, DataFrame, list[date]]:
+    """A warehouse with the history, the pages, the checked folder lists and the run dates."""
     exported = read_input(spark, data_dir, "message_pages")
     warehouse, resolved, run_dates = concurrently(
         spark,
-        with_history,
+        lambda: seeded_warehouse(spark, data_dir),
         lambda: resolved_folders(spark, data_dir),
         lambda: run_dates_of(exported),
     )

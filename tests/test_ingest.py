@@ -12,6 +12,7 @@ from quaydesk.operators.folders import folders_to_load, resolve_folders
 from quaydesk.operators.ingest import union_folders
 from quaydesk.plans.dashboard import run_morning_report
 from quaydesk.plans.ingest import (
+    backfill,
     catch_up,
     load_pages,
     quarantine_damaged_lines,
@@ -102,6 +103,21 @@ def test_the_next_day_makes_up_for_a_refresh_that_never_happened(filled, pages,
     assert rows_of(filled.scan_responses(), "response_time_seconds") == [(300.0,)]
 
 
+@pytest.mark.parametrize("stopped", [False, True])
+def test_a_backfill_refreshes_after_each_day_even_if_the_next_overtook_it(spark, filled, resolved, stop_at, stopped):
+    days = [RUN_DATE, date(2024, 4, 3)]
+    opener, *later = (item(f"m{n}", f"2024-03-30T10:0{n}:00Z", conversationId="late") for n in (0, 3, 4))
+    pages = frame(spark, schemas.PAGES, [page(1, later), page(2, [opener], "support", run_date=days[1])])
+    if stopped:
+        with stop_at(filled.responses, "upsert"):
+            backfill(filled, pages, resolved, days)
+        assert (filled.messages.last_batch(), filled.responses.mark("load")) == (3, 1)
+    backfill(filled, pages, resolved, days)
+    found = rows_of(filled.scan_responses(), "thread_id", "folder", "response_time_seconds")
+    assert found == [("late", "Inbox", 180), ("t", "Inbox", 3600)]
+    assert filled.scan_emails().count() == 5
+
+
 def test_catching_up_records_the_mailboxes_that_it_leaves_out(filled, pages, resolved):
     catch_up(filled, pages.where("false"), resolved)
     catch_up(filled, pages.where(pages.run_date == RUN_DATE), resolved)
