@@ -39,6 +39,15 @@ def broadcast_if_small(table: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(table) if (table.count() if rows is None else rows) <= MAX_BROADCAST_ROWS else table
 
 
+def join_narrow(
+    rows: DataFrame, table: DataFrame, table_rows: int, keys: list[str], spread_by: list[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a narrow table: by broadcast if it has few enough rows, and otherwise with the hot keys salted."""
+    if table_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), keys, how)
+    return lookup(rows, table, keys, spread_by, how)
+
+
 def first_of_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Give each linked ``node`` the least value of ``first`` among the ``nodes`` that ``links`` connect it to."""
     members = stored(connected_components(links).join(nodes.select("node", "first"), "node"), "components")

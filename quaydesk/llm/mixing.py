@@ -1,8 +1,11 @@
-"""Mixing sources to target weights with hash thresholds, so that no document is sorted or shuffled.
+"""Mixing sources to target weights with hash thresholds, so that no document is sorted.
 
 Every row draws a fixed number from its ID and text. A source's target is some whole passes over the source, and one
 more copy of the rows that drew below a threshold. Thresholds grow with the target, so mixes are nested: that of a
 smaller budget is part of that of any larger one.
+
+The thresholds are broadcast. Only if the sources are too many for that are the rows shuffled to them, with a hot
+source spread over many tasks.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaydesk.llm.frames import broadcast_if_small, whole_text
+from quaydesk.llm.frames import join_narrow, whole_text
 from quaydesk.operators.ordering import number_rows
 from quaydesk.session import stored
 
@@ -98,7 +101,7 @@ def find_thresholds(sized: DataFrame, targets: DataFrame, histogram_bits: int =
             .withColumn("before", F.sum("words").over(in_order) - F.col("words"))
         )
         boundaries = stored(
-            _join_on_source(histogram, broadcast_if_small(boundaries, target_count), "outer")
+            _join_on_source(histogram, boundaries, target_count, "outer", spread_by="bucket")
             .where("before <= wanted AND wanted < before + words")
             .withColumns({"wanted": F.expr("wanted - before"), "outer": F.col("bucket")})
             .withColumn("threshold", F.expr("if(low = high, low + int(2 * wanted >= words), NULL)"))
@@ -108,9 +111,9 @@ def find_thresholds(sized: DataFrame, targets: DataFrame, histogram_bits: int =
         if boundaries.where("threshold IS NULL").isEmpty():
             whole = targets.where("wanted = 0").withColumn("threshold", F.lit(0))
             return boundaries.drop("outer").unionByName(whole).drop("wanted")
-        buckets = broadcast_if_small(boundaries.select("source", "outer"), target_count)
+        buckets = boundaries.select("source", "outer")
         inside = rows.select("source", "size", "draw", F.shiftright("draw", shift).alias("outer"))
-        rows = stored(_join_on_source(inside, buckets, "outer", how="left_semi"), "boundary-rows")
+        rows = stored(_join_on_source(inside, buckets, target_count, "outer", how="left_semi"), "boundary-rows")
 
 
 def _draw(seed: int) -> Column:
@@ -128,11 +131,14 @@ def _mix_thresholds(sized: DataFrame, weigh: Weighing, budget: float, max_passes
 
 
 def _with_copies(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
-    joined = _join_on_source(rows, broadcast_if_small(thresholds))
+    joined = _join_on_source(rows, thresholds, thresholds.count())
     return joined.withColumn("copies", F.expr("passes + int(draw < threshold)"))
 
 
-def _join_on_source(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+def _join_on_source(
+    rows: DataFrame, table: DataFrame, table_rows: int, *keys: str, spread_by: str = "draw", how: str = "inner"
+) -> DataFrame:
     """Join on ``keys`` and the source. Wrapped in a struct, a null source equals itself."""
     left, right = (side.withColumn("source", F.struct("source")) for side in (rows, table))
-    return left.join(right, ["source", *keys], how).withColumn("source", F.col("source.source"))
+    joined = join_narrow(left, right, table_rows, ["source", *keys], [spread_by], how)
+    return joined.withColumn("source", F.col("source.source"))

@@ -51,6 +51,16 @@ def test_the_mix_repeats_whole_rows_as_planned_however_they_are_partitioned(docs
     assert bag(mixed.select("doc_id", "source")) == bag(row[:2] for row in planned for _ in range(row.copies))
 
 
+def test_a_hot_source_is_spread_over_tasks_when_the_sources_are_too_many_to_broadcast(
+    scattered, docs, planned, monkeypatch
+):
+    monkeypatch.setattr("quaydesk.llm.frames.MAX_BROADCAST_ROWS", 0)
+    found = plan_mix(docs, WEIGHING, 1.5, 2).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert bag(row[:-1] for row in found) == bag(planned)
+    for source in ("web", None):
+        assert len({row.task for row in found if row.source == source}) > 2
+
+
 def test_what_a_source_cannot_give_is_shared_again_by_weight(spark):
     sources = spark.createDataFrame([("a", 10), ("b", 30), (None, 100), ("d", 0), ("e", 20)], ["source", "source_size"])
     weighed = named_weights({"a": 5, "b": 2, None: 1, "d": 9})(sources)
