@@ -34,13 +34,14 @@ def statements(licence: str, category: str, *names: str) -> list[Rule]:
     return [Rule(licence, category, (sentences,)), Rule(licence, category, (("SPDX-License-Identifier",), tags))]
 
 
-def _gnu(short: str, title: str, version: str) -> list[Rule]:
+def _gnu(short: str, title: str, version: str, published: str) -> list[Rule]:
     licence, number = f"{short}-{version}", version.removesuffix(".0")
     names = product((title, f"GNU {title}", short, f"GNU {short}"), ("", " only", " or later"))
     terms = f"you can redistribute it and/or modify it under the terms of the GNU {title} as published by the "
     terms += "Free Software Foundation"
     choice = f"either version {number} of the License, or (at your option) any later version"
     return [
+        notice(licence, COPYLEFT, f"GNU {title}", f"Version {number}, {published}", gap=0),
         notice(licence, COPYLEFT, f"{terms}, {choice}"),
         notice(licence, COPYLEFT, terms, choice, gap=0),
         *statements(licence, COPYLEFT, *(f"{name} {number}{suffix}" for name, suffix in names)),
@@ -75,6 +76,19 @@ _MIT_CLAUSES = (
     "of the Software",
 )
 
+# The grant that the ISC and zero-clause BSD licences share, the condition of the ISC licence, and the grant and first
+# restriction of the zlib licence.
+_ISC_GRANT = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted"
+)
+_ISC_CONDITION = "provided that the above copyright notice and this permission notice appear in all copies"
+_ZLIB_CLAUSES = (
+    "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+    "alter it and redistribute it freely, subject to the following restrictions",
+    "The origin of this software must not be misrepresented",
+)
+
 # Stricter terms come first, a longer notice before one that it contains, and the bare reservation of rights last,
 # because it also opens many permissive notices. Licences go by their SPDX identifiers.
 RULES = (
@@ -82,15 +96,16 @@ RULES = (
     *_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", RESTRICTED),
     *_creative_commons("BY-NC", "Attribution-NonCommercial", RESTRICTED),
     *_creative_commons("BY-ND", "Attribution-NoDerivatives", RESTRICTED),
-    *_gnu("AGPL", "Affero General Public License", "3.0"),
-    *_gnu("GPL", "General Public License", "3.0"),
-    *_gnu("GPL", "General Public License", "2.0"),
-    *_gnu("LGPL", "Lesser General Public License", "3.0"),
-    *_gnu("LGPL", "Lesser General Public License", "2.1"),
+    *_gnu("AGPL", "Affero General Public License", "3.0", "19 November 2007"),
+    *_gnu("GPL", "General Public License", "3.0", "29 June 2007"),
+    *_gnu("GPL", "General Public License", "2.0", "June 1991"),
+    *_gnu("LGPL", "Lesser General Public License", "3.0", "29 June 2007"),
+    *_gnu("LGPL", "Lesser General Public License", "2.1", "February 1999"),
     *_creative_commons("BY-SA", "Attribution-ShareAlike", COPYLEFT),
     notice("MPL-2.0", COPYLEFT, "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     *statements("MPL-2.0", COPYLEFT, "Mozilla Public License 2.0"),
     *statements("EPL-2.0", COPYLEFT, "Eclipse Public License 2.0"),
+    notice("Apache-2.0", PERMISSIVE, "Apache License", "Version 2.0, January 2004", gap=0),
     *statements("Apache-2.0", PERMISSIVE, "Apache Software License 2.0"),
     notice("BSD-3-Clause", PERMISSIVE, *_BSD_CLAUSES),
     *statements("BSD-3-Clause", PERMISSIVE, "3-Clause BSD License", "New BSD License"),
@@ -98,7 +113,12 @@ RULES = (
     *statements("BSD-2-Clause", PERMISSIVE, "2-Clause BSD License", "Simplified BSD License"),
     notice("MIT", PERMISSIVE, *_MIT_CLAUSES),
     *statements("MIT", PERMISSIVE),
+    notice("ISC", PERMISSIVE, f"{_ISC_GRANT}, {_ISC_CONDITION}"),
     *statements("ISC", PERMISSIVE),
+    notice("0BSD", PERMISSIVE, _ISC_GRANT),
+    *statements("0BSD", PERMISSIVE, "Zero-Clause BSD License"),
+    notice("Zlib", PERMISSIVE, *_ZLIB_CLAUSES),
+    *statements("Zlib", PERMISSIVE),
     *statements("BSL-1.0", PERMISSIVE, "Boost Software License 1.0"),
     *_creative_commons("BY", "Attribution", PERMISSIVE),
     *statements("CC0-1.0", PUBLIC_DOMAIN, "CC0", "CC0 1.0 Universal"),

@@ -20,7 +20,16 @@ from quaydesk.llm.licence_rules import RULES, Rule
 _STOP = r"(?<!\bv)[.!?;:](?=[\s\"')*]|$)"
 # A line break may end a sentence, or may wrap one within a paragraph, so every text is read both ways.
 _SENTENCE_ENDS = (rf"{_STOP}|\n", rf"{_STOP}|\n[^\w\n]*+(?=\n)")
-_COPYRIGHT_LINE = r"(?m)^[^\w\n]*+copyright[ \t]++(?:\(c\)|©|\d)[^\n]*"
+
+# What makes sentences of things that are none: a copyright line, a licence field of YAML, JSON or TOML metadata,
+# and each term of an SPDX expression.
+_TAG = "spdx-license-identifier:"
+_MARKINGS = (
+    (r"(?m)^[^\w\n]*+copyright[ \t]++(?:\(c\)|©|\d)[^\n]*", "$0."),
+    (r"(?m)^[^\w\n]*+licen[cs]e\"?[ \t]*+[:=]", f"{_TAG} "),
+    (rf"((?:{_TAG}|\G(?!\A))[ \t(\"]*+[\w.+-]++)\)*+ (?:or|and|with) ", f"$1; {_TAG} "),
+)
+_FIELD_CUE = "licen"
 
 # How a lower-case sentence is normalised, step by step. The patterns mean the same to Python and to Java.
 _REWRITES = (
@@ -39,7 +48,7 @@ _REWRITES = (
     (r"^(?:copyright|c|[0-9]{4}) .*(?=all rights reserved$)", ""),
 )
 # Words that no rewrite brings in, and that are rare outside licences.
-_CUES = ("under", "reserved", "spdx", "permission", "redistribution")
+_CUES = ("under", "reserved", "spdx", "permission", "redistribution", "gnu")
 
 
 def scan_licences(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -51,9 +60,9 @@ def scan_licences(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     sentences = sorted({normalise(sentence) for rule in rules for step in rule.steps for sentence in step})
     identifiers = {sentence: number for number, sentence in enumerate(sentences, 1)}
     # A text in which no rule's first sentence can occur need not be split.
-    cues = sorted({_cue(normalise(sentence)) for rule in rules for sentence in rule.steps[0]})
-    may_match = reduce(or_, (F.contains("lowered", F.lit(cue)) for cue in cues), F.lit(False))
-    marked = F.regexp_replace("lowered", _COPYRIGHT_LINE, "$0.")
+    cues = sorted({_FIELD_CUE} | {_cue(normalise(sentence)) for rule in rules for sentence in rule.steps[0]})
+    may_match = reduce(or_, (F.contains("lowered", F.lit(cue)) for cue in cues))
+    marked = _rewritten(F.col("lowered"), _MARKINGS)
     readings = F.array(*(F.split(marked, end) for end in _SENTENCE_ENDS))
     sequence = F.array_join(F.transform(readings, lambda reading: _identifier_sequence(reading, identifiers)), "|")
     return (
@@ -79,12 +88,14 @@ def _cue(sentence: str) -> str:
     return next((cue for cue in _CUES if cue in words), max(words, key=len))
 
 
+def _rewritten(text: Column, rewrites: Sequence[tuple[str, str]]) -> Column:
+    return reduce(lambda text, rewrite: F.regexp_replace(text, *rewrite), rewrites, text)
+
+
 def _identifier_sequence(sentences: Column, identifiers: dict[str, int]) -> Column:
     """The sentences as a text like ``<0><17><0>``."""
     known = F.split(F.lit("\n".join(identifiers)), "\n")
-    normalised = F.transform(
-        sentences, lambda sentence: reduce(lambda text, rewrite: F.regexp_replace(text, *rewrite), _REWRITES, sentence)
-    )
+    normalised = F.transform(sentences, lambda sentence: _rewritten(sentence, _REWRITES))
     worded = F.filter(normalised, lambda sentence: sentence != "")
     numbers = F.transform(worded, lambda sentence: F.array_position(known, sentence).cast("string"))
     return F.concat(F.lit("<"), F.array_join(numbers, "><"), F.lit(">"))

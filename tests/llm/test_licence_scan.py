@@ -6,6 +6,7 @@ from tests.llm.corpora import bag, frame, numbered
 
 BSD = [step[0] for step in next(rule for rule in RULES if rule.licence == "BSD-3-Clause").steps]
 MIT = [step[0] for step in next(rule for rule in RULES if rule.licence == "MIT").steps]
+[[ISC]] = next(rule for rule in RULES if rule.licence == "ISC").steps
 
 
 def as_comment(*paragraphs):
@@ -26,6 +27,14 @@ CASES = {
     "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
     "Text is available under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
     "/* SPDX-License-Identifier: GPL-2.0-only */\nint main;": ["GPL-2.0"],
+    "// SPDX-License-Identifier: (MIT OR Apache-2.0) AND Zlib\nfn main": ["Apache-2.0", "MIT", "Zlib"],
+    "# SPDX-License-Identifier: GPL-2.0+ WITH Bison-exception-2.2": ["GPL-2.0"],
+    "---\ntitle: Quill\nlicense: cc-by-sa-4.0\n---": ["CC-BY-SA-4.0"],
+    '{\n  "name": "quill",\n  "license": "ISC",\n  "main": "index.js"\n}': ["ISC"],
+    '[package]\nlicense = "MIT OR Apache-2.0"': ["Apache-2.0", "MIT"],
+    "      GNU LESSER GENERAL PUBLIC LICENSE\n     Version 3, 29 June 2007\n\nEveryone is": ["LGPL-3.0"],
+    "      Apache License\n   Version 2.0, January 2004\n\nTERMS AND CONDITIONS": ["Apache-2.0"],
+    as_comment("Copyright 2031 Quill Works", f"{ISC}."): ["ISC"],
     "This Source Code Form is subject to the terms of the Mozilla Public\r\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
     "© 2031 Quill Works, all rights reserved": ["All-Rights-Reserved"],
     "All rights reserved. Released under the MIT License. Licensed under CC BY-NC 4.0. Released under MIT.": [
@@ -42,6 +51,8 @@ CASES = {
     "This work is not licensed under the MIT License.": [],
     "We discussed whether the MIT License is better. Not all rights reserved by them were used.": [],
     "Licensed under the Apache License, Version 2.1.": [],
+    "MIT or ISC. Which licence is shorter?": [],
+    "Driving licence: MIT campus only\nlicense: ask us": [],
     "": [],
     None: [],
 }
