@@ -27,3 +27,27 @@ SELECT doc_id, first_value(doc_id) OVER preferred AS keep_id, count(*) OVER (PAR
 FROM normalised
 WINDOW preferred AS (PARTITION BY bare ORDER BY code_points DESC, doc_id NULLS LAST)
 """
+
+SUBSTRING_DEDUP = """
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, encode(coalesce(text, '')) AS bytes FROM documents
+), windows AS (
+    SELECT row_no, doc_id, place, bytes[place:place + 49] AS content
+    FROM (SELECT *, unnest(generate_series(1, octet_length(bytes))) AS place FROM texts)
+), judged AS (
+    SELECT row_no, place, hex(content[1:1]) AS digits,
+           octet_length(content) = 50 AND doc_id IS DISTINCT FROM min(doc_id) OVER (PARTITION BY content) AS repeated
+    FROM windows
+), covered AS (
+    SELECT *, coalesce(place - max(if(repeated, place, NULL)) OVER so_far < 50, false) AS removed
+    FROM judged WINDOW so_far AS (PARTITION BY row_no ORDER BY place ROWS UNBOUNDED PRECEDING)
+), cut AS (
+    SELECT row_no, count(*) FILTER (removed) AS n_removed, count(*) FILTER (removed AND NOT follows) AS n_spans,
+           string_agg(digits, '' ORDER BY place) FILTER (NOT removed) AS kept
+    FROM (SELECT *, lag(removed, 1, false) OVER (PARTITION BY row_no ORDER BY place) AS follows FROM covered)
+    GROUP BY row_no
+)
+SELECT doc_id, octet_length(bytes) AS n_bytes, coalesce(n_removed, 0) AS n_removed, coalesce(n_spans, 0) AS n_spans,
+       sha256(unhex(coalesce(kept, ''))) AS kept_sha256
+FROM texts LEFT JOIN cut USING (row_no)
+"""

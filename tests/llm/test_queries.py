@@ -38,8 +38,12 @@ def test_empty_tables_give_empty_results_with_the_usual_columns(spark, no_corpus
 @pytest.mark.parametrize("folder", ["sample_dir", "corpus_dir"])
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.line_dedup, queries_sql.LINE_DEDUP), (queries.exact_dedup, queries_sql.EXACT_DEDUP)],
-    ids=["line_dedup", "exact_dedup"],
+    [
+        (queries.line_dedup, queries_sql.LINE_DEDUP),
+        (queries.exact_dedup, queries_sql.EXACT_DEDUP),
+        (queries.substring_dedup, queries_sql.SUBSTRING_DEDUP),
+    ],
+    ids=["line_dedup", "exact_dedup", "substring_dedup"],
 )
 def test_queries_match_their_sql(spark, request, folder, query, statement):
     data_dir = request.getfixturevalue(folder)
