@@ -2,12 +2,13 @@
 
 Cut a fingerprint into ``radius + 2`` blocks, and any other within the radius agrees with it in two of them. So each
 pair of blocks names a shard, and a fingerprint need only search the trees of its own shards. The search is exact.
-Equal fingerprints are searched once, a crowded shard has several trees, and links are thinned to a spanning forest
-where they are found, so no group of copies is ever expanded into its pairs.
+Equal fingerprints are searched once. A large shard has several trees, and a crowded one is cut again by the bits in
+which its members differ, so a fingerprint searches a bounded number of trees however many near copies it has. Links
+are thinned to a spanning forest where they are found, so no group of copies is ever expanded into its pairs.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -84,11 +85,9 @@ def link_fingerprints(nodes: DataFrame, radius: int, tree_nodes: int = TREE_NODE
     A fingerprint that is alone in a shard enters no tree. The trees are broadcast if their counted nodes allow
     it. Otherwise each is shipped only to the tasks that search it.
     """
-    shards = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in _shard_masks(radius)]
-    members = nodes.select("node", F.explode(F.array(*shards)).alias("shard"))
-    sizes = stored(members.groupBy("shard").count().where("count > 1"), "shard-sizes")
+    levels, node_counts = zip(*shard_members(nodes, radius, tree_nodes))
     trees = stored(
-        lookup(members, sizes, ["shard"], ["node"], "inner")
+        reduce(DataFrame.unionByName, levels)
         .withColumn("trees", F.ceil(F.col("count") / tree_nodes))
         .groupBy("shard", F.pmod(F.xxhash64("node"), "trees").alias("tree"))
         .agg(F.sort_array(F.collect_set("node")).alias("nodes"))
@@ -97,11 +96,49 @@ def link_fingerprints(nodes: DataFrame, radius: int, tree_nodes: int = TREE_NODE
     )
     # Links have no direction, so the nodes of a tree search only that tree and the earlier ones of its shard.
     probes = trees.selectExpr("shard", "explode(sequence(0L, tree)) AS tree", "nodes AS probes")
-    node_count = sizes.selectExpr("coalesce(sum(count), 0)").first()[0]
-    searches = probes.join(broadcast_if_small(trees, node_count), ["shard", "tree"])
+    searches = probes.join(broadcast_if_small(trees, sum(node_counts)), ["shard", "tree"])
     return stored(searches.mapInArrow(partial(_search, radius=radius), "a long, b long").distinct(), "links")
 
 
+def shard_members(nodes: DataFrame, radius: int, tree_nodes: int) -> Iterator[tuple[DataFrame, int]]:
+    """Yield for each level of cuts the ``node``, ``shard`` and shard's ``count`` of its members, and their number.
+
+    Of ``radius + 1`` blocks of a shard's varying bits, two close members agree in one. A cut thus copies each member
+    that often, so it is made only where it saves more searches than it adds.
+    """
+    blocks = radius + 1
+    shards = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in _shard_masks(radius)]
+    members = nodes.select("node", F.explode(F.array(*shards)).alias("shard"))
+    crowded = (F.col("count") > 2 * blocks * tree_nodes) & (F.bit_count("varying") >= blocks * blocks.bit_length())
+    while True:
+        sizes = stored(
+            members.groupBy("shard")
+            .agg(F.count("*").alias("count"), F.expr("bit_or(node) ^ bit_and(node) AS varying"))
+            .where("count > 1")
+            .select("shard", "count", F.when(crowded, _dealt_bits(F.col("varying"), blocks)).alias("masks")),
+            "shard-sizes",
+        )
+        settled, cuts = sizes.selectExpr("coalesce(sum(if(masks IS NULL, count, 0)), 0)", "count(masks)").first()
+        sized = lookup(members, sizes, ["shard"], ["node"], "inner")
+        yield sized.where("masks IS NULL").select("node", "shard", "count"), settled
+        if not cuts:
+            return
+        finer = "explode(transform(masks, mask -> xxhash64(shard, mask, node & mask))) AS shard"
+        members = stored(sized.where("masks IS NOT NULL").selectExpr("node", finer), "shard-members")
+
+
+def _dealt_bits(bits: Column, blocks: int) -> Column:
+    """The masks that result from dealing the set ``bits`` to the blocks in turn."""
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(bits, place) == 1)
+    singles = F.transform(places, lambda place: F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    def mask(block: Column) -> Column:
+        own = F.filter(singles, lambda _, turn: turn % blocks == block)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda so_far, bit: so_far.bitwiseOR(bit))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), mask)
+
+
 def _grouped(docs: DataFrame, shingle_words: int, radius: int, tree_nodes: int) -> DataFrame:
     """Each row's identity, its fingerprint as ``node``, and the identity of its group's ``first`` row."""
     node = fingerprint(whole_text(), shingle_words).alias("node")

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quaydesk.llm.bk_trees import build_forest, search_forest
-from quaydesk.llm.simhash import drop_near_copies, find_near_copies, link_fingerprints
+from quaydesk.llm.simhash import drop_near_copies, find_near_copies, link_fingerprints, shard_members
 from tests.llm.corpora import bag, components, frame, numbered, prose, rank
 
 
@@ -68,6 +68,22 @@ def test_chains_stay_connected_when_the_trees_are_too_large_to_broadcast(scatter
     assert list(map(min, found)) == list(map(min, wanted))
 
 
+def test_a_crowded_shard_is_cut_until_it_is_small_and_loses_no_link(spark):
+    rng = random.Random(6)
+    unstable = [bit for bit in range(30, 64) if bit % 5 in (1, 2, 3)]
+    prints = sorted({signed(sum(rng.getrandbits(1) << bit for bit in unstable)) for _ in range(1500)})
+    nodes = spark.createDataFrame(zip(prints), "node long")
+    levels = [members.selectExpr("coalesce(max(count), 0)").first()[0] for members, _ in shard_members(nodes, 3, 4)]
+    assert len(levels) > 2
+    assert max(levels) <= 32
+
+    links = bag(link_fingerprints(nodes, radius=3, tree_nodes=4))
+    found = components(len(prints), lambda a, b: (prints[a], prints[b]) in links or (prints[b], prints[a]) in links)
+    wanted = components(len(prints), lambda a, b: distance(prints[a], prints[b]) <= 3)
+    assert 100 < len(set(map(min, wanted))) < 1000
+    assert list(map(min, found)) == list(map(min, wanted))
+
+
 @settings(deadline=None, max_examples=50)
 @given(st.lists(st.sets(st.integers(-200, 200), min_size=1), min_size=1, max_size=4), st.integers(0, 4))
 def test_a_search_finds_exactly_the_nodes_of_its_tree_within_the_radius(trees, radius):
