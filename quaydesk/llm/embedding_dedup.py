@@ -2,7 +2,8 @@
 
 Close vectors share dozens of filters. So the filters that have the same first member are verified together, as
 one *circle*, and a vector is shipped once per circle. A large circle is cut into tiles that many tasks verify, and
-a task reports only link counts and a spanning forest, never the pairs.
+a task reports only link counts and a spanning forest, never the pairs. The members of a circle's dense core are
+verified against its centre, and meet only the vectors outside it.
 """
 
 from collections.abc import Iterator
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quaydesk.llm.arrays import list_view, ranges
 from quaydesk.llm.cap_filters import CapFilters
+from quaydesk.llm.dense_cores import find_cores, links_within
 from quaydesk.llm.frames import first_of_components, id_of, rank_of
 from quaydesk.operators.components import lowest_connected
 from quaydesk.operators.keyed import lookup
@@ -22,6 +24,7 @@ from quaydesk.session import stored
 
 TILE_VECTORS = 512
 
+_CIRCLE = ["circle", "label", "dimensions"]
 _DECODED_AT_ONCE = 1024
 
 
@@ -55,8 +58,11 @@ def find_near_vectors(
         "distinct-vectors",
     )
     verify = partial(_verify, min_cosine=min_cosine)
-    tile_pairs = _tile_pairs(nodes, _circles(nodes, filters), tile_vectors)
-    findings = stored(tile_pairs.mapInArrow(verify, "node long, root long, neighbours long"), "verified")
+    circles = _circles(nodes, filters)
+    cores = find_cores(nodes, circles, min_cosine, min_crowd=tile_vectors)
+    tile_pairs = _tile_pairs(_tiles(nodes, circles, cores, tile_vectors))
+    verified = tile_pairs.mapInArrow(verify, "node long, root long, neighbours long")
+    findings = stored(verified.unionByName(links_within(cores)), "verified")
     links = findings.where("node != root").selectExpr("node AS a", "root AS b").distinct()
     results = (
         nodes.select("digest", "node", "copies", F.col("first").alias("own_first"))
@@ -85,22 +91,44 @@ def _circles(nodes: DataFrame, filters: CapFilters) -> DataFrame:
     return stored(lookup(passed, shared, ["filter"], ["node"], "inner").select("circle", "node").distinct(), "circles")
 
 
-def _tile_pairs(nodes: DataFrame, circles: DataFrame, tile_vectors: int) -> DataFrame:
-    """The ``members`` of each tile, beside the ``others`` of each earlier tile of its circle and once on their own."""
-    sizes = circles.groupBy("circle").agg(F.ceil(F.count("*") / tile_vectors).alias("tiles"))
-    members = nodes.join(circles.groupBy("node").agg(F.collect_list("circle").alias("circles")), "node")
-    circle = ["circle", "label", "dimensions"]
-    tiles = stored(
-        lookup(members.withColumn("circle", F.explode("circles")), sizes, ["circle"], ["node"], profile=circles)
-        .withColumns({"dimensions": F.size("vector"), "tile": F.pmod(F.xxhash64("node"), "tiles")})
-        .groupBy(*circle, "tile", "tiles")
-        .agg(F.collect_list(F.struct("node", "copies", "vector", "circles")).alias("members")),
-        "tiles",
+def _tiles(nodes: DataFrame, circles: DataFrame, cores: DataFrame, tile_vectors: int) -> DataFrame:
+    """The ``members`` of each tile. The tiles of a circle's largest core are numbered after its ``outer_tiles``."""
+    cores = cores.select("node", "core")
+    sizes = (
+        circles.join(cores, "node", "left")
+        .groupBy("circle", "core")
+        .count()
+        .groupBy("circle")
+        .agg(F.sum("count").alias("size"), F.expr("max(struct(nvl2(core, count, 0) AS size, core)) AS largest"))
+        .selectExpr(
+            "circle",
+            "largest.core AS largest_core",
+            f"ceil((size - largest.size) / {tile_vectors:d}) AS outer_tiles",
+            f"ceil(largest.size / {tile_vectors:d}) AS core_tiles",
+        )
+    )
+    members = (
+        nodes.join(circles.groupBy("node").agg(F.collect_list("circle").alias("circles")), "node")
+        .join(cores, "node", "left")
+        .withColumns({"dimensions": F.size("vector"), "circle": F.explode("circles")})
+    )
+    tile = "if(core = largest_core, outer_tiles + pmod(xxhash64(node), core_tiles), pmod(xxhash64(node), outer_tiles))"
+    # Nodes are never negative, so one without a core gets a core of its own.
+    member = F.struct("node", "copies", "vector", "circles", F.expr("coalesce(core, -1 - node) AS core"))
+    placed = lookup(members, sizes, ["circle"], ["node"], profile=circles).withColumn("tile", F.expr(tile))
+    tiles = placed.groupBy(*_CIRCLE, "tile", "outer_tiles", "core_tiles").agg(F.collect_list(member).alias("members"))
+    return stored(tiles, "tiles")
+
+
+def _tile_pairs(tiles: DataFrame) -> DataFrame:
+    """The ``members`` of each tile beside the ``others`` of each earlier outer tile, and each outer tile alone."""
+    outer = tiles.where("tile < outer_tiles")
+    later = tiles.where("least(tile, outer_tiles) > 0").selectExpr(
+        *_CIRCLE, "tile AS own_tile", "explode(sequence(0L, least(tile, outer_tiles) - 1)) AS tile", "members"
     )
-    later = tiles.where("tile > 0").select(*circle, F.expr("explode(sequence(0L, tile - 1)) AS tile"), "members")
-    earlier = tiles.where("tile < tiles - 1").select(*circle, "tile", F.col("members").alias("others"))
-    across = later.join(earlier, [*circle, "tile"]).select("circle", "members", "others")
-    return tiles.select("circle", "members").unionByName(across, allowMissingColumns=True)
+    earlier = outer.where("tile < outer_tiles + core_tiles - 1").selectExpr(*_CIRCLE, "tile", "members AS others")
+    across = lookup(later, earlier, [*_CIRCLE, "tile"], ["own_tile"], "inner").select("circle", "members", "others")
+    return outer.select("circle", "members").unionByName(across, allowMissingColumns=True)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -126,7 +154,7 @@ class _Tile:
     """The members of one tile as arrays."""
 
     def __init__(self, members: pa.StructArray, circle: int):
-        self.nodes, self.copies = members.field("node").to_numpy(), members.field("copies").to_numpy()
+        self.nodes, self.copies, self.cores = (members.field(name).to_numpy() for name in ("node", "copies", "core"))
         self.units = _unit(members.field("vector").flatten().to_numpy().reshape(len(members), -1))
         circles, borders = list_view(members.field("circles"))
         earlier = circles < circle
@@ -152,7 +180,7 @@ def _verify(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa
 
 def _verify_tiles(left: _Tile, right: _Tile, min_cosine: float) -> np.ndarray:
     """Three rows: each linked node, a node that stands for all it is connected to here, and its linked rows."""
-    linked = left.units @ right.units.T >= min_cosine
+    linked = (left.units @ right.units.T >= min_cosine) & (left.cores[:, None] != right.cores)
     if left is right:
         linked = np.triu(linked, 1)
     # A pair that meets in several circles counts in the first of them.

@@ -3,6 +3,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from quaydesk.llm import embedding_dedup
 from quaydesk.llm.cap_filters import CapFilters, list_decode
 from quaydesk.llm.embedding_dedup import find_near_vectors
 from tests.llm.corpora import bag, components, frame, rank
@@ -61,6 +62,25 @@ def test_links_are_counted_once_across_circles_and_tiles(spark):
     assert bag(find_near_vectors(vectors, tile_vectors=16)) == bag(brute_force(rows))
 
 
+def test_the_pairs_of_a_dense_core_are_counted_but_never_compared(spark, monkeypatch):
+    random = np.random.default_rng(8)
+    [centre] = units(random, 1, 32)
+    cosines = [0.998] * 300 + [0.9951, 0.9949, 0.99, 0.982, 0.978] * 3
+    scales = random.choice([1e-200, 1, 7, 1e200], len(cosines))
+    rows = [(n, (scales[n] * turned(random, centre, cosine)).tolist(), 1) for n, cosine in enumerate(cosines)]
+    compared, tile_pairs = [], embedding_dedup._tile_pairs
+
+    def watched_pairs(tiles):
+        compared.append(tile_pairs(tiles))
+        return compared[0]
+
+    monkeypatch.setattr(embedding_dedup, "_tile_pairs", watched_pairs)
+    vectors = frame(spark, [*rows, rows[0]], "vec_id long, embedding array<double>, label int")
+    assert bag(find_near_vectors(vectors, tile_vectors=16)) == bag(brute_force([*rows, rows[0]]))
+    work = compared[0].selectExpr("circle", "size(members) * size(coalesce(others, members)) AS pairs")
+    assert max(pairs for _, pairs in work.groupBy("circle").sum("pairs").collect()) < 30 * len(rows)
+
+
 def test_list_decoding_returns_every_exceeding_filter_or_else_the_nearest():
     scores = np.random.default_rng(1).standard_normal((30, 3, 6))
     wanted = []
